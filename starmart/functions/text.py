@@ -1,0 +1,14 @@
+"""Text comparisons. A space is U+0020 only, and Unicode forms are never normalised."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_blank(value: Column | str) -> Column:
+    """Whether text is empty or only spaces; null for null."""
+    return F.trim(value) == ""
+
+
+def folded(value: Column | str) -> Column:
+    """Text in lower case and without outer spaces, for lenient matching."""
+    return F.lower(F.trim(value))

@@ -1,0 +1,73 @@
+"""Run a streaming job over stored history, to fill its tables before it goes live.
+
+The history is written out as deliveries, which are moved into an inbox one at a time. The job is
+started afresh for each of them, and knows only what it saved before it last stopped.
+"""
+
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.sources.inputs import read_input
+from starmart.storage.files import Location
+from starmart.storage.scratch import output_location
+from starmart.streaming.job import StreamJob
+
+JobFactory = Callable[[SparkSession, str], StreamJob]
+
+
+def in_two_halves(rows: DataFrame) -> DataFrame:
+    """Add ``delivery``: 1 for about the first half of the rows as stored, and 2 for the rest."""
+    numbered = rows.withColumn("delivery", F.monotonically_increasing_id())
+    (middle,) = numbered.agg(F.percentile_approx("delivery", 0.5, 100)).first()
+    return numbered.withColumn("delivery", F.when(F.col("delivery") <= middle, 1).otherwise(2))
+
+
+def replay(
+    make_job: Callable[[], StreamJob],
+    history: DataFrame,
+    file_format: str,
+    open_stream: Callable[[str], DataFrame],
+) -> DataFrame:
+    """Feed ``history`` to a job in the order of its ``delivery`` column, and return the result.
+
+    ``open_stream`` reads the inbox, which holds files of ``file_format`` in subfolders.
+    """
+    inbox = f"{make_job().location}/inbox"
+    for _ in _arrivals(history, file_format, inbox):
+        make_job().start(open_stream(inbox)).awaitTermination()
+    return make_job().result()
+
+
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job: JobFactory,
+    output_dir: str | None,
+    name: str,
+    split: Callable[[DataFrame], DataFrame] = in_two_halves,
+) -> DataFrame:
+    """Replay an input table through a job that keeps its tables under ``name``."""
+    rows = read_input(spark, data_dir, table)
+    location = output_location(spark, output_dir, name)
+    return replay(
+        lambda: job(spark, location),
+        split(rows),
+        "parquet",
+        lambda inbox: spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True),
+    )
+
+
+def _arrivals(history: DataFrame, file_format: str, inbox: str) -> Iterator[int]:
+    """Move the deliveries into the inbox in turn, pausing after each."""
+    spark = history.sparkSession
+    if Location(spark, inbox).exists():
+        raise FileExistsError(f"{inbox} holds an earlier replay")
+    waiting = f"{inbox}_waiting"
+    history.write.partitionBy("delivery").format(file_format).save(waiting)
+    folders = [name for name in Location(spark, waiting).child_names() if "=" in name]
+    for number in sorted(int(name.removeprefix("delivery=")) for name in folders):
+        Location(spark, f"{waiting}/delivery={number}").move_to(f"{inbox}/delivery_{number}")
+        yield number
