@@ -1,9 +1,18 @@
-"""Text comparisons. A space is U+0020 only, and Unicode forms are never normalised."""
+"""Missing values and lenient text. A space is U+0020 only, and Unicode is never normalised."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def any_null(columns: Sequence[str]) -> Column:
+    """Whether at least one of the columns is null."""
+    return reduce(or_, map(F.isnull, columns))
+
+
 def is_blank(value: Column | str) -> Column:
     """Whether text is empty or only spaces; null for null."""
     return F.trim(value) == ""

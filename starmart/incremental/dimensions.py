@@ -19,6 +19,18 @@ from starmart.sources.inputs import read_input
 from starmart.storage.scratch import output_location
 from starmart.storage.tables import SnapshotTable, Table
 
+CURRENT_USERS = (
+    "user_id int, first_name string, last_name string, gender string, level string,"
+    " first_ts bigint, last_ts bigint"
+)
+MERGED_SONGS = (
+    "song_id string, title string, artists_id string, year int, duration double, action string,"
+    " batch_no int"
+)
+ARTIST_HISTORY = (
+    "artist_id string, version int, name string, location string, latitude double,"
+    " longitude double, from_batch int, to_batch int, is_current boolean"
+)
 ARTIST_DESCRIPTION = ["name", "location", "latitude", "longitude"]
 
 
@@ -122,13 +134,12 @@ def _no_batch() -> Column:
 
 
 def merge_deliveries(
-    location: str,
+    table: SnapshotTable,
     initial: DataFrame,
     batches: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Store ``initial``, merge each delivery into the stored table, and return the final table."""
-    table = SnapshotTable(initial.sparkSession, location, initial.schema)
     table.replace(initial)
     for _, batch in in_batch_order(batches):
         table.replace(merge(table.read(), batch))
@@ -140,7 +151,7 @@ def users_current_upsert(
 ) -> DataFrame:
     """Keep a table with one row per user current over the log deliveries."""
     return merge_deliveries(
-        output_location(spark, output_dir, "users_current"),
+        SnapshotTable(spark, output_location(spark, output_dir, "users_current"), CURRENT_USERS),
         current_users(read_input(spark, data_dir, "logdata")),
         read_input(spark, data_dir, "log_batches"),
         upsert_users,
@@ -155,8 +166,12 @@ def song_dimension_merge(
     batches = read_input(spark, data_dir, "song_batches")
     without_id = batches.where(F.col("song_id").isNull())
     Table(spark, f"{location}_without_id", SONG_BATCHES).replace(without_id)
-    initial = initial_songs(read_input(spark, data_dir, "songs"))
-    return merge_deliveries(location, initial, batches, merge_songs)
+    return merge_deliveries(
+        SnapshotTable(spark, location, MERGED_SONGS),
+        initial_songs(read_input(spark, data_dir, "songs")),
+        batches,
+        merge_songs,
+    )
 
 
 def artist_history_merge(
@@ -164,7 +179,7 @@ def artist_history_merge(
 ) -> DataFrame:
     """Keep a versioned artist dimension, in which each change of name or home is a new version."""
     return merge_deliveries(
-        output_location(spark, output_dir, "artist_history"),
+        SnapshotTable(spark, output_location(spark, output_dir, "artist_history"), ARTIST_HISTORY),
         initial_artist_versions(read_input(spark, data_dir, "songs")),
         read_input(spark, data_dir, "song_batches"),
         merge_artist_versions,

@@ -84,8 +84,10 @@ from starmart.quality.audits import (
     fact_reconciliation,
     key_uniqueness_audit,
     staging_column_profile,
+    star_join_audit,
 )
 from starmart.quality.matching import catalogue_gaps, fuzzy_catalogue_match, join_key_comparison
+from starmart.quality.raw_keys import raw_key_report
 from starmart.streaming.lateness import stream_late_event_routing
 from starmart.streaming.loading import stream_log_ingest, stream_songplays
 from starmart.streaming.traffic import stream_hourly_traffic, stream_trending_songs
@@ -131,11 +133,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         artist_master_record,
         artist_identity_clusters,
         key_uniqueness_audit,
+        star_join_audit,
         staging_column_profile,
         fact_reconciliation,
         join_key_comparison,
         catalogue_gaps,
         fuzzy_catalogue_match,
+        raw_key_report,
         catalogue_reach_by_decade,
         plays_by_artist_origin,
         daily_song_chart,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.analytics.catalogue import known_year
-from starmart.functions.text import folded
+from starmart.functions.values import folded
 from starmart.operators.joins import lookup
 from starmart.sources.inputs import read_input
 from starmart.storage.scratch import materialize

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import best_by, total
-from starmart.functions.text import folded, is_blank
+from starmart.functions.values import folded, is_blank
 from starmart.operators.components import component_roots
 from starmart.operators.joins import lookup
 from starmart.sources.inputs import read_input

@@ -8,12 +8,13 @@ from pyspark.sql.types import FractionalType, IntegralType, StringType, StructFi
 
 from starmart.functions.aggregates import total
 from starmart.functions.events import is_play, user_id
-from starmart.functions.text import is_blank
 from starmart.functions.times import event_date, play_date
+from starmart.functions.values import any_null, is_blank
 from starmart.operators.frames import union_all
 from starmart.plans.star import songplay_rows, star_rows
-from starmart.schemas import EVENT_COLUMNS, SONGPLAY_ID, STAGING_TABLES, is_text
+from starmart.schemas import DIMENSIONS, EVENT_COLUMNS, SONGPLAY_ID, STAGING_TABLES, is_text
 from starmart.sources.inputs import read_input, read_staging
+from starmart.storage.scratch import materialize
 
 # The fact's primary key, and the columns by which each dimension is joined.
 STAR_KEYS = {
@@ -27,7 +28,7 @@ STAR_KEYS = {
 
 def audit_key(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that says how far ``key`` is from identifying the rows of the table ``name``."""
-    is_null = F.array_contains(F.array(*map(F.isnull, key)), True)
+    is_null = any_null(key)
     copies = F.col("count")
     per_key = rows.groupBy(*key).count()
     return per_key.select(
@@ -45,6 +46,37 @@ def audit_star_keys(star: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(audit_key(name, star[name], key) for name, key in STAR_KEYS.items())
 
 
+def audit_star_joins(star: Mapping[str, DataFrame]) -> DataFrame:
+    """For each dimension, the fact rows that an inner join to it would lose or multiply.
+
+    Both sides are counted per key first, so the audit costs the same however far a join fans out.
+    """
+    foreign_keys = {
+        "user_id": F.col("sp_user_id").cast("int"),
+        "level": F.col("sp_level"),
+        "song_id": F.col("sp_song_id"),
+        "artist_id": F.col("sp_artist_id"),
+        "start_time": F.col("sp_start_time"),
+    }
+    fact = materialize(star["songplays"].withColumns(foreign_keys).select(*foreign_keys))
+    plays, partners = F.col("plays"), F.col("partners")
+
+    def audit_join(dimension: str) -> DataFrame:
+        key = STAR_KEYS[dimension]
+        listed = star[dimension].groupBy(*key).agg(F.count("*").alias("partners"))
+        joined = fact.groupBy(*key).agg(F.count("*").alias("plays")).join(listed, key, "left")
+        return joined.select(
+            F.lit(dimension).alias("dimension"),
+            total(plays).alias("n_plays"),
+            total(F.when(any_null(key), plays)).alias("n_null_keys"),
+            total(F.when(~any_null(key) & partners.isNull(), plays)).alias("n_orphans"),
+            total(F.when(partners > 1, plays)).alias("n_multiplied"),
+            total(plays * partners).alias("n_joined"),
+        )
+
+    return union_all(map(audit_join, DIMENSIONS))
+
+
 def profile_columns(name: str, rows: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, blanks, byte lengths and ranges of text and number columns.
 
@@ -130,6 +162,11 @@ def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_star_keys({**star, "songplays": numbered})
 
 
+def star_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every fact row finds its dimension rows, and count those that find several."""
+    return audit_star_joins(star_rows(*read_staging(spark, data_dir)))
+
+
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the staging tables, as a basis for their types and limits."""
     return union_all(

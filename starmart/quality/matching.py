@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
 from starmart.functions.events import is_play
-from starmart.functions.text import folded
+from starmart.functions.values import any_null, folded
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup, rows_not_in
 from starmart.operators.similar_text import join_similar
@@ -76,7 +76,7 @@ def explain_gaps(logdata: DataFrame, songs: DataFrame) -> DataFrame:
         listed = _listed(songs, JOIN_KEYS[name]).withColumn(f"has_{name}", F.lit(True))
         gaps = lookup(gaps, listed, JOIN_KEYS[name], "left")
     reason = (
-        F.when(F.isnull("song") | F.isnull("artist") | F.isnull("length"), "incomplete")
+        F.when(any_null(RECORDING), "incomplete")
         .when(F.col("has_title_artist"), "other_duration")
         .when(F.col("has_title"), "other_artist")
         .otherwise("unknown_title")

@@ -22,6 +22,7 @@ MISSING_REQUIRED = "missing_required"
 TOO_LONG = "too_long"
 
 _END_MARK = "starmart:end-of-record"
+_NUMBER_KINDS = "('BIGINT', 'DECIMAL', 'DOUBLE')"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,30 +41,18 @@ def check_records(
     fault. An accepted record's ``body`` is dropped, since its columns now hold the content.
     """
     top_level = _top_level_schema(schema, paths)
-    parsed = _with_parsed_object(records, top_level)
-    found = {field.name: _find(field, paths.get(field.name), top_level) for field in schema}
-    typed = parsed.withColumns({field.name: _typed(found[field.name], field) for field in schema})
-
-    faults = [
-        (F.col("body").rlike(r"(?U)\A\s*\z"), SKIPPED, None),
-        (F.col("_object").isNull(), MALFORMED, None),
+    raw = records.columns
+    found = [
+        _find(field, paths.get(field.name), top_level).alias(f"_found_{field.name}")
+        for field in schema
     ]
-    for field in schema:
-        if not is_text(field):
-            unusable = F.col(field.name).isNull() & _holds_value(found[field.name])
-            faults.append((unusable, BAD_TYPE, field.name))
-    for field in filter(is_required, schema):
-        faults.append((F.col(field.name).isNull(), MISSING_REQUIRED, field.name))
-    for field in filter(byte_limit, schema):
-        faults.append((F.octet_length(field.name) > byte_limit(field), TOO_LONG, field.name))
-    verdict = F.coalesce(
-        *(F.when(applies, _verdict(outcome, name)) for applies, outcome, name in faults),
-        _verdict(ACCEPTED, None),
-    )
     return (
-        typed.withColumn("_verdict", verdict)
-        .select(*records.columns, *schema.fieldNames(), "_verdict.*")
-        .withColumn("body", F.when(F.col("outcome") != ACCEPTED, F.col("body")))
+        _with_parsed_object(records, top_level)
+        .select(*raw, F.isnull("_object").alias("_malformed"), *found)
+        .selectExpr("*", *(f"{_typed_value(field)} AS {field.name}" for field in schema))
+        .selectExpr("*", f"{_first_fault(schema)} AS _verdict")
+        .selectExpr(*raw, *schema.fieldNames(), "_verdict.*")
+        .withColumn("body", F.when(~is_accepted(), F.col("body")))
     )
 
 
@@ -143,23 +132,38 @@ def _variant_step(step: str | int) -> str:
     return f'["{step}"]' if "'" in step else f"['{step}']"
 
 
-def _typed(value: Column, field: StructField) -> Column:
-    """A found value in its column's type; null if it is absent or of the wrong kind."""
+def _typed_value(field: StructField) -> str:
+    """SQL for a found value in its column's type; null if it is absent or of the wrong kind."""
+    found = f"_found_{field.name}"
+    value = f"try_cast({found} AS {field.dataType.simpleString()})"
     if is_text(field):
-        return value.cast("string")
-    kind = F.schema_of_variant(value)
-    number = value.try_cast(field.dataType)
+        return value
     if field.dataType != DOUBLE:
-        return F.when(kind == "BIGINT", number)
-    exact = (kind == "BIGINT") | kind.startswith("DECIMAL")
-    return F.when(exact | ((kind == "DOUBLE") & (F.abs(number) != float("inf"))), number)
+        return f"CASE schema_of_variant({found}) WHEN 'BIGINT' THEN {value} END"
+    is_number = f"substring_index(schema_of_variant({found}), '(', 1) IN {_NUMBER_KINDS}"
+    # A literal beyond the range of doubles is parsed as infinity.
+    return f"CASE WHEN {is_number} AND abs({value}) < double('inf') THEN {value} END"
 
 
-def _holds_value(variant: Column) -> Column:
-    return variant.isNotNull() & ~F.is_variant_null(variant)
+def _first_fault(schema: StructType) -> str:
+    """SQL for a struct of a record's ``outcome`` and ``column_name``."""
+    numeric = [field.name for field in schema if not is_text(field)]
+    required = [field.name for field in schema if is_required(field)]
+    limits = {field.name: byte_limit(field) for field in schema if byte_limit(field)}
+    faults = [
+        (r"body RLIKE r'(?U)\A\s*\z'", SKIPPED, None),
+        ("_malformed", MALFORMED, None),
+        *(
+            (f"{name} IS NULL AND schema_of_variant(_found_{name}) <> 'VOID'", BAD_TYPE, name)
+            for name in numeric
+        ),
+        *((f"{name} IS NULL", MISSING_REQUIRED, name) for name in required),
+        *((f"octet_length({name}) > {limit}", TOO_LONG, name) for name, limit in limits.items()),
+    ]
+    cases = " ".join(f"WHEN {applies} THEN {_verdict(*fault)}" for applies, *fault in faults)
+    return f"CASE {cases} ELSE {_verdict(ACCEPTED, None)} END"
 
 
-def _verdict(outcome: str, column_name: str | None) -> Column:
-    return F.struct(
-        F.lit(outcome).alias("outcome"), F.lit(column_name).cast("string").alias("column_name")
-    )
+def _verdict(outcome: str, column_name: str | None) -> str:
+    name = f"'{column_name}'" if column_name else "string(NULL)"
+    return f"named_struct('outcome', '{outcome}', 'column_name', {name})"

@@ -27,16 +27,11 @@ class Ledger:
         self._table.replace(rows.distinct().withColumn("batch_no", F.lit(None)))
 
     def admit(self, rows: DataFrame, batch_no: int) -> set[date]:
-        """Store the rows not seen before, and return the days to which this batch has added.
-
-        Admitting a batch again stores nothing and returns the same days.
-        """
+        """Store the rows not seen before, and return the days in which the batch has rows."""
         days = self._table.days_of(rows)
-        seen_days = days & self._table.stored_days()
-        unseen = rows_not_in(rows.distinct(), self.read_days(seen_days), rows.columns)
+        unseen = rows_not_in(rows.distinct(), self.read_days(days), rows.columns)
         self._table.append(unseen.withColumn("batch_no", F.lit(batch_no)))
-        added = self.read_days(seen_days).where(F.col("batch_no") == batch_no)
-        return (days - seen_days) | self._table.days_of(added)
+        return days
 
     def read(self) -> DataFrame:
         """All the rows."""

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from starmart.operators.frames import empty_frame
 from starmart.operators.joins import rows_not_in
@@ -61,15 +61,17 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._declared(rows).write
 
-    def _declared(self, rows: DataFrame, *also: str) -> DataFrame:
-        return rows.select(*map(_declared_value, self.schema), *also)
+    def _declared(self, rows: DataFrame, *also: StructField) -> DataFrame:
+        """The rows in the declared schema, failing the write at a null in a required column."""
+        schema = StructType([*self.schema, *also])
+        return rows.selectExpr(*map(_checked_value, schema)).to(schema)
 
 
-def _declared_value(field: StructField) -> Column:
-    value = F.col(field.name).cast(field.dataType)
-    if is_required(field):
-        value = F.coalesce(value, F.raise_error(f"null in required column {field.name}"))
-    return value.alias(field.name, metadata=field.metadata)
+def _checked_value(field: StructField) -> str:
+    if not is_required(field):
+        return f"`{field.name}`"
+    refusal = f"raise_error('null in required column {field.name}')"
+    return f"coalesce(`{field.name}`, {refusal}) AS `{field.name}`"
 
 
 class LoadTable(Table):
@@ -106,16 +108,11 @@ class DailyTable(Table):
         """The days in which ``rows`` would be stored."""
         return distinct_days(rows, self.day)
 
-    def stored_days(self) -> set[date]:
-        """The days that have a folder."""
-        names = Location(self.spark, self.location).child_names()
-        days = [name.removeprefix("utc_day=") for name in names if name.startswith("utc_day=")]
-        return set(map(date.fromisoformat, days))
-
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows stored for some days. Other days' files are not even listed."""
-        found = sorted(self.stored_days().intersection(days))
-        return self._scan([f"{self.location}/utc_day={day}" for day in found])
+        wanted = {f"utc_day={day}" for day in days}
+        found = wanted.intersection(Location(self.spark, self.location).child_names())
+        return self._scan([f"{self.location}/{folder}" for folder in sorted(found)])
 
     def append_missing_in(self, days: Iterable[date], rows: DataFrame) -> None:
         """Add those of the distinct ``rows``, all of ``days``, that no stored row equals."""
@@ -127,7 +124,8 @@ class DailyTable(Table):
         writer.parquet(self.location, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._declared(self._by_day(rows), "utc_day").write.partitionBy("utc_day")
+        dated = self._declared(self._by_day(rows), StructField("utc_day", DateType()))
+        return dated.write.partitionBy("utc_day")
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.

@@ -27,15 +27,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a stream at intervals such as "5 minutes", or catch up with it and stop."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self.process(batch, batch_id)
-
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(handle)
+            .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.location}/_progress")
             .trigger(**trigger)
             .start()
@@ -55,7 +50,7 @@ class StreamJob(ABC):
 
 
 class LedgerJob(StreamJob):
-    """A job that records each distinct prepared row, and restates the days that gained some."""
+    """A job that records each distinct prepared row, and restates the days of each batch."""
 
     ledger_columns: str
 
@@ -64,7 +59,8 @@ class LedgerJob(StreamJob):
         self.ledger = Ledger(spark, f"{location}/ledger", self.ledger_columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.ledger.admit(batch, batch_id)
+        with cached(batch):
+            days = self.ledger.admit(batch, batch_id)
         if days:
             self.restate(days)
 
