@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.plans.star import songplay_rows
-from starmart.sources.inputs import read_staging
+from starmart.plans.star import read_songplays
+from starmart.sources.inputs import read_input
 
 
 def known_year() -> Column:
@@ -70,11 +70,9 @@ def _audience(
 
 def catalogue_reach_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by release decade how much of the catalogue is played and how much never is."""
-    logdata, songs = read_staging(spark, data_dir)
-    return reach_by_decade(songplay_rows(logdata, songs), songs)
+    return reach_by_decade(read_songplays(spark, data_dir), read_input(spark, data_dir, "songs"))
 
 
 def plays_by_artist_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map listening by where artists come from."""
-    logdata, songs = read_staging(spark, data_dir)
-    return plays_by_origin(songplay_rows(logdata, songs), songs)
+    return plays_by_origin(read_songplays(spark, data_dir), read_input(spark, data_dir, "songs"))

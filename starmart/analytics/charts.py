@@ -7,8 +7,7 @@ from starmart.functions.times import play_date, week_start
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_per_group, with_count_rank, with_position
 from starmart.operators.sequences import with_running
-from starmart.plans.star import artist_rows, read_songplays, song_rows, songplay_rows
-from starmart.sources.inputs import read_staging
+from starmart.plans.star import read_songplays, read_star
 from starmart.storage.scratch import materialize
 
 _SONGS_PER_SLICE = 100_000
@@ -120,8 +119,7 @@ def long_tail(songplays: DataFrame) -> DataFrame:
 
 def daily_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played songs of each day."""
-    logdata, songs = read_staging(spark, data_dir)
-    return song_chart(songplay_rows(logdata, songs), song_rows(songs))
+    return song_chart(**read_star(spark, data_dir, "songplays", "song"))
 
 
 def weekly_artist_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +134,7 @@ def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_plays_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank artists with each play counted once, and show how repeated dimension rows inflate it."""
-    logdata, songs = read_staging(spark, data_dir)
-    return artist_ranking(songplay_rows(logdata, songs), artist_rows(songs))
+    return artist_ranking(**read_star(spark, data_dir, "songplays", "artist"))
 
 
 def play_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

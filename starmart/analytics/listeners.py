@@ -12,8 +12,8 @@ from starmart.functions.events import PAID
 from starmart.functions.times import event_date, week_start
 from starmart.operators.activity import user_events, user_plays
 from starmart.operators.ranking import top_per_group
-from starmart.plans.star import read_songplays, songplay_rows, user_rows
-from starmart.sources.inputs import read_input, read_staging
+from starmart.plans.star import read_songplays, read_star
+from starmart.sources.inputs import read_input
 
 # The days for which a visit keeps a user daily, weekly and monthly active.
 ACTIVE_DAYS = {"dau": 1, "wau": 7, "mau": 28}
@@ -175,5 +175,4 @@ def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_by_gender_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break plays down by the listener's gender and plan."""
-    logdata, songs = read_staging(spark, data_dir)
-    return plays_by_demographic(songplay_rows(logdata, songs), user_rows(logdata))
+    return plays_by_demographic(**read_star(spark, data_dir, "songplays", "users"))

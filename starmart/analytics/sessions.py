@@ -22,8 +22,8 @@ def summarize_sessions(logdata: DataFrame) -> DataFrame:
             F.count("*").alias("n_events"),
             F.count_if(is_play()).alias("n_plays"),
             total(F.when(is_play(), F.col("length"))).alias("song_seconds"),
-            best_by(F.col("page"), -F.col("ts")).alias("entry_page"),
-            best_by(F.col("page"), F.col("ts")).alias("exit_page"),
+            F.min(F.struct("ts", "page"))["page"].alias("entry_page"),
+            F.min(F.struct(F.bitwise_not("ts"), "page"))["page"].alias("exit_page"),
         )
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.schemas import DOUBLE, LOGDATA
+from starmart.schemas import EVENT_COLUMNS
 
 # Values of the log's page and level columns.
 PLAY_PAGE = "NextSong"
@@ -12,6 +12,8 @@ SUBMIT_UPGRADE_PAGE = "Submit Upgrade"
 FREE = "free"
 PAID = "paid"
 
+FINGERPRINT = "struct<high: bigint, low: bigint>"
+
 
 def user_id() -> Column:
     """The event's user, or null if ``userid`` doesn't read as a 32-bit integer.
@@ -29,10 +31,11 @@ def is_play() -> Column:
 
 
 def event_fingerprint() -> Column:
-    """SHA-256 of all the event's columns: 32 bytes that are equal for equal events."""
-    # Adding zero turns -0.0 into 0.0, which it equals but is not printed as.
-    values = [
-        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DOUBLE else field.name
-        for field in LOGDATA
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    """A 128-bit hash of all the event's columns, of the type ``FINGERPRINT``.
+
+    It is compared together with ``ts``, so only events of one millisecond could be mistaken for
+    each other.
+    """
+    # Spark's hashes pass over nulls, so where the nulls are has to be hashed as well.
+    content = [*EVENT_COLUMNS, F.array(*map(F.isnull, EVENT_COLUMNS))]
+    return F.struct(*(F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")))

@@ -4,6 +4,9 @@ The log's ``ts`` is in epoch milliseconds, and its calendar units are those of `
 zero to whole seconds. Timestamps are zoneless (``timestamp_ntz``) throughout.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ def _epoch() -> Column:
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division toward minus infinity, exact for all 64 bits."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("bigint")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
@@ -43,9 +46,22 @@ def event_hour_start() -> Column:
     return from_epoch_seconds(floor_div(event_second(), HOUR_SECONDS) * HOUR_SECONDS)
 
 
-def event_date(ts: str = "ts") -> Column:
+def event_date() -> Column:
     """The event's day."""
-    return F.date_from_unix_date(floor_div(event_second(ts), DAY_SECONDS).cast("int"))
+    return F.date_from_unix_date(floor_div(event_second(), DAY_SECONDS).cast("int"))
+
+
+def filing_date(ts: str = "ts") -> Column:
+    """The day that an event is stored under: its own, or the nearest in the years 1 to 9999."""
+    first, last = (F.lit((day - date(1970, 1, 1)).days) for day in (date.min, date.max))
+    day = F.greatest(first, F.least(last, floor_div(event_second(ts), DAY_SECONDS)))
+    return F.date_from_unix_date(day.cast("int"))
+
+
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether ``day`` is one of ``days``, as a filter that a Parquet scan can apply."""
+    # A date passed as an object would go through the JVM's zone and its Julian calendar.
+    return day.isin([F.lit(str(listed)).cast("date") for listed in sorted(days)])
 
 
 def play_date() -> Column:

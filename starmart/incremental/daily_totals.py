@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.events import event_fingerprint, is_play, user_id
-from starmart.functions.times import event_date
+from starmart.functions.events import FINGERPRINT, event_fingerprint, is_play, user_id
 from starmart.incremental.deliveries import in_batch_order
 from starmart.sources.inputs import read_input
 from starmart.storage.ledger import Ledger
 from starmart.storage.scratch import output_location
-from starmart.storage.tables import DailyTable
+from starmart.storage.tables import DailySummary
 
 
 class DailyTotals:
@@ -19,9 +18,9 @@ class DailyTotals:
         self._events = Ledger(
             spark,
             f"{location}/events",
-            "fingerprint binary, ts bigint, level string, user_id int, is_play boolean",
+            f"fingerprint {FINGERPRINT}, ts bigint, level string, user_id int, is_play boolean",
         )
-        self.table = DailyTable(
+        self.table = DailySummary(
             spark,
             f"{location}/totals",
             "event_date date, level string, n_events bigint, n_plays bigint, n_users bigint,"
@@ -53,7 +52,7 @@ def _counted_parts(log: DataFrame) -> DataFrame:
 
 
 def _totals(events: DataFrame) -> DataFrame:
-    return events.groupBy(event_date().alias("event_date"), "level").agg(
+    return events.groupBy(F.col("day").alias("event_date"), "level").agg(
         F.count("*").alias("n_events"),
         F.count_if("is_play").alias("n_plays"),
         F.count_distinct("user_id").alias("n_users"),

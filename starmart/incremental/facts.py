@@ -17,11 +17,12 @@ from starmart.storage.scratch import materialize, output_location
 
 def append_deliveries(fact: FactTable, log_batches: DataFrame, songs: DataFrame) -> DataFrame:
     """Apply log deliveries in order, and return the added rows with the batch that brought them."""
+    catalogue = materialize(recordings(songs).distinct())
     row_id = F.col(SONGPLAY_ID)
     first_floor = floor = fact.last_id()
     brought_by = F.lit(None).cast("int")
     for batch_no, events in in_batch_order(log_batches):
-        extend_fact(fact, events, songs)
+        extend_fact(fact, events, catalogue)
         brought_by = F.when(row_id > floor, batch_no).otherwise(brought_by)
         floor = fact.last_id()
     return fact.read().where(row_id > first_floor).select(brought_by.alias("batch_no"), "*")

@@ -89,7 +89,7 @@ from starmart.quality.audits import (
 from starmart.quality.matching import catalogue_gaps, fuzzy_catalogue_match, join_key_comparison
 from starmart.quality.raw_keys import raw_key_report
 from starmart.streaming.lateness import stream_late_event_routing
-from starmart.streaming.loading import stream_log_ingest, stream_songplays
+from starmart.streaming.loading import stream_songplays
 from starmart.streaming.traffic import stream_hourly_traffic, stream_trending_songs
 from starmart.streaming.users import (
     stream_listening_sessions,
@@ -168,7 +168,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         weekday_hour_heatmap,
         peak_concurrent_plays,
         stream_late_event_routing,
-        stream_log_ingest,
         stream_songplays,
         stream_hourly_traffic,
         stream_trending_songs,

@@ -1,8 +1,8 @@
 """Items that occur together in many baskets: exact pairs and exact sets of any size.
 
 The input is ``memberships``, distinct rows of ``basket`` and ``item``. It is read several times,
-so it should be a stored table. A basket may hold most of all items, so long baskets are not
-expanded into pairs; they are only searched for the pairs that can still be frequent.
+so it should be a stored table. A basket may hold most of all items, so the longest baskets are
+not expanded into pairs; they are only searched for the pairs that can still be frequent.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -100,29 +100,32 @@ def _sizes(memberships: DataFrame) -> DataFrame:
 def _pair_occurrences(memberships: DataFrame, min_baskets: int, short_basket: int) -> DataFrame:
     """Rows of ``basket``, ``a`` < ``b``: all those of frequent pairs, and some of others.
 
-    A frequent pair either shares a short basket, or shares ``min_baskets`` long ones. The
-    shortest of those is then not among the ``min_baskets`` - 1 longest baskets of either item,
-    which can therefore be left out when looking for candidates (prefix filtering).
+    Each item is withheld from the ``min_baskets`` - 1 longest of its long baskets. A frequent pair
+    still meets in the shortest basket that it shares (prefix filtering), and is then looked up in
+    the few baskets from which either of its items was withheld.
     """
     long_baskets = materialize(_sizes(memberships).where(F.col("size") > short_basket))
     if long_baskets.isEmpty():
         return _pairs_in_short_baskets(memberships)
-    in_short = _pairs_in_short_baskets(rows_not_in(memberships, long_baskets, ["basket"]))
+    membership = ["basket", "item"]
     long = materialize(lookup(memberships, long_baskets, ["basket"]))
+    withheld = top_per_group(long, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
+    met = _pairs_in_short_baskets(rows_not_in(memberships, long_baskets, ["basket"])).unionByName(
+        _pairs_by_tile(materialize(rows_not_in(long, withheld, membership)), short_basket)
+    )
 
-    n_long = long.groupBy("item").count()
-    promising = _count_pairs(in_short, 1)
+    withheld_from = withheld.groupBy("item").agg(F.collect_list("basket"))
+    pairs = _count_pairs(met, 1)
     for side in ("a", "b"):
-        promising = lookup(promising, n_long.toDF(side, "n_long"), [side])
-        promising = promising.where(F.col("n_baskets") + F.col("n_long") >= min_baskets)
-        promising = promising.drop("n_long")
-    longest = top_per_group(long, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
-    prefixes = rows_not_in(long, longest, ["basket", "item"]).drop("size")
-    candidates = promising.select("a", "b").union(_pairs_by_tile(prefixes, short_basket)).distinct()
-
-    holding_a = lookup(candidates, long.select("basket", F.col("item").alias("a")), ["a"])
-    holders_of_b = long.select("basket", F.col("item").alias("b"))
-    return in_short.unionByName(lookup(holding_a, holders_of_b, ["basket", "b"], "left_semi"))
+        pairs = lookup(pairs, withheld_from.toDF(side, f"without_{side}"), [side])
+    unexamined = F.array_union("without_a", "without_b")
+    in_doubt = F.when(F.array_contains("without_a", F.col("basket")), F.col("b"))
+    sought = (
+        pairs.where(F.col("n_baskets") + F.size(unexamined) >= min_baskets)
+        .withColumn("basket", F.explode(unexamined))
+        .select("basket", "a", "b", in_doubt.otherwise(F.col("a")).alias("item"))
+    )
+    return met.unionByName(lookup(sought, long, membership, "left_semi").drop("item"))
 
 
 def _pairs_in_short_baskets(memberships: DataFrame) -> DataFrame:
@@ -146,4 +149,4 @@ def _pairs_by_tile(memberships: DataFrame, tile_size: int) -> DataFrame:
     left = parts.toDF("basket", "a", "part_of_a", "part_of_b")
     right = parts.toDF("basket", "b", "part_of_b", "part_of_a")
     tiles = left.join(right, ["basket", "part_of_a", "part_of_b"])
-    return tiles.where(F.col("a") < F.col("b")).select("a", "b")
+    return tiles.where(F.col("a") < F.col("b")).select("basket", "a", "b")

@@ -14,8 +14,13 @@ from pyspark.sql.types import StructType
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with the schema's columns and no rows."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores, if it has too few splits to keep them busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,12 +1,22 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by power iteration.
+
+Nodes without outgoing edges, the dead ends, pass their score evenly to all nodes. Their summed
+score is carried by one extra node, the pool, whose id is null. An iteration is then one join and
+one aggregation, with no separate pass for a total.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import total
 from starmart.operators.frames import cached
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize
 
+_ITERATIONS_PER_WRITE = 4
+
 
 def pagerank(
     nodes: DataFrame,
@@ -17,44 +27,63 @@ def pagerank(
 ) -> DataFrame:
     """The ``score`` of each ``node``, given edges of ``source``, ``target`` and ``weight``.
 
-    A node passes its score along its edges in proportion to their weights, or evenly to all
-    nodes if it has none. The edges are shuffled once and stay in place while the scores come to
-    them. A hub's edges are spread over parts of about ``edges_per_part``.
+    A node passes its score along its edges in proportion to their weights. The edges are shuffled
+    once and stay in place while the scores come to them. A hub's edges are spread over parts of
+    about ``edges_per_part``.
     """
-    n_nodes = nodes.count()
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("all_weight"), F.ceil(F.count("*") / edges_per_part).alias("n_parts")
     )
-    senders = materialize(nodes.join(outgoing, "node", "left").fillna(1, "n_parts"))
-    shares = lookup(edges.withColumnRenamed("source", "node"), senders, ["node"]).select(
+    senders = materialize(nodes.join(outgoing, "node", "left"))
+    n_nodes, n_dead_ends = senders.agg(F.count("*"), F.count_if(F.isnull("n_parts"))).first()
+    if not n_nodes:
+        return senders.select("node", F.lit(0.0).alias("score"))
+
+    links = _links(senders, edges, damping, n_nodes, math.ceil(n_nodes / edges_per_part))
+    node = F.col("target").alias("node")
+    n_parts = F.max("target_parts").alias("n_parts")
+    each_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    even_share = F.when(F.isnull("target"), n_dead_ends).otherwise(1) / n_nodes
+    new_score = (1 - damping) * even_share + total(F.col("score") * F.col("share"))
+    with cached(links.repartition("sender").sortWithinPartitions("sender")) as placed:
+        scores = placed.groupBy(node).agg(n_parts, even_share.alias("score"))
+        for done in range(1, iterations + 1):
+            sending = scores.withColumn("part", each_part).select(
+                F.struct("node", "part").alias("sender"), "score"
+            )
+            received = placed.join(sending, "sender", "left")
+            scores = received.groupBy(node).agg(n_parts, new_score.alias("score"))
+            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+                scores = materialize(scores)
+    return scores.dropna(subset="node").select("node", "score")
+
+
+def _links(
+    senders: DataFrame, edges: DataFrame, damping: float, n_nodes: int, pool_parts: int
+) -> DataFrame:
+    """The ``share`` of its node's score that each ``sender`` passes to each ``target``.
+
+    The links from and to the pool also tell every target how many parts it sends from.
+    """
+    along_edges = lookup(edges.withColumnRenamed("source", "node"), senders, ["node"]).select(
         "node",
-        F.pmod(F.xxhash64("target"), "n_parts").alias("part"),
+        "n_parts",
         "target",
         (damping * F.col("weight") / F.col("all_weight")).alias("share"),
     )
-    # An empty link from each node to itself keeps it, and its number of parts, in every pass.
-    stays = senders.select(
-        "node", F.lit(0).alias("part"), F.col("node").alias("target"), F.lit(0.0).alias("share"),
+    from_pool = senders.select(
+        F.col("node").alias("target"),
         F.col("n_parts").alias("target_parts"),
+        F.lit(pool_parts).alias("n_parts"),
+        F.lit(damping / n_nodes).alias("share"),
     )
-    links = shares.unionByName(stays, allowMissingColumns=True)
-
-    def with_score(received: DataFrame) -> DataFrame:
-        # Scores sum to 1, so whatever did not travel along an edge is what all nodes share.
-        shared = (1 - received.agg(F.sum("received")).scalar()) / max(n_nodes, 1)
-        return received.withColumn("score", F.col("received") + shared)
-
-    received = senders.select("node", "n_parts", F.lit(0.0).alias("received"))
-    with cached(links.repartition("node", "part").sortWithinPartitions("node", "part")) as links:
-        for _ in range(iterations):
-            part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
-            sending = with_score(received).select("node", "score", part.alias("part"))
-            received = materialize(
-                links.join(sending, ["node", "part"])
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    F.max("target_parts").alias("n_parts"),
-                    F.sum(F.col("score") * F.col("share")).alias("received"),
-                )
-            )
-    return with_score(received).select("node", "score")
+    part = F.pmod(F.xxhash64("target"), "n_parts").alias("part")
+    links = along_edges.unionByName(from_pool, allowMissingColumns=True).select(
+        F.struct("node", part).alias("sender"), "target", "target_parts", "share"
+    )
+    # The pool receives a copy of everything that a dead end receives.
+    dead_ends = senders.where(F.isnull("n_parts")).select(F.col("node").alias("target"))
+    to_pool = lookup(links, dead_ends, ["target"], "left_semi").select(
+        "sender", F.lit(pool_parts).alias("target_parts"), "share"
+    )
+    return materialize(links.unionByName(to_pool, allowMissingColumns=True))

@@ -13,6 +13,7 @@ from starmart.operators.frames import run_together, union_all
 from starmart.plans.star import (
     artist_rows,
     dimension_rows,
+    match_plays,
     song_rows,
     songplay_rows,
     time_rows,
@@ -23,7 +24,7 @@ from starmart.schemas import DIMENSIONS, SONGPLAY_ID, STAR_TABLES
 from starmart.sources.inputs import read_input, read_staging
 from starmart.storage.fact_table import FactTable
 from starmart.storage.scratch import output_location
-from starmart.storage.tables import Table, distinct_days
+from starmart.storage.tables import Table
 from starmart.storage.warehouse import Warehouse
 
 
@@ -36,17 +37,23 @@ def write_fact(fact: FactTable, logdata: DataFrame, songs: DataFrame) -> None:
     )
 
 
-def extend_fact(fact: FactTable, events: DataFrame, songs: DataFrame) -> None:
+def extend_fact(fact: FactTable, events: DataFrame, catalogue: DataFrame) -> None:
     """Add the events' plays that the fact table lacks. Doing it again adds nothing.
 
-    Only the stored days in which the events fall are compared, however late the events are.
+    ``catalogue`` holds distinct ``recordings``. Only the stored days in which the events fall are
+    compared, however late the events are.
     """
-    days = distinct_days(events.where(is_play()), event_date())
+    plays = events.where(is_play())
+    spans = plays.groupBy(event_date()).agg(F.min("ts"), F.max("ts")).collect()
+    if not spans:
+        return
+    days, firsts, lasts = zip(*spans, strict=True)
     without_user = distinct_events(plays_without_user(events))
+    in_span = F.col("ts").between(min(firsts), max(lasts))
     run_together(
         fact.spark,
-        lambda: fact.add_plays(songplay_rows(events, songs), days),
-        lambda: fact.set_aside.append_missing_in(days, without_user),
+        lambda: fact.add_plays(match_plays(events, catalogue), days),
+        lambda: fact.set_aside.append_missing(without_user, in_span),
     )
 
 

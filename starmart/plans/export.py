@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions.times import calendar_units
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_per_group
-from starmart.plans.star import star_rows
+from starmart.plans.star import read_star
 from starmart.schemas import SONGPLAY_VALUES
-from starmart.sources.inputs import read_staging
 from starmart.storage.scratch import output_location
 
 
@@ -64,6 +63,6 @@ def songplays_wide_export(
 ) -> DataFrame:
     """Export the fact with all its dimensions' attributes, and return the exported rows."""
     location = output_location(spark, output_dir, "songplays_wide")
-    wide = wide_songplays(star_rows(*read_staging(spark, data_dir)))
+    wide = wide_songplays(read_star(spark, data_dir))
     export_by_month(wide, location)
     return spark.read.schema(wide.schema).parquet(location).select(*wide.columns)

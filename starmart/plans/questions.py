@@ -14,7 +14,7 @@ from starmart.functions.times import calendar_units
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_rows
-from starmart.plans.star import artist_rows, read_songplays, song_rows, songplay_rows, star_rows
+from starmart.plans.star import read_songplays, read_star
 from starmart.sources.inputs import read_staging
 from starmart.storage.scratch import materialize
 
@@ -112,15 +112,14 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def most_played_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which song title is played most?"""
-    logdata, songs = read_staging(spark, data_dir)
-    return top_title(play_tally(songplay_rows(logdata, songs)), song_rows(songs)).drop("rank")
+    songplays, song = read_star(spark, data_dir, "songplays", "song").values()
+    return top_title(play_tally(songplays), song).drop("rank")
 
 
 def most_popular_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which artist name is played most?"""
-    logdata, songs = read_staging(spark, data_dir)
-    tally = play_tally(songplay_rows(logdata, songs))
-    return top_artist_name(tally, artist_rows(songs)).drop("rank")
+    songplays, artist = read_star(spark, data_dir, "songplays", "artist").values()
+    return top_artist_name(play_tally(songplays), artist).drop("rank")
 
 
 def busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,19 +129,17 @@ def busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_played_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs of which release year are played most?"""
-    logdata, songs = read_staging(spark, data_dir)
-    tally = play_tally(songplay_rows(logdata, songs))
-    return top_release_year(tally, song_rows(songs)).drop("rank")
+    songplays, song = read_star(spark, data_dir, "songplays", "song").values()
+    return top_release_year(play_tally(songplays), song).drop("rank")
 
 
 def question_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four questions and their answers in one report."""
-    star = star_rows(*read_staging(spark, data_dir))
-    answers = answer_questions(star["songplays"], star["song"], star["artist"])
+    answers = answer_questions(**read_star(spark, data_dir, "songplays", "song", "artist"))
     return answers.select("question_no", "question", "rank", "answer")
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts of the two staging tables and of the star schema that they give."""
+    """The row counts of the two staging tables and of the five tables of the star schema."""
     logdata, songs = read_staging(spark, data_dir)
-    return row_counts({"logdata": logdata, "songs": songs, **star_rows(logdata, songs)})
+    return row_counts({"logdata": logdata, "songs": songs, **read_star(spark, data_dir)})

@@ -9,7 +9,7 @@ from starmart.operators.frames import run_together, union_all
 from starmart.plans.build import build_star, extend_fact
 from starmart.plans.questions import answer_questions, row_counts
 from starmart.plans.staging import stage_new_files, stage_tables
-from starmart.plans.star import dimension_rows
+from starmart.plans.star import dimension_rows, recordings
 from starmart.plans.steps import step
 from starmart.schemas import STAGING_TABLES, WAREHOUSE_TABLES, is_required
 from starmart.settings import Settings
@@ -60,7 +60,8 @@ def load(warehouse: Warehouse, settings: Settings) -> DataFrame:
     dimensions = dimension_rows(new_events, new_songs).items()
     run_together(spark, *(partial(extend_dimension, name, rows) for name, rows in dimensions))
     with step("extend songplays"):
-        extend_fact(star.fact, new_events, warehouse.staging("songs").read_through(load_no))
+        all_songs = warehouse.staging("songs").read_through(load_no)
+        extend_fact(star.fact, new_events, recordings(all_songs).distinct())
     warehouse.complete_load(load_no)
 
     return before.join(stored_row_counts(warehouse), "table_name").select(

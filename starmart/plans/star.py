@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starmart.functions.times import calendar_units, event_second, from_epoch_seconds
 from starmart.operators.activity import user_events, user_plays
 from starmart.operators.ranking import with_position
-from starmart.schemas import SONGPLAY_ID, SONGPLAY_VALUES
+from starmart.schemas import SONGPLAY_ID, SONGPLAY_VALUES, STAR_TABLES
 from starmart.sources.inputs import read_staging
+from starmart.storage.warehouse import Warehouse
 
 # How the log names a recording. A title alone is ambiguous, since many songs share one.
 RECORDING = ["song", "artist", "length"]
@@ -34,13 +35,21 @@ def songplay_rows(
     """The fact table's eight value columns: users' distinct plays, at whole seconds.
 
     A play takes the ids of every catalogue row with exactly its title, artist and duration, and
-    stays with null ids if there is none. Both sides of the join come straight from a shuffle, so
-    adaptive execution splits the plays of a hit song over several tasks.
+    stays with null ids if there is none.
     """
-    plays, catalogue = user_plays(logdata), recordings(songs)
+    catalogue = recordings(songs)
     if ignore_trailing_spaces:
         trimmed = {"song": F.rtrim("song"), "artist": F.rtrim("artist")}
-        plays, catalogue = plays.withColumns(trimmed), catalogue.withColumns(trimmed)
+        logdata, catalogue = logdata.withColumns(trimmed), catalogue.withColumns(trimmed)
+    return match_plays(logdata, catalogue.distinct())
+
+
+def match_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The fact rows that log events give against a catalogue of distinct ``recordings``.
+
+    Both sides of the join come straight from a shuffle, so adaptive execution splits the plays of
+    a hit song over several tasks.
+    """
     copied = {
         "level": "sp_level",
         "song_id": "sp_song_id",
@@ -50,7 +59,8 @@ def songplay_rows(
         "useragent": "sp_user_agent",
     }
     return (
-        plays.join(catalogue.distinct(), RECORDING, "left")
+        user_plays(events)
+        .join(catalogue, RECORDING, "left")
         .select(event_second().alias("second"), "user_id", *copied)
         .distinct()
         .select(
@@ -109,20 +119,35 @@ def dimension_rows(logdata: DataFrame, songs: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def star_rows(logdata: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
-    """The fact, without ids, and the four dimensions by table name."""
-    return {"songplays": songplay_rows(logdata, songs), **dimension_rows(logdata, songs)}
-
-
 def with_dense_ids(songplays: DataFrame) -> DataFrame:
     """Number fact rows 1 to N in order of time, and then of their other values."""
     values = songplays.select(*SONGPLAY_VALUES)
     return with_position(values, SONGPLAY_VALUES, SONGPLAY_ID).select(SONGPLAY_ID, *SONGPLAY_VALUES)
 
 
+def read_star(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """The named tables of the star schema, or all five.
+
+    If ``data_dir`` is a warehouse, these are its published tables. Otherwise they are derived
+    from the folder's staged log and catalogue, and the fact rows have no ids.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists():
+        return {name: warehouse.read(name) for name in names or STAR_TABLES}
+    logdata, songs = read_staging(spark, data_dir)
+    derive = {
+        "songplays": lambda: songplay_rows(logdata, songs),
+        "users": lambda: user_rows(logdata),
+        "song": lambda: song_rows(songs),
+        "artist": lambda: artist_rows(songs),
+        "time": lambda: time_rows(logdata),
+    }
+    return {name: derive[name]() for name in names or STAR_TABLES}
+
+
 def read_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows of a data folder's staged log and catalogue, without ids."""
-    return songplay_rows(*read_staging(spark, data_dir))
+    """The fact rows of a warehouse or data folder."""
+    return read_star(spark, data_dir, "songplays")["songplays"]
 
 
 def songplay_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from starmart.functions.events import is_play, user_id
 from starmart.functions.times import event_date, play_date
 from starmart.functions.values import any_null, is_blank
 from starmart.operators.frames import union_all
-from starmart.plans.star import songplay_rows, star_rows
+from starmart.plans.star import read_songplays, read_star
 from starmart.schemas import DIMENSIONS, EVENT_COLUMNS, SONGPLAY_ID, STAGING_TABLES, is_text
-from starmart.sources.inputs import read_input, read_staging
+from starmart.sources.inputs import read_input
+from starmart.storage.fact_table import fresh_id
 from starmart.storage.scratch import materialize
 
 # The fact's primary key, and the columns by which each dimension is joined.
@@ -157,14 +158,16 @@ def reconcile_plays(logdata: DataFrame, songplays: DataFrame) -> DataFrame:
 
 def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null and repeated keys in the fact table and the four dimensions."""
-    star = star_rows(*read_staging(spark, data_dir))
-    numbered = star["songplays"].withColumn(SONGPLAY_ID, F.monotonically_increasing_id() + 1)
-    return audit_star_keys({**star, "songplays": numbered})
+    star = read_star(spark, data_dir)
+    fact = star["songplays"]
+    if SONGPLAY_ID not in fact.columns:
+        fact = fact.withColumn(SONGPLAY_ID, fresh_id(above=0))
+    return audit_star_keys({**star, "songplays": fact})
 
 
 def star_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every fact row finds its dimension rows, and count those that find several."""
-    return audit_star_joins(star_rows(*read_staging(spark, data_dir)))
+    return audit_star_joins(read_star(spark, data_dir))
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,5 +179,4 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day which plays were set aside, collapsed, multiplied or left unmatched."""
-    logdata, songs = read_staging(spark, data_dir)
-    return reconcile_plays(logdata, songplay_rows(logdata, songs))
+    return reconcile_plays(read_input(spark, data_dir, "logdata"), read_songplays(spark, data_dir))

@@ -13,6 +13,8 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "true")
+        # The catalogue is millions of tiny files, and the default gives a task only 32 of them.
+        .config("spark.sql.files.openCostInBytes", "512k")
         # Recording the Python call site of every expression triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

@@ -1,10 +1,18 @@
-"""A data folder: the input tables as Parquet, each under the name ``<table>.parquet``."""
+"""A data folder: the input tables as Parquet, each under the name ``<table>.parquet``.
+
+A table is one file or a folder of files. For the two staging tables, a warehouse's folder can
+stand in for a data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.schemas import INPUT_TABLES
+from starmart.schemas import INPUT_TABLES, STAGING_TABLES
 from starmart.settings import OnReject, Settings
 from starmart.storage.scratch import output_location
+from starmart.storage.warehouse import Warehouse
+
+# How much of a backlog a micro-batch takes on, and so the most that a failure makes it repeat.
+MICRO_BATCH_BYTES_PER_CORE = 2**30
 
 
 def input_location(data_dir: str, table: str) -> str:
@@ -14,9 +22,28 @@ def input_location(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table, read with its declared schema."""
+    warehouse = Warehouse(spark, data_dir)
+    if table in STAGING_TABLES and warehouse.exists():
+        return warehouse.read(table)
     return spark.read.schema(INPUT_TABLES[table]).parquet(input_location(data_dir, table))
 
 
+def stream_input(
+    spark: SparkSession, data_dir: str, table: str, whole_backlog: bool = False
+) -> DataFrame:
+    """One input table as a stream of its files, those that are added later included.
+
+    With ``whole_backlog``, a micro-batch takes all the files that have arrived, whatever their
+    size.
+    """
+    reader = spark.readStream.schema(INPUT_TABLES[table])
+    if not whole_backlog:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * MICRO_BATCH_BYTES_PER_CORE)
+    # A stream reads a folder or a glob. As a glob, the name also matches a table of one file.
+    return reader.parquet(input_location(data_dir, f"{{{table}}}"), recursiveFileLookup=True)
+
+
 def read_staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The staged log and the staged catalogue."""
     return read_input(spark, data_dir, "logdata"), read_input(spark, data_dir, "songs")

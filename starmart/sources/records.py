@@ -9,6 +9,7 @@ be able to say which line of which file it refused.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import spread
 from starmart.operators.joins import lookup, rows_not_in
 from starmart.schemas import LOG_LINES, SONG_FILES
 from starmart.storage.scratch import materialize
@@ -25,7 +26,7 @@ def is_archive(location: str) -> bool:
 def read_lines(spark: SparkSession, location: str, skip: DataFrame | None = None) -> DataFrame:
     """One record per line of JSON-lines files, but for the files that ``skip`` lists."""
     if is_archive(location):
-        return _without_files(spark.read.schema(LOG_LINES).parquet(location), skip)
+        return _without_files(spread(spark.read.schema(LOG_LINES).parquet(location)), skip)
     text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
     text, skip = _without_old_files(text, location, skip)
     return _without_files(with_read_order(_as_lines(text)), skip)
@@ -34,7 +35,7 @@ def read_lines(spark: SparkSession, location: str, skip: DataFrame | None = None
 def read_files(spark: SparkSession, location: str, skip: DataFrame | None = None) -> DataFrame:
     """One record per file, which may span lines, but for the files that ``skip`` lists."""
     if is_archive(location):
-        records = spark.read.schema(SONG_FILES).parquet(location)
+        records = spread(spark.read.schema(SONG_FILES).parquet(location))
     else:
         text = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
         text, skip = _without_old_files(text, location, skip)
@@ -87,10 +88,8 @@ def _without_old_files(
     """Leave unopened the files older than every wanted one, and return what remains to skip."""
     if skip is None:
         return text, None
-    listing = (
-        text.sparkSession.read.load(folder, "binaryFile", recursiveFileLookup=True)
-        .select(_FILE_PATH, F.unix_micros(_MODIFIED).alias("modified"))
-    )
+    files = text.sparkSession.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listing = files.select(_FILE_PATH, F.unix_micros(_MODIFIED).alias("modified"))
     (since,) = _without_files(listing, skip).agg(F.min("modified")).first()
     if since is None:
         return text.where(F.lit(False)), None

@@ -151,7 +151,7 @@ def _first_fault(schema: StructType) -> str:
     required = [field.name for field in schema if is_required(field)]
     limits = {field.name: byte_limit(field) for field in schema if byte_limit(field)}
     faults = [
-        (r"body RLIKE r'(?U)\A\s*\z'", SKIPPED, None),
+        (r"_malformed AND body RLIKE r'(?U)\A\s*\z'", SKIPPED, None),
         ("_malformed", MALFORMED, None),
         *(
             (f"{name} IS NULL AND schema_of_variant(_found_{name}) <> 'VOID'", BAD_TYPE, name)

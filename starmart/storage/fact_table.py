@@ -3,14 +3,14 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.times import event_date, play_date
+from starmart.functions.times import play_date
 from starmart.operators.joins import rows_not_in
 from starmart.schemas import LOGDATA, SONGPLAY_ID, SONGPLAY_VALUES, SONGPLAYS
 from starmart.storage.files import Journal
-from starmart.storage.tables import DailyTable
+from starmart.storage.tables import DailyTable, Table
 
 
 class FactTable(DailyTable):
@@ -22,7 +22,7 @@ class FactTable(DailyTable):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, SONGPLAYS, play_date())
-        self.set_aside = DailyTable(spark, f"{location}_without_user", LOGDATA, event_date())
+        self.set_aside = Table(spark, f"{location}_without_user", LOGDATA)
         self._journal = Journal(spark, f"{location}/_journal")
         self._ids_above = 0
 
@@ -34,7 +34,7 @@ class FactTable(DailyTable):
     def add_plays(self, rows: DataFrame, days: Collection[date]) -> None:
         """Append those of the distinct ``rows``, all of ``days``, that are not stored yet."""
         self._open_id_range()
-        self.append_missing_in(days, rows.select(*SONGPLAY_VALUES))
+        self.append(rows_not_in(rows, self.read_days(days), SONGPLAY_VALUES))
         self._close_id_range(days)
 
     def correct_plays(self, deleted: DataFrame, inserted: DataFrame) -> None:
@@ -65,11 +65,17 @@ class FactTable(DailyTable):
     def _by_day(self, rows: DataFrame) -> DataFrame:
         # Ids are drawn in the task that writes them. Were a shuffle to follow, a retried task
         # could hand the same id to two different rows.
-        fresh_id = F.monotonically_increasing_id() + (self._ids_above + 1)
-        row_id = F.coalesce(SONGPLAY_ID, fresh_id) if SONGPLAY_ID in rows.columns else fresh_id
+        row_id = fresh_id(self._ids_above)
+        if SONGPLAY_ID in rows.columns:
+            row_id = F.coalesce(SONGPLAY_ID, row_id)
         in_order = super()._by_day(rows).sortWithinPartitions("utc_day", "sp_start_time")
         return in_order.withColumn(SONGPLAY_ID, row_id)
 
 
+def fresh_id(above: int) -> Column:
+    """A different id greater than ``above`` for every row, without any exchange between tasks."""
+    return F.monotonically_increasing_id() + (above + 1)
+
+
 def _greatest_id(rows: DataFrame) -> int:
     return rows.agg(F.max(SONGPLAY_ID)).first()[0] or 0

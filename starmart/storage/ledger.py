@@ -1,42 +1,48 @@
 """The rows that a job has seen so far, for telling new events from resent ones."""
 
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.times import event_date
+from starmart.functions.times import filing_date, is_among, week_start
 from starmart.operators.joins import rows_not_in
-from starmart.storage.tables import DailyTable
+from starmart.storage.tables import Table, distinct_days
 
 
-class Ledger:
-    """Distinct rows, stored by the day of their ``ts`` with the batch that first brought them.
+class Ledger(Table):
+    """Distinct rows, each with the ``day`` of its ``ts`` and the batch that first brought it.
 
     A result that is recomputed from the ledger's days is exact however late or often an event
     arrives, and repairs itself when a batch is repeated after a failure. A batch costs as much
     as the days it touches, and the other days take up no memory.
+
+    There is a folder per week. A busy day gets files of its own, which a read of other days skips
+    by their statistics, while a batch's few stragglers from several days can share one.
     """
 
+    partition_columns = ("utc_week",)
+
     def __init__(self, spark: SparkSession, location: str, columns: str):
-        self._table = DailyTable(spark, location, f"{columns}, batch_no bigint", event_date())
+        super().__init__(spark, location, f"{columns}, day date, batch_no bigint")
 
     def start_with(self, rows: DataFrame) -> None:
         """Replace the content by ``rows``, which belong to no batch."""
-        self._table.replace(rows.distinct().withColumn("batch_no", F.lit(None)))
+        self.replace(rows.distinct().withColumn("batch_no", F.lit(None)))
 
     def admit(self, rows: DataFrame, batch_no: int) -> set[date]:
         """Store the rows not seen before, and return the days in which the batch has rows."""
-        days = self._table.days_of(rows)
+        days = distinct_days(rows, filing_date())
         unseen = rows_not_in(rows.distinct(), self.read_days(days), rows.columns)
-        self._table.append(unseen.withColumn("batch_no", F.lit(batch_no)))
+        self.append(unseen.withColumn("batch_no", F.lit(batch_no)))
         return days
 
-    def read(self) -> DataFrame:
-        """All the rows."""
-        return self._table.read()
-
-    def read_days(self, days: Iterable[date]) -> DataFrame:
+    def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days."""
-        return self._table.read_days(days)
+        weeks = {day - timedelta(day.weekday()) for day in days}
+        return self._scan_partitions(weeks).where(is_among(F.col("day"), days))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        dated = self._declared(rows.withColumn("day", filing_date())).hint("rebalance", "day")
+        return dated.withColumn("utc_week", week_start(F.col("day"))).write.partitionBy("utc_week")

@@ -49,15 +49,25 @@ class Table:
         """Add rows to those stored."""
         self._writer(rows).parquet(self.location, "append")
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add those of the distinct ``rows`` that no stored row equals."""
-        self.append(rows_not_in(rows, self.read(), self.schema.fieldNames()))
+    def append_missing(self, rows: DataFrame, within: Column | None = None) -> None:
+        """Add those of the distinct ``rows`` that no stored row equals.
+
+        ``within`` is a condition that all the rows meet. Stored rows outside it are not compared.
+        """
+        stored = self.read() if within is None else self.read().where(within)
+        self.append(rows_not_in(rows, stored, self.schema.fieldNames()))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders).drop(*self.partition_columns)
 
+    def _scan_partitions(self, values: Iterable[object]) -> DataFrame:
+        (column,) = self.partition_columns
+        wanted = {f"{column}={value}" for value in values}
+        found = wanted.intersection(Location(self.spark, self.location).child_names())
+        return self._scan([f"{self.location}/{folder}" for folder in sorted(found)])
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._declared(rows).write
 
@@ -110,13 +120,7 @@ class DailyTable(Table):
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows stored for some days. Other days' files are not even listed."""
-        wanted = {f"utc_day={day}" for day in days}
-        found = wanted.intersection(Location(self.spark, self.location).child_names())
-        return self._scan([f"{self.location}/{folder}" for folder in sorted(found)])
-
-    def append_missing_in(self, days: Iterable[date], rows: DataFrame) -> None:
-        """Add those of the distinct ``rows``, all of ``days``, that no stored row equals."""
-        self.append(rows_not_in(rows, self.read_days(days), rows.columns))
+        return self._scan_partitions(days)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the others untouched."""
@@ -132,6 +136,15 @@ class DailyTable(Table):
         return rows.withColumn("utc_day", self.day).hint("rebalance", "utc_day")
 
 
+class DailySummary(DailyTable):
+    """A daily table with few rows a day however busy the day was, such as totals or charts."""
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing would hand so few rows to one task, which then writes every day in turn.
+        tasks = self.spark.sparkContext.defaultParallelism
+        return rows.withColumn("utc_day", self.day).repartition(tasks, "utc_day")
+
+
 def distinct_days(rows: DataFrame, day: Column) -> set[date]:
     """The different values of ``day``, of which there are no more than the calendar has."""
     return {found for (found,) in rows.select(day).distinct().collect()}

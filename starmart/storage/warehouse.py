@@ -69,6 +69,10 @@ class Warehouse:
         self._journal = Journal(spark, f"{self.location}/_journal")
         self._journal_lock = threading.RLock()
 
+    def exists(self) -> bool:
+        """Whether anything was ever reset, loaded or built at this location."""
+        return bool(self._journal.latest())
+
     def staging(self, name: str) -> LoadTable:
         """The staging table ``logdata`` or ``songs``."""
         return LoadTable(self.spark, f"{self.location}/staging/{name}", STAGING_TABLES[name])

@@ -36,6 +36,11 @@ class StreamJob(ABC):
             .start()
         )
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process what the stream holds beyond the saved progress, stop, and return the result."""
+        self.start(stream).awaitTermination()
+        return self.result()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Select the rows and columns that the job needs, so that the source reads no others."""
         return stream

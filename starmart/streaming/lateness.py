@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
 from starmart.functions.times import HOUR_MS, SECOND_MS, event_hour_start, from_epoch_seconds
-from starmart.incremental.deliveries import in_batch_order
 from starmart.operators.frames import empty_frame, run_together
 from starmart.schemas import LOG_BATCHES
+from starmart.sources.inputs import stream_input
 from starmart.storage.files import Journal
+from starmart.storage.scratch import output_location
 from starmart.storage.tables import LoadTable
 from starmart.streaming.job import StreamJob
-from starmart.streaming.replay import replay_table
 
 _HOUR_COUNTS = "hour_start timestamp_ntz, n_on_time bigint"
 
@@ -21,7 +21,8 @@ class LateEventRouter(StreamJob):
 
     An hour closes when a finished delivery has a ``ts`` at least ``grace_ms`` past its end.
     Spark's own watermark would discard the late rows, so the job keeps that mark itself.
-    Deliveries must arrive whole and in the order of their ``batch_no``.
+    Deliveries must arrive whole and in the order of their ``batch_no``. A micro-batch may hold
+    several, and the outcome is the same as if they had come one by one.
     """
 
     def __init__(self, spark: SparkSession, location: str, grace_ms: int = 24 * HOUR_MS):
@@ -33,13 +34,20 @@ class LateEventRouter(StreamJob):
         self._journal = Journal(spark, f"{location}/_journal")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        for batch_no, rows in in_batch_order(batch):
-            done = self._journal.latest()
-            if not done or batch_no > done["batch_no"]:
-                greatest_ts = self._route(rows, batch_no, done.get("greatest_ts"))
-                self._journal.record(batch_no=batch_no, batch_id=batch_id, greatest_ts=greatest_ts)
-            elif batch_id != done["batch_id"]:
-                raise ValueError(f"delivery {batch_no} arrived after delivery {done['batch_no']}")
+        done = self._journal.latest()
+        deliveries = dict(sorted(batch.groupBy("batch_no").agg(F.max("ts")).collect()))
+        if not deliveries or done.get("batch_id") == batch_id:
+            return
+        if done and min(deliveries) <= done["batch_no"]:
+            raise ValueError(f"delivery {min(deliveries)} came after delivery {done['batch_no']}")
+
+        greatest_ts, late_in = done.get("greatest_ts"), []
+        for batch_no, last_ts in deliveries.items():
+            late_in.append((F.col("batch_no") == batch_no) & self._is_closed(greatest_ts))
+            greatest_ts = last_ts if greatest_ts is None else max(greatest_ts, last_ts)
+        is_late = F.array_contains(F.array(late_in), True)
+        self._route(batch, batch_id, is_late, self._is_closed(greatest_ts))
+        self._journal.record(batch_id=batch_id, batch_no=max(deliveries), greatest_ts=greatest_ts)
 
     def result(self) -> DataFrame:
         """Each hour's rows on time and late, and whether the hour is closed."""
@@ -55,11 +63,9 @@ class LateEventRouter(StreamJob):
             .withColumn("closed", self._is_closed(self._journal.latest().get("greatest_ts")))
         )
 
-    def _route(self, delivery: DataFrame, batch_no: int, greatest_before: int | None) -> int:
-        """Store one delivery's effects, and return the greatest ``ts`` seen so far."""
-        (greatest_ts,) = delivery.agg(F.greatest(F.max("ts"), F.lit(greatest_before))).first()
-        rows = delivery.withColumn("hour_start", event_hour_start())
-        is_late, closes = self._is_closed(greatest_before), self._is_closed(greatest_ts)
+    def _route(self, batch: DataFrame, batch_id: int, is_late: Column, closes: Column) -> None:
+        """Store the batch's late rows, the hours that it closes, and those that stay open."""
+        rows = batch.withColumn("hour_start", event_hour_start())
         counts = (
             rows.where(~is_late)
             .select("hour_start", F.lit(1).alias("n_on_time"))
@@ -69,17 +75,16 @@ class LateEventRouter(StreamJob):
         )
         run_together(
             self.spark,
-            lambda: self.late_rows.load(batch_no).replace(rows.where(is_late)),
-            lambda: self.closed_hours.load(batch_no).replace(counts.where(closes)),
-            lambda: self._open_hours.load(batch_no).replace(counts.where(~closes)),
+            lambda: self.late_rows.load(batch_id).replace(rows.where(is_late).hint("rebalance")),
+            lambda: self.closed_hours.load(batch_id).replace(counts.where(closes)),
+            lambda: self._open_hours.load(batch_id).replace(counts.where(~closes)),
         )
-        return greatest_ts
 
     def _still_open(self) -> DataFrame:
         done = self._journal.latest()
         if not done:
             return empty_frame(self.spark, self._open_hours.schema)
-        return self._open_hours.load(done["batch_no"]).read()
+        return self._open_hours.load(done["batch_id"]).read()
 
     def _is_closed(self, greatest_ts: int | None) -> Column:
         if greatest_ts is None:
@@ -91,13 +96,6 @@ class LateEventRouter(StreamJob):
 def stream_late_event_routing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the log deliveries one by one, closing each hour's count after 24 hours of grace."""
-    return replay_table(
-        spark,
-        data_dir,
-        "log_batches",
-        LateEventRouter,
-        output_dir,
-        "late_event_routing",
-        split=lambda rows: rows.withColumn("delivery", F.col("batch_no")),
-    )
+    """Stream new log deliveries in order, closing each hour's count after 24 hours of grace."""
+    job = LateEventRouter(spark, output_location(spark, output_dir, "late_event_routing"))
+    return job.catch_up(stream_input(spark, data_dir, "log_batches", whole_backlog=True))

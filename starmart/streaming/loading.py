@@ -1,7 +1,6 @@
 """Continuous versions of the staging load and of the fact load."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +9,16 @@ from starmart.functions.events import is_play
 from starmart.functions.times import event_date
 from starmart.operators.frames import cached
 from starmart.plans.build import extend_fact
+from starmart.plans.star import recordings
 from starmart.schemas import LOGDATA, REJECTS, SONGPLAY_VALUES
-from starmart.sources.inputs import input_location, read_input
-from starmart.sources.path_map import JsonPath, read_path_map
-from starmart.sources.records import stream_lines, with_read_order
+from starmart.sources.inputs import read_input, stream_input
+from starmart.sources.path_map import JsonPath
+from starmart.sources.records import with_read_order
 from starmart.sources.validation import ACCEPTED, check_records, is_accepted, rejected_records
 from starmart.storage.fact_table import FactTable
 from starmart.storage.scratch import output_location
 from starmart.storage.tables import LoadTable
 from starmart.streaming.job import StreamJob
-from starmart.streaming.replay import replay, replay_table
 
 
 class LogIngest(StreamJob):
@@ -55,35 +54,24 @@ class SongplayLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str, songs: DataFrame):
         super().__init__(spark, location)
-        self.songs = songs
+        self.catalogue = recordings(songs).distinct()
         self.fact = FactTable(spark, f"{location}/songplays")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_play())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        extend_fact(self.fact, batch, self.songs)
+        extend_fact(self.fact, batch, self.catalogue)
 
     def result(self) -> DataFrame:
         """The fact rows, without their ids."""
         return self.fact.read().select(*SONGPLAY_VALUES)
 
 
-def stream_log_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Stream the raw log files into staging and quarantine, with a restart after half of them."""
-    location = output_location(spark, output_dir, "log_ingest")
-    paths = read_path_map(spark, input_location(data_dir, "log_jsonpaths"), LOGDATA)
-    delivery = F.when(F.xxhash64("file_path") < 0, 1).otherwise(2)
-    lines = read_input(spark, data_dir, "log_lines").select("body", delivery.alias("delivery"))
-    make_job = partial(LogIngest, spark, location, paths)
-    return replay(make_job, lines, "text", partial(stream_lines, spark))
-
-
 def stream_songplays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the log into a fact table, across a restart."""
-    job = partial(SongplayLoad, songs=read_input(spark, data_dir, "songs"))
-    return replay_table(spark, data_dir, "logdata", job, output_dir, "songplay_load")
+    """Stream the log's new files into a fact table, and return the table's rows."""
+    location = output_location(spark, output_dir, "songplay_load")
+    job = SongplayLoad(spark, location, read_input(spark, data_dir, "songs"))
+    return job.catch_up(stream_input(spark, data_dir, "logdata"))

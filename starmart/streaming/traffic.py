@@ -5,12 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.events import event_fingerprint, is_play, user_id
-from starmart.functions.times import SECOND_MS, event_hour_start, floor_div, from_epoch_seconds
+from starmart.functions.events import FINGERPRINT, event_fingerprint, is_play, user_id
+from starmart.functions.times import (
+    SECOND_MS,
+    event_hour_start,
+    floor_div,
+    from_epoch_seconds,
+    is_among,
+)
 from starmart.operators.ranking import top_per_group
-from starmart.storage.tables import DailyTable
+from starmart.sources.inputs import stream_input
+from starmart.storage.scratch import output_location
+from starmart.storage.tables import DailySummary
 from starmart.streaming.job import LedgerJob, with_adjacent
-from starmart.streaming.replay import replay_table
 
 FIRST_ERROR_STATUS = 400
 QUARTER_HOUR_SECONDS = 900
@@ -20,13 +27,13 @@ class HourlyTraffic(LedgerJob):
     """Events, plays, errors and exact distinct users per hour and plan. Resends count once."""
 
     ledger_columns = (
-        "fingerprint binary, ts bigint, level string, user_id int, is_play boolean,"
+        f"fingerprint {FINGERPRINT}, ts bigint, level string, user_id int, is_play boolean,"
         " is_error boolean"
     )
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.totals = DailyTable(
+        self.totals = DailySummary(
             spark,
             f"{location}/totals",
             "hour_start timestamp_ntz, level string, n_events bigint, n_plays bigint,"
@@ -64,12 +71,12 @@ class HourlyTraffic(LedgerJob):
 class TrendingSongs(LedgerJob):
     """The most played songs of every hour that starts at a quarter hour. Resends count once."""
 
-    ledger_columns = "fingerprint binary, ts bigint, artist string, song string"
+    ledger_columns = f"fingerprint {FINGERPRINT}, ts bigint, artist string, song string"
 
     def __init__(self, spark: SparkSession, location: str, size: int = 5):
         super().__init__(spark, location)
         self.size = size
-        self.charts = DailyTable(
+        self.charts = DailySummary(
             spark,
             f"{location}/charts",
             "window_start timestamp_ntz, rank int, artist string, song string, n_plays bigint",
@@ -90,7 +97,7 @@ class TrendingSongs(LedgerJob):
             .withColumn("quarter", from_epoch_seconds(quarter))
             .groupBy(window["start"].alias("window_start"), "artist", "song")
             .agg(F.count("*").alias("n_plays"))
-            .where(self.charts.day.isin(*chart_days))
+            .where(is_among(self.charts.day, chart_days))
         )
         order = [F.desc("n_plays"), "artist", "song"]
         self.charts.replace_days(top_per_group(plays, ["window_start"], order, self.size))
@@ -103,12 +110,14 @@ class TrendingSongs(LedgerJob):
 def stream_hourly_traffic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the log deliveries into a table of hourly traffic per plan."""
-    return replay_table(spark, data_dir, "log_batches", HourlyTraffic, output_dir, "hourly_traffic")
+    """Stream new log deliveries into a table of hourly traffic per plan."""
+    job = HourlyTraffic(spark, output_location(spark, output_dir, "hourly_traffic"))
+    return job.catch_up(stream_input(spark, data_dir, "log_batches"))
 
 
 def stream_trending_songs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the log deliveries into a top five of the past hour for every quarter hour."""
-    return replay_table(spark, data_dir, "log_batches", TrendingSongs, output_dir, "trending_songs")
+    """Stream new log deliveries into a top five of the past hour for every quarter hour."""
+    job = TrendingSongs(spark, output_location(spark, output_dir, "trending_songs"))
+    return job.catch_up(stream_input(spark, data_dir, "log_batches"))

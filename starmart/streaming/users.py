@@ -7,14 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.subscriptions import levels_over_time
-from starmart.functions.events import PLAY_PAGE, SUBMIT_UPGRADE_PAGE, event_fingerprint, is_play
-from starmart.functions.times import MINUTE_MS, event_date, event_hour_start, floor_div
+from starmart.functions.events import (
+    FINGERPRINT,
+    PLAY_PAGE,
+    SUBMIT_UPGRADE_PAGE,
+    event_fingerprint,
+    is_play,
+)
+from starmart.functions.times import HOUR_MS, MINUTE_MS, filing_date, floor_div, is_among
 from starmart.operators.activity import user_events
 from starmart.operators.joins import lookup, rows_not_in
 from starmart.operators.sequences import with_previous
+from starmart.sources.inputs import stream_input
+from starmart.storage.scratch import output_location
 from starmart.storage.tables import DailyTable, SnapshotTable
 from starmart.streaming.job import LedgerJob, with_adjacent
-from starmart.streaming.replay import replay_table
 
 VISIT_GAP_MS = 30 * MINUTE_MS
 RUN_UP_MS = 30 * MINUTE_MS
@@ -27,7 +34,7 @@ class Visits(LedgerJob):
     up again when read.
     """
 
-    ledger_columns = "fingerprint binary, ts bigint, user_id int, is_play boolean"
+    ledger_columns = f"fingerprint {FINGERPRINT}, ts bigint, user_id int, is_play boolean"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -35,7 +42,7 @@ class Visits(LedgerJob):
             spark,
             f"{location}/daily_visits",
             "user_id int, start_ts bigint, end_ts bigint, n_events bigint, n_plays bigint",
-            event_date("start_ts"),
+            filing_date("start_ts"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -48,7 +55,7 @@ class Visits(LedgerJob):
         # 48 rows a day before anything is sorted.
         half_hours = (
             self.ledger.read_days(days)
-            .groupBy("user_id", event_date().alias("day"), floor_div(F.col("ts"), VISIT_GAP_MS))
+            .groupBy("user_id", "day", floor_div(F.col("ts"), VISIT_GAP_MS))
             .agg(
                 F.min("ts").alias("start_ts"),
                 F.max("ts").alias("end_ts"),
@@ -93,7 +100,7 @@ class PlanChanges(LedgerJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.landmarks = DailyTable(
-            spark, f"{location}/landmarks", self.ledger_columns, event_date()
+            spark, f"{location}/landmarks", self.ledger_columns, filing_date()
         )
         self.changes = SnapshotTable(
             spark,
@@ -107,7 +114,8 @@ class PlanChanges(LedgerJob):
     def restate(self, days: set[date]) -> None:
         levels = levels_over_time(self.ledger.read_days(days))
         # Thinning each hour first keeps a busy user's day from being sorted in one task.
-        self.landmarks.replace_days(_run_ends(_run_ends(levels, event_hour_start()), event_date()))
+        thinned = _run_ends(levels, filing_date(), floor_div(F.col("ts"), HOUR_MS))
+        self.landmarks.replace_days(_run_ends(thinned, filing_date()))
 
         user = ["user_id"]
         affected = self.landmarks.read_days(days).select(*user).distinct()
@@ -131,9 +139,9 @@ class PlanChanges(LedgerJob):
         return self.changes.read()
 
 
-def _run_ends(levels: DataFrame, period: Column) -> DataFrame:
+def _run_ends(levels: DataFrame, *period: Column) -> DataFrame:
     """The first and last instant of each run of one level within a user's period."""
-    in_order = Window.partitionBy("user_id", period).orderBy("ts")
+    in_order = Window.partitionBy("user_id", *period).orderBy("ts")
     level = F.col("level")
     inside_run = level.eqNullSafe(F.lag(level).over(in_order)) & level.eqNullSafe(
         F.lead(level).over(in_order)
@@ -152,7 +160,7 @@ class PlaysBeforeUpgrade(LedgerJob):
             spark,
             f"{location}/links",
             "user_id int, upgrade_ts bigint, play_ts bigint, artist string, song string",
-            event_date("upgrade_ts"),
+            filing_date("upgrade_ts"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -171,7 +179,7 @@ class PlaysBeforeUpgrade(LedgerJob):
         plays = events.where("is_play").select(
             "user_id", half_hour, F.col("ts").alias("play_ts"), "artist", "song"
         )
-        upgrades = events.where(~F.col("is_play") & event_date().isin(*upgrade_days)).select(
+        upgrades = events.where(~F.col("is_play") & is_among(F.col("day"), upgrade_days)).select(
             "user_id", half_hour, F.col("ts").alias("upgrade_ts")
         )
         # The run-up lies within two half hours of the clock, which makes this an equality join.
@@ -192,18 +200,21 @@ def stream_listening_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the log into visits separated by 30 idle minutes, whatever its session ids say."""
-    return replay_table(spark, data_dir, "logdata", Visits, output_dir, "visits")
+    job = Visits(spark, output_location(spark, output_dir, "visits"))
+    return job.catch_up(stream_input(spark, data_dir, "logdata"))
 
 
 def stream_plan_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the log into a feed of upgrades and downgrades, across a restart."""
-    return replay_table(spark, data_dir, "logdata", PlanChanges, output_dir, "plan_changes")
+    """Stream the log into a feed of upgrades and downgrades."""
+    job = PlanChanges(spark, output_location(spark, output_dir, "plan_changes"))
+    return job.catch_up(stream_input(spark, data_dir, "logdata"))
 
 
 def stream_plays_before_upgrade(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the log, linking each upgrade to what its user had just been playing."""
-    return replay_table(spark, data_dir, "logdata", PlaysBeforeUpgrade, output_dir, "upgrade_plays")
+    job = PlaysBeforeUpgrade(spark, output_location(spark, output_dir, "upgrade_plays"))
+    return job.catch_up(stream_input(spark, data_dir, "logdata"))
