@@ -129,7 +129,7 @@ def weekly_artist_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three favourite artists of each listener location."""
-    return local_favourites(read_songplays(spark, data_dir))
+    return local_favourites(read_songplays(spark, data_dir, omit=["sp_user_agent"]))
 
 
 def artist_plays_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:

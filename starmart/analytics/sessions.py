@@ -14,7 +14,7 @@ from starmart.sources.inputs import read_input
 def summarize_sessions(logdata: DataFrame) -> DataFrame:
     """Each session's span, events, plays, seconds of music, and first and last page."""
     return (
-        user_events(distinct_events(logdata))
+        distinct_events(user_events(logdata), [*SESSION, "ts", "page", "length"])
         .groupBy("user_id", F.col("sessionid").alias("session_id"))
         .agg(
             F.min("ts").alias("start_ts"),
@@ -30,7 +30,7 @@ def summarize_sessions(logdata: DataFrame) -> DataFrame:
 
 def page_flow(logdata: DataFrame) -> DataFrame:
     """How often each page follows another within a session. A null ``to_page`` is its end."""
-    visits = user_events(distinct_events(logdata)).select(*SESSION, "ts", "iteminsession", "page")
+    visits = distinct_events(user_events(logdata), [*SESSION, "ts", "iteminsession", "page"])
     steps = with_next(
         visits, SESSION, ["page"], then_by=[F.asc_nulls_last("iteminsession"), F.asc("page")]
     )

@@ -12,10 +12,12 @@ from starmart.plans import refresh
 from starmart.plans.steps import StepFailed
 from starmart.session import build_session
 from starmart.settings import Settings
+from starmart.streaming.loading import follow_log
 
 WAREHOUSE_COMMANDS = {
     "reset": "drop the seven tables and create them empty",
     "load": "append the files not loaded before and extend the star schema",
+    "follow": "stream arriving log files into staging and the star schema",
     "rebuild": "build the star schema anew from staging, or resume a build that stopped",
     "refresh": "reset, load everything, build and report",
     "report": "count the tables and answer the business questions",
@@ -55,6 +57,8 @@ def _run_warehouse_command(spark: SparkSession, arguments: argparse.Namespace) -
             return refresh.describe(warehouse)
         case "load":
             return refresh.load(warehouse, settings)
+        case "follow":
+            return follow_log(warehouse, settings, arguments.every)
         case "rebuild":
             refresh.rebuild(warehouse)
             return refresh.stored_row_counts(warehouse)
@@ -87,6 +91,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("settings", help="TOML file with the warehouse and source locations")
         if name == "sql":
             command.add_argument("query")
+        if name == "follow":
+            command.add_argument("--every", help="keep running at this interval, e.g. '5 minutes'")
 
     commands.add_parser("jobs", help="list the jobs that 'run' knows")
     run = commands.add_parser("run", parents=[common], help="run one job on a data folder")

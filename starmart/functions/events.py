@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.schemas import EVENT_COLUMNS
-
 # Values of the log's page and level columns.
 PLAY_PAGE = "NextSong"
 UPGRADE_PAGE = "Upgrade"
@@ -12,8 +10,6 @@ SUBMIT_UPGRADE_PAGE = "Submit Upgrade"
 FREE = "free"
 PAID = "paid"
 
-FINGERPRINT = "struct<high: bigint, low: bigint>"
-
 
 def user_id() -> Column:
     """The event's user, or null if ``userid`` doesn't read as a 32-bit integer.
@@ -28,14 +24,3 @@ def user_id() -> Column:
 def is_play() -> Column:
     """Whether the event is the start of a song."""
     return F.col("page") == PLAY_PAGE
-
-
-def event_fingerprint() -> Column:
-    """A 128-bit hash of all the event's columns, of the type ``FINGERPRINT``.
-
-    It is compared together with ``ts``, so only events of one millisecond could be mistaken for
-    each other.
-    """
-    # Spark's hashes pass over nulls, so where the nulls are has to be hashed as well.
-    content = [*EVENT_COLUMNS, F.array(*map(F.isnull, EVENT_COLUMNS))]
-    return F.struct(*(F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")))

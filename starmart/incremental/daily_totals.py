@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.events import FINGERPRINT, event_fingerprint, is_play, user_id
-from starmart.incremental.deliveries import in_batch_order
+from starmart.functions.events import is_play, user_id
+from starmart.functions.fingerprints import FINGERPRINT, fingerprint
+from starmart.incremental.deliveries import Progress
 from starmart.sources.inputs import read_input
 from starmart.storage.ledger import Ledger
 from starmart.storage.scratch import output_location
@@ -18,7 +19,7 @@ class DailyTotals:
         self._events = Ledger(
             spark,
             f"{location}/events",
-            f"fingerprint {FINGERPRINT}, ts bigint, level string, user_id int, is_play boolean",
+            f"{FINGERPRINT}, ts bigint, level string, user_id int, is_play boolean",
         )
         self.table = DailySummary(
             spark,
@@ -43,7 +44,7 @@ class DailyTotals:
 
 def _counted_parts(log: DataFrame) -> DataFrame:
     return log.select(
-        event_fingerprint().alias("fingerprint"),
+        *fingerprint(),
         "ts",
         "level",
         user_id().alias("user_id"),
@@ -64,8 +65,9 @@ def daily_totals_restatement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the log's daily totals, restate them for each delivery, and return the final table."""
-    totals = DailyTotals(spark, output_location(spark, output_dir, "daily_totals"))
-    totals.rebuild(read_input(spark, data_dir, "logdata"))
-    for batch_no, events in in_batch_order(read_input(spark, data_dir, "log_batches")):
+    location = output_location(spark, output_dir, "daily_totals")
+    totals, progress = DailyTotals(spark, location), Progress(spark, location)
+    progress.build_once(lambda: totals.rebuild(read_input(spark, data_dir, "logdata")))
+    for batch_no, events in progress.pending(read_input(spark, data_dir, "log_batches")):
         totals.apply(events, batch_no)
     return totals.table.read()

@@ -1,18 +1,38 @@
-"""Walk through a table of numbered deliveries."""
+"""Walk a stored table through numbered deliveries, carrying on where the last run stopped."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import top_per_group
+from starmart.storage.files import Journal
 
 
-def in_batch_order(batches: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each delivery's number and rows, earliest first."""
-    numbers = sorted(number for (number,) in batches.select("batch_no").distinct().collect())
-    for number in numbers:
-        yield number, batches.where(F.col("batch_no") == number)
+class Progress:
+    """How far the table at ``location`` has come: whether it is built, and its last delivery."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._journal = Journal(spark, f"{location}/_deliveries")
+
+    def build_once(self, build: Callable[[], None]) -> None:
+        """Write the table's initial content, unless an earlier run has."""
+        if not self._journal.latest():
+            build()
+            self._journal.record(batch_no=None)
+
+    def pending(self, batches: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+        """The number and rows of each delivery after the last one applied, earliest first.
+
+        A delivery counts as applied when the caller comes back for the next. One that was
+        interrupted is therefore handed out again, and must be safe to repeat.
+        """
+        batch_no = F.col("batch_no")
+        last = self._journal.latest().get("batch_no")
+        later = batches if last is None else batches.where(batch_no > last)
+        for (number,) in sorted(later.select(batch_no).distinct().collect()):
+            yield number, batches.where(batch_no == number)
+            self._journal.record(batch_no=number)
 
 
 def last_records(batch: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.incremental.deliveries import in_batch_order, last_records
+from starmart.incremental.deliveries import Progress, last_records
 from starmart.operators.activity import user_events
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_per_group
@@ -45,14 +45,12 @@ def upsert_users(users: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _profiles(log: DataFrame) -> DataFrame:
-    return user_events(log).select(
-        "user_id",
-        F.col("firstname").alias("first_name"),
-        F.col("lastname").alias("last_name"),
-        "gender",
-        "level",
-        F.col("ts").alias("first_ts"),
-        F.col("ts").alias("last_ts"),
+    """When each user was first and last seen with each of their descriptions."""
+    names = F.col("firstname").alias("first_name"), F.col("lastname").alias("last_name")
+    return (
+        user_events(log)
+        .groupBy("user_id", *names, "gender", "level")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
 
 
@@ -139,9 +137,10 @@ def merge_deliveries(
     batches: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Store ``initial``, merge each delivery into the stored table, and return the final table."""
-    table.replace(initial)
-    for _, batch in in_batch_order(batches):
+    """Merge the new deliveries into a table that starts as ``initial``, and return the table."""
+    progress = Progress(initial.sparkSession, table.location)
+    progress.build_once(lambda: table.replace(initial))
+    for _, batch in progress.pending(batches):
         table.replace(merge(table.read(), batch))
     return table.read()
 

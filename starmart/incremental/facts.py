@@ -3,26 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.times import event_second, from_epoch_seconds
-from starmart.incremental.deliveries import in_batch_order
-from starmart.operators.activity import user_plays
-from starmart.operators.joins import lookup, rows_not_in
+from starmart.incremental.deliveries import Progress
+from starmart.operators.joins import likely_partners, lookup, rows_not_in
 from starmart.plans.build import extend_fact, write_fact
-from starmart.plans.star import RECORDING, recordings, songplay_rows
+from starmart.plans.star import (
+    PLAY_MOMENT,
+    RECORDING,
+    catalogue_for_join,
+    logged_plays,
+    match_plays,
+    recordings,
+)
 from starmart.schemas import SONGPLAY_ID, SONGPLAY_VALUES
 from starmart.sources.inputs import read_input, read_staging
 from starmart.storage.fact_table import FactTable
 from starmart.storage.scratch import materialize, output_location
+from starmart.storage.tables import rows_per_day
 
 
 def append_deliveries(fact: FactTable, log_batches: DataFrame, songs: DataFrame) -> DataFrame:
-    """Apply log deliveries in order, and return the added rows with the batch that brought them."""
-    catalogue = materialize(recordings(songs).distinct())
+    """Apply new log deliveries in order, and return each added row with the batch it came in."""
     row_id = F.col(SONGPLAY_ID)
     first_floor = floor = fact.last_id()
     brought_by = F.lit(None).cast("int")
-    for batch_no, events in in_batch_order(log_batches):
-        extend_fact(fact, events, catalogue)
+    for batch_no, events in Progress(fact.spark, fact.location).pending(log_batches):
+        extend_fact(fact, events, songs)
         brought_by = F.when(row_id > floor, batch_no).otherwise(brought_by)
         floor = fact.last_id()
     return fact.read().where(row_id > first_floor).select(brought_by.alias("batch_no"), "*")
@@ -42,22 +47,21 @@ def backfill_fact(
         recordings(songs).distinct(),
         [*RECORDING, "song_id", "artist_id"],
     )
-    moment = {
-        "sp_start_time": from_epoch_seconds(event_second()),
-        "sp_user_id": F.col("user_id").cast("string"),
-        "sp_session_id": F.col("sessionid"),
-    }
-    plays = user_plays(logdata).withColumns(moment)
+    plays = logged_plays(logdata)
     moments = materialize(
         lookup(plays, newly_listed.select(*RECORDING).distinct(), RECORDING, "left_semi")
-        .select(*moment)
+        .select(*PLAY_MOMENT)
         .distinct()
     )
-    stored = lookup(fact.read_days(fact.days_of(moments)), moments, list(moment), "left_semi")
-    rebuilt = songplay_rows(
-        lookup(plays, moments, list(moment), "left_semi"),
-        songs.unionByName(delivered.select(*songs.columns)),
-    )
+    days = rows_per_day(moments, fact.day)
+
+    def at_those_moments(rows: DataFrame) -> DataFrame:
+        likely = likely_partners(rows, moments, sum(days.values()), PLAY_MOMENT)
+        return lookup(likely, moments, PLAY_MOMENT, "left_semi")
+
+    stored = at_those_moments(fact.read_days(days))
+    catalogue = catalogue_for_join(songs.unionByName(delivered.select(*songs.columns)))
+    rebuilt = match_plays(at_those_moments(plays), catalogue)
     changes = materialize(_differences(stored, rebuilt))
     fact.correct_plays(
         deleted=changes.where(F.col("action") == "delete").drop("action"),
@@ -79,13 +83,20 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _stored_fact(logdata: DataFrame, songs: DataFrame, output_dir: str | None) -> FactTable:
+    """The fact table in ``output_dir``, which is built first if no earlier run has left one."""
+    spark = logdata.sparkSession
+    fact = FactTable(spark, output_location(spark, output_dir, "songplays"))
+    Progress(spark, fact.location).build_once(lambda: write_fact(fact, logdata, songs))
+    return fact
+
+
 def incremental_fact_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the fact table, append the daily log deliveries, and return what each one added."""
     logdata, songs = read_staging(spark, data_dir)
-    fact = FactTable(spark, output_location(spark, output_dir, "songplays"))
-    write_fact(fact, logdata, songs)
+    fact = _stored_fact(logdata, songs, output_dir)
     return append_deliveries(fact, read_input(spark, data_dir, "log_batches"), songs)
 
 
@@ -94,6 +105,5 @@ def late_catalogue_backfill(
 ) -> DataFrame:
     """Store the fact table, repair it for songs listed after their plays, and list the changes."""
     logdata, songs = read_staging(spark, data_dir)
-    fact = FactTable(spark, output_location(spark, output_dir, "songplays"))
-    write_fact(fact, logdata, songs)
+    fact = _stored_fact(logdata, songs, output_dir)
     return backfill_fact(fact, logdata, songs, read_input(spark, data_dir, "song_batches"))

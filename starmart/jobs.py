@@ -90,12 +90,9 @@ from starmart.quality.matching import catalogue_gaps, fuzzy_catalogue_match, joi
 from starmart.quality.raw_keys import raw_key_report
 from starmart.streaming.lateness import stream_late_event_routing
 from starmart.streaming.loading import stream_songplays
+from starmart.streaming.plan_changes import stream_plan_changes
 from starmart.streaming.traffic import stream_hourly_traffic, stream_trending_songs
-from starmart.streaming.users import (
-    stream_listening_sessions,
-    stream_plan_changes,
-    stream_plays_before_upgrade,
-)
+from starmart.streaming.users import stream_listening_sessions, stream_plays_before_upgrade
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job

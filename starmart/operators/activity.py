@@ -1,18 +1,22 @@
 """The selections of the activity log that most jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.events import is_play, user_id
+from starmart.functions.fingerprints import fingerprint
 from starmart.schemas import EVENT_COLUMNS
 
 # Different users can have the same session number, so a session is named by both.
 SESSION = ["user_id", "sessionid"]
 
 
-def distinct_events(log: DataFrame) -> DataFrame:
-    """Each event once, however often it was sent."""
-    return log.select(*EVENT_COLUMNS).distinct()
+def distinct_events(log: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """The ``columns`` of each event once, however often it was sent."""
+    others = [name for name in EVENT_COLUMNS if name not in columns]
+    return log.select(*columns, *fingerprint(others)).distinct().select(*columns)
 
 
 def user_events(log: DataFrame) -> DataFrame:

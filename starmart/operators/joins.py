@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 8-byte hashes that are sent to every executor.
+MAX_BROADCAST_HASHES = 4_000_000
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -27,3 +30,18 @@ def lookup(
 def rows_not_in(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that no row of ``other`` equals in ``columns``, nulls being equal."""
     return lookup(rows, other.select(*columns), columns, "left_anti")
+
+
+def likely_partners(
+    table: DataFrame, batch: DataFrame, n_batch_rows: int, columns: Sequence[str]
+) -> DataFrame:
+    """Some of a large table's rows, among them all that equal a batch's row in ``columns``.
+
+    Joining a batch to a table shuffles the table. If the batch is small enough, its hashes are
+    broadcast and the table is thinned out while it is scanned. Otherwise it is returned whole.
+    """
+    if n_batch_rows > MAX_BROADCAST_HASHES:
+        return table
+    hashed = F.xxhash64(*columns)
+    wanted = F.broadcast(batch.select(hashed.alias("_hash")))
+    return table.join(wanted, hashed == F.col("_hash"), "left_semi")

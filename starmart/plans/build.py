@@ -6,21 +6,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.events import is_play
+from starmart.functions.events import is_play, user_id
 from starmart.functions.times import event_date
 from starmart.operators.activity import distinct_events, plays_without_user
 from starmart.operators.frames import run_together, union_all
+from starmart.operators.joins import likely_partners, rows_not_in
 from starmart.plans.star import (
+    PLAY_MOMENT,
+    RECORDING,
     artist_rows,
     dimension_rows,
+    logged_plays,
     match_plays,
+    recordings,
     song_rows,
     songplay_rows,
     time_rows,
     user_rows,
 )
 from starmart.plans.steps import StepFailed, step
-from starmart.schemas import DIMENSIONS, SONGPLAY_ID, STAR_TABLES
+from starmart.schemas import DIMENSIONS, SONGPLAY_ID, SONGPLAY_VALUES, STAR_TABLES
 from starmart.sources.inputs import read_input, read_staging
 from starmart.storage.fact_table import FactTable
 from starmart.storage.scratch import output_location
@@ -37,31 +42,41 @@ def write_fact(fact: FactTable, logdata: DataFrame, songs: DataFrame) -> None:
     )
 
 
-def extend_fact(fact: FactTable, events: DataFrame, catalogue: DataFrame) -> None:
+def extend_fact(fact: FactTable, events: DataFrame, songs: DataFrame) -> None:
     """Add the events' plays that the fact table lacks. Doing it again adds nothing.
 
-    ``catalogue`` holds distinct ``recordings``. Only the stored days in which the events fall are
-    compared, however late the events are.
+    Only the stored days in which the events fall are read, however late the events are. For a
+    small delivery, neither those days nor the catalogue are shuffled.
     """
-    plays = events.where(is_play())
-    spans = plays.groupBy(event_date()).agg(F.min("ts"), F.max("ts")).collect()
-    if not spans:
+    measures = F.count("*"), F.count(user_id()), F.min("ts"), F.max("ts")
+    by_day = events.where(is_play()).groupBy(event_date()).agg(*measures).collect()
+    if not by_day:
         return
-    days, firsts, lasts = zip(*spans, strict=True)
-    without_user = distinct_events(plays_without_user(events))
-    in_span = F.col("ts").between(min(firsts), max(lasts))
-    run_together(
-        fact.spark,
-        lambda: fact.add_plays(match_plays(events, catalogue), days),
-        lambda: fact.set_aside.append_missing(without_user, in_span),
-    )
+    days, n_plays, n_with_user, firsts, lasts = zip(*by_day, strict=True)
+
+    plays = logged_plays(events)
+    catalogue = likely_partners(recordings(songs), plays, sum(n_plays), RECORDING).distinct()
+    stored = likely_partners(fact.read_days(days), plays, sum(n_plays), PLAY_MOMENT)
+    new_rows = rows_not_in(match_plays(plays, catalogue), stored, SONGPLAY_VALUES)
+    writes = [partial(fact.add_plays, new_rows, days)]
+    if n_with_user != n_plays:
+        without_user = distinct_events(plays_without_user(events))
+        in_span = F.col("ts").between(min(firsts), max(lasts))
+        writes.append(partial(fact.set_aside.append_missing, without_user, in_span))
+    run_together(fact.spark, *writes)
 
 
 def check_primary_key(songplays: DataFrame) -> None:
-    """Fail if two fact rows have the same id. Required columns are checked while writing."""
-    repeated = songplays.groupBy(SONGPLAY_ID).count().where(F.col("count") > 1).first()
-    if repeated:
-        raise ValueError(f"{SONGPLAY_ID} {repeated[0]} occurs {repeated[1]} times")
+    """Fail if two fact rows have the same id. Required columns are checked while writing.
+
+    Ids come in long runs, so they are counted exactly in bitmaps, at about one bit per row.
+    """
+    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position(SONGPLAY_ID))
+    surplus = F.count("*") - F.bitmap_count(bitmap)
+    runs = songplays.groupBy(F.bitmap_bucket_number(SONGPLAY_ID)).agg(surplus.alias("surplus"))
+    (repeats,) = runs.agg(F.sum("surplus")).first()
+    if repeats:
+        raise ValueError(f"{repeats} rows repeat the {SONGPLAY_ID} of another")
 
 
 def build_star(

@@ -63,6 +63,6 @@ def songplays_wide_export(
 ) -> DataFrame:
     """Export the fact with all its dimensions' attributes, and return the exported rows."""
     location = output_location(spark, output_dir, "songplays_wide")
-    wide = wide_songplays(read_star(spark, data_dir))
+    wide = wide_songplays(read_star(spark, data_dir, omit=()))
     export_by_month(wide, location)
     return spark.read.schema(wide.schema).parquet(location).select(*wide.columns)

@@ -9,7 +9,7 @@ from starmart.operators.frames import run_together, union_all
 from starmart.plans.build import build_star, extend_fact
 from starmart.plans.questions import answer_questions, row_counts
 from starmart.plans.staging import stage_new_files, stage_tables
-from starmart.plans.star import dimension_rows, recordings
+from starmart.plans.star import dimension_rows
 from starmart.plans.steps import step
 from starmart.schemas import STAGING_TABLES, WAREHOUSE_TABLES, is_required
 from starmart.settings import Settings
@@ -41,15 +41,26 @@ def reset(warehouse: Warehouse) -> None:
 def load(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Append the files not loaded before to staging, and extend the star schema with them.
 
-    Stored rows never change, and new plays are matched against the old and the new catalogue.
-    The load counts as complete only at the very end; until then it can simply be run again.
-    Returns each table's number of rows before and after.
+    After a failure at any point, running it again finishes the work. Returns each table's number
+    of rows before and after.
     """
-    spark = warehouse.spark
     before = materialize(stored_row_counts(warehouse).withColumnRenamed("n", "n_before"))
-    load_no = stage_new_files(warehouse, settings, *STAGING_TABLES)
-    new_events = warehouse.staging("logdata").load(load_no).read()
-    new_songs = warehouse.staging("songs").load(load_no).read()
+    stage_new_files(warehouse, settings, *STAGING_TABLES)
+    extend(warehouse)
+    return before.join(stored_row_counts(warehouse), "table_name").select(
+        "table_name",
+        "n_before",
+        (F.col("n") - F.col("n_before")).alias("n_added"),
+        F.col("n").alias("n_after"),
+    )
+
+
+def extend(warehouse: Warehouse) -> None:
+    """Append what the published star schema lacks of the rows staged since it was last updated.
+
+    Stored rows never change, and new plays are matched against the old and the new catalogue.
+    """
+    new_events, new_songs = map(warehouse.read_unbuilt, STAGING_TABLES)
     star = warehouse.published_star()
 
     def extend_dimension(name: str, rows: DataFrame) -> None:
@@ -58,18 +69,10 @@ def load(warehouse: Warehouse, settings: Settings) -> DataFrame:
 
     # Dimensions go first, so that a reader never finds a play whose dimension rows are missing.
     dimensions = dimension_rows(new_events, new_songs).items()
-    run_together(spark, *(partial(extend_dimension, name, rows) for name, rows in dimensions))
+    run_together(warehouse.spark, *(partial(extend_dimension, *entry) for entry in dimensions))
     with step("extend songplays"):
-        all_songs = warehouse.staging("songs").read_through(load_no)
-        extend_fact(star.fact, new_events, recordings(all_songs).distinct())
-    warehouse.complete_load(load_no)
-
-    return before.join(stored_row_counts(warehouse), "table_name").select(
-        "table_name",
-        "n_before",
-        (F.col("n") - F.col("n_before")).alias("n_added"),
-        F.col("n").alias("n_after"),
-    )
+        extend_fact(star.fact, new_events, warehouse.read("songs"))
+    warehouse.finish_extension()
 
 
 def rebuild(warehouse: Warehouse) -> None:
@@ -80,7 +83,7 @@ def rebuild(warehouse: Warehouse) -> None:
 def refresh(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Reset the warehouse, stage all files, build the star schema and report on the result."""
     reset(warehouse)
-    warehouse.complete_load(stage_new_files(warehouse, settings, *STAGING_TABLES))
+    stage_new_files(warehouse, settings, *STAGING_TABLES)
     rebuild(warehouse)
     return report(warehouse)
 
@@ -141,7 +144,7 @@ def load_new_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Add raw JSON to a warehouse that was built from the staged log and catalogue."""
     settings = load_settings(spark, data_dir, output_dir)
     warehouse = open_warehouse(spark, settings)
-    if not warehouse.status().last_load:
+    if not any(warehouse.status().loads.values()):
         stage_tables(warehouse, *read_staging(spark, data_dir))
     if not warehouse.status().release:
         rebuild(warehouse)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import cached, run_together, union_all
+from starmart.operators.frames import run_together, union_all
 from starmart.operators.joins import rows_not_in
 from starmart.plans.steps import step
 from starmart.schemas import LOGDATA, SONGS, STAGING_TABLES
@@ -14,6 +14,7 @@ from starmart.sources.inputs import load_settings
 from starmart.sources.path_map import paths_by_name, read_path_map
 from starmart.sources.records import read_files, read_lines
 from starmart.sources.validation import check_records, is_accepted, rejected_records
+from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Warehouse
 
 
@@ -21,34 +22,36 @@ class LoadAborted(ValueError):
     """A load met a bad record while its settings allow none."""
 
 
-def stage_new_files(warehouse: Warehouse, settings: Settings, *targets: str) -> int:
-    """Write the files not loaded before to the staging tables ``targets``, as one load.
-
-    Returns the load's number. Its rows stay invisible until the caller completes the load.
-    """
-    load_no = warehouse.next_load()
+def stage_new_files(warehouse: Warehouse, settings: Settings, *targets: str) -> None:
+    """Append the files not loaded before to the staging tables ``targets``, to all or to none."""
 
     def stage(target: str) -> None:
         with step(f"stage {target}"):
-            loaded = warehouse.loaded_files(target).read_through(load_no - 1)
-            skip = loaded.where("committed") if load_no > 1 else None
-            with cached(_checked_records(warehouse.spark, settings, target, skip)) as checked:
-                _write_load(warehouse, target, load_no, checked, settings.on_reject)
+            skip = committed_files(warehouse, target)
+            checked = _checked_records(warehouse.spark, settings, target, skip)
+            write_load(warehouse, target, checked, settings.on_reject)
 
     run_together(warehouse.spark, *(partial(stage, target) for target in targets))
-    return load_no
+    warehouse.complete_loads(*targets)
 
 
 def stage_tables(warehouse: Warehouse, logdata: DataFrame, songs: DataFrame) -> None:
     """Append rows that are typed already, such as another warehouse's, to the staging tables."""
-    load_no = warehouse.next_load()
-    with step("stage tables"):
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.staging("logdata").load(load_no).replace(logdata),
-            lambda: warehouse.staging("songs").load(load_no).replace(songs),
-        )
-        warehouse.complete_load(load_no)
+
+    def stage(target: str, rows: DataFrame) -> None:
+        with step(f"stage {target}"):
+            warehouse.staging(target).load(warehouse.begin_load(target)).replace(rows)
+
+    tables = {"logdata": logdata, "songs": songs}
+    run_together(warehouse.spark, *(partial(stage, *table) for table in tables.items()))
+    warehouse.complete_loads(*tables)
+
+
+def committed_files(warehouse: Warehouse, target: str) -> DataFrame | None:
+    """The files whose rows a staging table holds, or None before its first load."""
+    if not warehouse.status().loads[target]:
+        return None
+    return warehouse.read_loaded_files(target).where("committed").select("file_path")
 
 
 def _checked_records(
@@ -60,43 +63,57 @@ def _checked_records(
     return check_records(read_files(spark, settings.song_data, skip), SONGS, paths_by_name(SONGS))
 
 
-def _write_load(
-    warehouse: Warehouse, target: str, load_no: int, checked: DataFrame, on_reject: OnReject
-) -> None:
+def write_load(warehouse: Warehouse, target: str, checked: DataFrame, on_reject: OnReject) -> None:
+    """Write checked records as a staging table's next load, with its rejects and its files.
+
+    Nothing is visible until the caller completes the load.
+    """
+    load_no = warehouse.begin_load(target)
+    staging = warehouse.staging(target)
     quarantine = warehouse.rejects(target).load(load_no)
-    quarantine.replace(rejected_records(checked, target).hint("rebalance"))
-    bad_files = (
-        quarantine.read()
-        .groupBy("file_path")
-        .agg(F.count("*").alias("n_rejected"), F.min("line_no").alias("first_bad_line"))
+    # A whole file's fate is known only when all its lines are checked, so they wait in scratch.
+    whole_files = on_reject == OnReject.SKIP_FILE
+    records = (
+        materialize(checked)
+        if whole_files
+        else staging.file_records(load_no, checked, is_accepted())
     )
-    if on_reject == OnReject.ABORT and (bad := bad_files.orderBy("file_path").first()):
+    quarantine.replace(rejected_records(records, target).hint("rebalance"))
+    bad_lines = quarantine.read().select("file_path", "line_no")
+    if on_reject == OnReject.ABORT and (bad := bad_lines.orderBy(*bad_lines.columns).first()):
         raise LoadAborted(
-            f"line {bad.first_bad_line} of {bad.file_path} is rejected; see {quarantine.location}"
+            f"line {bad.line_no} of {bad.file_path} is rejected; see {quarantine.location}"
         )
 
-    accepted, committed = checked.where(is_accepted()), F.lit(True)
-    if on_reject == OnReject.SKIP_FILE:
-        accepted = rows_not_in(accepted, bad_files, ["file_path"])
-        committed = F.col("n_rejected") == 0
-    files = (
-        checked.groupBy("file_path")
-        .agg(F.count("*").alias("n_lines"), F.count_if(is_accepted()).alias("n_accepted"))
-        .join(bad_files, "file_path", "left")
-        .fillna(0, "n_rejected")
-        .withColumn("committed", committed)
-        .withColumn("n_loaded", F.when(committed, F.col("n_accepted")).otherwise(0))
-    )
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.staging(target).load(load_no).replace(accepted),
-        lambda: warehouse.loaded_files(target).load(load_no).replace(files),
+    files = _file_report(records, bad_lines, whole_files)
+    writes = [partial(warehouse.loaded_files(target).load(load_no).replace, files)]
+    if whole_files:
+        bad_files = bad_lines.select("file_path").distinct()
+        committed = rows_not_in(records.where(is_accepted()), bad_files, ["file_path"])
+        writes.append(partial(staging.load(load_no).replace, committed))
+    run_together(warehouse.spark, *writes)
+
+
+def _file_report(records: DataFrame, bad_lines: DataFrame, whole_files: bool) -> DataFrame:
+    """For each file of a load: its lines, its rejects, and how many rows it added."""
+    committed = F.count("line_no") == 0 if whole_files else F.lit(True)
+    return (
+        records.select("file_path", "outcome")
+        .unionByName(bad_lines, allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(
+            F.count("outcome").alias("n_lines"),
+            F.count("line_no").alias("n_rejected"),
+            F.min("line_no").alias("first_bad_line"),
+            committed.alias("committed"),
+            F.when(committed, F.count_if(is_accepted())).otherwise(0).alias("n_loaded"),
+        )
     )
 
 
 def _staged_warehouse(spark: SparkSession, settings: Settings, *targets: str) -> Warehouse:
     warehouse = Warehouse(spark, settings.warehouse)
-    warehouse.complete_load(stage_new_files(warehouse, settings, *targets))
+    stage_new_files(warehouse, settings, *targets)
     return warehouse
 
 
@@ -116,10 +133,10 @@ def load_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Load the log and the catalogue, and return each quarantined record with its reason."""
     settings = load_settings(spark, data_dir, output_dir)
     warehouse = _staged_warehouse(spark, settings, *STAGING_TABLES)
-    return union_all(warehouse.rejects(target).read() for target in STAGING_TABLES)
+    return union_all(warehouse.read_rejects(target) for target in STAGING_TABLES)
 
 
 def strict_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each log file whole or not at all, and report which files were committed."""
     settings = load_settings(spark, data_dir, output_dir, OnReject.SKIP_FILE)
-    return _staged_warehouse(spark, settings, "logdata").loaded_files("logdata").read()
+    return _staged_warehouse(spark, settings, "logdata").read_loaded_files("logdata")

@@ -4,9 +4,12 @@ Every table is a set of whole rows, so the dimensions' ids are not keys: a user
 each plan, and an artist for each spelling of its name.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.fingerprints import fingerprint
 from starmart.functions.times import calendar_units, event_second, from_epoch_seconds
 from starmart.operators.activity import user_events, user_plays
 from starmart.operators.ranking import with_position
@@ -16,6 +19,12 @@ from starmart.storage.warehouse import Warehouse
 
 # How the log names a recording. A title alone is ambiguous, since many songs share one.
 RECORDING = ["song", "artist", "length"]
+# The fact columns that say who played when. Few fact rows agree in all three.
+PLAY_MOMENT = ["sp_start_time", "sp_user_id", "sp_session_id"]
+# These make up two thirds of a fact row, and few reports need them.
+LONG_COLUMNS = ("sp_location", "sp_user_agent")
+# The staging table limits a recording to 558 bytes, so a broadcast holds less than 280 MB.
+MAX_BROADCAST_SONGS = 500_000
 
 
 def recordings(songs: DataFrame) -> DataFrame:
@@ -29,45 +38,61 @@ def recordings(songs: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_for_join(songs: DataFrame) -> DataFrame:
+    """The distinct ``recordings``, marked for broadcast if a count shows that they are few."""
+    catalogue = recordings(songs).distinct()
+    return F.broadcast(catalogue) if songs.count() <= MAX_BROADCAST_SONGS else catalogue
+
+
 def songplay_rows(
-    logdata: DataFrame, songs: DataFrame, ignore_trailing_spaces: bool = False
+    logdata: DataFrame,
+    songs: DataFrame,
+    *,
+    ignore_trailing_spaces: bool = False,
+    omit: Sequence[str] = (),
 ) -> DataFrame:
     """The fact table's eight value columns: users' distinct plays, at whole seconds.
 
     A play takes the ids of every catalogue row with exactly its title, artist and duration, and
     stays with null ids if there is none.
+
+    Args:
+        ignore_trailing_spaces: Let titles and artist names match whatever spaces they end in.
+        omit: Those of ``LONG_COLUMNS`` that are not wanted. The rows stay the same.
     """
-    catalogue = recordings(songs)
     if ignore_trailing_spaces:
-        trimmed = {"song": F.rtrim("song"), "artist": F.rtrim("artist")}
-        logdata, catalogue = logdata.withColumns(trimmed), catalogue.withColumns(trimmed)
-    return match_plays(logdata, catalogue.distinct())
+        logdata = logdata.withColumns({name: F.rtrim(name) for name in ("song", "artist")})
+        songs = songs.withColumns({name: F.rtrim(name) for name in ("title", "artist_name")})
+    return match_plays(logged_plays(logdata), catalogue_for_join(songs), omit)
+
+
+def logged_plays(events: DataFrame) -> DataFrame:
+    """Users' plays: their ``RECORDING``, and the six fact columns that come from the log."""
+    return user_plays(events).select(
+        *RECORDING,
+        from_epoch_seconds(event_second()).alias("sp_start_time"),
+        F.col("user_id").cast("string").alias("sp_user_id"),
+        F.col("level").alias("sp_level"),
+        F.col("sessionid").alias("sp_session_id"),
+        F.col("location").alias("sp_location"),
+        F.col("useragent").alias("sp_user_agent"),
+    )
 
 
-def match_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The fact rows that log events give against a catalogue of distinct ``recordings``.
+def match_plays(plays: DataFrame, catalogue: DataFrame, omit: Sequence[str] = ()) -> DataFrame:
+    """The fact rows that ``logged_plays`` give against a catalogue of distinct ``recordings``.
 
-    Both sides of the join come straight from a shuffle, so adaptive execution splits the plays of
-    a hit song over several tasks.
+    Where the catalogue is too large to broadcast, both sides of the join come straight from a
+    shuffle, so adaptive execution splits the plays of a hit song over several tasks.
     """
-    copied = {
-        "level": "sp_level",
-        "song_id": "sp_song_id",
-        "artist_id": "sp_artist_id",
-        "sessionid": "sp_session_id",
-        "location": "sp_location",
-        "useragent": "sp_user_agent",
-    }
     return (
-        user_plays(events)
+        plays.select("*", *fingerprint(omit))
+        .drop(*omit)
         .join(catalogue, RECORDING, "left")
-        .select(event_second().alias("second"), "user_id", *copied)
+        .drop(*RECORDING)
         .distinct()
-        .select(
-            from_epoch_seconds(F.col("second")).alias("sp_start_time"),
-            F.col("user_id").cast("string").alias("sp_user_id"),
-            *(F.col(source).alias(target) for source, target in copied.items()),
-        )
+        .withColumnsRenamed({"song_id": "sp_song_id", "artist_id": "sp_artist_id"})
+        .select(*(name for name in SONGPLAY_VALUES if name not in omit))
     )
 
 
@@ -125,18 +150,21 @@ def with_dense_ids(songplays: DataFrame) -> DataFrame:
     return with_position(values, SONGPLAY_VALUES, SONGPLAY_ID).select(SONGPLAY_ID, *SONGPLAY_VALUES)
 
 
-def read_star(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    """The named tables of the star schema, or all five.
+def read_star(
+    spark: SparkSession, data_dir: str, *names: str, omit: Sequence[str] = LONG_COLUMNS
+) -> dict[str, DataFrame]:
+    """The named tables of the star schema, or all five, without the fact columns in ``omit``.
 
     If ``data_dir`` is a warehouse, these are its published tables. Otherwise they are derived
     from the folder's staged log and catalogue, and the fact rows have no ids.
     """
     warehouse = Warehouse(spark, data_dir)
     if warehouse.exists():
-        return {name: warehouse.read(name) for name in names or STAR_TABLES}
+        stored = warehouse.published_star().tables
+        return {name: stored[name].read().drop(*omit) for name in names or STAR_TABLES}
     logdata, songs = read_staging(spark, data_dir)
     derive = {
-        "songplays": lambda: songplay_rows(logdata, songs),
+        "songplays": lambda: songplay_rows(logdata, songs, omit=omit),
         "users": lambda: user_rows(logdata),
         "song": lambda: song_rows(songs),
         "artist": lambda: artist_rows(songs),
@@ -145,14 +173,16 @@ def read_star(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Data
     return {name: derive[name]() for name in names or STAR_TABLES}
 
 
-def read_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows of a warehouse or data folder."""
-    return read_star(spark, data_dir, "songplays")["songplays"]
+def read_songplays(
+    spark: SparkSession, data_dir: str, omit: Sequence[str] = LONG_COLUMNS
+) -> DataFrame:
+    """The fact rows of a warehouse or data folder, without the columns in ``omit``."""
+    return read_star(spark, data_dir, "songplays", omit=omit)["songplays"]
 
 
 def songplay_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with gap-free ids that follow time and are the same on every rebuild."""
-    return with_dense_ids(read_songplays(spark, data_dir))
+    return with_dense_ids(read_songplays(spark, data_dir, omit=()))
 
 
 def songplays_ignoring_trailing_spaces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
+from starmart.functions.fingerprints import fingerprint
 from starmart.functions.times import HOUR_MS, MINUTE_MS, to_epoch_millis
 from starmart.operators.joins import lookup
 from starmart.operators.sequences import with_running
-from starmart.schemas import EVENT_COLUMNS
 from starmart.sources.inputs import read_input
 from starmart.storage.scratch import materialize
 
@@ -21,7 +21,7 @@ def first_arrivals(logdata: DataFrame, log_batches: DataFrame) -> DataFrame:
     delay = to_epoch_millis(F.col("first.received_at")) - F.col("ts")
     return (
         log_batches.unionByName(known, allowMissingColumns=True)
-        .groupBy(*EVENT_COLUMNS)
+        .groupBy("ts", *fingerprint())
         .agg(first.alias("first"))
         .select("first.batch_no", delay.alias("delay_ms"))
         .where(F.col("batch_no").isNotNull())

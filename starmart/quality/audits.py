@@ -8,11 +8,12 @@ from pyspark.sql.types import FractionalType, IntegralType, StringType, StructFi
 
 from starmart.functions.aggregates import total
 from starmart.functions.events import is_play, user_id
+from starmart.functions.fingerprints import fingerprint
 from starmart.functions.times import event_date, play_date
 from starmart.functions.values import any_null, is_blank
 from starmart.operators.frames import union_all
 from starmart.plans.star import read_songplays, read_star
-from starmart.schemas import DIMENSIONS, EVENT_COLUMNS, SONGPLAY_ID, STAGING_TABLES, is_text
+from starmart.schemas import DIMENSIONS, SONGPLAY_ID, STAGING_TABLES, is_text
 from starmart.sources.inputs import read_input
 from starmart.storage.fact_table import fresh_id
 from starmart.storage.scratch import materialize
@@ -132,10 +133,10 @@ def reconcile_plays(logdata: DataFrame, songplays: DataFrame) -> DataFrame:
     ``drift`` is what remains after plays without a user and exact repeats: the rows gained by
     ambiguous matches less those lost where two plays fell in one second.
     """
-    has_user, copies = user_id().isNotNull(), F.col("count")
+    has_user, copies = F.col("has_user"), F.col("count")
     logged = (
         logdata.where(is_play())
-        .groupBy(*EVENT_COLUMNS)
+        .groupBy("ts", user_id().isNotNull().alias("has_user"), *fingerprint())
         .count()
         .groupBy(event_date().alias("play_date"))
         .agg(

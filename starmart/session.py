@@ -13,10 +13,15 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "true")
+        # A join whose smaller side turns out to fit in memory, task by task, need not be sorted.
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
         # The catalogue is millions of tiny files, and the default gives a task only 32 of them.
         .config("spark.sql.files.openCostInBytes", "512k")
         # Recording the Python call site of every expression triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Loads and micro-batches repeat the same plans, whose code can then be compiled just once.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.ui.enabled", "false")
         .config(map=options or {})
     )

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import INPUT_TABLES, STAGING_TABLES
 from starmart.settings import OnReject, Settings
+from starmart.sources.records import file_stream
 from starmart.storage.scratch import output_location
 from starmart.storage.warehouse import Warehouse
 
-# How much of a backlog a micro-batch takes on, and so the most that a failure makes it repeat.
-MICRO_BATCH_BYTES_PER_CORE = 2**30
-
 
 def input_location(data_dir: str, table: str) -> str:
     """The file or folder of one input table."""
@@ -36,10 +34,7 @@ def stream_input(
     With ``whole_backlog``, a micro-batch takes all the files that have arrived, whatever their
     size.
     """
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    if not whole_backlog:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * MICRO_BATCH_BYTES_PER_CORE)
+    reader = file_stream(spark, whole_backlog).schema(INPUT_TABLES[table])
     # A stream reads a folder or a glob. As a glob, the name also matches a table of one file.
     return reader.parquet(input_location(data_dir, f"{{{table}}}"), recursiveFileLookup=True)
 

@@ -8,12 +8,16 @@ be able to say which line of which file it refused.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starmart.operators.frames import spread
 from starmart.operators.joins import lookup, rows_not_in
 from starmart.schemas import LOG_LINES, SONG_FILES
 from starmart.storage.scratch import materialize
 
+# How much of a backlog a micro-batch takes on, and so the most that a failure makes it repeat.
+MICRO_BATCH_BYTES_PER_CORE = 2**30
+
 _FILE_PATH = "_metadata.file_path"
 _MODIFIED = "_metadata.file_modification_time"
 
@@ -29,7 +33,7 @@ def read_lines(spark: SparkSession, location: str, skip: DataFrame | None = None
         return _without_files(spread(spark.read.schema(LOG_LINES).parquet(location)), skip)
     text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
     text, skip = _without_old_files(text, location, skip)
-    return _without_files(with_read_order(_as_lines(text)), skip)
+    return _without_files(_with_read_order(_as_lines(text)), skip)
 
 
 def read_files(spark: SparkSession, location: str, skip: DataFrame | None = None) -> DataFrame:
@@ -43,14 +47,25 @@ def read_files(spark: SparkSession, location: str, skip: DataFrame | None = None
     return _without_files(records, skip).withColumn("line_no", F.lit(1).cast("bigint"))
 
 
+def file_stream(spark: SparkSession, whole_backlog: bool = False) -> DataStreamReader:
+    """A stream reader that misses no file, and takes a backlog in portions unless told not to."""
+    # By default Spark ignores a new file whose time stamp is a week older than another's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    portion = spark.sparkContext.defaultParallelism * MICRO_BATCH_BYTES_PER_CORE
+    return reader if whole_backlog else reader.option("maxBytesPerTrigger", portion)
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that arrive in a folder. Pass each batch to ``with_read_order``."""
-    return _as_lines(spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True))
+    """The lines of the files that arrive in a folder. Pass each batch to ``new_lines``."""
+    return _as_lines(file_stream(spark).text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
-def with_read_order(lines: DataFrame) -> DataFrame:
-    """Note the order in which lines were read, before a shuffle can disturb it."""
-    return lines.withColumn("_serial", F.monotonically_increasing_id())
+def new_lines(batch: DataFrame, skip: DataFrame | None) -> DataFrame:
+    """The records of one batch of ``stream_lines``, but for the files that ``skip`` lists."""
+    if skip is not None:
+        # Few of the listed files are in the batch. Knowing how few saves a shuffle of its lines.
+        skip = materialize(batch.select("file_path").distinct().join(skip, "file_path", "semi"))
+    return _without_files(_with_read_order(batch), skip)
 
 
 def with_line_numbers(records: DataFrame) -> DataFrame:
@@ -73,6 +88,11 @@ def with_line_numbers(records: DataFrame) -> DataFrame:
     return lookup(records, shifts, split).withColumn("line_no", line_no).drop("_shift")
 
 
+def _with_read_order(lines: DataFrame) -> DataFrame:
+    """Note the order in which lines were read, before a shuffle can disturb it."""
+    return lines.withColumn("_serial", F.monotonically_increasing_id())
+
+
 def _as_lines(text: DataFrame) -> DataFrame:
     split_start = F.col("_metadata.file_block_start").alias("_split_start")
     return text.select(_FILE_PATH, split_start, F.col("value").alias("body"))

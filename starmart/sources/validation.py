@@ -1,14 +1,15 @@
 """Turn raw JSON records into typed rows, and say why a record cannot be loaded.
 
-Spark enforces neither required columns nor byte limits, and its JSON reader forgives wrong
-types and trailing text. The checks here are made in one pass, with one parse per record.
+Spark enforces neither required columns nor byte limits, and its JSON reader forgives trailing
+text and doesn't say which value it could not read. The checks here are made in one pass. A sound
+record is parsed once, and only a damaged one again, to find out what is wrong with it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from starmart.schemas import DOUBLE, byte_limit, is_required, is_text
 from starmart.sources.path_map import JsonPath
@@ -20,9 +21,9 @@ MALFORMED = "malformed"
 BAD_TYPE = "bad_type"
 MISSING_REQUIRED = "missing_required"
 TOO_LONG = "too_long"
+REASONS = [MALFORMED, BAD_TYPE, MISSING_REQUIRED, TOO_LONG]
 
 _END_MARK = "starmart:end-of-record"
-_NUMBER_KINDS = "('BIGINT', 'DECIMAL', 'DOUBLE')"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,18 +40,20 @@ def check_records(
     one JSON object), bad_type (a numeric column cannot take its value), missing_required,
     too_long (in UTF-8 bytes) and accepted. ``column_name`` is the table's first column with that
     fault. An accepted record's ``body`` is dropped, since its columns now hold the content.
+
+    Store the result before filtering it by outcome. Spark would otherwise push the filter down
+    with a copy of the parse for every check.
     """
-    top_level = _top_level_schema(schema, paths)
+    key_types = _key_types(schema, paths)
+    as_text = _parse(dict.fromkeys(key_types, StringType()))
+    readings = [sql for field in schema for sql in _read(field, paths.get(field.name), key_types)]
+    well_formed = f"({_is_one_object('_typed')} OR {_is_one_object('_text')})"
     raw = records.columns
-    found = [
-        _find(field, paths.get(field.name), top_level).alias(f"_found_{field.name}")
-        for field in schema
-    ]
     return (
-        _with_parsed_object(records, top_level)
-        .select(*raw, F.isnull("_object").alias("_malformed"), *found)
-        .selectExpr("*", *(f"{_typed_value(field)} AS {field.name}" for field in schema))
-        .selectExpr("*", f"{_first_fault(schema)} AS _verdict")
+        records.withColumn("_typed", _parse(key_types))
+        .withColumn("_text", F.when(F.col("_typed.damage").isNotNull(), as_text))
+        .selectExpr(*raw, f"NOT ({well_formed} AND is_valid_utf8(body)) AS _malformed", *readings)
+        .selectExpr(*raw, *schema.fieldNames(), f"{_first_fault(schema)} AS _verdict")
         .selectExpr(*raw, *schema.fieldNames(), "_verdict.*")
         .withColumn("body", F.when(~is_accepted(), F.col("body")))
     )
@@ -65,7 +68,7 @@ def rejected_records(checked: DataFrame, target: str) -> DataFrame:
     """The quarantine rows for the checked records of the staging table ``target``."""
     return (
         with_line_numbers(checked)
-        .where(~F.col("outcome").isin(ACCEPTED, SKIPPED))
+        .where(F.col("outcome").isin(REASONS))
         .select(
             F.lit(target).alias("target"),
             "file_path",
@@ -77,53 +80,71 @@ def rejected_records(checked: DataFrame, target: str) -> DataFrame:
     )
 
 
-def _top_level_schema(schema: StructType, paths: Mapping[str, JsonPath]) -> StructType:
-    """The keys to parse: as text where that is all they are needed as, otherwise as variants.
+def _key_types(schema: StructType, paths: Mapping[str, JsonPath]) -> dict[str, DataType]:
+    """The type to parse each top-level key as.
 
-    A variant keeps the JSON type, so that "7", 7 and 7.0 can be told apart.
+    That is its column's type, or a variant for a key that holds nested values or feeds columns of
+    different types.
     """
-    typed = {path[0] for name, path in paths.items() if len(path) > 1 or not is_text(schema[name])}
-    keys = dict.fromkeys([_END_MARK, *(path[0] for path in paths.values())])
-    return StructType(
-        [StructField(key, VariantType() if key in typed else StringType()) for key in keys]
-    )
+    types: dict[str, DataType] = {}
+    for name, (key, *inner) in paths.items():
+        wanted = schema[name].dataType
+        types[key] = VariantType() if inner or types.get(key, wanted) != wanted else wanted
+    return types
 
 
-def _with_parsed_object(records: DataFrame, top_level: StructType) -> DataFrame:
-    """Add ``_object``: the parsed keys, or null unless the body is exactly one JSON object.
+def _parse(key_types: Mapping[str, DataType]) -> Column:
+    """The body as the first of two ``objects``, the second being an end mark, and any ``damage``.
 
-    Spark stops reading after the first JSON value. To notice what follows it, the body is parsed
-    as the first element of an array whose second element must be an end mark.
+    Spark stops reading after the first JSON value, so only the mark shows that nothing follows
+    it. A value of the wrong type is damage and reads as null. Keys are renamed by position,
+    because they are case-sensitive and Spark's names are not.
     """
+
+    def envelope(objects: str, keys: Sequence[str]) -> StructType:
+        fields = map(StructField, keys, [*key_types.values(), StringType()])
+        return StructType().add(objects, ArrayType(StructType([*fields]))).add("damage", "string")
+
     wrapped = F.concat(F.lit(f'{{"{_END_MARK}":['), "body", F.lit(f',{{"{_END_MARK}":""}}]}}'))
-    envelope = StructType().add(_END_MARK, ArrayType(top_level)).add("damage", StringType())
-    # Fields are renamed by position because keys are case-sensitive and Spark's names are not.
-    by_position = StructType(
-        [StructField(f"key_{number}", key.dataType) for number, key in enumerate(top_level)]
-    )
-    elements = F.col("_envelope")[_END_MARK].cast(ArrayType(by_position))
-    well_formed = (
-        F.col("_envelope.damage").isNull()
-        & (F.size(elements) == 2)
-        & F.get(elements, 1)["key_0"].isNotNull()
-        & F.is_valid_utf8("body")
-    )
-    # The generator keeps the optimizer from copying the parse into every later filter.
-    parse_once = F.explode(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)))
-    return records.withColumn("_envelope", parse_once).select(
-        *records.columns, F.when(well_formed, F.get(elements, 0)).alias("_object")
+    parsed = F.from_json(wrapped, envelope(_END_MARK, [*key_types, _END_MARK]), _STRICT_JSON)
+    positions = [f"key_{number}" for number in range(len(key_types))]
+    return parsed.cast(envelope("objects", [*positions, "end_mark"]))
+
+
+def _is_one_object(parsed: str) -> str:
+    return (
+        f"{parsed}.damage IS NULL AND get({parsed}.objects, 0) IS NOT NULL"
+        f" AND get({parsed}.objects, 1).end_mark IS NOT NULL AND size({parsed}.objects) = 2"
     )
 
 
-def _find(field: StructField, path: JsonPath | None, top_level: StructType) -> Column:
-    """The text or variant at a column's path."""
-    if path is None:
-        return F.lit(None).cast("string" if is_text(field) else "variant")
-    key, *inner = path
-    value = F.col("_object")[f"key_{top_level.fieldNames().index(key)}"]
-    if not inner:
-        return value
-    return F.try_variant_get(value, "$" + "".join(map(_variant_step, inner)), "variant")
+def _read(
+    field: StructField, path: JsonPath | None, key_types: Mapping[str, DataType]
+) -> list[str]:
+    """SQL for a column's value, null if it is of the wrong kind, and for whether one was sent."""
+    value, is_sent = f"CAST(NULL AS {field.dataType.simpleString()})", "false"
+    if path:
+        key, *inner = path
+        position = f"key_{list(key_types).index(key)}"
+        value = f"get(_typed.objects, 0).{position}"
+        is_sent = f"{value} IS NOT NULL OR get(_text.objects, 0).{position} IS NOT NULL"
+        if key_types[key] != field.dataType:
+            value, is_sent = _read_variant(field, value, inner)
+    if field.dataType == DOUBLE:
+        # A literal beyond the range of doubles is parsed as infinity.
+        value = f"if(abs({value}) < double('inf'), {value}, NULL)"
+    return [f"{value} AS {field.name}", f"{is_sent} AS _has_{field.name}"]
+
+
+def _read_variant(field: StructField, variant: str, steps: Sequence[str | int]) -> tuple[str, str]:
+    path = "".join(map(_variant_step, steps)).replace("\\", "\\\\").replace("'", "\\'")
+    found = f"try_variant_get({variant}, '${path}')"
+    kind = f"substring_index(schema_of_variant({found}), '(', 1)"
+    value = f"try_cast({found} AS {field.dataType.simpleString()})"
+    if not is_text(field):
+        kinds = "'BIGINT', 'DECIMAL', 'DOUBLE'" if field.dataType == DOUBLE else "'BIGINT'"
+        value = f"if({kind} IN ({kinds}), {value}, NULL)"
+    return value, f"{kind} <> 'VOID'"
 
 
 def _variant_step(step: str | int) -> str:
@@ -132,19 +153,6 @@ def _variant_step(step: str | int) -> str:
     return f'["{step}"]' if "'" in step else f"['{step}']"
 
 
-def _typed_value(field: StructField) -> str:
-    """SQL for a found value in its column's type; null if it is absent or of the wrong kind."""
-    found = f"_found_{field.name}"
-    value = f"try_cast({found} AS {field.dataType.simpleString()})"
-    if is_text(field):
-        return value
-    if field.dataType != DOUBLE:
-        return f"CASE schema_of_variant({found}) WHEN 'BIGINT' THEN {value} END"
-    is_number = f"substring_index(schema_of_variant({found}), '(', 1) IN {_NUMBER_KINDS}"
-    # A literal beyond the range of doubles is parsed as infinity.
-    return f"CASE WHEN {is_number} AND abs({value}) < double('inf') THEN {value} END"
-
-
 def _first_fault(schema: StructType) -> str:
     """SQL for a struct of a record's ``outcome`` and ``column_name``."""
     numeric = [field.name for field in schema if not is_text(field)]
@@ -153,10 +161,7 @@ def _first_fault(schema: StructType) -> str:
     faults = [
         (r"_malformed AND body RLIKE r'(?U)\A\s*\z'", SKIPPED, None),
         ("_malformed", MALFORMED, None),
-        *(
-            (f"{name} IS NULL AND schema_of_variant(_found_{name}) <> 'VOID'", BAD_TYPE, name)
-            for name in numeric
-        ),
+        *((f"{name} IS NULL AND _has_{name}", BAD_TYPE, name) for name in numeric),
         *((f"{name} IS NULL", MISSING_REQUIRED, name) for name in required),
         *((f"octet_length({name}) > {limit}", TOO_LONG, name) for name, limit in limits.items()),
     ]

@@ -32,9 +32,9 @@ class FactTable(DailyTable):
         super().replace(rows)
 
     def add_plays(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Append those of the distinct ``rows``, all of ``days``, that are not stored yet."""
+        """Append rows that all fall in ``days``."""
         self._open_id_range()
-        self.append(rows_not_in(rows, self.read_days(days), SONGPLAY_VALUES))
+        self.append(rows)
         self._close_id_range(days)
 
     def correct_plays(self, deleted: DataFrame, inserted: DataFrame) -> None:

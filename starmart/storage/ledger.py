@@ -5,10 +5,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from starmart.functions.times import filing_date, is_among, week_start
-from starmart.operators.joins import rows_not_in
-from starmart.storage.tables import Table, distinct_days
+from starmart.operators.joins import likely_partners, rows_not_in
+from starmart.storage.tables import Table, rows_per_day
 
 
 class Ledger(Table):
@@ -22,7 +23,7 @@ class Ledger(Table):
     by their statistics, while a batch's few stragglers from several days can share one.
     """
 
-    partition_columns = ("utc_week",)
+    partitions = {"utc_week": DateType()}
 
     def __init__(self, spark: SparkSession, location: str, columns: str):
         super().__init__(spark, location, f"{columns}, day date, batch_no bigint")
@@ -33,10 +34,11 @@ class Ledger(Table):
 
     def admit(self, rows: DataFrame, batch_no: int) -> set[date]:
         """Store the rows not seen before, and return the days in which the batch has rows."""
-        days = distinct_days(rows, filing_date())
-        unseen = rows_not_in(rows.distinct(), self.read_days(days), rows.columns)
+        days = rows_per_day(rows, filing_date())
+        seen = likely_partners(self.read_days(days), rows, sum(days.values()), rows.columns)
+        unseen = rows_not_in(rows.distinct(), seen, rows.columns)
         self.append(unseen.withColumn("batch_no", F.lit(batch_no)))
-        return days
+        return set(days)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days."""

@@ -1,11 +1,11 @@
 """Parquet folders with a declared schema, in the layouts that the jobs need."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DateType, StructField, StructType
 
 from starmart.operators.frames import empty_frame
 from starmart.operators.joins import rows_not_in
@@ -16,7 +16,8 @@ from starmart.storage.files import Journal, Location
 class Table:
     """A Parquet folder. Rows are written by column name, and a missing folder reads as empty."""
 
-    partition_columns: tuple[str, ...] = ()
+    # The names and types of the folder levels inside the table.
+    partitions: Mapping[str, DataType] = {}
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
         self.spark = spark
@@ -32,8 +33,9 @@ class Table:
         return self._scan([self.location] if self.exists() else [])
 
     def stored_schema(self) -> StructType:
-        """The schema found in the table's files, with required columns and byte limits."""
-        return self.spark.read.parquet(self.location).drop(*self.partition_columns).schema
+        """The declared columns found in the table's files, with their constraints."""
+        found = self.spark.read.parquet(self.location).schema
+        return StructType([field for field in found if field.name in self.schema.names])
 
     def recreate(self) -> None:
         """Drop the table's data, if it has any, and leave an empty table with its schema."""
@@ -60,10 +62,18 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders).drop(*self.partition_columns)
+        return self.spark.read.schema(self.schema).parquet(*folders).drop(*self.partitions)
+
+    def _scan_where(self, condition: Column) -> DataFrame:
+        """The rows in the folders whose partition values meet a condition."""
+        if not self.exists():
+            return self._scan([])
+        levels = [StructField(*level) for level in self.partitions.items()]
+        rows = self.spark.read.schema(StructType([*self.schema, *levels])).parquet(self.location)
+        return rows.where(condition).drop(*self.partitions)
 
     def _scan_partitions(self, values: Iterable[object]) -> DataFrame:
-        (column,) = self.partition_columns
+        (column,) = self.partitions
         wanted = {f"{column}={value}" for value in values}
         found = wanted.intersection(Location(self.spark, self.location).child_names())
         return self._scan([f"{self.location}/{folder}" for folder in sorted(found)])
@@ -87,19 +97,43 @@ def _checked_value(field: StructField) -> str:
 class LoadTable(Table):
     """A table with one folder per load, so that repeating a load replaces its own rows."""
 
-    partition_columns = ("load_no",)
+    partitions = {"load_no": BIGINT}
 
     def load(self, load_no: int) -> Table:
         """The part of the table that one load writes."""
         return Table(self.spark, f"{self.location}/load_no={load_no}", self.schema)
 
-    def read_through(self, load_no: int) -> DataFrame:
-        """The rows of all loads up to and including ``load_no``."""
-        if not self.exists():
-            return self.read()
-        numbered = StructType([*self.schema, StructField("load_no", BIGINT)])
-        rows = self.spark.read.schema(numbered).parquet(self.location)
-        return rows.where(F.col("load_no") <= load_no).drop("load_no")
+    def read_loads(self, last: int, after: int = 0) -> DataFrame:
+        """The rows of the loads that follow ``after``, up to and including ``last``."""
+        return self._scan_where(F.col("load_no").between(after + 1, last))
+
+
+class StagingTable(LoadTable):
+    """A table that is loaded from raw records.
+
+    A load files all its records in a single pass: the table's rows under ``loaded=true``, with
+    the file that each came from, and the records that it holds back beside them.
+    """
+
+    partitions = {**LoadTable.partitions, "loaded": BooleanType()}
+
+    def load(self, load_no: int) -> Table:
+        return Table(self.spark, f"{super().load(load_no).location}/loaded=true", self.schema)
+
+    def file_records(self, load_no: int, records: DataFrame, is_loaded: Column) -> DataFrame:
+        """Make ``records`` the content of a load, and return all of them as stored."""
+        folder = super().load(load_no).location
+        origin = [field for field in records.schema if field.name not in self.schema.names]
+        filed = records.to(StructType([*self.schema, *origin])).withColumn("loaded", is_loaded)
+        writer = filed.write.partitionBy("loaded").option("partitionOverwriteMode", "static")
+        writer.parquet(folder, "overwrite")
+        return self.spark.read.schema(filed.schema).parquet(folder).drop("loaded")
+
+    def read(self) -> DataFrame:
+        return self._scan_where(F.lit(True))
+
+    def _scan_where(self, condition: Column) -> DataFrame:
+        return super()._scan_where(condition & F.col("loaded"))
 
 
 class DailyTable(Table):
@@ -108,7 +142,7 @@ class DailyTable(Table):
     ``day`` is the expression that gives a row's day.
     """
 
-    partition_columns = ("utc_day",)
+    partitions = {"utc_day": DateType()}
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str, day: Column):
         super().__init__(spark, location, schema)
@@ -116,7 +150,7 @@ class DailyTable(Table):
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days in which ``rows`` would be stored."""
-        return distinct_days(rows, self.day)
+        return set(rows_per_day(rows, self.day))
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows stored for some days. Other days' files are not even listed."""
@@ -145,9 +179,9 @@ class DailySummary(DailyTable):
         return rows.withColumn("utc_day", self.day).repartition(tasks, "utc_day")
 
 
-def distinct_days(rows: DataFrame, day: Column) -> set[date]:
-    """The different values of ``day``, of which there are no more than the calendar has."""
-    return {found for (found,) in rows.select(day).distinct().collect()}
+def rows_per_day(rows: DataFrame, day: Column) -> dict[date, int]:
+    """The number of rows for each value of ``day``. The calendar bounds its size."""
+    return dict(rows.groupBy(day).count().collect())
 
 
 class SnapshotTable:
@@ -158,9 +192,14 @@ class SnapshotTable:
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
+        self.location = location
         self._copies = [Table(spark, f"{location}/copy_{number}", schema) for number in (0, 1)]
         self._journal = Journal(spark, f"{location}/_journal")
 
+    def exists(self) -> bool:
+        """Whether there is a version yet."""
+        return self._version() > 0
+
     def read(self) -> DataFrame:
         """The current version, empty before the first."""
         return self._copies[self._version() % 2].read()

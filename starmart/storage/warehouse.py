@@ -2,7 +2,7 @@
 
 ::
 
-    staging/<table>/load_no=<n>/        accepted rows, one folder per load
+    staging/<table>/load_no=<n>/        one folder per load, with the table's rows in loaded=true
     rejects/<table>/load_no=<n>/        quarantined records
     loaded_files/<table>/load_no=<n>/   one row per file that the load read
     star/copy_<0|1>/<table>/            the published star schema and the one being built
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.frames import run_together
 from starmart.schemas import DIMENSIONS, REJECTS, STAGING_TABLES, WAREHOUSE_TABLES
 from starmart.storage.fact_table import FactTable
-from starmart.storage.files import Journal
-from starmart.storage.tables import LoadTable, Table
+from starmart.storage.files import Journal, Location
+from starmart.storage.tables import LoadTable, StagingTable, Table
 
 LOADED_FILES = (
     "file_path string, n_lines bigint, n_rejected bigint, first_bad_line bigint,"
@@ -30,19 +30,27 @@ LOADED_FILES = (
 )
 
 
+def _no_loads() -> dict[str, int]:
+    return dict.fromkeys(STAGING_TABLES, 0)
+
+
 @dataclass(frozen=True)
 class Status:
     """What the warehouse's journal says.
 
     Attributes:
-        last_load: The last complete load. Rows of later loads are not visible.
+        resets: How often the warehouse was reset.
+        loads: For each staging table, its last complete load. Later ones are not visible.
+        built_from: For each staging table, the last load that the published star schema holds.
         release: How many star schemas were published since the reset.
         built_by: For each published table, the attempt that wrote it.
         attempts: The attempts begun at the next star schema.
         finished: For each finished table of the next star schema, the attempt that wrote it.
     """
 
-    last_load: int = 0
+    resets: int = 0
+    loads: dict[str, int] = field(default_factory=_no_loads)
+    built_from: dict[str, int] = field(default_factory=_no_loads)
     release: int = 0
     built_by: dict[str, int] = field(default_factory=dict)
     attempts: int = 0
@@ -73,9 +81,22 @@ class Warehouse:
         """Whether anything was ever reset, loaded or built at this location."""
         return bool(self._journal.latest())
 
-    def staging(self, name: str) -> LoadTable:
+    def claim(self) -> None:
+        """Make a new or empty folder a warehouse, and refuse one that holds anything else.
+
+        Every writer calls this first, so that a mistyped location cannot cost anyone their data.
+        """
+        with self._journal_lock:
+            if self.exists():
+                return
+            names = Location(self.spark, self.location).child_names()
+            if any(not name.startswith(("_", ".")) for name in names):
+                raise FileExistsError(f"{self.location} is neither a warehouse nor empty")
+            self._update()
+
+    def staging(self, name: str) -> StagingTable:
         """The staging table ``logdata`` or ``songs``."""
-        return LoadTable(self.spark, f"{self.location}/staging/{name}", STAGING_TABLES[name])
+        return StagingTable(self.spark, f"{self.location}/staging/{name}", STAGING_TABLES[name])
 
     def rejects(self, name: str) -> LoadTable:
         """The quarantine of a staging table."""
@@ -96,9 +117,22 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """One of the seven tables, without the rows of unfinished loads or builds."""
         if name in STAGING_TABLES:
-            return self.staging(name).read_through(self.status().last_load)
+            return self.staging(name).read_loads(self.status().loads[name])
         return self.table(name).read()
 
+    def read_rejects(self, name: str) -> DataFrame:
+        """The records that the complete loads of a staging table refused."""
+        return self.rejects(name).read_loads(self.status().loads[name])
+
+    def read_loaded_files(self, name: str) -> DataFrame:
+        """The files that the complete loads of a staging table read."""
+        return self.loaded_files(name).read_loads(self.status().loads[name])
+
+    def read_unbuilt(self, name: str) -> DataFrame:
+        """The rows of a staging table that came after those in the published star schema."""
+        status = self.status()
+        return self.staging(name).read_loads(status.loads[name], after=status.built_from[name])
+
     def create_views(self) -> None:
         """Make the seven tables available to ``spark.sql`` under their names."""
         for name in WAREHOUSE_TABLES:
@@ -110,6 +144,7 @@ class Warehouse:
 
     def reset(self) -> None:
         """Drop all tables with their data, where they exist, and create the seven empty."""
+        self.claim()
         first, second = self._star(0), self._star(1)
         declared = [*map(self.staging, STAGING_TABLES), *first.tables.values()]
         others = [
@@ -121,18 +156,25 @@ class Warehouse:
         ]
         tables = declared + [table for table in others if table.exists()]
         run_together(self.spark, *(table.recreate for table in tables))
-        self._journal.record(**asdict(Status()))
+        self._journal.record(**asdict(Status(resets=self.status().resets + 1)))
+
+    def begin_load(self, name: str) -> int:
+        """The number for a staging table's next load. One that never completed is repeated."""
+        self.claim()
+        return self.status().loads[name] + 1
 
-    def next_load(self) -> int:
-        """The number for a new load. A load that never completed is repeated under its number."""
-        return self.status().last_load + 1
+    def complete_loads(self, *names: str) -> None:
+        """Make the staging tables' new loads visible together.
 
-    def complete_load(self, load_no: int) -> None:
-        """Make a load's staged rows visible. A half-built star schema lacks them and is void."""
-        self._update(last_load=load_no, attempts=0, finished={})
+        A half-built star schema lacks their rows, so its finished tables no longer count.
+        """
+        loads = self.status().loads
+        completed = {name: loads[name] + 1 for name in names}
+        self._update(loads=loads | completed, attempts=0, finished={})
 
     def begin_build(self) -> StarSchema:
         """Count an attempt at the next star schema, and return the unpublished copy to write."""
+        self.claim()
         status = self.status()
         self._update(attempts=status.attempts + 1)
         return self._star(status.release + 1)
@@ -146,7 +188,17 @@ class Warehouse:
     def publish(self) -> None:
         """Switch readers to the star schema just built, all five tables at once."""
         status = self.status()
-        self._update(release=status.release + 1, built_by=status.finished, attempts=0, finished={})
+        self._update(
+            release=status.release + 1,
+            built_from=status.loads,
+            built_by=status.finished,
+            attempts=0,
+            finished={},
+        )
+
+    def finish_extension(self) -> None:
+        """Record that the published star schema has been extended by all complete loads."""
+        self._update(built_from=self.status().loads)
 
     def _star(self, release: int) -> StarSchema:
         return StarSchema(self.spark, f"{self.location}/star/copy_{release % 2}")

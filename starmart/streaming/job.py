@@ -31,7 +31,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.location}/_progress")
+            .option("checkpointLocation", self.progress_folder())
             .trigger(**trigger)
             .start()
         )
@@ -41,6 +41,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def progress_folder(self) -> str:
+        """Where Spark records which input the job has processed."""
+        return f"{self.location}/_progress"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Select the rows and columns that the job needs, so that the source reads no others."""
         return stream

@@ -7,44 +7,61 @@ from pyspark.sql import functions as F
 
 from starmart.functions.events import is_play
 from starmart.functions.times import event_date
-from starmart.operators.frames import cached
 from starmart.plans.build import extend_fact
-from starmart.plans.star import recordings
-from starmart.schemas import LOGDATA, REJECTS, SONGPLAY_VALUES
+from starmart.plans.refresh import extend
+from starmart.plans.staging import committed_files, write_load
+from starmart.schemas import LOGDATA, SONGPLAY_VALUES
+from starmart.settings import OnReject, Settings
 from starmart.sources.inputs import read_input, stream_input
-from starmart.sources.path_map import JsonPath
-from starmart.sources.records import with_read_order
-from starmart.sources.validation import ACCEPTED, check_records, is_accepted, rejected_records
+from starmart.sources.path_map import JsonPath, read_path_map
+from starmart.sources.records import new_lines, stream_lines
+from starmart.sources.validation import ACCEPTED, check_records
 from starmart.storage.fact_table import FactTable
 from starmart.storage.scratch import output_location
-from starmart.storage.tables import LoadTable
+from starmart.storage.warehouse import Warehouse
 from starmart.streaming.job import StreamJob
 
 
 class LogIngest(StreamJob):
-    """Load the lines of ``stream_lines`` into a staging table and a quarantine.
+    """Load the lines of ``stream_lines`` into the staged log of the warehouse at ``location``.
 
-    Each micro-batch owns one folder of both tables and replaces it when repeated, so every line
-    is stored exactly once.
+    Each micro-batch is one load, which counts only once it is complete. Files that the warehouse
+    holds already are passed over, so every line is stored exactly once, whether a batch is
+    repeated or a bulk load came first. With ``extend_star``, the star schema is kept up as well.
     """
 
-    def __init__(self, spark: SparkSession, location: str, paths: Mapping[str, JsonPath]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        paths: Mapping[str, JsonPath],
+        on_reject: OnReject = OnReject.SKIP_RECORD,
+        extend_star: bool = False,
+    ):
         super().__init__(spark, location)
+        self.warehouse = Warehouse(spark, location)
         self.paths = paths
-        self.staging = LoadTable(spark, f"{location}/logdata", LOGDATA)
-        self.rejects = LoadTable(spark, f"{location}/rejects", REJECTS)
+        self.on_reject = on_reject
+        self.extend_star = extend_star
+
+    def progress_folder(self) -> str:
+        # A reset empties the warehouse, so the stream has to start from the beginning too.
+        return f"{super().progress_folder()}/after_reset_{self.warehouse.status().resets}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(check_records(with_read_order(batch), LOGDATA, self.paths)) as checked:
-            self.staging.load(batch_id).replace(checked.where(is_accepted()))
-            self.rejects.load(batch_id).replace(rejected_records(checked, "logdata"))
+        lines = new_lines(batch, committed_files(self.warehouse, "logdata"))
+        checked = check_records(lines, LOGDATA, self.paths)
+        write_load(self.warehouse, "logdata", checked, self.on_reject)
+        self.warehouse.complete_loads("logdata")
+        if self.extend_star:
+            extend(self.warehouse)
 
     def result(self) -> DataFrame:
         """The accepted lines per day and page, and the rejected lines per reason."""
-        accepted = self.staging.read().select(
+        accepted = self.warehouse.read("logdata").select(
             F.lit(ACCEPTED).alias("outcome"), event_date().alias("event_date"), "page"
         )
-        rejected = self.rejects.read().select(F.col("reason").alias("outcome"))
+        rejected = self.warehouse.read_rejects("logdata").select(F.col("reason").alias("outcome"))
         lines = accepted.unionByName(rejected, allowMissingColumns=True)
         return lines.groupBy(*lines.columns).agg(F.count("*").alias("n_lines"))
 
@@ -54,20 +71,32 @@ class SongplayLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str, songs: DataFrame):
         super().__init__(spark, location)
-        self.catalogue = recordings(songs).distinct()
+        self.songs = songs
         self.fact = FactTable(spark, f"{location}/songplays")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_play())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        extend_fact(self.fact, batch, self.catalogue)
+        extend_fact(self.fact, batch, self.songs)
 
     def result(self) -> DataFrame:
         """The fact rows, without their ids."""
         return self.fact.read().select(*SONGPLAY_VALUES)
 
 
+def follow_log(warehouse: Warehouse, settings: Settings, every: str | None = None) -> DataFrame:
+    """Stream the log's folder into staging and the star schema, and count the lines loaded.
+
+    With ``every``, such as "5 minutes", it keeps looking for files until it is stopped.
+    """
+    spark = warehouse.spark
+    paths = read_path_map(spark, settings.log_path_map, LOGDATA)
+    job = LogIngest(spark, warehouse.location, paths, settings.on_reject, extend_star=True)
+    job.start(stream_lines(spark, settings.log_data), every).awaitTermination()
+    return job.result()
+
+
 def stream_songplays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.events import FINGERPRINT, event_fingerprint, is_play, user_id
+from starmart.functions.events import is_play, user_id
+from starmart.functions.fingerprints import FINGERPRINT, fingerprint
 from starmart.functions.times import (
     SECOND_MS,
     event_hour_start,
@@ -27,7 +28,7 @@ class HourlyTraffic(LedgerJob):
     """Events, plays, errors and exact distinct users per hour and plan. Resends count once."""
 
     ledger_columns = (
-        f"fingerprint {FINGERPRINT}, ts bigint, level string, user_id int, is_play boolean,"
+        f"{FINGERPRINT}, ts bigint, level string, user_id int, is_play boolean,"
         " is_error boolean"
     )
 
@@ -43,7 +44,7 @@ class HourlyTraffic(LedgerJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
-            event_fingerprint().alias("fingerprint"),
+            *fingerprint(),
             "ts",
             "level",
             user_id().alias("user_id"),
@@ -71,7 +72,7 @@ class HourlyTraffic(LedgerJob):
 class TrendingSongs(LedgerJob):
     """The most played songs of every hour that starts at a quarter hour. Resends count once."""
 
-    ledger_columns = f"fingerprint {FINGERPRINT}, ts bigint, artist string, song string"
+    ledger_columns = f"{FINGERPRINT}, ts bigint, artist string, song string"
 
     def __init__(self, spark: SparkSession, location: str, size: int = 5):
         super().__init__(spark, location)
@@ -85,7 +86,7 @@ class TrendingSongs(LedgerJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         named_plays = stream.where(is_play()).dropna(subset=["artist", "song"])
-        return named_plays.select(event_fingerprint().alias("fingerprint"), "ts", "artist", "song")
+        return named_plays.select(*fingerprint(), "ts", "artist", "song")
 
     def restate(self, days: set[date]) -> None:
         # A day's last windows reach into the next day.

@@ -1,26 +1,18 @@
-"""Per-user timelines from the event stream: visits, plan changes and the run-up to upgrades."""
+"""Per-user timelines from the event stream: visits, and the run-up to upgrades."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.analytics.subscriptions import levels_over_time
-from starmart.functions.events import (
-    FINGERPRINT,
-    PLAY_PAGE,
-    SUBMIT_UPGRADE_PAGE,
-    event_fingerprint,
-    is_play,
-)
-from starmart.functions.times import HOUR_MS, MINUTE_MS, filing_date, floor_div, is_among
+from starmart.functions.events import PLAY_PAGE, SUBMIT_UPGRADE_PAGE, is_play
+from starmart.functions.fingerprints import FINGERPRINT, fingerprint
+from starmart.functions.times import MINUTE_MS, filing_date, floor_div, is_among
 from starmart.operators.activity import user_events
-from starmart.operators.joins import lookup, rows_not_in
-from starmart.operators.sequences import with_previous
 from starmart.sources.inputs import stream_input
 from starmart.storage.scratch import output_location
-from starmart.storage.tables import DailyTable, SnapshotTable
+from starmart.storage.tables import DailyTable
 from starmart.streaming.job import LedgerJob, with_adjacent
 
 VISIT_GAP_MS = 30 * MINUTE_MS
@@ -34,7 +26,7 @@ class Visits(LedgerJob):
     up again when read.
     """
 
-    ledger_columns = f"fingerprint {FINGERPRINT}, ts bigint, user_id int, is_play boolean"
+    ledger_columns = f"{FINGERPRINT}, ts bigint, user_id int, is_play boolean"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -47,7 +39,7 @@ class Visits(LedgerJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return user_events(stream).select(
-            event_fingerprint().alias("fingerprint"), "ts", "user_id", is_play().alias("is_play")
+            *fingerprint(), "ts", "user_id", is_play().alias("is_play")
         )
 
     def restate(self, days: set[date]) -> None:
@@ -88,67 +80,6 @@ def _join_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-class PlanChanges(LedgerJob):
-    """A feed of users' upgrades and downgrades, which late events can add to, move or withdraw.
-
-    A user's state is their landmarks: each day's first and last instant, and the two sides of
-    every change within the day. These are all that the feed depends on.
-    """
-
-    ledger_columns = "user_id int, ts bigint, level string"
-
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self.landmarks = DailyTable(
-            spark, f"{location}/landmarks", self.ledger_columns, filing_date()
-        )
-        self.changes = SnapshotTable(
-            spark,
-            f"{location}/changes",
-            "user_id int, change_ts bigint, previous_ts bigint, from_level string, to_level string",
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return user_events(stream).select("user_id", "ts", "level")
-
-    def restate(self, days: set[date]) -> None:
-        levels = levels_over_time(self.ledger.read_days(days))
-        # Thinning each hour first keeps a busy user's day from being sorted in one task.
-        thinned = _run_ends(levels, filing_date(), floor_div(F.col("ts"), HOUR_MS))
-        self.landmarks.replace_days(_run_ends(thinned, filing_date()))
-
-        user = ["user_id"]
-        affected = self.landmarks.read_days(days).select(*user).distinct()
-        timelines = lookup(self.landmarks.read(), affected, user, "left_semi")
-        corrected = (
-            with_previous(timelines, user, ["ts", "level"])
-            .where(F.col("level") != F.col("previous.level"))
-            .select(
-                "user_id",
-                F.col("ts").alias("change_ts"),
-                F.col("previous.ts").alias("previous_ts"),
-                F.col("previous.level").alias("from_level"),
-                F.col("level").alias("to_level"),
-            )
-        )
-        others = rows_not_in(self.changes.read(), affected, user)
-        self.changes.replace(others.unionByName(corrected))
-
-    def result(self) -> DataFrame:
-        """The stored feed."""
-        return self.changes.read()
-
-
-def _run_ends(levels: DataFrame, *period: Column) -> DataFrame:
-    """The first and last instant of each run of one level within a user's period."""
-    in_order = Window.partitionBy("user_id", *period).orderBy("ts")
-    level = F.col("level")
-    inside_run = level.eqNullSafe(F.lag(level).over(in_order)) & level.eqNullSafe(
-        F.lead(level).over(in_order)
-    )
-    return levels.withColumn("inside_run", inside_run).where("NOT inside_run").drop("inside_run")
-
-
 class PlaysBeforeUpgrade(LedgerJob):
     """Each upgrade with its user's plays of the half hour before, or with nulls if it has none."""
 
@@ -204,14 +135,6 @@ def stream_listening_sessions(
     return job.catch_up(stream_input(spark, data_dir, "logdata"))
 
 
-def stream_plan_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Stream the log into a feed of upgrades and downgrades."""
-    job = PlanChanges(spark, output_location(spark, output_dir, "plan_changes"))
-    return job.catch_up(stream_input(spark, data_dir, "logdata"))
-
-
 def stream_plays_before_upgrade(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
