@@ -47,7 +47,8 @@ def forecast_last_week(songplays: DataFrame) -> DataFrame:
     hour_share = (F.col("past") + SHAPE_PRIOR_PLAYS * usual_share) / (
         past_of("day_no") + SHAPE_PRIOR_PLAYS
     )
-    seconds = (F.unix_date(first_day) + F.col("day_no")) * DAY_SECONDS + F.col("hour") * HOUR_SECONDS
+    day_start = (F.unix_date(first_day) + F.col("day_no")) * DAY_SECONDS
+    seconds = day_start + F.col("hour") * HOUR_SECONDS
     return (
         week.where(first_day.isNotNull())
         .join(seen, ["day_no", "hour"], "left")

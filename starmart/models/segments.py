@@ -42,7 +42,8 @@ def segment_listeners(songplays: DataFrame, n_segments: int = 4, seed: int = 1)
 
     for _ in range(_MAX_CORRECTIONS):
         means = _segment_means(profiles, centres)
-        if len(means) == len(centres) and _stray_share(profiles, centres, means) <= TOLERATED_STRAYS:
+        all_in_use = len(means) == len(centres)
+        if all_in_use and _stray_share(profiles, centres, means) <= TOLERATED_STRAYS:
             segment = _nearest(centres)
             distance = _distances(means)[segment]
             unserved = _farthest_profile(profiles, distance) if len(means) < n_segments else None

@@ -38,7 +38,7 @@ def modular_communities(
         gain = _modularity(graph, all_weight) - quality
         if gain > 0:
             quality += gain
-            merged = grouped.select(F.col("node").alias("community"), F.col("community").alias("to"))
+            merged = grouped.select("node", "community").toDF("community", "to")
             assigned = lookup(assigned, merged, ["community"]).select(
                 "node", "degree", F.col("to").alias("community")
             )

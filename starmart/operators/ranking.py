@@ -48,6 +48,9 @@ def with_position(
         .agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
         .select(*run, (rows_so_far - F.col("_last")).alias("_shift"))
     )
+    if not within:
+        # There is then one shift per partition, however many rows there are.
+        shifts = F.broadcast(shifts)
     position = F.col("_serial") + F.col("_shift")
     return lookup(numbered, shifts, run).select(*rows.columns, position.alias(name))
 
@@ -55,8 +58,8 @@ def with_position(
 def with_count_rank(rows: DataFrame, count: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows with a greater ``count``.
 
-    Only the different counts are sorted. Counts that add up to N have at most sqrt(2 N)
-    different values.
+    Only the different counts are sorted and broadcast. Counts that add up to N have at most
+    sqrt(2 N) different values.
     """
     at_least = F.sum("_tied").over(Window.orderBy(F.desc(count)))
     ranks = (
@@ -64,4 +67,4 @@ def with_count_rank(rows: DataFrame, count: str) -> DataFrame:
         .agg(F.count("*").alias("_tied"))
         .select(count, (at_least - F.col("_tied") + 1).alias("rank"))
     )
-    return lookup(rows, ranks, [count])
+    return lookup(rows, F.broadcast(ranks), [count])

@@ -55,7 +55,7 @@ def top_artist_name(tally: DataFrame, artist: DataFrame) -> DataFrame:
 
 def top_hours(tally: DataFrame) -> DataFrame:
     """The three hours of the day with the most plays, matched to the catalogue or not."""
-    return _most_played(tally, "hour", BUSIEST_HOURS)
+    return _most_played(tally.where(F.col("hour").isNotNull()), "hour", BUSIEST_HOURS)
 
 
 def top_release_year(tally: DataFrame, song: DataFrame) -> DataFrame:
@@ -78,9 +78,9 @@ def _most_played(counted: DataFrame, answer: str, limit: int = 1) -> DataFrame:
 
 def answer_questions(songplays: DataFrame, song: DataFrame, artist: DataFrame) -> DataFrame:
     """All four answers as text, from a single pass over the fact."""
-    tally = materialize(
-        play_tally(songplays).groupBy("song_id", "artist_id", "hour").agg(F.sum("n").alias("n"))
-    )
+    ids = ["song_id", "artist_id"]
+    by_ids_or_hour = play_tally(songplays).groupingSets([ids, ["hour"]], *ids, "hour")
+    tally = materialize(by_ids_or_hour.agg(F.sum("n").alias("n")))
     answers = {
         "most_played_song": top_title(tally, song),
         "most_popular_artist": top_artist_name(tally, artist),

@@ -81,17 +81,20 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._declared(rows).write
 
-    def _declared(self, rows: DataFrame, *also: StructField) -> DataFrame:
-        """The rows in the declared schema, failing the write at a null in a required column."""
-        schema = StructType([*self.schema, *also])
-        return rows.selectExpr(*map(_checked_value, schema)).to(schema)
+    def _declared(self, rows: DataFrame, *also: Column | str) -> DataFrame:
+        """The declared columns, failing the write at a null in a required one, and any others."""
+        return rows.select(*(_as_declared(_checked_value(f), f) for f in self.schema), *also)
 
 
 def _checked_value(field: StructField) -> str:
-    if not is_required(field):
-        return f"`{field.name}`"
+    value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
     refusal = f"raise_error('null in required column {field.name}')"
-    return f"coalesce(`{field.name}`, {refusal}) AS `{field.name}`"
+    return f"coalesce({value}, {refusal})" if is_required(field) else value
+
+
+def _as_declared(value: str, field: StructField) -> Column:
+    # Only an alias carries the constraints through the optimizer and into the files.
+    return F.expr(value).alias(field.name, metadata=field.metadata)
 
 
 class LoadTable(Table):
@@ -123,8 +126,9 @@ class StagingTable(LoadTable):
     def file_records(self, load_no: int, records: DataFrame, is_loaded: Column) -> DataFrame:
         """Make ``records`` the content of a load, and return all of them as stored."""
         folder = super().load(load_no).location
-        origin = [field for field in records.schema if field.name not in self.schema.names]
-        filed = records.to(StructType([*self.schema, *origin])).withColumn("loaded", is_loaded)
+        origin = [name for name in records.columns if name not in self.schema.names]
+        values = [_as_declared(field.name, field) for field in self.schema]
+        filed = records.select(*values, *origin, is_loaded.alias("loaded"))
         writer = filed.write.partitionBy("loaded").option("partitionOverwriteMode", "static")
         writer.parquet(folder, "overwrite")
         return self.spark.read.schema(filed.schema).parquet(folder).drop("loaded")
@@ -162,8 +166,7 @@ class DailyTable(Table):
         writer.parquet(self.location, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        dated = self._declared(self._by_day(rows), StructField("utc_day", DateType()))
-        return dated.write.partitionBy("utc_day")
+        return self._declared(self._by_day(rows), "utc_day").write.partitionBy("utc_day")
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.

@@ -28,7 +28,9 @@ def load_plainly(data_dir: str, target: str) -> tuple[list[dict], list[tuple]]:
     return accepted, rejected
 
 
-def outcome_of(body: str, schema: StructType, keys: dict[str, str]) -> tuple[str, dict | str | None]:
+def outcome_of(
+    body: str, schema: StructType, keys: dict[str, str]
+) -> tuple[str, dict | str | None]:
     """A record's outcome, with its row if it is accepted and otherwise the faulty column."""
     if not body.strip():
         return "skipped", None
@@ -50,7 +52,7 @@ def outcome_of(body: str, schema: StructType, keys: dict[str, str]) -> tuple[str
 def _value(field: StructField, value):
     if is_text(field) and value is not None and not isinstance(value, str):
         return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    return value
+    return float(value) if field.dataType == DOUBLE and type(value) is int else value
 
 
 def _bad_type(field: StructField, value) -> bool:

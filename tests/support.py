@@ -1,5 +1,6 @@
 """Builders for small made-up inputs, and comparison of results."""
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.schemas import EVENT_COLUMNS, INPUT_TABLES
+from starmart.settings import OnReject, Settings
 from starmart.sql_definitions import sql_definition
 
 _MIXED_CASE_KEYS = ["firstName", "itemInSession", "lastName", "sessionId", "userAgent", "userId"]
@@ -81,31 +83,56 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def write_rows(path: Path, table: str, rows: list[dict]) -> None:
+    """Write rows of an input table to one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[table])), path)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Make ``folder`` a data folder. Tables not given are empty, but for the usual path map."""
     path_map = [{"column_no": no, "json_path": path} for no, path in enumerate(LOG_PATHS, start=1)]
     tables = {"log_jsonpaths": path_map} | tables
-    folder.mkdir(exist_ok=True)
-    for name, schema in INPUT_TABLES.items():
-        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
-        pq.write_table(rows, folder / f"{name}.parquet")
+    for name in INPUT_TABLES:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def write_file(path: Path, *records: dict | str) -> None:
+    """Write a JSON-lines file. Text is written as it is, and a log row under its raw keys."""
+    objects = [as_log_object(r) if isinstance(r, dict) and "ts" in r else r for r in records]
+    lines = [json.dumps(entry) if isinstance(entry, dict) else entry for entry in objects]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def json_sources(folder: Path, on_reject: OnReject = OnReject.SKIP_RECORD) -> Settings:
+    """Settings for a warehouse in ``folder`` that loads its empty ``log`` and ``songs`` folders."""
+    for name in ("log", "songs"):
+        (folder / name).mkdir()
+    write_file(folder / "paths.json", {"jsonpaths": LOG_PATHS})
+    locations = (str(folder / name) for name in ("log", "paths.json", "songs", "warehouse"))
+    return Settings(*locations, on_reject)
+
+
 def table_dicts(data_dir: str, name: str) -> list[dict]:
     """The rows of one input table."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def defined_rows(data_dir: str, name: str, query: str = "FROM result") -> list[tuple]:
-    """Run ``query`` in DuckDB, with the SQL definition ``name`` as the table ``result``."""
+def sql_rows(data_dir: str, query: str) -> list[tuple]:
+    """Run a query in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
         for table in INPUT_TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        database.execute(f"CREATE VIEW result AS {sql_definition(name)}")
         return database.sql(query).fetchall()
 
 
+def defined_rows(data_dir: str, name: str, query: str = "FROM result") -> list[tuple]:
+    """Run ``query`` in DuckDB, with the SQL definition ``name`` as the table ``result``."""
+    return sql_rows(data_dir, f"WITH result AS ({sql_definition(name)}) {query}")
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows as plain tuples."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))

@@ -1,5 +1,6 @@
 """Every job that SQL can state returns what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import starmart
 from starmart.jobs import JOBS
 from starmart.schemas import SONGPLAY_ID
 from starmart.sql_definitions import sql_definition
-from tests.support import assert_same_rows, defined_rows
+from tests.support import assert_same_rows, defined_rows, rows_of, sql_rows
 
 STATED = {file.stem for file in Path(starmart.__file__).parent.glob("*/sql/*.sql")}
 # Jobs whose ids are only promised to be unique, with the definition of their other columns.
@@ -20,27 +21,48 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(awkward_dir, sample_dir, empty_dir):
+    return {"awkward": awkward_dir, "sample": sample_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folders):
+    """The future columns and rows of each selected case. Small jobs run best side by side."""
+
+    def run(data: str, name: str) -> tuple[list[str], list[tuple]]:
+        result = JOBS[name](spark, folders[data])
+        if name in OPEN_IDS:
+            result = result.drop(SONGPLAY_ID)
+        return result.columns, rows_of(result)
+
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(test.callspec.params["data"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_job_matches_its_definition(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    result = JOBS[name](spark, data_dir)
-    if name in OPEN_IDS:
-        result = result.drop(SONGPLAY_ID)
-    described = defined_rows(data_dir, DEFINITIONS[name], "DESCRIBE result")
-    assert result.columns == [column for column, *_ in described]
-    assert_same_rows(result, defined_rows(data_dir, DEFINITIONS[name]))
+@pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
+def test_job_matches_its_definition(results, folders, data, name):
+    columns, rows = results[data, name].result()
+    described = sql_rows(folders[data], f"DESCRIBE {sql_definition(DEFINITIONS[name])}")
+    assert columns == [column for column, *_ in described]
+    assert_same_rows(rows, defined_rows(folders[data], DEFINITIONS[name]))
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINITIONS])
-def test_other_jobs_accept_empty_input(spark, empty_dir, name):
+@pytest.mark.parametrize("data", ["empty"])
+def test_other_jobs_accept_empty_input(results, data, name):
     fixed_rows = {
         "full_refresh": 7,
         "load_new_files": 7,
         "reset_warehouse": 59,
         "staging_column_profile": 28,
     }
-    assert len(JOBS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    _, rows = results[data, name].result()
+    assert len(rows) == fixed_rows.get(name, 0)
 
 
 def test_unknown_definition_is_an_error():
