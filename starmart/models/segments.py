@@ -12,6 +12,8 @@ HOURS = range(24)
 # The share of listeners that may be left nearer to another segment's centre than to their own.
 TOLERATED_STRAYS = 0.005
 _MAX_CORRECTIONS = 100
+# Spark's k-means fails if its start draws fewer different points than it needs centres.
+_MIN_PROFILES_TO_FIT = 32
 
 Centres = list[list[float]]
 
@@ -34,11 +36,9 @@ def segment_listeners(songplays: DataFrame, n_segments: int = 4, seed: int = 1)
     until they are the means of their members and as many segments as possible are in use.
     """
     profiles = materialize(hour_profiles(songplays))
-    if profiles.isEmpty():
+    centres = _first_centres(profiles, n_segments, seed)
+    if not centres:
         return _with_segments(profiles, F.lit(0), F.lit(0.0))
-    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=5e-4).fit(vectors)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
 
     for _ in range(_MAX_CORRECTIONS):
         means = _segment_means(profiles, centres)
@@ -54,6 +54,15 @@ def segment_listeners(songplays: DataFrame, n_segments: int = 4, seed: int = 1)
     raise RuntimeError(f"the segments did not settle in {_MAX_CORRECTIONS} corrections")
 
 
+def _first_centres(profiles: DataFrame, n_segments: int, seed: int) -> Centres:
+    different = profiles.select("profile").distinct().limit(_MIN_PROFILES_TO_FIT).collect()
+    if len(different) < _MIN_PROFILES_TO_FIT:
+        return sorted(profile for (profile,) in different)[:n_segments]
+    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+    model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=5e-4).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _with_segments(profiles: DataFrame, segment: Column, distance: Column) -> DataFrame:
     return profiles.withColumns({"segment": segment, "distance": distance}).drop("profile")
 

@@ -110,9 +110,9 @@ def _pair_occurrences(memberships: DataFrame, min_baskets: int, short_basket: in
     membership = ["basket", "item"]
     long = materialize(lookup(memberships, long_baskets, ["basket"]))
     withheld = top_per_group(long, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
-    met = _pairs_in_short_baskets(rows_not_in(memberships, long_baskets, ["basket"])).unionByName(
-        _pairs_by_tile(materialize(rows_not_in(long, withheld, membership)), short_basket)
-    )
+    short = rows_not_in(memberships, long_baskets, ["basket"])
+    thinned = materialize(rows_not_in(long, withheld, membership).select(*membership))
+    met = _pairs_in_short_baskets(short).unionByName(_pairs_by_tile(thinned, short_basket))
 
     withheld_from = withheld.groupBy("item").agg(F.collect_list("basket"))
     pairs = _count_pairs(met, 1)
