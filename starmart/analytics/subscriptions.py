@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.events import FREE, PAID, SUBMIT_UPGRADE_PAGE, UPGRADE_PAGE, is_play
 from starmart.functions.times import SECOND_MS, event_date
-from starmart.operators.activity import user_events
+from starmart.operators.activity import SESSION, user_events, user_plays
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
-from starmart.operators.sequences import with_next, with_previous, with_running
+from starmart.operators.sequences import as_of, with_next, with_previous, with_running
 from starmart.sources.inputs import read_input
 from starmart.storage.scratch import materialize, output_location
 from starmart.storage.tables import Table
@@ -42,6 +42,22 @@ def level_history(logdata: DataFrame) -> DataFrame:
     )
 
 
+def period_usage(logdata: DataFrame, history: DataFrame) -> DataFrame:
+    """Each period of a ``level_history`` with its plays, and the days on which it had any.
+
+    A play is a distinct user, session and instant. It belongs to the period in force then.
+    """
+    period = ["user_id", "version"]
+    plays = user_plays(logdata).select(*SESSION, "ts").distinct()
+    starts = history.select(*period, F.col("valid_from_ts").alias("ts"))
+    usage = (
+        as_of(plays, starts, ["user_id"])
+        .groupBy(*period)
+        .agg(F.count("*").alias("n_plays"), F.count_distinct(event_date()).alias("n_days"))
+    )
+    return history.join(usage, period, "left").fillna(0, ["n_plays", "n_days"])
+
+
 def funnel(logdata: DataFrame) -> DataFrame:
     """The users who play for free, open the upgrade page, submit it and play as paying, in turn."""
     page, level = F.col("page"), F.col("level")
@@ -118,6 +134,12 @@ def user_level_history(
     return table.read()
 
 
+def plan_period_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each user listened in each of their periods on a plan."""
+    logdata = read_input(spark, data_dir, "logdata")
+    return period_usage(logdata, materialize(level_history(logdata)))
+
+
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow users from a free play through the upgrade pages to their first paid play."""
     return funnel(read_input(spark, data_dir, "logdata"))

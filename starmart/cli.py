@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.incremental.compaction import compact_days
 from starmart.jobs import JOBS
 from starmart.plans import refresh
 from starmart.plans.steps import StepFailed
@@ -19,6 +20,7 @@ WAREHOUSE_COMMANDS = {
     "load": "append the files not loaded before and extend the star schema",
     "follow": "stream arriving log files into staging and the star schema",
     "rebuild": "build the star schema anew from staging, or resume a build that stopped",
+    "compact": "merge the small files that loads have left in the fact table",
     "refresh": "reset, load everything, build and report",
     "report": "count the tables and answer the business questions",
     "sql": "run a Spark SQL query over the seven tables",
@@ -62,6 +64,8 @@ def _run_warehouse_command(spark: SparkSession, arguments: argparse.Namespace) -
         case "rebuild":
             refresh.rebuild(warehouse)
             return refresh.stored_row_counts(warehouse)
+        case "compact":
+            return compact_days(warehouse.published_star().fact)
         case "refresh":
             return refresh.refresh(warehouse, settings)
         case "report":

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.incremental.deliveries import Progress
-from starmart.operators.joins import likely_partners, lookup, rows_not_in
+from starmart.operators.joins import likely_partners, lookup, row_surplus, rows_not_in
 from starmart.plans.build import extend_fact, write_fact
 from starmart.plans.star import (
     PLAY_MOMENT,
@@ -71,19 +71,13 @@ def backfill_fact(
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    signed = old.select(*SONGPLAY_VALUES, F.lit(-1).alias("sign")).unionByName(
-        new.select(*SONGPLAY_VALUES, F.lit(1).alias("sign"))
-    )
-    action = F.when(F.col("sign") > 0, "insert").otherwise("delete")
-    return (
-        signed.groupBy(*SONGPLAY_VALUES)
-        .agg(F.sum("sign").alias("sign"))
-        .where(F.col("sign") != 0)
-        .select(action.alias("action"), *SONGPLAY_VALUES)
-    )
+    surplus = F.col("surplus")
+    action = F.when(surplus > 0, "insert").otherwise("delete").alias("action")
+    different = row_surplus(old, new, SONGPLAY_VALUES).where(surplus != 0)
+    return different.select(action, *SONGPLAY_VALUES)
 
 
-def _stored_fact(logdata: DataFrame, songs: DataFrame, output_dir: str | None) -> FactTable:
+def stored_fact(logdata: DataFrame, songs: DataFrame, output_dir: str | None) -> FactTable:
     """The fact table in ``output_dir``, which is built first if no earlier run has left one."""
     spark = logdata.sparkSession
     fact = FactTable(spark, output_location(spark, output_dir, "songplays"))
@@ -96,7 +90,7 @@ def incremental_fact_load(
 ) -> DataFrame:
     """Store the fact table, append the daily log deliveries, and return what each one added."""
     logdata, songs = read_staging(spark, data_dir)
-    fact = _stored_fact(logdata, songs, output_dir)
+    fact = stored_fact(logdata, songs, output_dir)
     return append_deliveries(fact, read_input(spark, data_dir, "log_batches"), songs)
 
 
@@ -105,5 +99,5 @@ def late_catalogue_backfill(
 ) -> DataFrame:
     """Store the fact table, repair it for songs listed after their plays, and list the changes."""
     logdata, songs = read_staging(spark, data_dir)
-    fact = _stored_fact(logdata, songs, output_dir)
+    fact = stored_fact(logdata, songs, output_dir)
     return backfill_fact(fact, logdata, songs, read_input(spark, data_dir, "song_batches"))

@@ -34,6 +34,7 @@ from starmart.analytics.sketches import (
 )
 from starmart.analytics.subscriptions import (
     daily_paid_subscribers,
+    plan_period_usage,
     upgrade_funnel,
     user_level_history,
 )
@@ -42,6 +43,7 @@ from starmart.analytics.traffic import (
     plays_calendar_rollup,
     weekday_hour_heatmap,
 )
+from starmart.incremental.compaction import fact_compaction
 from starmart.incremental.daily_totals import daily_totals_restatement
 from starmart.incremental.dimensions import (
     artist_history_merge,
@@ -87,6 +89,7 @@ from starmart.quality.audits import (
     star_join_audit,
 )
 from starmart.quality.matching import catalogue_gaps, fuzzy_catalogue_match, join_key_comparison
+from starmart.quality.migration import trailing_space_impact
 from starmart.quality.raw_keys import raw_key_report
 from starmart.streaming.lateness import stream_late_event_routing
 from starmart.streaming.loading import stream_songplays
@@ -126,6 +129,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         artist_history_merge,
         incremental_fact_load,
         late_catalogue_backfill,
+        fact_compaction,
         arrival_delay_report,
         artist_master_record,
         artist_identity_clusters,
@@ -137,6 +141,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         catalogue_gaps,
         fuzzy_catalogue_match,
         raw_key_report,
+        trailing_space_impact,
         catalogue_reach_by_decade,
         plays_by_artist_origin,
         daily_song_chart,
@@ -159,6 +164,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         approx_session_quantiles,
         approx_heavy_songs,
         user_level_history,
+        plan_period_usage,
         upgrade_funnel,
         daily_paid_subscribers,
         plays_calendar_rollup,

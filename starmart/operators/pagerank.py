@@ -1,8 +1,8 @@
 """Weighted PageRank by power iteration.
 
 Nodes without outgoing edges, the dead ends, pass their score evenly to all nodes. Their summed
-score is carried by one extra node, the pool, whose id is null. An iteration is then one join and
-one aggregation, with no separate pass for a total.
+score is carried by one extra node, the pool. An iteration is then one join and one aggregation,
+with no separate pass for a total.
 """
 
 import math
@@ -15,7 +15,11 @@ from starmart.operators.frames import cached
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize
 
-_ITERATIONS_PER_WRITE = 4
+# A score is three numbers, so a broadcast holds a few dozen megabytes at most.
+MAX_BROADCAST_SCORES = 1_000_000
+
+_ITERATIONS_PER_WRITE = 5
+_POOL = -1
 
 
 def pagerank(
@@ -28,62 +32,73 @@ def pagerank(
     """The ``score`` of each ``node``, given edges of ``source``, ``target`` and ``weight``.
 
     A node passes its score along its edges in proportion to their weights. The edges are shuffled
-    once and stay in place while the scores come to them. A hub's edges are spread over parts of
-    about ``edges_per_part``.
+    once and stay in place while the scores come to them. Few scores are broadcast to edges that
+    lie with their targets, so that an iteration shuffles nothing. Otherwise the edges lie with
+    their sources, those of a hub spread over parts of about ``edges_per_part``.
     """
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("all_weight"), F.ceil(F.count("*") / edges_per_part).alias("n_parts")
     )
-    senders = materialize(nodes.join(outgoing, "node", "left"))
-    n_nodes, n_dead_ends = senders.agg(F.count("*"), F.count_if(F.isnull("n_parts"))).first()
+    numbered = materialize(
+        nodes.join(outgoing, "node", "left").withColumn("number", F.monotonically_increasing_id())
+    )
+    n_nodes, n_dead_ends, all_parts = numbered.agg(
+        F.count("*"), F.count_if(F.isnull("n_parts")), total("n_parts")
+    ).first()
     if not n_nodes:
-        return senders.select("node", F.lit(0.0).alias("score"))
+        return numbered.select("node", F.lit(0.0).alias("score"))
+
+    links = _links(numbered, edges, damping, n_nodes, math.ceil(n_nodes / edges_per_part))
+    sender = ["sender", "part"]
+    few = n_dead_ends + all_parts <= MAX_BROADCAST_SCORES
+    if few:
+        links = links.repartition("receiver")
+    else:
+        links = links.repartition(*sender).sortWithinPartitions(*sender)
 
-    links = _links(senders, edges, damping, n_nodes, math.ceil(n_nodes / edges_per_part))
-    node = F.col("target").alias("node")
-    n_parts = F.max("target_parts").alias("n_parts")
-    each_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
-    even_share = F.when(F.isnull("target"), n_dead_ends).otherwise(1) / n_nodes
+    n_parts = F.max("receiver_parts").alias("n_parts")
+    each_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+    even_share = F.when(F.col("receiver") == _POOL, n_dead_ends).otherwise(1) / n_nodes
     new_score = (1 - damping) * even_share + total(F.col("score") * F.col("share"))
-    with cached(links.repartition("sender").sortWithinPartitions("sender")) as placed:
-        scores = placed.groupBy(node).agg(n_parts, even_share.alias("score"))
+    with cached(links):
+        scores = links.groupBy("receiver").agg(n_parts, even_share.alias("score"))
         for done in range(1, iterations + 1):
-            sending = scores.withColumn("part", each_part).select(
-                F.struct("node", "part").alias("sender"), "score"
-            )
-            received = placed.join(sending, "sender", "left")
-            scores = received.groupBy(node).agg(n_parts, new_score.alias("score"))
+            sending = scores.select(F.col("receiver").alias("sender"), each_part, "score")
+            received = links.join(F.broadcast(sending) if few else sending, sender, "left")
+            scores = received.groupBy("receiver").agg(n_parts, new_score.alias("score"))
             if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
                 scores = materialize(scores)
-    return scores.dropna(subset="node").select("node", "score")
+    return numbered.join(scores, F.col("number") == F.col("receiver")).select("node", "score")
 
 
 def _links(
-    senders: DataFrame, edges: DataFrame, damping: float, n_nodes: int, pool_parts: int
+    numbered: DataFrame, edges: DataFrame, damping: float, n_nodes: int, pool_parts: int
 ) -> DataFrame:
-    """The ``share`` of its node's score that each ``sender`` passes to each ``target``.
+    """The ``share`` of its score that each ``part`` of a ``sender`` passes to each ``receiver``.
 
-    The links from and to the pool also tell every target how many parts it sends from.
+    A link also tells its receiver how many parts that sends from in turn.
     """
-    along_edges = lookup(edges.withColumnRenamed("source", "node"), senders, ["node"]).select(
-        "node",
-        "n_parts",
-        "target",
-        (damping * F.col("weight") / F.col("all_weight")).alias("share"),
+    sources = numbered.select(
+        F.col("node").alias("source"), F.col("number").alias("sender"), "n_parts", "all_weight"
     )
-    from_pool = senders.select(
+    targets = numbered.select(
         F.col("node").alias("target"),
-        F.col("n_parts").alias("target_parts"),
-        F.lit(pool_parts).alias("n_parts"),
-        F.lit(damping / n_nodes).alias("share"),
+        F.col("number").alias("receiver"),
+        F.col("n_parts").alias("receiver_parts"),
     )
-    part = F.pmod(F.xxhash64("target"), "n_parts").alias("part")
-    links = along_edges.unionByName(from_pool, allowMissingColumns=True).select(
-        F.struct("node", part).alias("sender"), "target", "target_parts", "share"
+    receiver = ["receiver", "receiver_parts"]
+    share = (damping * F.col("weight") / F.col("all_weight")).alias("share")
+    along_edges = lookup(lookup(edges, sources, ["source"]), targets, ["target"]).select(
+        *receiver, "sender", "n_parts", share
     )
+    from_pool = targets.select(*receiver, *map(F.lit, [_POOL, pool_parts, damping / n_nodes]))
+    part = F.pmod(F.xxhash64("receiver"), "n_parts").alias("part")
+    links = materialize(along_edges.union(from_pool).select(*receiver, "sender", part, "share"))
     # The pool receives a copy of everything that a dead end receives.
-    dead_ends = senders.where(F.isnull("n_parts")).select(F.col("node").alias("target"))
-    to_pool = lookup(links, dead_ends, ["target"], "left_semi").select(
-        "sender", F.lit(pool_parts).alias("target_parts"), "share"
+    to_pool = (
+        links.where(F.isnull("receiver_parts"))
+        .groupBy("sender", "part")
+        .agg(F.sum("share").alias("share"))
+        .withColumns({"receiver": F.lit(_POOL), "receiver_parts": F.lit(pool_parts)})
     )
-    return materialize(links.unionByName(to_pool, allowMissingColumns=True))
+    return links.unionByName(to_pool)

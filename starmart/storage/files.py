@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,19 +26,32 @@ class Location:
         """Whether anything is stored here."""
         return self._fs.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether this folder has a file or folder of that name."""
+        return self._fs.exists(self._path_class(self._path, name))
+
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it doesn't exist."""
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create this folder, which must be new, and have it removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self.qualified())
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+        def remove() -> None:
+            self._fs.delete(self._path, True)
+            self._fs.cancelDeleteOnExit(self._path)
+
+        return remove
+
     def move_to(self, path: str) -> None:
         """Rename to a path that is not in use."""
         target = self._path_class(path)
@@ -84,9 +99,20 @@ class Journal:
         draft.move_to(self._file(self._last_number() + 1))
 
     def _last_number(self) -> int:
-        names = Location(self._spark, self._folder).child_names()
-        entries = [name.removesuffix(".json") for name in names if name.endswith(".json")]
-        return max(map(int, entries), default=0)
+        """Search the unbroken numbers by bisection, since a stream leaves too many to list."""
+        folder = Location(self._spark, self._folder)
+
+        def is_missing(number: int) -> bool:
+            return not folder.holds(self._name(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def _file(self, number: int) -> str:
-        return f"{self._folder}/{number:08d}.json"
+        return f"{self._folder}/{self._name(number)}"
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:08d}.json"

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +13,29 @@ from starmart.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach. It lasts until the application ends."""
+    """A new folder that every executor can reach.
+
+    It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
+    """
     folder = f"{_shared_root(spark).rstrip('/')}/starmart-{purpose}-{uuid.uuid4().hex}"
-    Location(spark, folder).make_temporary_folder()
+    remove = Location(spark, folder).make_temporary_folder()
+    if (removals := _removals.get()) is not None:
+        removals.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of a block the scratch folders that this thread made during it."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def output_location(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job stores ``name``: inside ``output_dir`` if one is given, else in scratch."""
     return f"{(output_dir or scratch_dir(spark, name)).rstrip('/')}/{name}"

@@ -160,6 +160,25 @@ class DailyTable(Table):
         """The rows stored for some days. Other days' files are not even listed."""
         return self._scan_partitions(days)
 
+    def day_sizes(self) -> DataFrame:
+        """The number of rows, files and bytes of each stored ``utc_day``."""
+        day = StructType([StructField("utc_day", DateType())])
+        if self.exists():
+            stored = self.spark.read.schema(day).parquet(self.location)
+            rows = stored.select("utc_day", "_metadata.file_path", "_metadata.file_size")
+        else:
+            rows = empty_frame(self.spark, day.add("file_path", "string").add("file_size", BIGINT))
+        return (
+            rows.groupBy(*rows.columns)
+            .count()
+            .groupBy("utc_day")
+            .agg(
+                F.sum("count").alias("n_rows"),
+                F.count("*").alias("n_files"),
+                F.sum("file_size").alias("n_bytes"),
+            )
+        )
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the others untouched."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")

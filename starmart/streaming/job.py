@@ -1,8 +1,8 @@
 """The shape that the streaming jobs share.
 
 Events can be weeks late and none may be dropped, so no watermark could ever release anything
-from Spark's state store. The jobs keep their state in Parquet tables by day instead, and each
-micro-batch reads and rewrites only the days that it touches.
+from Spark's state store. The jobs keep their state in Parquet tables instead, and each
+micro-batch recomputes only the days or users that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.frames import cached
 from starmart.storage.ledger import Ledger
+from starmart.storage.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -27,10 +28,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a stream at intervals such as "5 minutes", or catch up with it and stop."""
+
+        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.process(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(process_and_tidy)
             .option("checkpointLocation", self.progress_folder())
             .trigger(**trigger)
             .start()

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from starmart.incremental.compaction import compact_days, fact_compaction
 from starmart.incremental.daily_totals import DailyTotals
 from starmart.incremental.deliveries import Progress
 from starmart.incremental.facts import incremental_fact_load, late_catalogue_backfill
@@ -121,3 +122,18 @@ def test_backfill_keeps_ids_and_finds_nothing_the_second_time(spark, awkward_dir
     for row in repaired:
         assert row[0] == old_ids[row[1:]] if row[1:] in old_ids else row[0] > max(old_ids.values())
     assert late_catalogue_backfill(spark, awkward_dir, str(tmp_path)).isEmpty()
+
+
+def test_compaction_changes_files_but_no_row(spark, awkward_dir, tmp_path):
+    fact = FactTable(spark, str(tmp_path / "songplays"))
+    assert compact_days(fact).isEmpty()
+    incremental_fact_load(spark, awkward_dir, str(tmp_path))
+    rows, files = rows_of(fact.read()), data_files(fact.location)
+    compact_days(fact, small_file_bytes=10)
+    assert data_files(fact.location) == files
+
+    report = rows_of(fact_compaction(spark, awkward_dir, str(tmp_path)))
+    assert_same_rows(fact.read(), rows)
+    _, n_rows, files_before, files_after = zip(*report)
+    assert (sum(n_rows), sum(files_before), set(files_after)) == (len(rows), len(files), {1})
+    assert 0 < len(files & data_files(fact.location)) == files_before.count(1) < len(report)

@@ -15,7 +15,7 @@ from starmart.operators.frames import run_together
 from starmart.operators.joins import likely_partners, lookup, rows_not_in
 from starmart.operators.pagerank import pagerank
 from starmart.operators.ranking import with_count_rank, with_position
-from starmart.operators.sequences import with_next, with_previous, with_running
+from starmart.operators.sequences import as_of, with_next, with_previous, with_running
 from starmart.operators.similar_text import join_similar
 from tests.brute_force import edit_distance, pagerank_scores
 from tests.support import assert_same_rows, configured, frame, rows_of
@@ -93,6 +93,14 @@ def test_running_sums_are_carried_across_slices(spark, draw, backwards, inclusiv
     assert_same_rows(running, [(key, ts, value, so_far(key, ts)) for key, ts, value in rows])
 
 
+def test_a_row_takes_the_version_in_force(spark):
+    day = 86_400_000
+    versions = frame(spark, "key int, ts bigint, plan string", [(1, 0, "a"), (1, 9 * day, None)])
+    expected = [(1, -1, None), (1, 0, "a"), (1, 8 * day, "a"), (1, 9 * day, None), (2, 5, None)]
+    rows = frame(spark, "key int, ts bigint", expected * 2)
+    assert_same_rows(as_of(rows, versions, ["key"]), expected * 2)
+
+
 @pytest.mark.parametrize(("min_baskets", "short_basket"), [(1, 4), (3, 4), (3, 100)])
 def test_frequent_pairs_are_exact_for_long_baskets(spark, draw, min_baskets, short_basket):
     baskets = [draw.sample(range(40), size) for size in [40, 30, 22, 9, 7, 5, 1] + [3, 4] * 20]
@@ -130,7 +138,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, draw):
     assert_same_rows(component_roots(frame(spark, "a int, b int", links * 2)), expected)
 
 
-def test_pagerank_with_a_split_hub_dead_ends_and_a_lone_node(spark, draw):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_pagerank_with_a_hub_dead_ends_and_a_lone_node(spark, draw, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("starmart.operators.pagerank.MAX_BROADCAST_SCORES", broadcast_limit)
     edges = {(draw.randrange(20), draw.randrange(30)): draw.randint(1, 4) for _ in range(60)}
     edges |= {(0, target): 1 for target in range(1, 30)}
     weighted = frame(spark, EDGES, [(*edge, weight) for edge, weight in edges.items()])

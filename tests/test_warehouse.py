@@ -22,7 +22,8 @@ from starmart.schemas import (
     is_required,
 )
 from starmart.sources.inputs import read_staging
-from starmart.storage.scratch import CHECKPOINT_SETTING, materialize
+from starmart.storage.files import Journal, Location
+from starmart.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_dir, scratch_scope
 from starmart.storage.tables import SnapshotTable, Table
 from starmart.storage.warehouse import Warehouse
 from tests.plain_loader import load_plainly
@@ -205,3 +206,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_removes_only_its_own_scratch(spark):
+    before = scratch_dir(spark, "test")
+    with scratch_scope():
+        inside = scratch_dir(spark, "test")
+    folders = [before, inside, scratch_dir(spark, "test")]
+    assert [Location(spark, folder).exists() for folder in folders] == [True, False, True]
+
+
+def test_a_journal_always_gives_its_last_entry(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.latest() == {}
+    for number in range(10):
+        journal.record(number=number)
+        assert journal.latest() == {"number": number}
