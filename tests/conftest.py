@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             # Thousands of tiny queries run faster without the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "4m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.ui.retainedExecutions": "10",
