@@ -55,8 +55,7 @@ def _run_warehouse_command(spark: SparkSession, arguments: argparse.Namespace) -
     warehouse = refresh.open_warehouse(spark, settings)
     match arguments.command:
         case "reset":
-            refresh.reset(warehouse)
-            return refresh.describe(warehouse)
+            return refresh.reset_and_describe(warehouse)
         case "load":
             return refresh.load(warehouse, settings)
         case "follow":

@@ -161,12 +161,11 @@ def song_dimension_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge catalogue deliveries into the song dimension, setting aside records without an id."""
-    location = output_location(spark, output_dir, "song_merged")
     batches = read_input(spark, data_dir, "song_batches")
-    without_id = batches.where(F.col("song_id").isNull())
-    Table(spark, f"{location}_without_id", SONG_BATCHES).replace(without_id)
+    set_aside = Table(spark, output_location(spark, output_dir, "songs_without_id"), SONG_BATCHES)
+    set_aside.replace(batches.where(F.col("song_id").isNull()))
     return merge_deliveries(
-        SnapshotTable(spark, location, MERGED_SONGS),
+        SnapshotTable(spark, output_location(spark, output_dir, "song_merged"), MERGED_SONGS),
         initial_songs(read_input(spark, data_dir, "songs")),
         batches,
         merge_songs,

@@ -77,7 +77,7 @@ from starmart.plans.questions import (
     question_report,
     table_counts,
 )
-from starmart.plans.refresh import full_refresh, load_new_files, reset_warehouse
+from starmart.plans.refresh import full_refresh, load_new_files
 from starmart.plans.staging import load_rejects, stage_log, stage_songs, strict_log_load
 from starmart.plans.star import songplay_ids, songplays_ignoring_trailing_spaces
 from starmart.quality.arrivals import arrival_delay_report
@@ -101,7 +101,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         full_refresh,
-        reset_warehouse,
         load_new_files,
         stage_log,
         stage_songs,

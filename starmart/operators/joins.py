@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.fingerprints import fingerprint
+
 # The most 8-byte hashes that are sent to every executor.
-MAX_BROADCAST_HASHES = 4_000_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def lookup(
@@ -32,6 +34,12 @@ def rows_not_in(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> Da
     return lookup(rows, other.select(*columns), columns, "left_anti")
 
 
+def wide_rows_not_in(rows: DataFrame, other: DataFrame, time: str) -> DataFrame:
+    """The rows that ``other`` lacks, for which it gives only its ``time`` and a fingerprint."""
+    key = F.struct(time, *fingerprint(rows.columns))
+    return rows.join(other.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+
+
 def likely_partners(
     table: DataFrame, batch: DataFrame, n_batch_rows: int, columns: Sequence[str]
 ) -> DataFrame:

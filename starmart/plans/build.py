@@ -10,7 +10,7 @@ from starmart.functions.events import is_play, user_id
 from starmart.functions.times import event_date
 from starmart.operators.activity import distinct_events, plays_without_user
 from starmart.operators.frames import run_together, union_all
-from starmart.operators.joins import likely_partners, rows_not_in
+from starmart.operators.joins import likely_partners, wide_rows_not_in
 from starmart.plans.star import (
     PLAY_MOMENT,
     RECORDING,
@@ -25,7 +25,7 @@ from starmart.plans.star import (
     user_rows,
 )
 from starmart.plans.steps import StepFailed, step
-from starmart.schemas import DIMENSIONS, SONGPLAY_ID, SONGPLAY_VALUES, STAR_TABLES
+from starmart.schemas import DIMENSIONS, SONGPLAY_ID, STAR_TABLES
 from starmart.sources.inputs import read_input, read_staging
 from starmart.storage.fact_table import FactTable
 from starmart.storage.scratch import output_location
@@ -57,12 +57,12 @@ def extend_fact(fact: FactTable, events: DataFrame, songs: DataFrame) -> None:
     plays = logged_plays(events)
     catalogue = likely_partners(recordings(songs), plays, sum(n_plays), RECORDING).distinct()
     stored = likely_partners(fact.read_days(days), plays, sum(n_plays), PLAY_MOMENT)
-    new_rows = rows_not_in(match_plays(plays, catalogue), stored, SONGPLAY_VALUES)
+    new_rows = wide_rows_not_in(match_plays(plays, catalogue), stored, "sp_start_time")
     writes = [partial(fact.add_plays, new_rows, days)]
-    if n_with_user != n_plays:
+    if n_without_user := sum(n_plays) - sum(n_with_user):
         without_user = distinct_events(plays_without_user(events))
         in_span = F.col("ts").between(min(firsts), max(lasts))
-        writes.append(partial(fact.set_aside.append_missing, without_user, in_span))
+        writes.append(partial(fact.set_aside.append_missing, without_user, n_without_user, in_span))
     run_together(fact.spark, *writes)
 
 

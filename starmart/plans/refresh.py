@@ -1,4 +1,4 @@
-"""The warehouse's three entry points: reset it, load new files into it, or do everything."""
+"""The warehouse's entry points: reset it, load new files, rebuild it, or do everything."""
 
 from functools import partial
 
@@ -15,7 +15,7 @@ from starmart.schemas import STAGING_TABLES, WAREHOUSE_TABLES, is_required
 from starmart.settings import Settings
 from starmart.sources.inputs import load_settings, read_staging
 from starmart.storage.files import Location
-from starmart.storage.scratch import materialize, output_location
+from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Warehouse
 
 
@@ -38,6 +38,12 @@ def reset(warehouse: Warehouse) -> None:
         warehouse.reset()
 
 
+def reset_and_describe(warehouse: Warehouse) -> DataFrame:
+    """Set a warehouse up anew, and list the columns of the empty tables found afterwards."""
+    reset(warehouse)
+    return describe(warehouse)
+
+
 def load(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Append the files not loaded before to staging, and extend the star schema with them.
 
@@ -61,11 +67,12 @@ def extend(warehouse: Warehouse) -> None:
     Stored rows never change, and new plays are matched against the old and the new catalogue.
     """
     new_events, new_songs = map(warehouse.read_unbuilt, STAGING_TABLES)
+    n_new_rows = sum(run_together(warehouse.spark, new_events.count, new_songs.count))
     star = warehouse.published_star()
 
     def extend_dimension(name: str, rows: DataFrame) -> None:
         with step(f"extend {name}"):
-            star.dimensions[name].append_missing(rows)
+            star.dimensions[name].append_missing(rows, n_new_rows)
 
     # Dimensions go first, so that a reader never finds a play whose dimension rows are missing.
     dimensions = dimension_rows(new_events, new_songs).items()
@@ -132,14 +139,6 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return refresh(open_warehouse(spark, settings), settings)
 
 
-def reset_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reset a warehouse that holds the staged log and catalogue, and describe what is left."""
-    warehouse = Warehouse(spark, output_location(spark, output_dir, "warehouse"))
-    stage_tables(warehouse, *read_staging(spark, data_dir))
-    reset(warehouse)
-    return describe(warehouse)
-
-
 def load_new_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add raw JSON to a warehouse that was built from the staged log and catalogue."""
     settings = load_settings(spark, data_dir, output_dir)

@@ -108,6 +108,7 @@ def user_rows(logdata: DataFrame) -> DataFrame:
             "level",
         )
         .distinct()
+        .sortWithinPartitions("user_id")
     )
 
 

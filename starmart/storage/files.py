@@ -36,6 +36,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def holds_data(self) -> bool:
+        """Whether there is anything here but the hidden files that Spark's readers pass over."""
+        return any(not name.startswith(("_", ".")) for name in self.child_names())
+
     def make_temporary_folder(self) -> Callable[[], None]:
         """Create this folder, which must be new, and have it removed when the application ends.
 

@@ -37,8 +37,19 @@ def scratch_scope() -> Iterator[None]:
 
 
 def output_location(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Where a job stores ``name``: inside ``output_dir`` if one is given, else in scratch."""
-    return f"{(output_dir or scratch_dir(spark, name)).rstrip('/')}/{name}"
+    """Where a job stores ``name``: inside ``output_dir`` if one is given, else in scratch.
+
+    The names in use are noted in ``output_dir``. Data of the same name that no job put there is
+    never written over.
+    """
+    if output_dir is None:
+        return f"{scratch_dir(spark, name)}/{name}"
+    location, note = (f"{output_dir.rstrip('/')}/{part}" for part in (name, f"_starmart/{name}"))
+    if not Location(spark, note).exists():
+        if Location(spark, location).holds_data():
+            raise FileExistsError(f"{location} holds data that no job of this library wrote")
+        Location(spark, note).write_text("")
+    return location
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, StructField, StructType
 
 from starmart.operators.frames import empty_frame
-from starmart.operators.joins import rows_not_in
+from starmart.operators.joins import likely_partners, rows_not_in
 from starmart.schemas import BIGINT, is_required
 from starmart.storage.files import Journal, Location
 
@@ -51,13 +51,14 @@ class Table:
         """Add rows to those stored."""
         self._writer(rows).parquet(self.location, "append")
 
-    def append_missing(self, rows: DataFrame, within: Column | None = None) -> None:
-        """Add those of the distinct ``rows`` that no stored row equals.
+    def append_missing(self, rows: DataFrame, at_most: int, within: Column | None = None) -> None:
+        """Add those of ``at_most`` distinct ``rows`` that no stored row equals.
 
         ``within`` is a condition that all the rows meet. Stored rows outside it are not compared.
         """
         stored = self.read() if within is None else self.read().where(within)
-        self.append(rows_not_in(rows, stored, self.schema.fieldNames()))
+        columns = self.schema.fieldNames()
+        self.append(rows_not_in(rows, likely_partners(stored, rows, at_most, columns), columns))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:

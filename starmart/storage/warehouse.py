@@ -89,8 +89,7 @@ class Warehouse:
         with self._journal_lock:
             if self.exists():
                 return
-            names = Location(self.spark, self.location).child_names()
-            if any(not name.startswith(("_", ".")) for name in names):
+            if Location(self.spark, self.location).holds_data():
                 raise FileExistsError(f"{self.location} is neither a warehouse nor empty")
             self._update()
 

@@ -58,7 +58,6 @@ def test_other_jobs_accept_empty_input(results, data, name):
     fixed_rows = {
         "full_refresh": 7,
         "load_new_files": 7,
-        "reset_warehouse": 59,
         "staging_column_profile": 28,
     }
     _, rows = results[data, name].result()

@@ -23,7 +23,13 @@ from starmart.schemas import (
 )
 from starmart.sources.inputs import read_staging
 from starmart.storage.files import Journal, Location
-from starmart.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_dir, scratch_scope
+from starmart.storage.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    output_location,
+    scratch_dir,
+    scratch_scope,
+)
 from starmart.storage.tables import SnapshotTable, Table
 from starmart.storage.warehouse import Warehouse
 from tests.plain_loader import load_plainly
@@ -57,7 +63,7 @@ def fail(*_):
 
 
 def test_full_refresh_forgets_what_the_warehouse_held(spark, awkward_dir, tmp_path, caplog):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse = Warehouse(spark, output_location(spark, str(tmp_path), "warehouse"))
     stage_tables(warehouse, *read_staging(spark, awkward_dir))
     refresh.rebuild(warehouse)
 
@@ -82,11 +88,11 @@ def test_reset_leaves_seven_empty_tables_with_their_constraints(spark, awkward_d
         for column_no, field in enumerate(schema, start=1)
     ]
     assert sum(required for *_, required, _ in expected) == 21
-    assert_same_rows(refresh.reset_warehouse(spark, awkward_dir, str(tmp_path)), expected)
 
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    refresh.reset(warehouse)
-    assert_same_rows(refresh.describe(warehouse), expected)
+    warehouse = Warehouse(spark, str(tmp_path))
+    stage_tables(warehouse, *read_staging(spark, awkward_dir))
+    for _ in range(2):
+        assert_same_rows(refresh.reset_and_describe(warehouse), expected)
     assert len(data_files(warehouse.location)) == 7
     assert byte_limit(warehouse.table("logdata").stored_schema()["lastname"]) == 10
     assert sources == {file: file.read_bytes() for file in data_files(awkward_dir)}
@@ -97,6 +103,8 @@ def test_a_folder_with_other_data_is_never_written_to(spark, tmp_path):
     write_file(foreign, event())
     with pytest.raises(StepFailed, match="neither a warehouse nor empty"):
         refresh.reset(Warehouse(spark, str(tmp_path)))
+    with pytest.raises(FileExistsError, match="no job of this library wrote"):
+        output_location(spark, str(tmp_path), "staging")
     assert [file for file in tmp_path.rglob("*") if file.is_file()] == [foreign]
 
 
