@@ -11,6 +11,7 @@ from starmart.incremental.compaction import compact_days
 from starmart.jobs import JOBS
 from starmart.plans import refresh
 from starmart.plans.steps import StepFailed
+from starmart.quality.migration import compare_facts
 from starmart.session import build_session
 from starmart.settings import Settings
 from starmart.streaming.loading import follow_log
@@ -23,6 +24,7 @@ WAREHOUSE_COMMANDS = {
     "compact": "merge the small files that loads have left in the fact table",
     "refresh": "reset, load everything, build and report",
     "report": "count the tables and answer the business questions",
+    "compare": "count per day how the fact table differs from another warehouse's",
     "sql": "run a Spark SQL query over the seven tables",
 }
 
@@ -69,6 +71,8 @@ def _run_warehouse_command(spark: SparkSession, arguments: argparse.Namespace) -
             return refresh.refresh(warehouse, settings)
         case "report":
             return refresh.report(warehouse)
+        case "compare":
+            return compare_facts(spark.read.parquet(arguments.export), warehouse.read("songplays"))
         case _:
             warehouse.create_views()
             return spark.sql(arguments.query)
@@ -94,6 +98,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("settings", help="TOML file with the warehouse and source locations")
         if name == "sql":
             command.add_argument("query")
+        if name == "compare":
+            command.add_argument("export", help="Parquet folder with the other fact table's rows")
         if name == "follow":
             command.add_argument("--every", help="keep running at this interval, e.g. '5 minutes'")
 

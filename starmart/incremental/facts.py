@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.incremental.deliveries import Progress
-from starmart.operators.joins import likely_partners, lookup, row_surplus, rows_not_in
+from starmart.operators.joins import likely_partners, lookup, rows_not_in
 from starmart.plans.build import extend_fact, write_fact
 from starmart.plans.star import (
     PLAY_MOMENT,
@@ -63,18 +63,21 @@ def backfill_fact(
     catalogue = catalogue_for_join(songs.unionByName(delivered.select(*songs.columns)))
     rebuilt = match_plays(at_those_moments(plays), catalogue)
     changes = materialize(_differences(stored, rebuilt))
-    fact.correct_plays(
-        deleted=changes.where(F.col("action") == "delete").drop("action"),
-        inserted=changes.where(F.col("action") == "insert").drop("action"),
+    is_stored = F.col(SONGPLAY_ID).isNotNull()
+    fact.correct_plays(deleted=changes.where(is_stored), inserted=changes.where(~is_stored))
+    action = F.when(is_stored, "delete").otherwise("insert")
+    return changes.select(action.alias("action"), *SONGPLAY_VALUES)
+
+
+def _differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The rows that only one of the two has. Those that are stored keep their id."""
+    return (
+        stored.unionByName(rebuilt, allowMissingColumns=True)
+        .groupBy(*SONGPLAY_VALUES)
+        .agg(F.max(SONGPLAY_ID).alias(SONGPLAY_ID), F.count("*").alias("copies"))
+        .where(F.col("copies") == 1)
+        .drop("copies")
     )
-    return changes
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    surplus = F.col("surplus")
-    action = F.when(surplus > 0, "insert").otherwise("delete").alias("action")
-    different = row_surplus(old, new, SONGPLAY_VALUES).where(surplus != 0)
-    return different.select(action, *SONGPLAY_VALUES)
 
 
 def stored_fact(logdata: DataFrame, songs: DataFrame, output_dir: str | None) -> FactTable:

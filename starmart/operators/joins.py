@@ -53,12 +53,3 @@ def likely_partners(
     hashed = F.xxhash64(*columns)
     wanted = F.broadcast(batch.select(hashed.alias("_hash")))
     return table.join(wanted, hashed == F.col("_hash"), "left_semi")
-
-
-def row_surplus(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct row of either table, with the copies that ``new`` has more than ``old``.
-
-    That ``surplus`` is negative where it has fewer. Both directions take one shuffle together.
-    """
-    signed = old.select(*columns, F.lit(-1).alias("surplus")).union(new.select(*columns, F.lit(1)))
-    return signed.groupBy(*columns).agg(F.sum("surplus").alias("surplus"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import total
 from starmart.functions.fingerprints import fingerprint
 from starmart.functions.times import play_date
-from starmart.operators.joins import row_surplus
 from starmart.plans.star import read_songplays, songplays_ignoring_trailing_spaces
 from starmart.schemas import SONGPLAY_VALUES
 
@@ -16,10 +15,12 @@ def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Ids are ignored, since every warehouse draws its own.
     """
-    old, new = (fact.select("sp_start_time", *fingerprint(SONGPLAY_VALUES)) for fact in (old, new))
+    row = ["sp_start_time", *fingerprint(SONGPLAY_VALUES)]
+    signed = old.select(*row, F.lit(-1).alias("sign")).union(new.select(*row, F.lit(1)))
     surplus = F.col("surplus")
     return (
-        row_surplus(old, new, old.columns)
+        signed.groupBy(*signed.drop("sign").columns)
+        .agg(F.sum("sign").alias("surplus"))
         .groupBy(play_date().alias("play_date"))
         .agg(
             F.count_if(surplus == 0).alias("n_same"),

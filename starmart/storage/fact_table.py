@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.times import play_date
-from starmart.operators.joins import rows_not_in
-from starmart.schemas import LOGDATA, SONGPLAY_ID, SONGPLAY_VALUES, SONGPLAYS
+from starmart.schemas import LOGDATA, SONGPLAY_ID, SONGPLAYS
 from starmart.storage.files import Journal
 from starmart.storage.tables import DailyTable, Table
 
@@ -38,9 +37,9 @@ class FactTable(DailyTable):
         self._close_id_range(days)
 
     def correct_plays(self, deleted: DataFrame, inserted: DataFrame) -> None:
-        """Delete and insert rows by rewriting their days. The other rows keep their ids."""
-        days = self.days_of(deleted.unionByName(inserted))
-        kept = rows_not_in(self.read_days(days), deleted, SONGPLAY_VALUES)
+        """Delete stored rows and insert new ones by rewriting their days. No other id changes."""
+        days = self.days_of(deleted.unionByName(inserted, allowMissingColumns=True))
+        kept = self.read_days(days).join(deleted, SONGPLAY_ID, "left_anti")
         self._open_id_range()
         self.replace_days(kept.unionByName(inserted, allowMissingColumns=True))
         self._close_id_range(days)

@@ -68,6 +68,6 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")

@@ -40,6 +40,10 @@ def test_a_warehouse_from_refresh_to_reset(spark, tmp_path, capsys):
     write_file(tmp_path / "log/day 3.json", event(ts=NOON + 2000))
     assert "|logdata|2|1|3|" in printed("load")
     assert "|3|" in printed("sql", "SELECT count(sp_song_id) FROM songplays")
+    assert "|2024-11-04|3|3|1|" in printed("compact")
+    export = str(tmp_path / "export")
+    printed("sql", "FROM songplays SELECT * WHERE second(sp_start_time) > 0", "--save", export)
+    assert "|2024-11-04|2|0|1|" in printed("compare", export)
 
     assert "|time|7|weekday|int|true|0|" in printed("reset")
     assert "|accepted|2024-11-04|NextSong|3|" in printed("follow")
