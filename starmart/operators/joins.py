@@ -35,7 +35,7 @@ def rows_not_in(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> Da
 
 
 def wide_rows_not_in(rows: DataFrame, other: DataFrame, time: str) -> DataFrame:
-    """The rows that ``other`` lacks, for which it gives only its ``time`` and a fingerprint."""
+    """The rows that ``other`` lacks. Only its ``time`` column and a fingerprint are shuffled."""
     key = F.struct(time, *fingerprint(rows.columns))
     return rows.join(other.select(key.alias("_key")), key == F.col("_key"), "left_anti")
 

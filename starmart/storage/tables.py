@@ -63,15 +63,13 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders).drop(*self.partitions)
-
-    def _scan_where(self, condition: Column) -> DataFrame:
-        """The rows in the folders whose partition values meet a condition."""
-        if not self.exists():
-            return self._scan([])
         levels = [StructField(*level) for level in self.partitions.items()]
-        rows = self.spark.read.schema(StructType([*self.schema, *levels])).parquet(self.location)
-        return rows.where(condition).drop(*self.partitions)
+        reader = self.spark.read.schema(StructType([*self.schema, *levels]))
+        found = reader.option("basePath", self.location).parquet(*folders)
+        return self._own_rows(found).drop(*self.partitions)
+
+    def _own_rows(self, found: DataFrame) -> DataFrame:
+        return found
 
     def _scan_partitions(self, values: Iterable[object]) -> DataFrame:
         (column,) = self.partitions
@@ -109,7 +107,7 @@ class LoadTable(Table):
 
     def read_loads(self, last: int, after: int = 0) -> DataFrame:
         """The rows of the loads that follow ``after``, up to and including ``last``."""
-        return self._scan_where(F.col("load_no").between(after + 1, last))
+        return self._scan_partitions(range(after + 1, last + 1))
 
 
 class StagingTable(LoadTable):
@@ -134,11 +132,8 @@ class StagingTable(LoadTable):
         writer.parquet(folder, "overwrite")
         return self.spark.read.schema(filed.schema).parquet(folder).drop("loaded")
 
-    def read(self) -> DataFrame:
-        return self._scan_where(F.lit(True))
-
-    def _scan_where(self, condition: Column) -> DataFrame:
-        return super()._scan_where(condition & F.col("loaded"))
+    def _own_rows(self, found: DataFrame) -> DataFrame:
+        return found.where("loaded")
 
 
 class DailyTable(Table):

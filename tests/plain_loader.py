@@ -52,7 +52,7 @@ def outcome_of(
 def _value(field: StructField, value):
     if is_text(field) and value is not None and not isinstance(value, str):
         return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    return float(value) if field.dataType == DOUBLE and type(value) is int else value
+    return float(str(value)) if field.dataType == DOUBLE and type(value) is int else value
 
 
 def _bad_type(field: StructField, value) -> bool:

@@ -1,6 +1,7 @@
 """Raw JSON becomes staged rows or quarantined records, exactly as the plain loader has it."""
 
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -19,7 +20,7 @@ from starmart.settings import OnReject
 from starmart.sources.path_map import parse_path
 from starmart.sources.validation import check_records
 from starmart.storage.warehouse import Warehouse
-from tests.plain_loader import load_plainly
+from tests.plain_loader import load_plainly, outcome_of
 from tests.support import (
     LOG_KEYS,
     LOG_PATHS,
@@ -93,6 +94,26 @@ def test_every_record_is_staged_skipped_or_quarantined(spark, request, tmp_path,
     assert_same_rows(quarantined, all_rejected)
 
 
+def test_random_damage_is_judged_as_the_plain_loader_judges_it(spark):
+    draw = random.Random(3)
+    # Made-up damage: pieces of JSON are spliced in, and characters cut out, at random places.
+    pieces = [*'"{}[],: \\-0\té', "", "null", "true", "{}", '"x":[{}],', r"é"]
+
+    def damaged() -> str:
+        body = GOOD
+        for _ in range(draw.choice([1, 1, 2])):
+            place = draw.randrange(len(body) + 1)
+            body = body[:place] + draw.choice(pieces) + body[place + draw.choice([0, 1, 3, 6]) :]
+        return body
+
+    bodies = [damaged() for _ in range(5000)]
+    verdicts = (outcome_of(body, LOGDATA, LOG_KEYS) for body in bodies)
+    expected = [(outcome, None if outcome == "accepted" else name) for outcome, name in verdicts]
+    paths = {name: (key,) for name, key in LOG_KEYS.items()}
+    checked = check_records(frame(spark, "body string", zip(bodies)), LOGDATA, paths)
+    assert rows_of(checked.select("outcome", "column_name")) == expected
+
+
 def test_doubles_keep_their_last_digit(spark, damaged_dir):
     assert (0.1 + 0.2,) in rows_of(stage_songs(spark, damaged_dir).select("duration"))
 

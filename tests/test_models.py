@@ -136,7 +136,8 @@ def test_release_years(spark, data_dir, large_dir):
     estimated = rows_of(release_year_estimate(spark, data_dir))
     assert_same_rows([row[:2] for row in estimated], known)
     dated = [year for _, year in known if year]
-    assert all(min(dated) <= estimate <= max(dated) for *_, estimate in estimated)
+    estimates = [estimate for *_, estimate in estimated]
+    assert min(dated) <= min(estimates) and max(estimates) <= max(dated)
     if data_dir == large_dir:
         middle = median(dated)
         error = sum(abs(year - estimate) for _, year, estimate in estimated if year)
