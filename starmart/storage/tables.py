@@ -72,7 +72,8 @@ class Table:
         return found
 
     def _scan_partitions(self, values: Iterable[object]) -> DataFrame:
-        (column,) = self.partitions
+        """The rows in the top-level folders with these values. No other folder is listed."""
+        column, *_ = self.partitions
         wanted = {f"{column}={value}" for value in values}
         found = wanted.intersection(Location(self.spark, self.location).child_names())
         return self._scan([f"{self.location}/{folder}" for folder in sorted(found)])
