@@ -16,8 +16,8 @@ from starmart.plans.star import (
 )
 from starmart.schemas import SONGPLAY_ID, SONGPLAY_VALUES
 from starmart.sources.inputs import read_input, read_staging
-from starmart.storage.fact_table import FactTable
-from starmart.storage.scratch import materialize, output_location
+from starmart.storage.fact_table import FactTable, output_fact
+from starmart.storage.scratch import materialize
 from starmart.storage.tables import rows_per_day
 
 
@@ -83,7 +83,7 @@ def _differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 def stored_fact(logdata: DataFrame, songs: DataFrame, output_dir: str | None) -> FactTable:
     """The fact table in ``output_dir``, which is built first if no earlier run has left one."""
     spark = logdata.sparkSession
-    fact = FactTable(spark, output_location(spark, output_dir, "songplays"))
+    fact = output_fact(spark, output_dir)
     Progress(spark, fact.location).build_once(lambda: write_fact(fact, logdata, songs))
     return fact
 

@@ -55,17 +55,14 @@ def recommend_artists(songplays: DataFrame, size: int = 10) -> DataFrame:
     )
 
     related = related_artists(songplays).withColumnRenamed("source", "artist_id")
-    reached = lookup(lookup(heard, users, ["user_id"]), related, ["artist_id"]).select(
+    tastes = lookup(heard, users, ["user_id"])
+    reached = lookup(tastes, related, ["artist_id"]).select(
         "user_id",
         F.col("target").alias("artist_id"),
         (F.col("liking") / F.col("all_liking") * F.col("chance")).alias("affinity"),
     )
-    # An artist that is not reached scores by popularity alone, so the best unheard ones are
-    # among the first n_heard + size.
-    places = F.explode(F.sequence(F.lit(1), F.col("n_heard") + size)).alias("position")
-    popular = lookup(users.select("user_id", places), by_popularity, ["position"]).select(
-        "user_id", "artist_id", F.lit(0.0).alias("affinity")
-    )
+    # An artist that is not reached scores by popularity alone.
+    popular = _popular_candidates(tastes, by_popularity, size).withColumn("affinity", F.lit(0.0))
     pair = ["user_id", "artist_id"]
     candidates = reached.union(popular).groupBy(*pair).agg(F.sum("affinity").alias("affinity"))
 
@@ -77,6 +74,22 @@ def recommend_artists(songplays: DataFrame, size: int = 10) -> DataFrame:
     return best.select("user_id", "rank", "artist_id", "score")
 
 
+def _popular_candidates(tastes: DataFrame, by_popularity: DataFrame, size: int) -> DataFrame:
+    """Pairs of user and artist that include each user's ``size`` most popular unheard artists.
+
+    Those lie among the chart's first ``n_heard`` + ``size``, each at most ``size`` places behind
+    the top or behind an artist whom the user has heard. No user's places are listed in one piece.
+    """
+    position = F.col("position")
+    heard_places = lookup(tastes, by_popularity, ["artist_id"]).select(
+        "user_id", F.when(position < F.col("n_heard") + size, position).alias("position")
+    )
+    starts = heard_places.withColumn("position", F.explode(F.array(F.lit(0), position))).dropna()
+    behind = F.explode(F.sequence(position + 1, position + size))
+    places = starts.distinct().withColumn("position", behind)
+    return lookup(places, by_popularity, ["position"]).select("user_id", "artist_id")
+
+
 def artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten unheard artists to each listener, learning from all but the last 14 days."""
     plays = materialize(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.fingerprints import fingerprint
 
 # The most 8-byte hashes that are sent to every executor.
-MAX_BROADCAST_HASHES = 2_000_000
+MAX_BROADCAST_HASHES = 500_000
 
 
 def lookup(
@@ -40,6 +40,11 @@ def wide_rows_not_in(rows: DataFrame, other: DataFrame, time: str) -> DataFrame:
     return rows.join(other.select(key.alias("_key")), key == F.col("_key"), "left_anti")
 
 
+def is_small_batch(n_rows: int) -> bool:
+    """Whether a hash of each of a batch's rows may be broadcast."""
+    return n_rows <= MAX_BROADCAST_HASHES
+
+
 def likely_partners(
     table: DataFrame, batch: DataFrame, n_batch_rows: int, columns: Sequence[str]
 ) -> DataFrame:
@@ -48,7 +53,7 @@ def likely_partners(
     Joining a batch to a table shuffles the table. If the batch is small enough, its hashes are
     broadcast and the table is thinned out while it is scanned. Otherwise it is returned whole.
     """
-    if n_batch_rows > MAX_BROADCAST_HASHES:
+    if not is_small_batch(n_batch_rows):
         return table
     hashed = F.xxhash64(*columns)
     wanted = F.broadcast(batch.select(hashed.alias("_hash")))

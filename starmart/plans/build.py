@@ -10,11 +10,12 @@ from starmart.functions.events import is_play, user_id
 from starmart.functions.times import event_date
 from starmart.operators.activity import distinct_events, plays_without_user
 from starmart.operators.frames import run_together, union_all
-from starmart.operators.joins import likely_partners, wide_rows_not_in
+from starmart.operators.joins import is_small_batch, likely_partners, wide_rows_not_in
 from starmart.plans.star import (
     PLAY_MOMENT,
     RECORDING,
     artist_rows,
+    catalogue_for_join,
     dimension_rows,
     logged_plays,
     match_plays,
@@ -27,7 +28,7 @@ from starmart.plans.star import (
 from starmart.plans.steps import StepFailed, step
 from starmart.schemas import DIMENSIONS, SONGPLAY_ID, STAR_TABLES
 from starmart.sources.inputs import read_input, read_staging
-from starmart.storage.fact_table import FactTable
+from starmart.storage.fact_table import FactTable, output_fact
 from starmart.storage.scratch import output_location
 from starmart.storage.tables import Table
 from starmart.storage.warehouse import Warehouse
@@ -48,18 +49,22 @@ def extend_fact(fact: FactTable, events: DataFrame, songs: DataFrame) -> None:
     Only the stored days in which the events fall are read, however late the events are. For a
     small delivery, neither those days nor the catalogue are shuffled.
     """
-    measures = F.count("*"), F.count(user_id()), F.min("ts"), F.max("ts")
+    measures = F.count("*"), F.count_if(F.isnull(user_id())), F.min("ts"), F.max("ts")
     by_day = events.where(is_play()).groupBy(event_date()).agg(*measures).collect()
     if not by_day:
         return
-    days, n_plays, n_with_user, firsts, lasts = zip(*by_day, strict=True)
+    days, *counts, firsts, lasts = zip(*by_day, strict=True)
+    n_plays, n_without_user = map(sum, counts)
 
     plays = logged_plays(events)
-    catalogue = likely_partners(recordings(songs), plays, sum(n_plays), RECORDING).distinct()
-    stored = likely_partners(fact.read_days(days), plays, sum(n_plays), PLAY_MOMENT)
+    if is_small_batch(n_plays):
+        catalogue = likely_partners(recordings(songs), plays, n_plays, RECORDING).distinct()
+    else:
+        catalogue = catalogue_for_join(songs)
+    stored = likely_partners(fact.read_days(days), plays, n_plays, PLAY_MOMENT)
     new_rows = wide_rows_not_in(match_plays(plays, catalogue), stored, "sp_start_time")
     writes = [partial(fact.add_plays, new_rows, days)]
-    if n_without_user := sum(n_plays) - sum(n_with_user):
+    if n_without_user:
         without_user = distinct_events(plays_without_user(events))
         in_span = F.col("ts").between(min(firsts), max(lasts))
         writes.append(partial(fact.set_aside.append_missing, without_user, n_without_user, in_span))
@@ -177,7 +182,7 @@ def refresh_restart(
 
 def fact_songplays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the fact table: users' plays with the ids of the songs they match."""
-    fact = FactTable(spark, output_location(spark, output_dir, "songplays"))
+    fact = output_fact(spark, output_dir)
     write_fact(fact, *read_staging(spark, data_dir))
     return fact.read()
 

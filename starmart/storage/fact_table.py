@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from starmart.functions.times import play_date
 from starmart.schemas import LOGDATA, SONGPLAY_ID, SONGPLAYS
 from starmart.storage.files import Journal
+from starmart.storage.scratch import output_location
 from starmart.storage.tables import DailyTable, Table
 
+_SET_ASIDE = "_without_user"
+
 
 class FactTable(DailyTable):
     """Song plays by day. A row written without an id gets one above all those stored.
@@ -21,7 +24,7 @@ class FactTable(DailyTable):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, SONGPLAYS, play_date())
-        self.set_aside = Table(spark, f"{location}_without_user", LOGDATA)
+        self.set_aside = Table(spark, f"{location}{_SET_ASIDE}", LOGDATA)
         self._journal = Journal(spark, f"{location}/_journal")
         self._ids_above = 0
 
@@ -71,6 +74,13 @@ class FactTable(DailyTable):
         return in_order.withColumn(SONGPLAY_ID, row_id)
 
 
+def output_fact(spark: SparkSession, output_dir: str | None) -> FactTable:
+    """The fact table that a job keeps in ``output_dir``, or in scratch without one."""
+    if output_dir is not None:
+        output_location(spark, output_dir, f"songplays{_SET_ASIDE}")
+    return FactTable(spark, output_location(spark, output_dir, "songplays"))
+
+
 def fresh_id(above: int) -> Column:
     """A different id greater than ``above`` for every row, without any exchange between tasks."""
     return F.monotonically_increasing_id() + (above + 1)

@@ -12,13 +12,16 @@ from starmart.operators.sequences import with_next, with_running
 from starmart.plans.questions import busiest_hours
 from starmart.plans.star import logged_plays, match_plays, recordings
 from starmart.schemas import LOGDATA, SONGS
+from starmart.sources.inputs import stream_input
 from starmart.storage.fact_table import FactTable
+from starmart.streaming.traffic import HourlyTraffic
 from tests.support import NOON, configured, data_files, event, frame, physical_plan, song
 
 N_ROWS = 90_000
 # Nothing counts as small, and a partition of a few kilobytes counts as large.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.minPartitionNum": "32",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -79,6 +82,14 @@ def test_a_busy_day_is_written_by_several_tasks(spark, hot_log, tmp_path):
     assert fact.read().select("sp_songplay_id").distinct().count() == N_ROWS
 
 
+def test_a_stream_spreads_a_busy_day_too(spark, hot_log, tmp_path):
+    hot_log.write.parquet(str(tmp_path / "logdata.parquet"))
+    job = HourlyTraffic(spark, str(tmp_path / "traffic"))
+    totals = job.catch_up(stream_input(spark, str(tmp_path), "logdata"))
+    assert totals.agg(F.sum("n_events")).first()[0] == N_ROWS
+    assert len(data_files(job.ledger.location)) >= 8
+
+
 def test_top_lists_are_cut_before_the_shuffle(hot_log):
     plan = physical_plan(top_per_group(hot_log, ["userid"], ["ts"], 3))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
