@@ -72,10 +72,14 @@ class Location:
             stream.close()
 
     def write_text(self, content: str) -> None:
+        """Create a small text file, which must be new."""
+        self.write_bytes(content.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must be new."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
 

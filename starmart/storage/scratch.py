@@ -16,14 +16,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
+def scratch_dir(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
     """A new folder that every executor can reach.
 
-    It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
+    It is removed at the end of the enclosing ``scratch_scope``. Outside one, or if it is
+    ``lasting``, it stays until the application ends.
     """
     folder = f"{_shared_root(spark).rstrip('/')}/starmart-{purpose}-{uuid.uuid4().hex}"
     remove = Location(spark, folder).make_temporary_folder()
-    if (removals := _removals.get()) is not None:
+    if not lasting and (removals := _removals.get()) is not None:
         removals.callback(remove)
     return folder
 
