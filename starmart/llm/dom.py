@@ -6,7 +6,7 @@ A node is a page, a block element, or a run: the visible text between two block
 import re
 from dataclasses import dataclass, field
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # What an element's name says about it.
@@ -67,6 +67,20 @@ _TAG_BITS, _ATTRIBUTE_BITS = (
     {word: 1 << MARKS.index(mark) for mark, words in marks.items() for word in words.split()}
     for marks in (TAG_MARKS, ATTRIBUTE_MARKS)
 )
+# A tag, a comment or a declaration. Each may be cut off by the end of the page, so no match fails
+# halfway and any input is read in linear time, which the standard library's parser cannot promise.
+_MARKUP = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*+)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*|'[^']*|\S*)["']?)?""")
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("iframe", "noscript", "script", "style", "textarea", "title")
+}
+# Eight digits are already beyond Unicode, and thousands would be more than ``int`` accepts.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -89,9 +103,7 @@ class Nodes:
 
     def add_page(self, html: str) -> None:
         """Parse a page, however broken its markup, and append its nodes."""
-        parser = _Parser(self)
-        parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-        parser.close()
+        _Parser(self).read(html.removeprefix("\N{BYTE ORDER MARK}"))
 
     def add(
         self, parent: int, marks: int, text: str = "", link_chars: int = 0, annotated: bool = False
@@ -118,33 +130,50 @@ class _Open(NamedTuple):
     annotated: bool = False
 
 
-class _Parser(HTMLParser):
+class _Parser:
     def __init__(self, nodes: Nodes):
-        super().__init__()
         self._nodes = nodes
         self._open = [_Open("", "", nodes.add(len(nodes.parent), 0))]
         self._n_open: dict[str, int] = {}
         self._run: list[str] = []
         self._run_marks, self._link_chars, self._annotated = -1, 0, False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._add_text(html[at : markup.start()])
+            is_end, tag, attributes = markup.groups()
+            at, tag = markup.end(), tag and tag.lower()
+            if is_end:
+                self._end_element(tag)
+            elif tag and not (tag in _UNSEEN and attributes.endswith("/")):
+                self._start_element(tag, attributes)
+                if tag in _RAW_TEXT_END:
+                    at = _RAW_TEXT_END[tag].search(html, at).start()
+        self._add_text(html[at:])
+        while len(self._open) > 1:
+            self._close_last()
+        self._end_block()
+
+    def _start_element(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS and not self._open[-1].unseen:
             self._end_run()
         if tag in _BLOCKS and self._open[-1].tag not in _UNSEEN:
             ended = _ENDED_BY.get(tag, ())
             while (last := self._open[-1].block_tag) in _ENDED_BY_BLOCKS or last in ended:
-                self.handle_endtag(last)
+                self._end_element(last)
         if tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag in _VOID or tag in _FRAME:
             return
 
         _, block_tag, block, inline_marks, unseen, linked, annotated = self._open[-1]
         marks = _TAG_BITS.get(tag, 0)
-        for name, value in attrs:
+        for name, value in _ATTRIBUTE.findall(attributes):
+            name, value = name.lower(), value.lstrip("\"'")
             if name in ("class", "id", "role", "itemprop"):
-                marks |= _attribute_marks(value or "")
-            elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
+                marks |= _attribute_marks(value)
+            elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
                 unseen = True
             elif name == "href":
                 linked = True
@@ -159,29 +188,24 @@ class _Parser(HTMLParser):
         self._open.append(_Open(tag, block_tag, block, marks, unseen, linked, annotated))
         self._n_open[tag] = self._n_open.get(tag, 0) + 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_element(self, tag: str) -> None:
         if self._n_open.get(tag):
             while self._close_last() != tag:
                 pass
         elif tag == "p" and not self._open[-1].unseen:
             self._end_run()
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         inside = self._open[-1]
-        if inside.unseen:
+        if inside.unseen or not data:
             return
+        data = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", data) if "&#" in data else data)
         self._run.append(data)
         if not data.isspace():
             self._run_marks &= inside.inline_marks
             self._link_chars += inside.linked * len(data)
             self._annotated |= inside.annotated
 
-    def close(self) -> None:
-        super().close()
-        while len(self._open) > 1:
-            self._close_last()
-        self._end_block()
-
     def _close_last(self) -> str:
         tag = self._open[-1].tag
         if tag in _BLOCKS:

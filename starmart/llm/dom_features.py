@@ -82,6 +82,18 @@ class Trees:
             facts = (depth - depth[node], share[node], link_density[node], has_headline[node])
             context += [np.where(self.is_page[node], -1, fact) for fact in facts]
         context.append(_ratio(self.end - self.number, n_runs)[branch])
+        is_unclaimed = self._above(is_furniture & ~has_headline) == 0
+        unclaimed = self._below(own_prose * is_unclaimed)
+        context += [unclaimed, _ratio(unclaimed, chars)]
+
+        # Where it lies relative to the element whose own paragraphs have the most text.
+        holder = np.where(marked["paragraph"][parent], parent[parent], parent)
+        paragraphs = np.bincount(holder, own_prose * is_unclaimed, len(parent))
+        most = np.maximum.reduceat(paragraphs, np.flatnonzero(self.is_page))
+        is_richest = (paragraphs > 0) & (paragraphs == most[self.is_page.cumsum() - 1])
+        meeting = self._nearest(self._below(is_richest) > 0)
+        context += [self._above(is_richest), depth - depth[meeting], link_density[meeting]]
+        context.append(_ratio(paragraphs[meeting], prose[meeting]))
 
         inherited = [self._above(flags) > 0 for flags in marked.values()]
         return np.array([*density, *place, *context, *marked.values(), *inherited], np.float32)
@@ -98,9 +110,12 @@ class Trees:
         from_children = np.where(self.own_chars > 0, 0, -np.inf).tolist()
         for node in reversed(range(len(gain))):
             own = gain[node] = gain[node] + from_children[node]
-            others = from_children[parents[node]]
-            from_children[parents[node]] = max(own, others, own + others)
-        return self._above(np.array(gain) <= 0) == 0
+            if (parent := parents[node]) != node:
+                others = from_children[parent]
+                from_children[parent] = max(own, others, own + others)
+        gain = np.array(gain)
+        is_needed = ~self.is_page & (gain == np.array(from_children)[self.parent])
+        return self._above((gain <= 0) & ~is_needed) == 0
 
     def texts(self, chosen: np.ndarray) -> list[str]:
         """Each page's chosen runs, a line each."""

@@ -26,7 +26,7 @@ class _Layout:
         self.paragraph_words = self.random.choice([4, 15, 40, 40, 80, 80, 250])
 
     def page(self) -> str:
-        column = self.maybe(0.2, self.menu) + self.maybe(0.15, self.advert) + self.article()
+        column = self.some({self.menu: 0.2, self.advert: 0.15}) + self.maybe(0.94, self.article)
         column += self.some({self.comments: 0.4, self.teasers: 0.3, self.form: 0.15})
         column = self.region("main", "named_content", column) if self.chance(0.4) else column
         middle = self.maybe(0.2, self.sidebar) + column + self.maybe(0.4, self.sidebar)
@@ -35,10 +35,10 @@ class _Layout:
             middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in cells)}</tr></table>"
         top = self.some({self.notice: 0.25, self.header: 0.6, self.menu: 0.7, self.advert: 0.35})
         bottom = self.some({self.advert: 0.2, self.notice: 0.15}) + self.maybe(0.85, self.footer)
-        body = self.article() if self.chance(0.06) else top + self.wrapped(middle) + bottom
+        body = self.article(0.5) if self.chance(0.1) else top + self.wrapped(middle) + bottom
         return f"<form>{body}</form>" if self.chance(0.03) else self.wrapped(body)
 
-    def article(self) -> str:
+    def article(self, enclosed: float = 0.94) -> str:
         headline = self.main(self.random.choice(["h1"] * 7 + ["h2"]), self.words(1, 12))
         headline += self.maybe(0.2, lambda: self.inset("div", "named_extra", self.words(2, 8)))
         if self.chance(0.25):
@@ -48,7 +48,8 @@ class _Layout:
             body = self.region("div", "named_content", body)
         tail = self.maybe(0.15, lambda: self.inset("footer", "named_extra", self.line()))
         tail += self.maybe(0.1, self.comments)
-        return self.region("article", "named_content", headline * self.chance(0.88) + body + tail)
+        whole = headline * self.chance(0.88) + body + tail
+        return self.region("article", "named_content", whole) if self.chance(enclosed) else whole
 
     def block(self) -> str:
         def item(tag: str, most: int) -> Callable[[], str]:
