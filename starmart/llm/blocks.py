@@ -18,6 +18,9 @@ from starmart.storage.scratch import scratch_dir
 
 # Small enough for a block's working arrays to stay in the processor's cache.
 BLOCK_SIZE = 1 << 20
+# A task holds a few batches at a time, in the JVM and in Python.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str) -> Column:
@@ -35,15 +38,17 @@ def block_udf(
 
     A block holds at most ``block_size`` bytes or items of the first argument, or else one row.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
-            for start, stop in bounded_ranges(lengths_of(columns[0]), block_size):
-                yield compute(*(column[start:stop] for column in columns))
+    def run(*columns: pa.Array) -> pa.Array:
+        blocks = bounded_ranges(lengths_of(columns[0]), block_size)
+        results = [compute(*(column[start:stop] for column in columns)) for start, stop in blocks]
+        # A worker outlives its task, and would otherwise keep its peak memory while it idles.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
-    return F.arrow_udf(run, returns)
+    # Spark would otherwise repeat the call for each function that uses its result.
+    return F.arrow_udf(run, returns).asNondeterministic()
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -140,9 +145,14 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this library, even where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the Python workers, and bound the batches that they are handed.
+
+    The batch size is a setting of the session. One that the user has set stays as it is.
+    """
     _ship_once(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 @cache

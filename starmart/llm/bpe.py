@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.blocks import (
@@ -22,6 +22,7 @@ from starmart.llm.blocks import (
     lengths_of,
     list_array,
     offsets_of,
+    struct_array,
     sums_between,
     whole_text,
 )
@@ -29,8 +30,8 @@ from starmart.llm.corpus import read_corpus
 from starmart.llm.merge_replay import encode_words
 from starmart.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
-# The bytes of text that share one replay. More saves time and takes more memory.
-REPLAY_BYTES = 8 << 20
+# The most bytes of text that share one replay. More saves time and takes more memory.
+REPLAY_BYTES = 16 << 20
 
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 
@@ -43,10 +44,14 @@ def with_token_ids(
     Null and empty texts have no ids. Every row stays, repeated or not, with its other columns;
     one that is named like ``output`` is replaced.
     """
-    spark = docs.sparkSession
+    return docs.withColumn(output, token_ids(docs.sparkSession, vocabulary, text))
+
+
+def token_ids(spark: SparkSession, vocabulary: Vocabulary, text: str = "text") -> Column:
+    """The column of ``with_token_ids``. A ``block_udf`` applied to it runs in the same worker."""
     shared = spark.sparkContext.broadcast(vocabulary)
     ids = block_udf(spark, lambda texts: encode(shared.value, texts), "array<int>", REPLAY_BYTES)
-    return docs.withColumn(output, ids(whole_text(text)))
+    return ids(whole_text(text))
 
 
 def with_token_count(
@@ -78,20 +83,22 @@ def with_decoded_bytes(
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and report checksums of the ids and the decoded bytes."""
     vocabulary = Vocabulary.load(rank_file)
-    encoded = with_token_ids(read_corpus(spark, data_dir, "documents"), vocabulary)
-    return with_decoded_bytes(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        block_udf(spark, _checksums, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    shared = spark.sparkContext.broadcast(vocabulary)
+    checksums = block_udf(
+        spark,
+        lambda ids: _checksums(ids, decode(shared.value, ids)),
+        "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>",
     )
+    summary = checksums(token_ids(spark, vocabulary)).alias("summary")
+    docs = read_corpus(spark, data_dir, "documents")
+    return docs.select("doc_id", summary).select("doc_id", "summary.*")
 
 
 def encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     """The token ids of a block of texts."""
     chunks, offsets = _chunks(texts)
     ids = _encode_chunks(vocabulary, chunks.dictionary).take(chunks.indices)
-    return list_array(ids.values, ids.offsets.to_numpy()[offsets])
+    return list_array(ids.values.cast(pa.int32()), ids.offsets.to_numpy()[offsets])
 
 
 def count_tokens(vocabulary: Vocabulary, texts: pa.Array) -> np.ndarray:
@@ -145,8 +152,15 @@ def _encode_chunks(vocabulary: Vocabulary, chunks: pa.Array) -> pa.ListArray:
     return by_chunk.take(places)
 
 
-def _checksums(lists: pa.ListArray) -> pa.Array:
-    """SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    ids = lists.flatten().to_numpy().astype("<u4")
-    spans = pairwise(offsets_of(lengths_of(lists)))
-    return pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in spans])
+def _checksums(ids: pa.ListArray, decoded: pa.Array) -> pa.StructArray:
+    """SHA-256 of the ids, as little-endian unsigned 32-bit integers, and of the bytes."""
+
+    def sha256(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in pairwise(offsets)])
+
+    offsets = offsets_of(lengths_of(ids))
+    return struct_array(
+        n_tokens=np.diff(offsets),
+        ids_sha256=sha256(ids.flatten().to_numpy().astype("<u4"), offsets),
+        decoded_sha256=sha256(*bytes_of(decoded)),
+    )

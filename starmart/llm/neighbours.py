@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starmart.llm.blocks import matrix_of, ship_library
+from starmart.llm.blocks import matrix_of, prepare_workers
 from starmart.llm.corpus import read_corpus
 from starmart.llm.projection_forest import Forest
 from starmart.operators.ranking import top_per_group
@@ -43,7 +43,7 @@ def build_index(
     """
     usable = _usable(vectors)
     n_shards = max(1, math.ceil(usable.count() / shard_vectors))
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
 
     def index_shard(rows: pa.Table) -> pa.Table:
         matrix = matrix_of(rows["embedding"], rows["width"][0].as_py())
@@ -68,7 +68,7 @@ def search(
     shard and at most about ``block_queries`` queries.
     """
     spark = index.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     usable = _usable(queries)
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     for_all_cores = math.ceil(spark.sparkContext.defaultParallelism / n_shards)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.blocks import ship_library
+from starmart.llm.blocks import prepare_workers
 from starmart.llm.bpe import with_token_count
 from starmart.llm.corpus import read_corpus
 from starmart.llm.vocabulary import Vocabulary
@@ -93,7 +93,7 @@ def pack_lengths(
             F.pmod(F.xxhash64("doc_id", "first_token", salt), F.lit(n_shards)).alias("shard"),
         )
     )
-    ship_library(lengths.sparkSession)
+    prepare_workers(lengths.sparkSession)
     return pieces.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, costs), _PLACED)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starmart.llm.blocks import BLOCK_SIZE, bounded_ranges, lengths_of, ship_library, whole_text
+from starmart.llm.blocks import BLOCK_SIZE, bounded_ranges, lengths_of, prepare_workers, whole_text
 from starmart.llm.corpus import broadcast_if_few, read_corpus
 from starmart.llm.warc_records import Chunk, WarcError, read_records, write_records
 from starmart.operators.joins import lookup
@@ -119,7 +119,7 @@ def write_archives(chunks: DataFrame, folder: str) -> int:
     target = Location(spark, folder)
     if target.holds_data():
         raise FileExistsError(f"{folder} already holds data")
-    ship_library(spark)
+    prepare_workers(spark)
     uri = target.qualified()
     written = chunks.select(*Chunk._fields).mapInArrow(lambda rows: _write(rows, uri), "n bigint")
     n_records = written.agg(F.sum("n")).first()[0] or 0
@@ -134,7 +134,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     ``running_digest`` is the base32 SHA-1 of the payload up to the chunk's end. A record that is
     cut short, or that contradicts its ``payload_digest``, fails the read with the file's name.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
