@@ -22,6 +22,8 @@ _HIDDEN_UNITS = 32
 _STEPS = 500
 _BATCH_ROWS = 256
 _WEIGHT_DECAY = 1e-3
+# A penalty on each input's weights as a group, so that few labels select few inputs.
+_INPUT_PENALTY = 3e-3
 _FOLDS = 3
 
 
@@ -54,9 +56,10 @@ class TwoLayerNetwork:
             hidden = np.maximum(inputs[chosen] @ inner + inner_bias, 0)
             errors = (sigmoid(hidden @ outer + bias) - labels[chosen]) / _BATCH_ROWS
             hidden_errors = np.outer(errors, outer) * (hidden > 0)
+            shrinkage = _INPUT_PENALTY / (np.linalg.norm(inner, axis=1, keepdims=True) + 1e-6)
             optimiser.descend(
                 [
-                    inputs[chosen].T @ hidden_errors + _WEIGHT_DECAY * inner,
+                    inputs[chosen].T @ hidden_errors + shrinkage * inner,
                     hidden_errors.sum(axis=0),
                     hidden.T @ errors + _WEIGHT_DECAY * outer,
                     errors.sum(keepdims=True),

@@ -19,8 +19,8 @@ from starmart.llm.blocks import (
     bounded_ranges,
     bytes_of,
     lengths_of,
+    prepare_workers,
     ranges,
-    ship_library,
     whole_text,
 )
 from starmart.llm.words import GOLDEN, Words, hashes_of
@@ -40,28 +40,25 @@ class WordVectors:
     @property
     def n_features(self) -> int:
         """The width of what ``pool`` returns."""
-        return 2 * self.contexts.shape[1] + 2
+        return self.contexts.shape[1] + 3
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: mean and spread of its word vectors, likeness of neighbours, and log length.
+        """A row per text; zeros if it has no words.
 
-        A text without words gives zeros.
+        It holds the direction and the length of the mean word vector, the mean cosine of
+        neighbouring words, and the logarithm of the number of words.
         """
         words = Words.of(texts)
         vectors = self._vectors(words.spellings)
-        sums, squares = np.zeros((2, len(texts), vectors.shape[1]))
-        likeness = np.zeros(len(texts))
+        sums, likeness = np.zeros((len(texts), vectors.shape[1])), np.zeros(len(texts))
         for row, (start, stop) in enumerate(pairwise(words.offsets.tolist())):
             for first in range(start, stop, _WORDS_AT_ONCE):
                 run = vectors.take(words.codes[first : min(first + _WORDS_AT_ONCE + 1, stop)], 0)
-                own = run[:_WORDS_AT_ONCE]
-                sums[row] += np.einsum("ij->j", own)
-                squares[row] += np.einsum("ij,ij->j", own, own)
+                sums[row] += np.einsum("ij->j", run[:_WORDS_AT_ONCE])
                 likeness[row] += np.vdot(run[1:], run[:-1])
         n_words = np.maximum(words.counts, 1)
-        means = sums / n_words[:, None]
-        spreads = np.sqrt(np.maximum(squares / n_words[:, None] - means**2, 0))
-        return np.column_stack([means, spreads, likeness / n_words, np.log(n_words)])
+        length = np.linalg.norm(sums, axis=1) / n_words
+        return np.column_stack([_unit_rows(sums), length, likeness / n_words, np.log(n_words)])
 
     def _vectors(self, spellings: pa.Array) -> np.ndarray:
         """Each word's two context vectors and its index vector, added and scaled to length one."""
@@ -80,7 +77,7 @@ def fit_word_vectors(
     Each task sums into one table of ``n_buckets`` by ``dimensions``, and Spark adds the tables up,
     so the model has that size whatever the size of the corpus.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     axes = [f"axis_{n}" for n in range(dimensions)]
     sums = (
         docs.select(whole_text(text))
