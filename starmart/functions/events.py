@@ -11,13 +11,13 @@ FREE = "free"
 PAID = "paid"
 
 
-def user_id() -> Column:
+def user_id(userid: Column | None = None) -> Column:
     """The event's user, or null if ``userid`` doesn't read as a 32-bit integer.
 
     Outer spaces, a sign and leading zeros are accepted. The pattern is needed because a cast
     alone would also skip tabs and line breaks.
     """
-    userid = F.col("userid")
+    userid = F.col("userid") if userid is None else userid
     return F.when(userid.rlike(r"\A *[+-]?[0-9]+ *\z"), userid.try_cast("int"))
 
 

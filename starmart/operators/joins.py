@@ -58,3 +58,11 @@ def likely_partners(
     hashed = F.xxhash64(*columns)
     wanted = F.broadcast(batch.select(hashed.alias("_hash")))
     return table.join(wanted, hashed == F.col("_hash"), "left_semi")
+
+
+def rows_matching(
+    table: DataFrame, batch: DataFrame, n_batch_rows: int, columns: Sequence[str]
+) -> DataFrame:
+    """Exactly those rows of a large table that equal a batch's row in ``columns``."""
+    likely = likely_partners(table, batch, n_batch_rows, columns)
+    return lookup(likely, batch.select(*columns).distinct(), columns, "left_semi")

@@ -162,6 +162,12 @@ LOG_LINES = StructType([text("file_path"), column("line_no", BIGINT), text("body
 SONG_FILES = StructType([text("file_path"), text("body")])
 LOG_JSONPATHS = StructType([column("column_no", BIGINT), text("json_path")])
 
+# Raw log lines in numbered deliveries, and the users who asked to be erased.
+LOG_ROLLOUT = StructType([*LOG_LINES, column("batch_no", INT)])
+ERASURE_REQUESTS = StructType(
+    [column("request_id", BIGINT), text("userid"), column("requested_at", TIMESTAMP)]
+)
+
 INPUT_TABLES = {
     **STAGING_TABLES,
     "log_batches": LOG_BATCHES,
@@ -169,4 +175,6 @@ INPUT_TABLES = {
     "log_lines": LOG_LINES,
     "song_files": SONG_FILES,
     "log_jsonpaths": LOG_JSONPATHS,
+    "log_rollout": LOG_ROLLOUT,
+    "erasure_requests": ERASURE_REQUESTS,
 }

@@ -43,9 +43,14 @@ class FactTable(DailyTable):
         """Delete stored rows and insert new ones by rewriting their days. No other id changes."""
         days = self.days_of(deleted.unionByName(inserted, allowMissingColumns=True))
         kept = self.read_days(days).join(deleted, SONGPLAY_ID, "left_anti")
-        self._open_id_range()
-        self.replace_days(kept.unionByName(inserted, allowMissingColumns=True))
-        self._close_id_range(days)
+        self.rewrite_days(kept.unionByName(inserted, allowMissingColumns=True), days)
+
+    def rewrite_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Replace ``days`` by rows derived from them. A deleted row's id is never used again."""
+        if days:
+            self._open_id_range()
+            super().rewrite_days(rows, days)
+            self._close_id_range(days)
 
     def last_id(self) -> int:
         """The greatest id given out, 0 if none.
@@ -53,12 +58,14 @@ class FactTable(DailyTable):
         It is noted after every change, so the table is searched for it only after a full
         rewrite or a change that did not finish.
         """
-        noted = self._journal.latest().get("last_id")
-        return _greatest_id(self.read()) if noted is None else noted
+        noted = self._journal.latest()
+        if noted.get("last_id") is not None:
+            return noted["last_id"]
+        return max(noted.get("at_least", 0), _greatest_id(self.read()))
 
     def _open_id_range(self) -> None:
         self._ids_above = self.last_id()
-        self._journal.record(last_id=None)
+        self._journal.record(at_least=self._ids_above)
 
     def _close_id_range(self, days: Collection[date]) -> None:
         added = self.read_days(days).where(F.col(SONGPLAY_ID) > self._ids_above)

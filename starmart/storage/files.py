@@ -26,6 +26,10 @@ class Location:
         """Whether anything is stored here."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether this is a folder, and not a file, a pattern or nothing."""
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
     def holds(self, name: str) -> bool:
         """Whether this folder has a file or folder of that name."""
         return self._fs.exists(self._path_class(self._path, name))

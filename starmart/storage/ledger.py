@@ -1,6 +1,7 @@
 """The rows that a job has seen so far, for telling new events from resent ones."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,12 +13,22 @@ from starmart.operators.joins import likely_partners, rows_not_in
 from starmart.storage.tables import Table, rows_per_day
 
 
+@dataclass(frozen=True)
+class Gain:
+    """The ledger's ``rows`` that one batch brought, with their number and their days."""
+
+    batch_no: int
+    rows: DataFrame
+    size: int
+    days: set[date]
+
+
 class Ledger(Table):
     """Distinct rows, each with the ``day`` of its ``ts`` and the batch that first brought it.
 
-    A result that is recomputed from the ledger's days is exact however late or often an event
-    arrives, and repairs itself when a batch is repeated after a failure. A batch costs as much
-    as the days it touches, and the other days take up no memory.
+    A result that follows the ledger's gains is exact however late or often an event arrives. A
+    batch that is repeated after a failure gets the same gain again. To recognise resent rows, a
+    batch scans the days that it touches; a small one does so without shuffling them.
 
     There is a folder per week. A busy day gets files of its own, which a read of other days skips
     by their statistics, while a batch's few stragglers from several days can share one.
@@ -32,13 +43,19 @@ class Ledger(Table):
         """Replace the content by ``rows``, which belong to no batch."""
         self.replace(rows.distinct().withColumn("batch_no", F.lit(None)))
 
-    def admit(self, rows: DataFrame, batch_no: int) -> set[date]:
-        """Store the rows not seen before, and return the days in which the batch has rows."""
+    def admit(self, rows: DataFrame, batch_no: int) -> Gain:
+        """Store the rows that no batch up to this one has brought.
+
+        If batches come out of order, a row is thus stored again under the lesser number.
+        """
         days = rows_per_day(rows, filing_date())
-        seen = likely_partners(self.read_days(days), rows, sum(days.values()), rows.columns)
+        earlier = self.read_days(days).where(f"nvl(batch_no <= {batch_no}, true)")
+        seen = likely_partners(earlier, rows, sum(days.values()), rows.columns)
         unseen = rows_not_in(rows.distinct(), seen, rows.columns)
         self.append(unseen.withColumn("batch_no", F.lit(batch_no)))
-        return set(days)
+        gained = self.read_days(days).where(F.col("batch_no") == batch_no)
+        sizes = rows_per_day(gained, F.col("day"))
+        return Gain(batch_no, gained, sum(sizes.values()), set(sizes))
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days."""

@@ -1,6 +1,6 @@
 """Parquet folders with a declared schema, in the layouts that the jobs need."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql.types import BooleanType, DataType, DateType, StructField, Stru
 
 from starmart.operators.frames import empty_frame
 from starmart.operators.joins import likely_partners, rows_not_in
-from starmart.schemas import BIGINT, is_required
+from starmart.schemas import BIGINT, column, is_required, text
 from starmart.storage.files import Journal, Location
+from starmart.storage.rewrite import WHOLE, Rewrite
 
 
 class Table:
@@ -23,6 +24,7 @@ class Table:
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._rewrite = Rewrite(spark, location)
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -30,7 +32,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """All the stored rows."""
-        return self._scan([self.location] if self.exists() else [])
+        if not (pending := self._rewrite.pending()):
+            return self._own_rows(self._scan(self.location, [""] if self.exists() else []))
+        if not self.partitions:
+            return self._scan(self._rewrite.draft, [""])
+        names = [*pending, *Location(self.spark, self.location).child_names()]
+        values = {name.split("/")[0].partition("=")[2] for name in names if "=" in name}
+        return self._scan_partitions(values)
 
     def stored_schema(self) -> StructType:
         """The declared columns found in the table's files, with their constraints."""
@@ -39,16 +47,32 @@ class Table:
 
     def recreate(self) -> None:
         """Drop the table's data, if it has any, and leave an empty table with its schema."""
+        self.settle()
         no_rows = empty_frame(self.spark, self.schema)
         self._declared(no_rows).write.parquet(self.location, "overwrite")
 
+    def clear(self) -> None:
+        """Drop the table's data, if it was ever written."""
+        if self.exists():
+            self.recreate()
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
+        self.settle()
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.location, "overwrite")
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace a table without folder levels by rows derived from it, wholly or not at all."""
+        self._rewrite.run(self._declared(rows), [], [WHOLE])
+
+    def settle(self) -> None:
+        """Finish a rewrite that was stopped. A writer does this before it reads the table."""
+        self._rewrite.settle()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to those stored."""
+        self.settle()
         self._writer(rows).parquet(self.location, "append")
 
     def append_missing(self, rows: DataFrame, at_most: int, within: Column | None = None) -> None:
@@ -56,27 +80,37 @@ class Table:
 
         ``within`` is a condition that all the rows meet. Stored rows outside it are not compared.
         """
+        self.settle()
         stored = self.read() if within is None else self.read().where(within)
         columns = self.schema.fieldNames()
         self.append(rows_not_in(rows, likely_partners(stored, rows, at_most, columns), columns))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _file_schema(self) -> StructType:
+        return StructType([*self.schema, *map(column, self.partitions, self.partitions.values())])
+
+    def _scan(self, base: str, folders: Collection[str]) -> DataFrame:
         if not folders:
-            return empty_frame(self.spark, self.schema)
-        levels = [StructField(*level) for level in self.partitions.items()]
-        reader = self.spark.read.schema(StructType([*self.schema, *levels]))
-        found = reader.option("basePath", self.location).parquet(*folders)
-        return self._own_rows(found).drop(*self.partitions)
+            return empty_frame(self.spark, self._file_schema())
+        reader = self.spark.read.schema(self._file_schema()).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in sorted(folders)))
 
     def _own_rows(self, found: DataFrame) -> DataFrame:
-        return found
+        return found.drop(*self.partitions)
 
     def _scan_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows in the top-level folders with these values. No other folder is listed."""
-        column, *_ = self.partitions
-        wanted = {f"{column}={value}" for value in values}
-        found = wanted.intersection(Location(self.spark, self.location).child_names())
-        return self._scan([f"{self.location}/{folder}" for folder in sorted(found)])
+        return self._own_rows(self._scan_files(values))
+
+    def _scan_files(self, values: Iterable[object]) -> DataFrame:
+        """The content of the top-level folders with these values. No other folder is listed."""
+
+        def scan(base: str, folders: set[str]) -> DataFrame:
+            return self._scan(base, list(filter(Location(self.spark, base).holds, folders)))
+
+        level, *_ = self.partitions
+        wanted = {f"{level}={value}" for value in values}
+        drafted = wanted.intersection(part.split("/")[0] for part in self._rewrite.pending())
+        settled = scan(self.location, wanted - drafted)
+        return settled.unionByName(scan(self._rewrite.draft, drafted)) if drafted else settled
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._declared(rows).write
@@ -106,9 +140,26 @@ class LoadTable(Table):
         """The part of the table that one load writes."""
         return Table(self.spark, f"{self.location}/load_no={load_no}", self.schema)
 
+    def clear_load(self, load_no: int) -> None:
+        """Drop whatever an unfinished load has written."""
+        self.load(load_no).clear()
+
     def read_loads(self, last: int, after: int = 0) -> DataFrame:
         """The rows of the loads that follow ``after``, up to and including ``last``."""
-        return self._scan_partitions(range(after + 1, last + 1))
+        return self.read_some(range(after + 1, last + 1))
+
+    def read_some(self, loads: Iterable[int]) -> DataFrame:
+        """The rows of the given loads."""
+        return self._scan_partitions(loads)
+
+    def stored_rows(self, loads: Iterable[int]) -> DataFrame:
+        """The rows of the given loads with ``load_no``, as ``rewrite_loads`` takes them."""
+        return self._scan_files(loads)
+
+    def rewrite_loads(self, rows: DataFrame, loads: Iterable[int]) -> None:
+        """Replace loads by some of their ``stored_rows``, all together or not at all."""
+        parts = (self.load(number).location.removeprefix(f"{self.location}/") for number in loads)
+        self._rewrite.run(rows, list(self.partitions), parts)
 
 
 class StagingTable(LoadTable):
@@ -123,6 +174,23 @@ class StagingTable(LoadTable):
     def load(self, load_no: int) -> Table:
         return Table(self.spark, f"{super().load(load_no).location}/loaded=true", self.schema)
 
+    def held_back(self, load_no: int) -> Table:
+        """The part of a load's folder with the records that it did not load."""
+        return Table(self.spark, f"{super().load(load_no).location}/loaded=false", self.schema)
+
+    def clear_load(self, load_no: int) -> None:
+        super().clear_load(load_no)
+        self.held_back(load_no).clear()
+
+    def stored_rows(self, loads: Iterable[int]) -> DataFrame:
+        return super().stored_rows(loads).where("loaded")
+
+    def file_rows(self, load_no: int, rows: DataFrame) -> None:
+        """Make typed rows the content of a load. Optional columns that they lack are null."""
+        lacking = [field for field in self.schema if field.name not in map(str.lower, rows.columns)]
+        nulls = {field.name: F.lit(None) for field in lacking if not is_required(field)}
+        self.load(load_no).replace(rows.withColumns(nulls))
+
     def file_records(self, load_no: int, records: DataFrame, is_loaded: Column) -> DataFrame:
         """Make ``records`` the content of a load, and return all of them as stored."""
         folder = super().load(load_no).location
@@ -133,8 +201,11 @@ class StagingTable(LoadTable):
         writer.parquet(folder, "overwrite")
         return self.spark.read.schema(filed.schema).parquet(folder).drop("loaded")
 
+    def _file_schema(self) -> StructType:
+        return StructType([text("file_path"), column("line_no", BIGINT), *super()._file_schema()])
+
     def _own_rows(self, found: DataFrame) -> DataFrame:
-        return found.where("loaded")
+        return found.where("loaded").drop("file_path", "line_no", *self.partitions)
 
 
 class DailyTable(Table):
@@ -177,10 +248,18 @@ class DailyTable(Table):
         )
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows`` and leave the others untouched."""
+        """Replace the days that occur in ``rows``, which must come from elsewhere.
+
+        A stop can leave a day missing until the same rows are written again.
+        """
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location, "overwrite")
 
+    def rewrite_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Replace ``days`` by rows derived from them, all together or not at all."""
+        dated = self._declared(self._by_day(rows), "utc_day")
+        self._rewrite.run(dated, ["utc_day"], (f"utc_day={day}" for day in days))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._declared(self._by_day(rows), "utc_day").write.partitionBy("utc_day")
 

@@ -17,11 +17,13 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmart.operators.frames import run_together
 from starmart.schemas import DIMENSIONS, REJECTS, STAGING_TABLES, WAREHOUSE_TABLES
 from starmart.storage.fact_table import FactTable
 from starmart.storage.files import Journal, Location
+from starmart.storage.revisions import MergingTable
 from starmart.storage.tables import LoadTable, StagingTable, Table
 
 LOADED_FILES = (
@@ -46,6 +48,10 @@ class Status:
         built_by: For each published table, the attempt that wrote it.
         attempts: The attempts begun at the next star schema.
         finished: For each finished table of the next star schema, the attempt that wrote it.
+        deliveries: For each numbered log delivery, the load that staged it and its mark.
+        log_schema: The staged log's schema, if it was changed since the reset.
+        added_paths: For each column added to the staged log, its entry in the path map.
+        log_quarantine_from: The load that took over the rejected log lines of all earlier ones.
     """
 
     resets: int = 0
@@ -55,6 +61,10 @@ class Status:
     built_by: dict[str, int] = field(default_factory=dict)
     attempts: int = 0
     finished: dict[str, int] = field(default_factory=dict)
+    deliveries: dict[str, dict[str, Any]] = field(default_factory=dict)
+    log_schema: dict[str, Any] | None = None
+    added_paths: dict[str, str] = field(default_factory=dict)
+    log_quarantine_from: int = 1
 
 
 class StarSchema:
@@ -94,16 +104,17 @@ class Warehouse:
             self._update()
 
     def staging(self, name: str) -> StagingTable:
-        """The staging table ``logdata`` or ``songs``."""
-        return StagingTable(self.spark, f"{self.location}/staging/{name}", STAGING_TABLES[name])
+        """The staging table ``logdata`` or ``songs``, with the changes made to its schema."""
+        changed = self.status().log_schema if name == "logdata" else None
+        return self._staging(name, changed and StructType.fromJson(changed))
 
     def rejects(self, name: str) -> LoadTable:
         """The quarantine of a staging table."""
         return LoadTable(self.spark, f"{self.location}/rejects/{name}", REJECTS)
 
-    def loaded_files(self, name: str) -> LoadTable:
+    def loaded_files(self, name: str) -> MergingTable:
         """The files that were read for a staging table, and what became of them."""
-        return LoadTable(self.spark, f"{self.location}/loaded_files/{name}", LOADED_FILES)
+        return MergingTable(self.spark, f"{self.location}/loaded_files/{name}", LOADED_FILES)
 
     def published_star(self) -> StarSchema:
         """The star schema that readers see."""
@@ -121,7 +132,9 @@ class Warehouse:
 
     def read_rejects(self, name: str) -> DataFrame:
         """The records that the complete loads of a staging table refused."""
-        return self.rejects(name).read_loads(self.status().loads[name])
+        status = self.status()
+        first = status.log_quarantine_from if name == "logdata" else 1
+        return self.rejects(name).read_loads(status.loads[name], after=first - 1)
 
     def read_loaded_files(self, name: str) -> DataFrame:
         """The files that the complete loads of a staging table read."""
@@ -145,7 +158,7 @@ class Warehouse:
         """Drop all tables with their data, where they exist, and create the seven empty."""
         self.claim()
         first, second = self._star(0), self._star(1)
-        declared = [*map(self.staging, STAGING_TABLES), *first.tables.values()]
+        declared = [*map(self._staging, STAGING_TABLES), *first.tables.values()]
         others = [
             *map(self.rejects, STAGING_TABLES),
             *map(self.loaded_files, STAGING_TABLES),
@@ -158,18 +171,34 @@ class Warehouse:
         self._journal.record(**asdict(Status(resets=self.status().resets + 1)))
 
     def begin_load(self, name: str) -> int:
-        """The number for a staging table's next load. One that never completed is repeated."""
+        """The number for a staging table's next load. One that never completed is emptied."""
         self.claim()
-        return self.status().loads[name] + 1
+        load_no = self.status().loads[name] + 1
+        tables = (self.staging(name), self.rejects(name), self.loaded_files(name))
+        for table in tables:
+            table.clear_load(load_no)
+        return load_no
 
-    def complete_loads(self, *names: str) -> None:
-        """Make the staging tables' new loads visible together.
+    def complete_loads(self, *names: str, **changes: Any) -> None:
+        """Make the staging tables' new loads visible together, with any other status changes.
 
         A half-built star schema lacks their rows, so its finished tables no longer count.
         """
         loads = self.status().loads
         completed = {name: loads[name] + 1 for name in names}
-        self._update(loads=loads | completed, attempts=0, finished={})
+        self._update(loads=loads | completed, attempts=0, finished={}, **changes)
+
+    def change_log_schema(self, schema: StructType, added_paths: dict[str, str]) -> None:
+        """Record the staged log's new schema, and the paths of all columns added to it."""
+        self.claim()
+        self._update(log_schema=schema.jsonValue(), added_paths=added_paths)
+
+    def discard_unpublished(self) -> None:
+        """Empty what no reader sees: an unfinished log load, and the star schema's other copy."""
+        self.begin_load("logdata")
+        self._update(attempts=0, finished={})
+        spare = self._star(self.status().release + 1)
+        run_together(self.spark, *(table.clear for table in spare.tables.values()))
 
     def begin_build(self) -> StarSchema:
         """Count an attempt at the next star schema, and return the unpublished copy to write."""
@@ -199,6 +228,10 @@ class Warehouse:
         """Record that the published star schema has been extended by all complete loads."""
         self._update(built_from=self.status().loads)
 
+    def _staging(self, name: str, schema: StructType | None = None) -> StagingTable:
+        location = f"{self.location}/staging/{name}"
+        return StagingTable(self.spark, location, schema or STAGING_TABLES[name])
+
     def _star(self, release: int) -> StarSchema:
         return StarSchema(self.spark, f"{self.location}/star/copy_{release % 2}")
 

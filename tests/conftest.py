@@ -36,13 +36,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """About 20,000 events."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """About 200,000 events: enough to measure the accuracy of estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +55,9 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """All input tables, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _sample_data(scale: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(root) / scale)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 from starmart.schemas import EVENT_COLUMNS, INPUT_TABLES
 from starmart.settings import OnReject, Settings
 from starmart.sql_definitions import sql_definition
+from starmart.storage import rewrite
 
 _MIXED_CASE_KEYS = ["firstName", "itemInSession", "lastName", "sessionId", "userAgent", "userId"]
 LOG_KEYS = {name: name for name in EVENT_COLUMNS} | {key.lower(): key for key in _MIXED_CASE_KEYS}
@@ -184,3 +187,20 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 def physical_plan(result: DataFrame) -> str:
     """The plan as text; the final one, once the DataFrame has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def dying_in_rewrite_of(table: str) -> Iterator[None]:
+    """Let a block fail at the worst moment: a table's old folders are gone, the new not there."""
+    overwrite = rewrite._overwrite
+
+    def dying(rows: DataFrame, location: str, levels: list[str], mode: str) -> None:
+        if not location.endswith(f"/{table}"):
+            return overwrite(rows, location, levels, mode)
+        for part in rewrite.Rewrite(rows.sparkSession, location).pending():
+            shutil.rmtree(Path(location, part), ignore_errors=True)
+        raise OSError("the machine went away")
+
+    with pytest.MonkeyPatch.context() as broken, pytest.raises(Exception, match="went away"):
+        broken.setattr(rewrite, "_overwrite", dying)
+        yield

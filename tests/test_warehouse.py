@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
@@ -22,6 +23,7 @@ from starmart.schemas import (
     is_required,
 )
 from starmart.sources.inputs import read_staging
+from starmart.storage import revisions
 from starmart.storage.files import Journal, Location
 from starmart.storage.scratch import (
     CHECKPOINT_SETTING,
@@ -216,6 +218,22 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_dir(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_many_revisions_are_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "FAN_IN", 3)
+    table = revisions.RevisedTable(spark, str(tmp_path), "name int, value int", ["name"])
+    for number in range(1, 11):
+        table.revise(frame(spark, "name int, value int", [(number % 4, number), (-number, 0)]))
+    latest = [(3, 7), (0, 8), (1, 9), (2, 10)]
+    assert_same_rows(table.read(), latest + [(-number, 0) for number in range(1, 11)])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+
+
 def test_a_scope_removes_only_its_own_scratch(spark):
     before = scratch_dir(spark, "test")
     with scratch_scope():
