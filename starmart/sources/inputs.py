@@ -26,15 +26,9 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[table]).parquet(input_location(data_dir, table))
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, table: str, whole_backlog: bool = False
-) -> DataFrame:
-    """One input table as a stream of its files, those that are added later included.
-
-    With ``whole_backlog``, a micro-batch takes all the files that have arrived, whatever their
-    size.
-    """
-    reader = file_stream(spark, whole_backlog).schema(INPUT_TABLES[table])
+def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One input table as a stream of its files, those that are added later included."""
+    reader = file_stream(spark).schema(INPUT_TABLES[table])
     # A stream reads a folder or a glob. As a glob, the name also matches a table of one file.
     return reader.parquet(input_location(data_dir, f"{{{table}}}"), recursiveFileLookup=True)
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from starmart.operators.frames import spread
 from starmart.operators.joins import lookup, rows_not_in
 from starmart.schemas import LOG_LINES, SONG_FILES
+from starmart.sources.folders import FileTree
 from starmart.storage.scratch import materialize
 
 # How much of a backlog a micro-batch takes on, and so the most that a failure makes it repeat.
@@ -40,6 +41,8 @@ def read_files(spark: SparkSession, location: str, skip: DataFrame | None = None
     """One record per file, which may span lines, but for the files that ``skip`` lists."""
     if is_archive(location):
         records = spread(spark.read.schema(SONG_FILES).parquet(location))
+    elif (tree := FileTree(spark, location)).is_reachable:
+        records, skip = tree.read(_without_files(tree.listing(), skip)), None
     else:
         text = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
         text, skip = _without_old_files(text, location, skip)
@@ -47,12 +50,12 @@ def read_files(spark: SparkSession, location: str, skip: DataFrame | None = None
     return _without_files(records, skip).withColumn("line_no", F.lit(1).cast("bigint"))
 
 
-def file_stream(spark: SparkSession, whole_backlog: bool = False) -> DataStreamReader:
-    """A stream reader that misses no file, and takes a backlog in portions unless told not to."""
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that misses no file, and takes a backlog in portions."""
     # By default Spark ignores a new file whose time stamp is a week older than another's.
     reader = spark.readStream.option("maxFileAge", "36500d")
     portion = spark.sparkContext.defaultParallelism * MICRO_BATCH_BYTES_PER_CORE
-    return reader if whole_backlog else reader.option("maxBytesPerTrigger", portion)
+    return reader.option("maxBytesPerTrigger", portion)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:

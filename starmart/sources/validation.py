@@ -2,9 +2,11 @@
 
 Spark enforces neither required columns nor byte limits, and its JSON reader forgives trailing
 text and doesn't say which value it could not read. The checks here are made in one pass. A sound
-record is parsed once, and only a damaged one again, to find out what is wrong with it.
+record is parsed once. A damaged one is parsed again to find out what is wrong with it, and so is
+one with a number in a text column, whose spelling the parser would not keep.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,13 @@ MISSING_REQUIRED = "missing_required"
 TOO_LONG = "too_long"
 REASONS = [MALFORMED, BAD_TYPE, MISSING_REQUIRED, TOO_LONG]
 
-_END_MARK = "starmart:end-of-record"
+# The marks are drawn anew in every run, so that no record can contain them.
+_END_MARK, _NUMBER_START, _NUMBER_END = (f"m{secrets.token_hex(8)}" for _ in range(3))
+# All up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+# How a value may start that the parser has printed anew, directly or from a variant.
+_REPRINTED = r'^(?:[\[{]|-?[0-9]+\.|"-?Infinity|0$)'
+_REPRINTED_VARIANT = r"^[-0-9\[{I]"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,18 +49,26 @@ def check_records(
     too_long (in UTF-8 bytes) and accepted. ``column_name`` is the table's first column with that
     fault. An accepted record's ``body`` is dropped, since its columns now hold the content.
 
+    A text column takes any other value as JSON text without spacing, with numbers as written.
+
     Store the result before filtering it by outcome. Spark would otherwise push the filter down
     with a copy of the parse for every check.
     """
     key_types = _key_types(schema, paths)
     as_text = _parse(dict.fromkeys(key_types, StringType()))
-    readings = [sql for field in schema for sql in _read(field, paths.get(field.name), key_types)]
+    readings = []
+    for field in schema:
+        value, is_sent = _read(field, paths.get(field.name), key_types)
+        readings += [f"{value} AS {field.name}", f"{is_sent} AS _has_{field.name}"]
     well_formed = f"({_is_one_object('_typed')} OR {_is_one_object('_text')})"
     raw = records.columns
-    return (
+    typed = (
         records.withColumn("_typed", _parse(key_types))
         .withColumn("_text", F.when(F.col("_typed.damage").isNotNull(), as_text))
         .selectExpr(*raw, f"NOT ({well_formed} AND is_valid_utf8(body)) AS _malformed", *readings)
+    )
+    return (
+        _with_numbers_as_written(typed, schema, paths)
         .selectExpr(*raw, *schema.fieldNames(), f"{_first_fault(schema)} AS _verdict")
         .selectExpr(*raw, *schema.fieldNames(), "_verdict.*")
         .withColumn("body", F.when(~is_accepted(), F.col("body")))
@@ -80,6 +96,27 @@ def rejected_records(checked: DataFrame, target: str) -> DataFrame:
     )
 
 
+def _with_numbers_as_written(
+    typed: DataFrame, schema: StructType, paths: Mapping[str, JsonPath]
+) -> DataFrame:
+    """Where a text may have been a number, read the texts again with all numbers in quotes."""
+    key_types = _key_types(schema, paths)
+    texts = [field for field in schema if is_text(field) and field.name in paths]
+    doubts, values = ["false"], {}
+    for field in texts:
+        path = paths[field.name]
+        pattern = _REPRINTED if key_types[path[0]] == StringType() else _REPRINTED_VARIANT
+        doubts.append(f"{field.name} RLIKE r'{pattern}'")
+        quoted, _ = _read(field, path, key_types, "_quoted")
+        spelled = f"""regexp_replace({quoted}, '"?{_NUMBER_START}|{_NUMBER_END}"?', '')"""
+        values[field.name] = F.expr(f"if(_quoted IS NULL, {field.name}, {spelled})")
+
+    body = F.regexp_replace("body", _NEXT_NUMBER, f'$1"{_NUMBER_START}$2{_NUMBER_END}"')
+    kinds = {k: kind if kind == VariantType() else StringType() for k, kind in key_types.items()}
+    in_doubt = F.expr(f"NOT _malformed AND ({' OR '.join(doubts)})")
+    return typed.withColumn("_quoted", F.when(in_doubt, _parse(kinds, body))).withColumns(values)
+
+
 def _key_types(schema: StructType, paths: Mapping[str, JsonPath]) -> dict[str, DataType]:
     """The type to parse each top-level key as.
 
@@ -93,7 +130,7 @@ def _key_types(schema: StructType, paths: Mapping[str, JsonPath]) -> dict[str, D
     return types
 
 
-def _parse(key_types: Mapping[str, DataType]) -> Column:
+def _parse(key_types: Mapping[str, DataType], body: Column | str = "body") -> Column:
     """The body as the first of two ``objects``, the second being an end mark, and any ``damage``.
 
     Spark stops reading after the first JSON value, so only the mark shows that nothing follows
@@ -105,7 +142,7 @@ def _parse(key_types: Mapping[str, DataType]) -> Column:
         fields = map(StructField, keys, [*key_types.values(), StringType()])
         return StructType().add(objects, ArrayType(StructType([*fields]))).add("damage", "string")
 
-    wrapped = F.concat(F.lit(f'{{"{_END_MARK}":['), "body", F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    wrapped = F.concat(F.lit(f'{{"{_END_MARK}":['), body, F.lit(f',{{"{_END_MARK}":""}}]}}'))
     parsed = F.from_json(wrapped, envelope(_END_MARK, [*key_types, _END_MARK]), _STRICT_JSON)
     positions = [f"key_{number}" for number in range(len(key_types))]
     return parsed.cast(envelope("objects", [*positions, "end_mark"]))
@@ -119,21 +156,24 @@ def _is_one_object(parsed: str) -> str:
 
 
 def _read(
-    field: StructField, path: JsonPath | None, key_types: Mapping[str, DataType]
-) -> list[str]:
+    field: StructField,
+    path: JsonPath | None,
+    key_types: Mapping[str, DataType],
+    parsed: str = "_typed",
+) -> tuple[str, str]:
     """SQL for a column's value, null if it is of the wrong kind, and for whether one was sent."""
     value, is_sent = f"CAST(NULL AS {field.dataType.simpleString()})", "false"
     if path:
         key, *inner = path
         position = f"key_{list(key_types).index(key)}"
-        value = f"get(_typed.objects, 0).{position}"
+        value = f"get({parsed}.objects, 0).{position}"
         is_sent = f"{value} IS NOT NULL OR get(_text.objects, 0).{position} IS NOT NULL"
         if key_types[key] != field.dataType:
             value, is_sent = _read_variant(field, value, inner)
     if field.dataType == DOUBLE:
         # A literal beyond the range of doubles is parsed as infinity.
         value = f"if(abs({value}) < double('inf'), {value}, NULL)"
-    return [f"{value} AS {field.name}", f"{is_sent} AS _has_{field.name}"]
+    return value, is_sent
 
 
 def _read_variant(field: StructField, variant: str, steps: Sequence[str | int]) -> tuple[str, str]:

@@ -18,6 +18,7 @@ from starmart.plans.steps import StepFailed
 from starmart.schemas import LOGDATA, STAGING_TABLES
 from starmart.settings import OnReject
 from starmart.sources.path_map import parse_path
+from starmart.sources.records import read_files
 from starmart.sources.validation import check_records
 from starmart.storage.warehouse import Warehouse
 from tests.plain_loader import load_plainly, outcome_of
@@ -114,6 +115,34 @@ def test_random_damage_is_judged_as_the_plain_loader_judges_it(spark):
     assert rows_of(checked.select("outcome", "column_name")) == expected
 
 
+def test_a_number_in_a_text_column_is_stored_as_written(spark):
+    numbers = ["17.50", "1e2", "1e999", "-0", "12345678.5", "3.14159265358979323846"]
+    stored = {number: number for number in numbers} | {
+        '[1.50, "2.0", {"3": -1E+2}]': '[1.50,"2.0",{"3":-1E+2}]',
+        r'"1.0 \"2.50\" \\"': '1.0 "2.50" \\',
+    }
+    record = as_log_object(event())
+    bodies = [with_literal(record, lastName=sent) for sent in stored]
+    # The tail is made up for the test, to pass for the end of the parser's own wrapping.
+    bodies.append(GOOD + ',{"starmart:end-of-record":""}]} junk')
+    paths = {name: (key,) for name, key in LOG_KEYS.items()}
+    checked = check_records(frame(spark, "body string", zip(bodies)), LOGDATA, paths)
+    *found, forged = rows_of(checked.select("outcome", "lastname", "userid", "length"))
+    outcomes = ["too_long" if len(text) > 10 else "accepted" for text in stored.values()]
+    assert found == [(*both, "7", 200.25) for both in zip(outcomes, stored.values())]
+    assert forged[0] == "malformed"
+
+
+def test_executors_find_the_catalogue_files_that_spark_would(spark, tmp_path):
+    for name in ("a.json", "b c/é 100%.json", "b c/d/e/f.json", "_hidden/g.json", "b c/.h.json"):
+        write_file(tmp_path / name, song(title=name))
+    by_spark = spark.read.text(str(tmp_path), wholetext=True, recursiveFileLookup=True)
+    expected = sorted(rows_of(by_spark.selectExpr("_metadata.file_path", "value", "1")))
+    records = read_files(spark, str(tmp_path), frame(spark, "file_path string", [expected[0][:1]]))
+    assert_same_rows(records, expected[1:])
+    assert len(expected) == 3 and not any(".json" in file for file in records.inputFiles())
+
+
 def test_doubles_keep_their_last_digit(spark, damaged_dir):
     assert (0.1 + 0.2,) in rows_of(stage_songs(spark, damaged_dir).select("duration"))
 
