@@ -18,10 +18,11 @@ def compact_days(table: DailyTable, small_file_bytes: int = SMALL_FILE_BYTES) ->
     day's rows, and its files before and after.
     """
     n_files = F.col("n_files")
+    table.settle()
     before = materialize(table.day_sizes())
     fragmented = before.where((n_files > 1) & (F.col("n_bytes") < n_files * small_file_bytes))
     if days := [day for (day,) in fragmented.select("utc_day").collect()]:
-        table.replace_days(table.read_days(days))
+        table.rewrite_days(table.read_days(days), days)
     return (
         before.select("utc_day", n_files.alias("files_before"))
         .join(table.day_sizes(), "utc_day")

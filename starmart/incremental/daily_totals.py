@@ -1,6 +1,6 @@
 """Daily traffic totals that are restated when late events arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.events import is_play, user_id
@@ -35,11 +35,12 @@ class DailyTotals:
         self.table.replace(_totals(self._events.read()))
 
     def apply(self, events: DataFrame, batch_no: int) -> None:
-        """Rewrite the days to which the latest delivery brings new events, and no others."""
-        days = self._events.admit(_counted_parts(events), batch_no)
-        gained = F.bool_or(F.col("last_batch") >= batch_no).over(Window.partitionBy("event_date"))
-        totals = _totals(self._events.read_days(days))
-        self.table.replace_days(totals.withColumn("gained", gained).where("gained"))
+        """Rewrite the days to which a delivery brings new events, and no others."""
+        parts = _counted_parts(events)
+        if days := self._events.admit(parts, batch_no).days:
+            # An event counts for the least delivery that has it, even if that one came later.
+            events = self._events.read_days(days).groupBy(*parts.columns, "day")
+            self.table.replace_days(_totals(events.agg(F.min("batch_no").alias("batch_no"))))
 
 
 def _counted_parts(log: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.fingerprints import fingerprint
 from starmart.operators.ranking import top_per_group
 from starmart.storage.files import Journal
 
 
 class Progress:
-    """How far the table at ``location`` has come: whether it is built, and its last delivery."""
+    """Whether the table at ``location`` is built, and what each applied delivery held."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._journal = Journal(spark, f"{location}/_deliveries")
@@ -19,20 +20,29 @@ class Progress:
         """Write the table's initial content, unless an earlier run has."""
         if not self._journal.latest():
             build()
-            self._journal.record(batch_no=None)
+            self._journal.record(applied={})
 
     def pending(self, batches: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-        """The number and rows of each delivery after the last one applied, earliest first.
+        """The number and rows of each delivery that was not applied as it is now, least first.
 
-        A delivery counts as applied when the caller comes back for the next. One that was
+        That includes one that comes after a greater number, and one that has gained rows. A
+        delivery counts as applied when the caller comes back for the next. One that was
         interrupted is therefore handed out again, and must be safe to repeat.
         """
-        batch_no = F.col("batch_no")
-        last = self._journal.latest().get("batch_no")
-        later = batches if last is None else batches.where(batch_no > last)
-        for (number,) in sorted(later.select(batch_no).distinct().collect()):
-            yield number, batches.where(batch_no == number)
-            self._journal.record(batch_no=number)
+        applied = self._journal.latest().get("applied", {})
+        for number, mark in delivery_marks(batches).items():
+            if applied.get(str(number)) != mark:
+                yield number, batches.where(F.col("batch_no") == number)
+                applied[str(number)] = mark
+                self._journal.record(applied=applied)
+
+
+def delivery_marks(batches: DataFrame) -> dict[int, str]:
+    """For each delivery, in order, its number of rows and a checksum of them."""
+    row_hash, _ = fingerprint(batches.columns)
+    hashed = batches.select("batch_no", row_hash).toDF("batch_no", "hash")
+    mark = F.expr("concat_ws('/', count(*), sum(CAST(hash AS decimal(38))))")
+    return dict(sorted(hashed.groupBy("batch_no").agg(mark).collect()))
 
 
 def last_records(batch: DataFrame, key: str) -> DataFrame:

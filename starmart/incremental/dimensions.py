@@ -1,7 +1,8 @@
 """Merge deliveries into stored user, song and artist tables.
 
-Each merge is a function from a table and a delivery to the next table, and applying the same
-delivery twice in a row changes nothing.
+Each merge is a function from a table and a delivery to the next table. The user table does not
+depend on the order of the deliveries. The two others do, so they keep what they were given, and
+start over from it if a delivery comes late, in parts or again.
 """
 
 from collections.abc import Callable
@@ -16,8 +17,9 @@ from starmart.operators.ranking import top_per_group
 from starmart.plans.star import artist_rows, song_rows
 from starmart.schemas import SONG_BATCHES
 from starmart.sources.inputs import read_input
-from starmart.storage.scratch import output_location
-from starmart.storage.tables import SnapshotTable, Table
+from starmart.storage.files import Journal
+from starmart.storage.scratch import materialize, output_location
+from starmart.storage.tables import LoadTable, SnapshotTable, Table
 
 CURRENT_USERS = (
     "user_id int, first_name string, last_name string, gender string, level string,"
@@ -131,17 +133,39 @@ def _no_batch() -> Column:
     return F.lit(None).cast("int")
 
 
-def merge_deliveries(
+def merge_in_order(
     table: SnapshotTable,
     initial: DataFrame,
     batches: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge the new deliveries into a table that starts as ``initial``, and return the table."""
-    progress = Progress(initial.sparkSession, table.location)
-    progress.build_once(lambda: table.replace(initial))
-    for _, batch in progress.pending(batches):
-        table.replace(merge(table.read(), batch))
+    """Merge catalogue deliveries into a table that starts as ``initial``, and return the table.
+
+    The result is that of merging them by ``batch_no``, in whatever order they arrive.
+    """
+    spark = initial.sparkSession
+    origin = Table(spark, f"{table.location}/origin", initial.schema)
+    received = LoadTable(spark, f"{table.location}/received", batches.schema)
+    journal = Journal(spark, f"{received.location}/_journal")
+
+    def build() -> None:
+        origin.replace(initial)
+        table.replace(origin.read())
+
+    progress = Progress(spark, table.location)
+    progress.build_once(build)
+    for number, batch in progress.pending(batches):
+        known = journal.latest().get("numbers", [])
+        numbers = sorted({*known, number})
+        journal.record(numbers=numbers)
+        received.load(number).append(batch)
+        if all(earlier < number for earlier in known):
+            rows, numbers = table.read(), [number]
+        else:
+            rows = spark.read.parquet(origin.location)
+        for earlier in numbers[:-1]:
+            rows = materialize(merge(rows, received.load(earlier).read()))
+        table.replace(merge(rows, received.load(numbers[-1]).read()))
     return table.read()
 
 
@@ -149,12 +173,12 @@ def users_current_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a table with one row per user current over the log deliveries."""
-    return merge_deliveries(
-        SnapshotTable(spark, output_location(spark, output_dir, "users_current"), CURRENT_USERS),
-        current_users(read_input(spark, data_dir, "logdata")),
-        read_input(spark, data_dir, "log_batches"),
-        upsert_users,
-    )
+    table = SnapshotTable(spark, output_location(spark, output_dir, "users_current"), CURRENT_USERS)
+    progress, log = Progress(spark, table.location), read_input(spark, data_dir, "logdata")
+    progress.build_once(lambda: table.replace(current_users(log)))
+    for _, events in progress.pending(read_input(spark, data_dir, "log_batches")):
+        table.replace(upsert_users(table.read(), events))
+    return table.read()
 
 
 def song_dimension_merge(
@@ -164,7 +188,7 @@ def song_dimension_merge(
     batches = read_input(spark, data_dir, "song_batches")
     set_aside = Table(spark, output_location(spark, output_dir, "songs_without_id"), SONG_BATCHES)
     set_aside.replace(batches.where(F.col("song_id").isNull()))
-    return merge_deliveries(
+    return merge_in_order(
         SnapshotTable(spark, output_location(spark, output_dir, "song_merged"), MERGED_SONGS),
         initial_songs(read_input(spark, data_dir, "songs")),
         batches,
@@ -176,7 +200,7 @@ def artist_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a versioned artist dimension, in which each change of name or home is a new version."""
-    return merge_deliveries(
+    return merge_in_order(
         SnapshotTable(spark, output_location(spark, output_dir, "artist_history"), ARTIST_HISTORY),
         initial_artist_versions(read_input(spark, data_dir, "songs")),
         read_input(spark, data_dir, "song_batches"),

@@ -4,33 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.incremental.deliveries import Progress
-from starmart.operators.joins import likely_partners, lookup, rows_not_in
-from starmart.plans.build import extend_fact, write_fact
-from starmart.plans.star import (
-    PLAY_MOMENT,
-    RECORDING,
-    catalogue_for_join,
-    logged_plays,
-    match_plays,
-    recordings,
-)
+from starmart.operators.joins import lookup, rows_not_in
+from starmart.plans.build import extend_fact, rematch_moments, write_fact
+from starmart.plans.star import RECORDING, logged_plays, recordings
 from starmart.schemas import SONGPLAY_ID, SONGPLAY_VALUES
 from starmart.sources.inputs import read_input, read_staging
 from starmart.storage.fact_table import FactTable, output_fact
-from starmart.storage.scratch import materialize
-from starmart.storage.tables import rows_per_day
+from starmart.storage.files import Journal
 
 
 def append_deliveries(fact: FactTable, log_batches: DataFrame, songs: DataFrame) -> DataFrame:
-    """Apply new log deliveries in order, and return each added row with the batch it came in."""
-    row_id = F.col(SONGPLAY_ID)
-    first_floor = floor = fact.last_id()
-    brought_by = F.lit(None).cast("int")
+    """Apply the pending log deliveries. Returns all rows that deliveries added, with their batch.
+
+    The id above which a delivery's rows will lie is noted before they are written, so the rows
+    of a run that was stopped are reported too.
+    """
+    journal = Journal(fact.spark, f"{fact.location}/_id_ranges")
+    ranges = journal.latest().get("ranges", [])
+
+    def open_range(batch_no: int | None) -> None:
+        floor = fact.last_id()
+        ranges[:] = [*(earlier for earlier in ranges if earlier[0] < floor), (floor, batch_no)]
+        journal.record(ranges=ranges)
+
     for batch_no, events in Progress(fact.spark, fact.location).pending(log_batches):
+        open_range(batch_no)
         extend_fact(fact, events, songs)
-        brought_by = F.when(row_id > floor, batch_no).otherwise(brought_by)
-        floor = fact.last_id()
-    return fact.read().where(row_id > first_floor).select(brought_by.alias("batch_no"), "*")
+        open_range(None)
+
+    row_id = F.col(SONGPLAY_ID)
+    floors, numbers = map(list, zip(*ranges or [(0, None)]))
+    n_below = F.size(F.filter(F.lit(floors), lambda floor: floor < row_id))
+    brought_by = F.get(F.lit(numbers).cast("array<int>"), n_below - 1)
+    appended = fact.read().where(row_id > floors[0]).select(brought_by.alias("batch_no"), "*")
+    return appended.dropna(subset="batch_no")
 
 
 def backfill_fact(
@@ -38,48 +45,22 @@ def backfill_fact(
 ) -> DataFrame:
     """Correct a fact table built against ``songs`` for the catalogue rows ``delivered`` since.
 
-    Only moments at which a newly listed recording was played can change. All the plays of such a
-    moment are matched again, because unmatched plays of one second share a single fact row.
-    Returns the rows deleted and inserted.
+    Only moments at which a newly listed recording was played can change. Returns the rows deleted
+    and inserted.
     """
     newly_listed = rows_not_in(
         recordings(delivered).dropna(subset=RECORDING).distinct(),
         recordings(songs).distinct(),
         [*RECORDING, "song_id", "artist_id"],
     )
-    plays = logged_plays(logdata)
-    moments = materialize(
-        lookup(plays, newly_listed.select(*RECORDING).distinct(), RECORDING, "left_semi")
-        .select(*PLAY_MOMENT)
-        .distinct()
-    )
-    days = rows_per_day(moments, fact.day)
-
-    def at_those_moments(rows: DataFrame) -> DataFrame:
-        likely = likely_partners(rows, moments, sum(days.values()), PLAY_MOMENT)
-        return lookup(likely, moments, PLAY_MOMENT, "left_semi")
-
-    stored = at_those_moments(fact.read_days(days))
-    catalogue = catalogue_for_join(songs.unionByName(delivered.select(*songs.columns)))
-    rebuilt = match_plays(at_those_moments(plays), catalogue)
-    changes = materialize(_differences(stored, rebuilt))
-    is_stored = F.col(SONGPLAY_ID).isNotNull()
-    fact.correct_plays(deleted=changes.where(is_stored), inserted=changes.where(~is_stored))
-    action = F.when(is_stored, "delete").otherwise("insert")
+    listed = newly_listed.select(*RECORDING).distinct()
+    affected = lookup(logged_plays(logdata), listed, RECORDING, "left_semi")
+    catalogue = songs.unionByName(delivered.select(*songs.columns))
+    changes = rematch_moments(fact, affected, logdata, catalogue)
+    action = F.when(F.isnull(SONGPLAY_ID), "insert").otherwise("delete")
     return changes.select(action.alias("action"), *SONGPLAY_VALUES)
 
 
-def _differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The rows that only one of the two has. Those that are stored keep their id."""
-    return (
-        stored.unionByName(rebuilt, allowMissingColumns=True)
-        .groupBy(*SONGPLAY_VALUES)
-        .agg(F.max(SONGPLAY_ID).alias(SONGPLAY_ID), F.count("*").alias("copies"))
-        .where(F.col("copies") == 1)
-        .drop("copies")
-    )
-
-
 def stored_fact(logdata: DataFrame, songs: DataFrame, output_dir: str | None) -> FactTable:
     """The fact table in ``output_dir``, which is built first if no earlier run has left one."""
     spark = logdata.sparkSession

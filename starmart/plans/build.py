@@ -10,7 +10,12 @@ from starmart.functions.events import is_play, user_id
 from starmart.functions.times import event_date
 from starmart.operators.activity import distinct_events, plays_without_user
 from starmart.operators.frames import run_together, union_all
-from starmart.operators.joins import is_small_batch, likely_partners, wide_rows_not_in
+from starmart.operators.joins import (
+    is_small_batch,
+    likely_partners,
+    rows_matching,
+    wide_rows_not_in,
+)
 from starmart.plans.star import (
     PLAY_MOMENT,
     RECORDING,
@@ -26,11 +31,11 @@ from starmart.plans.star import (
     user_rows,
 )
 from starmart.plans.steps import StepFailed, step
-from starmart.schemas import DIMENSIONS, SONGPLAY_ID, STAR_TABLES
+from starmart.schemas import DIMENSIONS, SONGPLAY_ID, SONGPLAY_VALUES, STAR_TABLES
 from starmart.sources.inputs import read_input, read_staging
 from starmart.storage.fact_table import FactTable, output_fact
-from starmart.storage.scratch import output_location
-from starmart.storage.tables import Table
+from starmart.storage.scratch import materialize, output_location
+from starmart.storage.tables import Table, rows_per_day
 from starmart.storage.warehouse import Warehouse
 
 
@@ -56,6 +61,7 @@ def extend_fact(fact: FactTable, events: DataFrame, songs: DataFrame) -> None:
     days, *counts, firsts, lasts = zip(*by_day, strict=True)
     n_plays, n_without_user = map(sum, counts)
 
+    fact.settle()
     plays = logged_plays(events)
     if is_small_batch(n_plays):
         catalogue = likely_partners(recordings(songs), plays, n_plays, RECORDING).distinct()
@@ -71,6 +77,33 @@ def extend_fact(fact: FactTable, events: DataFrame, songs: DataFrame) -> None:
     run_together(fact.spark, *writes)
 
 
+def rematch_moments(
+    fact: FactTable, affected: DataFrame, logdata: DataFrame, songs: DataFrame
+) -> DataFrame:
+    """Make the fact rows at the moments of ``affected`` plays those that log and catalogue give.
+
+    All the plays of such a moment are matched again, because several can share one fact row.
+    Returns the rows deleted, with their ids, and the rows inserted, without.
+    """
+    fact.settle()
+    moments = materialize(affected.select(*PLAY_MOMENT).distinct())
+    days = rows_per_day(moments, fact.day)
+    stored, plays = (
+        rows_matching(rows, moments, sum(days.values()), PLAY_MOMENT)
+        for rows in (fact.read_days(days), logged_plays(logdata))
+    )
+    changes = materialize(
+        stored.unionByName(match_plays(plays, catalogue_for_join(songs)), allowMissingColumns=True)
+        .groupBy(*SONGPLAY_VALUES)
+        .agg(F.max(SONGPLAY_ID).alias(SONGPLAY_ID), F.count("*").alias("copies"))
+        .where(F.col("copies") == 1)
+        .drop("copies")
+    )
+    is_stored = F.col(SONGPLAY_ID).isNotNull()
+    fact.correct_plays(deleted=changes.where(is_stored), inserted=changes.where(~is_stored))
+    return changes
+
+
 def check_primary_key(songplays: DataFrame) -> None:
     """Fail if two fact rows have the same id. Required columns are checked while writing.
 

@@ -1,17 +1,19 @@
 """Bulk-load raw JSON into the staging tables, quarantining the records that don't fit."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.incremental.deliveries import delivery_marks
 from starmart.operators.frames import run_together, union_all
 from starmart.operators.joins import rows_not_in
 from starmart.plans.steps import step
 from starmart.schemas import LOGDATA, SONGS, STAGING_TABLES
 from starmart.settings import OnReject, Settings
 from starmart.sources.inputs import load_settings
-from starmart.sources.path_map import paths_by_name, read_path_map
+from starmart.sources.path_map import JsonPath, parse_path, paths_by_name, read_path_map
 from starmart.sources.records import read_files, read_lines
 from starmart.sources.validation import check_records, is_accepted, rejected_records
 from starmart.storage.scratch import materialize
@@ -27,8 +29,7 @@ def stage_new_files(warehouse: Warehouse, settings: Settings, *targets: str) ->
 
     def stage(target: str) -> None:
         with step(f"stage {target}"):
-            skip = committed_files(warehouse, target)
-            checked = _checked_records(warehouse.spark, settings, target, skip)
+            checked = checked_records(warehouse, settings, target)
             write_load(warehouse, target, checked, settings.on_reject)
 
     run_together(warehouse.spark, *(partial(stage, target) for target in targets))
@@ -40,13 +41,28 @@ def stage_tables(warehouse: Warehouse, logdata: DataFrame, songs: DataFrame) ->
 
     def stage(target: str, rows: DataFrame) -> None:
         with step(f"stage {target}"):
-            warehouse.staging(target).load(warehouse.begin_load(target)).replace(rows)
+            warehouse.staging(target).file_rows(warehouse.begin_load(target), rows)
 
     tables = {"logdata": logdata, "songs": songs}
     run_together(warehouse.spark, *(partial(stage, *table) for table in tables.items()))
     warehouse.complete_loads(*tables)
 
 
+def stage_deliveries(warehouse: Warehouse, log_batches: DataFrame) -> None:
+    """Append each numbered delivery of typed log rows as a load of its own, unless it is staged."""
+    for batch_no, mark in delivery_marks(log_batches).items():
+        staged = warehouse.status().deliveries
+        if str(batch_no) not in staged:
+            with step(f"stage delivery {batch_no}"):
+                load_no = warehouse.begin_load("logdata")
+                rows = log_batches.where(F.col("batch_no") == batch_no)
+                warehouse.staging("logdata").file_rows(load_no, rows)
+                added = {str(batch_no): {"load_no": load_no, "mark": mark}}
+                warehouse.complete_loads("logdata", deliveries=staged | added)
+        elif staged[str(batch_no)]["mark"] != mark:
+            raise ValueError(f"delivery {batch_no} was staged with other rows; use a new number")
+
+
 def committed_files(warehouse: Warehouse, target: str) -> DataFrame | None:
     """The files whose rows a staging table holds, or None before its first load."""
     if not warehouse.status().loads[target]:
@@ -54,15 +70,23 @@ def committed_files(warehouse: Warehouse, target: str) -> DataFrame | None:
     return warehouse.read_loaded_files(target).where("committed").select("file_path")
 
 
-def _checked_records(
-    spark: SparkSession, settings: Settings, target: str, skip: DataFrame | None
-) -> DataFrame:
+def checked_records(warehouse: Warehouse, settings: Settings, target: str) -> DataFrame:
+    """The records of the source files that a staging table does not hold yet, checked."""
+    spark, skip = warehouse.spark, committed_files(warehouse, target)
     if target == "logdata":
         paths = read_path_map(spark, settings.log_path_map, LOGDATA)
-        return check_records(read_lines(spark, settings.log_data, skip), LOGDATA, paths)
+        return check_log_lines(warehouse, read_lines(spark, settings.log_data, skip), paths)
     return check_records(read_files(spark, settings.song_data, skip), SONGS, paths_by_name(SONGS))
 
 
+def check_log_lines(
+    warehouse: Warehouse, lines: DataFrame, paths: Mapping[str, JsonPath]
+) -> DataFrame:
+    """Check lines by the staged log's present schema, and the paths of the columns added to it."""
+    added = {name: parse_path(path) for name, path in warehouse.status().added_paths.items()}
+    return check_records(lines, warehouse.staging("logdata").schema, {**paths, **added})
+
+
 def write_load(warehouse: Warehouse, target: str, checked: DataFrame, on_reject: OnReject) -> None:
     """Write checked records as a staging table's next load, with its rejects and its files.
 
@@ -86,7 +110,7 @@ def write_load(warehouse: Warehouse, target: str, checked: DataFrame, on_reject:
         )
 
     files = _file_report(records, bad_lines, whole_files)
-    writes = [partial(warehouse.loaded_files(target).load(load_no).replace, files)]
+    writes = [partial(warehouse.loaded_files(target).write_load, load_no, files)]
     if whole_files:
         bad_files = bad_lines.select("file_path").distinct()
         committed = rows_not_in(records.where(is_accepted()), bad_files, ["file_path"])

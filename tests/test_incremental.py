@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from starmart.incremental import facts
 from starmart.incremental.compaction import compact_days, fact_compaction
 from starmart.incremental.daily_totals import DailyTotals
 from starmart.incremental.deliveries import Progress
@@ -19,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     data_files,
     defined_rows,
+    dying_in_rewrite_of,
     event,
     frame,
     millis,
@@ -49,18 +51,44 @@ def until_batch(data_dir: str, folder: Path, last: int) -> str:
         "daily_totals_restatement",
     ],
 )
-def test_a_later_run_repeats_an_interrupted_delivery(spark, awkward_dir, tmp_path, name):
+def test_deliveries_interrupted_out_of_order_and_in_parts(spark, awkward_dir, tmp_path, name):
+    def run(folder: str, is_delivered, **initial):
+        delivered = {
+            table: [row for row in enumerate(table_dicts(awkward_dir, table)) if is_delivered(*row)]
+            for table in TABLES[2:]
+        }
+        batches = {table: [row for _, row in rows] for table, rows in delivered.items()}
+        return JOBS[name](spark, write_tables(tmp_path / folder, **initial, **batches), str(output))
+
+    def comes_first(place: int, row: dict) -> bool:
+        return row["batch_no"] == 5 or row["batch_no"] == 2 and place % 2
+
     output = tmp_path / "out"
-    JOBS[name](spark, until_batch(awkward_dir, tmp_path / "earlier", 2), str(output))
-    # As if the run had died after applying delivery 2 and before noting it.
-    (progress,) = output.glob("*/_deliveries")
-    Journal(spark, str(progress)).record(batch_no=1)
+    run("earlier", comes_first, **{table: table_dicts(awkward_dir, table) for table in TABLES[:2]})
+    # As if the run had died after applying delivery 5 and before noting it.
+    journal = Journal(spark, str(next(output.glob("*/_deliveries"))))
+    journal.record(applied={"2": journal.latest()["applied"]["2"]})
 
-    batches = {table: table_dicts(awkward_dir, table) for table in ("log_batches", "song_batches")}
-    resumed = JOBS[name](spark, write_tables(tmp_path / "later", **batches), str(output))
+    resumed = run("later", lambda place, row: row["batch_no"] == 5 or not comes_first(place, row))
     assert_same_rows(resumed, defined_rows(awkward_dir, name))
 
 
+def test_an_interrupted_and_a_delayed_delivery_are_both_reported(spark, tmp_path, monkeypatch):
+    def run(*numbers: int):
+        batches = [event(batch_no=number, userid=str(number)) for number in numbers]
+        inbox = write_tables(tmp_path / f"in{len(numbers)}", logdata=[event()], log_batches=batches)
+        return incremental_fact_load(spark, inbox, str(tmp_path / "out"))
+
+    def extend_and_die(*arguments):
+        extend_fact(*arguments)
+        raise OSError("the machine went away")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="went away"):
+        broken.setattr(facts, "extend_fact", extend_and_die)
+        run(2)
+    assert_same_rows(run(1, 2).select("batch_no", "sp_user_id"), [(1, "1"), (2, "2")])
+
+
 def test_a_delivery_is_pending_until_it_has_been_applied(spark, tmp_path):
     batches = frame(spark, "batch_no int", zip([5, -1, 0, 0]))
     for number, _ in Progress(spark, str(tmp_path)).pending(batches):
@@ -113,7 +141,8 @@ def test_backfill_keeps_ids_and_finds_nothing_the_second_time(spark, awkward_dir
     late_catalogue_backfill(spark, until_batch(awkward_dir, tmp_path / "start", 0), str(tmp_path))
     old_ids = {tuple(values): row_id for row_id, *values in rows_of(fact.read())}
 
-    assert not late_catalogue_backfill(spark, awkward_dir, str(tmp_path)).isEmpty()
+    with dying_in_rewrite_of("songplays"):
+        late_catalogue_backfill(spark, awkward_dir, str(tmp_path))
     repaired = rows_of(fact.read())
     logdata, songs, _, delivered = (table_dicts(awkward_dir, name) for name in TABLES)
     together = write_tables(tmp_path / "together", logdata=logdata, songs=songs + delivered)
@@ -122,6 +151,7 @@ def test_backfill_keeps_ids_and_finds_nothing_the_second_time(spark, awkward_dir
     for row in repaired:
         assert row[0] == old_ids[row[1:]] if row[1:] in old_ids else row[0] > max(old_ids.values())
     assert late_catalogue_backfill(spark, awkward_dir, str(tmp_path)).isEmpty()
+    assert_same_rows(spark.read.parquet(fact.location).drop("utc_day"), repaired)
 
 
 def test_compaction_changes_files_but_no_row(spark, awkward_dir, tmp_path):
@@ -137,3 +167,16 @@ def test_compaction_changes_files_but_no_row(spark, awkward_dir, tmp_path):
     _, n_rows, files_before, files_after = zip(*report)
     assert (sum(n_rows), sum(files_before), set(files_after)) == (len(rows), len(files), {1})
     assert 0 < len(files & data_files(fact.location)) == files_before.count(1) < len(report)
+
+
+def test_a_compaction_that_dies_loses_no_row_and_the_next_writer_finishes_it(spark, tmp_path):
+    fact, songs = FactTable(spark, str(tmp_path / "songplays")), frame(spark, SONGS, [])
+    for delivery in ([event(), event(ts=0)], [event(userid="8")]):
+        extend_fact(fact, frame(spark, LOGDATA, delivery), songs)
+    rows = rows_of(fact.read())
+    with dying_in_rewrite_of("songplays"):
+        compact_days(fact)
+    assert_same_rows(fact.read(), rows)
+    extend_fact(fact, frame(spark, LOGDATA, [event(), event(userid="9")]), songs)
+    assert_same_rows(fact.read().where("sp_user_id != '9'"), rows)
+    assert len(data_files(tmp_path)) == 3
