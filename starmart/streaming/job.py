@@ -2,7 +2,7 @@
 
 Events can be weeks late and none may be dropped, so no watermark could ever release anything
 from Spark's state store. The jobs keep their state in Parquet tables instead, and each
-micro-batch recomputes only the days or users that it touches.
+micro-batch restates only the hours, songs or users to which it brings new events.
 """
 
 from abc import ABC, abstractmethod
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.frames import cached
-from starmart.storage.ledger import Ledger
+from starmart.storage.ledger import Gain, Ledger
 from starmart.storage.scratch import scratch_scope
 
 
@@ -65,7 +65,7 @@ class StreamJob(ABC):
 
 
 class LedgerJob(StreamJob):
-    """A job that records each distinct prepared row, and restates the days of each batch."""
+    """A job that records each distinct prepared row, and restates what a batch adds."""
 
     ledger_columns: str
 
@@ -75,13 +75,13 @@ class LedgerJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            days = self.ledger.admit(batch, batch_id)
-        if days:
-            self.restate(days)
+            gain = self.ledger.admit(batch, batch_id)
+        if gain.size:
+            self.restate(gain)
 
     @abstractmethod
-    def restate(self, days: set[date]) -> None:
-        """Recompute from the ledger whatever depends on its rows of ``days``."""
+    def restate(self, gain: Gain) -> None:
+        """Correct whatever depends on the ledger's new rows. It must be safe to repeat."""
 
 
 def with_adjacent(days: set[date], step: int) -> set[date]:

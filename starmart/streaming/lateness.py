@@ -1,11 +1,19 @@
 """Hourly counts that become final, for consumers who cannot accept restatements."""
 
+from dataclasses import asdict, dataclass, replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
-from starmart.functions.times import HOUR_MS, SECOND_MS, event_hour_start, from_epoch_seconds
-from starmart.operators.frames import empty_frame, run_together
+from starmart.functions.times import (
+    HOUR_MS,
+    SECOND_MS,
+    event_hour_start,
+    floor_div,
+    from_epoch_seconds,
+)
+from starmart.operators.frames import run_together
 from starmart.schemas import LOG_BATCHES
 from starmart.sources.inputs import stream_input
 from starmart.storage.files import Journal
@@ -16,13 +24,29 @@ from starmart.streaming.job import StreamJob
 _HOUR_COUNTS = "hour_start timestamp_ntz, n_on_time bigint"
 
 
+@dataclass(frozen=True)
+class _State:
+    """The number of the last write, its micro-batch, the latest delivery, and two marks.
+
+    ``finished_ts`` is the greatest ``ts`` of the finished deliveries, ``greatest_ts`` that of all.
+    """
+
+    step: int = 0
+    batch_id: int | None = None
+    batch_no: int | None = None
+    finished_ts: int | None = None
+    greatest_ts: int | None = None
+
+
 class LateEventRouter(StreamJob):
     """Count rows per hour until a grace period is over, and divert later ones to a side table.
 
     An hour closes when a finished delivery has a ``ts`` at least ``grace_ms`` past its end.
     Spark's own watermark would discard the late rows, so the job keeps that mark itself.
-    Deliveries must arrive whole and in the order of their ``batch_no``. A micro-batch may hold
-    several, and the outcome is the same as if they had come one by one.
+
+    A delivery may be spread over many micro-batches, and a micro-batch may hold several. It is
+    finished when one with a greater ``batch_no`` begins, or by ``finish_delivery``. Rows that it
+    brings after that are judged like those of the latest delivery.
     """
 
     def __init__(self, spark: SparkSession, location: str, grace_ms: int = 24 * HOUR_MS):
@@ -34,68 +58,77 @@ class LateEventRouter(StreamJob):
         self._journal = Journal(spark, f"{location}/_journal")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        done = self._journal.latest()
-        deliveries = dict(sorted(batch.groupBy("batch_no").agg(F.max("ts")).collect()))
-        if not deliveries or done.get("batch_id") == batch_id:
+        state = self._state()
+        deliveries = sorted(batch.groupBy("batch_no").agg(F.max("ts")).collect())
+        if not deliveries or state.batch_id == batch_id:
             return
-        if done and min(deliveries) <= done["batch_no"]:
-            raise ValueError(f"delivery {min(deliveries)} came after delivery {done['batch_no']}")
+        marks = {}
+        for batch_no, last_ts in deliveries:
+            if state.batch_no is None or batch_no > state.batch_no:
+                state = replace(state, batch_no=batch_no, finished_ts=state.greatest_ts)
+            marks[batch_no] = state.finished_ts
+            if state.greatest_ts is None or last_ts > state.greatest_ts:
+                state = replace(state, greatest_ts=last_ts)
+        mark_of = F.map_from_arrays(F.lit(list(marks)), F.lit(list(marks.values())))
+        self._route(batch, mark_of[F.col("batch_no")], replace(state, batch_id=batch_id))
 
-        greatest_ts, late_in = done.get("greatest_ts"), []
-        for batch_no, last_ts in deliveries.items():
-            late_in.append((F.col("batch_no") == batch_no) & self._is_closed(greatest_ts))
-            greatest_ts = last_ts if greatest_ts is None else max(greatest_ts, last_ts)
-        is_late = F.array_contains(F.array(late_in), True)
-        self._route(batch, batch_id, is_late, self._is_closed(greatest_ts))
-        self._journal.record(batch_id=batch_id, batch_no=max(deliveries), greatest_ts=greatest_ts)
+    def finish_delivery(self) -> None:
+        """Declare the latest delivery complete, which closes the hours that it has left behind."""
+        state = self._state()
+        if state.finished_ts != state.greatest_ts:
+            finished = replace(state, finished_ts=state.greatest_ts)
+            self._route(self.late_rows.read_some([]), F.lit(None), finished)
 
     def result(self) -> DataFrame:
-        """Each hour's rows on time and late, and whether the hour is closed."""
-        late = self.late_rows.read().select(
+        """Each hour's rows on time and late, and whether the latest delivery leaves it closed."""
+        state = self._state()
+        late = self.late_rows.read_loads(state.step).select(
             event_hour_start().alias("hour_start"), F.lit(1).alias("n_late")
         )
         return (
-            self.closed_hours.read()
-            .unionByName(self._still_open())
+            self.closed_hours.read_loads(state.step)
+            .unionByName(self._open_hours.read_some([state.step]))
             .unionByName(late, allowMissingColumns=True)
             .groupBy("hour_start")
             .agg(total("n_on_time").alias("n_on_time"), total("n_late").alias("n_late"))
-            .withColumn("closed", self._is_closed(self._journal.latest().get("greatest_ts")))
+            .withColumn("closed", self._is_closed(F.lit(state.greatest_ts)))
         )
 
-    def _route(self, batch: DataFrame, batch_id: int, is_late: Column, closes: Column) -> None:
-        """Store the batch's late rows, the hours that it closes, and those that stay open."""
+    def _route(self, batch: DataFrame, mark: Column, state: _State) -> None:
+        """Store the rows that are late by their ``mark``, the hours that close, and the others."""
         rows = batch.withColumn("hour_start", event_hour_start())
+        is_late, closes = self._is_closed(mark), self._is_closed(F.lit(state.finished_ts))
         counts = (
             rows.where(~is_late)
             .select("hour_start", F.lit(1).alias("n_on_time"))
-            .unionByName(self._still_open())
+            .unionByName(self._open_hours.read_some([state.step]))
             .groupBy("hour_start")
             .agg(F.sum("n_on_time").alias("n_on_time"))
         )
+        step = state.step + 1
         run_together(
             self.spark,
-            lambda: self.late_rows.load(batch_id).replace(rows.where(is_late).hint("rebalance")),
-            lambda: self.closed_hours.load(batch_id).replace(counts.where(closes)),
-            lambda: self._open_hours.load(batch_id).replace(counts.where(~closes)),
+            lambda: self.late_rows.load(step).replace(rows.where(is_late).hint("rebalance")),
+            lambda: self.closed_hours.load(step).replace(counts.where(closes)),
+            lambda: self._open_hours.load(step).replace(counts.where(~closes)),
         )
+        self._journal.record(**asdict(replace(state, step=step)))
 
-    def _still_open(self) -> DataFrame:
-        done = self._journal.latest()
-        if not done:
-            return empty_frame(self.spark, self._open_hours.schema)
-        return self._open_hours.load(done["batch_id"]).read()
+    def _state(self) -> _State:
+        return _State(**self._journal.latest())
 
-    def _is_closed(self, greatest_ts: int | None) -> Column:
-        if greatest_ts is None:
-            return F.lit(False)
-        last_closed_start = (greatest_ts - self.grace_ms - HOUR_MS) // SECOND_MS
-        return F.col("hour_start") <= from_epoch_seconds(F.lit(last_closed_start))
+    def _is_closed(self, mark: Column) -> Column:
+        last_closed_start = floor_div(mark.cast("bigint") - self.grace_ms - HOUR_MS, SECOND_MS)
+        return (F.col("hour_start") <= from_epoch_seconds(last_closed_start)).eqNullSafe(True)
 
 
 def stream_late_event_routing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, finished: bool = False
 ) -> DataFrame:
     """Stream new log deliveries in order, closing each hour's count after 24 hours of grace."""
     job = LateEventRouter(spark, output_location(spark, output_dir, "late_event_routing"))
-    return job.catch_up(stream_input(spark, data_dir, "log_batches", whole_backlog=True))
+    job.start(stream_input(spark, data_dir, "log_batches")).awaitTermination()
+    # Without a folder of its own, no later run can bring more of the last delivery.
+    if finished or output_dir is None:
+        job.finish_delivery()
+    return job.result()

@@ -9,13 +9,13 @@ from starmart.functions.events import is_play
 from starmart.functions.times import event_date
 from starmart.plans.build import extend_fact
 from starmart.plans.refresh import extend
-from starmart.plans.staging import committed_files, write_load
+from starmart.plans.staging import check_log_lines, committed_files, write_load
 from starmart.schemas import LOGDATA, SONGPLAY_VALUES
 from starmart.settings import OnReject, Settings
 from starmart.sources.inputs import read_input, stream_input
 from starmart.sources.path_map import JsonPath, read_path_map
 from starmart.sources.records import new_lines, stream_lines
-from starmart.sources.validation import ACCEPTED, check_records
+from starmart.sources.validation import ACCEPTED
 from starmart.storage.fact_table import FactTable
 from starmart.storage.scratch import output_location
 from starmart.storage.warehouse import Warehouse
@@ -50,7 +50,7 @@ class LogIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = new_lines(batch, committed_files(self.warehouse, "logdata"))
-        checked = check_records(lines, LOGDATA, self.paths)
+        checked = check_log_lines(self.warehouse, lines, self.paths)
         write_load(self.warehouse, "logdata", checked, self.on_reject)
         self.warehouse.complete_loads("logdata")
         if self.extend_star:

@@ -4,55 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.analytics.subscriptions import levels_over_time
+from starmart.functions.times import filing_date
 from starmart.operators.activity import user_events
 from starmart.operators.frames import union_all
-from starmart.operators.joins import lookup, rows_not_in
+from starmart.operators.joins import lookup, rows_matching
 from starmart.operators.sequences import with_next
 from starmart.sources.inputs import stream_input
+from starmart.storage.ledger import Gain
+from starmart.storage.revisions import RevisedTable
 from starmart.storage.scratch import materialize, output_location
-from starmart.storage.tables import LoadTable, SnapshotTable
-from starmart.streaming.job import StreamJob
+from starmart.storage.tables import Table, rows_per_day
+from starmart.streaming.job import LedgerJob
 
 _USER = ["user_id"]
 _SIGHTING = ["user_id", "ts", "level"]
-_BEFORE_ALL = -(2**63)
 
 
-class PlanChanges(StreamJob):
+class PlanChanges(LedgerJob):
     """Each change of a user's level from one of their instants to the next.
 
     A user's state is one row per run on a plan: its last instant, and the first instant of the
     run that follows. That is enough for events that come in order or agree with the current run.
-    Any other event can split a run, so its user's stored ``sightings`` are replayed from the
-    start of the run in which it falls.
+    Any other event can split a run, so its neighbours in time are fetched. They are among the
+    user's sightings of that day, or among the ``day_ends``, the first and last of the other days.
     """
 
+    ledger_columns = "user_id int, ts bigint, level string"
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.sightings = LoadTable(
-            spark, f"{location}/sightings", "user_id int, ts bigint, level string"
-        )
-        self.runs = SnapshotTable(
+        self.day_ends = Table(spark, f"{location}/day_ends", self.ledger_columns)
+        self.runs = RevisedTable(
             spark,
             f"{location}/runs",
             "user_id int, level string, last_ts bigint, next_level string, next_ts bigint",
+            _USER,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return user_events(stream).select(*_SIGHTING)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.sightings.load(batch_id)
-        arrived.replace(batch)
-        new = arrived.read()
-        if not self.runs.exists():
-            self.runs.replace(_runs(new))
-            return
-        active = new.select(*_USER).distinct()
-        open_runs = lookup(self.runs.read(), active, _USER, "left_semi")
-        timelines = union_all([new, _run_borders(open_runs), self._replayed(new)])
-        idle = rows_not_in(self.runs.read(), active, _USER)
-        self.runs.replace(idle.unionByName(_runs(timelines)))
+    def restate(self, gain: Gain) -> None:
+        new = gain.rows.select(*_SIGHTING)
+        self.day_ends.append(_day_ends(new))
+        known = materialize(self.runs.read_groups(new, gain.size))
+        timelines = union_all([new, _run_borders(known), *self._neighbours(gain.rows, known)])
+        self.runs.revise(_runs(timelines))
 
     def result(self) -> DataFrame:
         """The stored changes."""
@@ -68,29 +65,35 @@ class PlanChanges(StreamJob):
             )
         )
 
-    def _replayed(self, new: DataFrame) -> DataFrame:
+    def _neighbours(self, new: DataFrame, runs: DataFrame) -> list[DataFrame]:
         """The stored sightings that are needed to place the new ones that are out of order."""
-        runs = self.runs.read()
-        ts, next_ts = F.col("ts"), F.col("next_ts")
+        ts, user_day = F.col("ts"), [*_USER, "day"]
         current = runs.groupBy(*_USER).agg(
-            F.max(next_ts).alias("start_ts"),
+            F.max("next_ts").alias("start_ts"),
             F.max("last_ts").alias("end_ts"),
             F.max_by("level", "last_ts").alias("current_level"),
         )
         contradicts = (ts <= F.col("end_ts")) & (F.col("level") != F.col("current_level"))
-        disturbed = (
+        late = materialize(
             lookup(new, current, _USER)
             .where((ts < F.col("start_ts")) | contradicts)
-            .groupBy(*_USER)
-            .agg(F.min(ts).alias("late_ts"))
-        )
-        run_start = F.when(next_ts <= F.col("late_ts"), next_ts).otherwise(_BEFORE_ALL)
-        since = materialize(
-            lookup(runs, disturbed, _USER).groupBy(*_USER).agg(F.max(run_start).alias("since_ts"))
+            .select(*user_day)
         )
-        (earliest,) = since.agg(F.min("since_ts")).first()
-        recent = self.sightings.read().where(ts >= F.lit(earliest))
-        return lookup(recent, since, _USER).where(ts >= F.col("since_ts")).select(*_SIGHTING)
+        if not (days := rows_per_day(late, F.col("day"))):
+            return []
+        n_late = sum(days.values())
+        return [
+            rows_matching(self.ledger.read_days(days), late, n_late, user_day).select(*_SIGHTING),
+            _day_ends(rows_matching(self.day_ends.read(), late, n_late, _USER)),
+        ]
+
+
+def _day_ends(sightings: DataFrame) -> DataFrame:
+    """Each user's first and last instant of each day, with the greatest level seen then."""
+    sighting = F.struct("ts", "level")
+    first = F.max_by(sighting, F.struct(F.bitwise_not("ts"), "level"))
+    ends = sightings.groupBy(*_USER, filing_date()).agg(F.array(first, F.max(sighting)).alias("at"))
+    return ends.select(*_USER, F.inline("at"))
 
 
 def _runs(sightings: DataFrame) -> DataFrame:

@@ -1,31 +1,40 @@
 """Hourly traffic and trending songs, corrected whenever late events arrive."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import total
 from starmart.functions.events import is_play, user_id
 from starmart.functions.fingerprints import FINGERPRINT, fingerprint
 from starmart.functions.times import (
+    HOUR_MS,
+    HOUR_SECONDS,
     SECOND_MS,
     event_hour_start,
+    event_second,
     floor_div,
     from_epoch_seconds,
     is_among,
 )
+from starmart.operators.joins import rows_matching
 from starmart.operators.ranking import top_per_group
 from starmart.sources.inputs import stream_input
+from starmart.storage.ledger import Gain, Ledger
 from starmart.storage.scratch import output_location
 from starmart.storage.tables import DailySummary
 from starmart.streaming.job import LedgerJob, with_adjacent
 
 FIRST_ERROR_STATUS = 400
 QUARTER_HOUR_SECONDS = 900
+_COUNTS = ["n_events", "n_plays", "n_errors", "n_users"]
 
 
 class HourlyTraffic(LedgerJob):
-    """Events, plays, errors and exact distinct users per hour and plan. Resends count once."""
+    """Events, plays, errors and exact distinct users per hour and plan. Resends count once.
+
+    A batch's new events are added to the stored totals, and so are the users whom it is the first
+    to show in an hour and plan. No earlier event is counted again.
+    """
 
     ledger_columns = (
         f"{FINGERPRINT}, ts bigint, level string, user_id int, is_play boolean,"
@@ -34,11 +43,12 @@ class HourlyTraffic(LedgerJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
+        self.visitors = Ledger(spark, f"{location}/users", "ts bigint, level string, user_id int")
         self.totals = DailySummary(
             spark,
             f"{location}/totals",
             "hour_start timestamp_ntz, level string, n_events bigint, n_plays bigint,"
-            " n_errors bigint, n_users bigint",
+            " n_errors bigint, n_users bigint, last_batch bigint",
             F.col("hour_start").cast("date"),
         )
 
@@ -52,25 +62,42 @@ class HourlyTraffic(LedgerJob):
             (F.col("status") >= FIRST_ERROR_STATUS).alias("is_error"),
         )
 
-    def restate(self, days: set[date]) -> None:
-        self.totals.replace_days(
-            self.ledger.read_days(days)
-            .groupBy(event_hour_start().alias("hour_start"), "level")
-            .agg(
-                F.count("*").alias("n_events"),
-                F.count_if("is_play").alias("n_plays"),
-                F.count_if("is_error").alias("n_errors"),
-                F.count_distinct("user_id").alias("n_users"),
-            )
+    def restate(self, gain: Gain) -> None:
+        self.totals.settle()
+        stored = self.totals.read_days(gain.days)
+        if not stored.where(F.col("last_batch") == gain.batch_no).isEmpty():
+            return
+        hour = (floor_div(event_second(), HOUR_SECONDS) * HOUR_MS).alias("ts")
+        present = gain.rows.select(hour, "level", "user_id").dropna(subset="user_id")
+        key = [event_hour_start().alias("hour_start"), "level"]
+        users = self.visitors.admit(present, gain.batch_no).rows
+        events = gain.rows.select(
+            *key,
+            F.lit(1).alias("n_events"),
+            F.col("is_play").cast("int").alias("n_plays"),
+            F.col("is_error").cast("int").alias("n_errors"),
+            F.col("batch_no").alias("last_batch"),
         )
+        sums = [total(name).alias(name) for name in _COUNTS]
+        totals = (
+            stored.unionByName(events, allowMissingColumns=True)
+            .unionByName(users.select(*key, F.lit(1).alias("n_users")), allowMissingColumns=True)
+            .groupBy("hour_start", "level")
+            .agg(*sums, F.max("last_batch").alias("last_batch"))
+        )
+        self.totals.rewrite_days(totals, gain.days)
 
     def result(self) -> DataFrame:
         """The stored totals."""
-        return self.totals.read()
+        return self.totals.read().drop("last_batch")
 
 
 class TrendingSongs(LedgerJob):
-    """The most played songs of every hour that starts at a quarter hour. Resends count once."""
+    """The most played songs of every hour that starts at a quarter hour. Resends count once.
+
+    Counts only rise, so a song can enter a chart only through a new play in that hour. Just those
+    songs are counted again, and ranked together with the stored chart.
+    """
 
     ledger_columns = f"{FINGERPRINT}, ts bigint, artist string, song string"
 
@@ -88,20 +115,36 @@ class TrendingSongs(LedgerJob):
         named_plays = stream.where(is_play()).dropna(subset=["artist", "song"])
         return named_plays.select(*fingerprint(), "ts", "artist", "song")
 
-    def restate(self, days: set[date]) -> None:
+    def restate(self, gain: Gain) -> None:
+        def shifted(rows: DataFrame, earliest: int, latest: int) -> DataFrame:
+            quarters = F.sequence(F.col("quarter") + earliest, F.col("quarter") + latest)
+            return rows.withColumn("quarter", F.explode(quarters))
+
         # A day's last windows reach into the next day.
-        chart_days = with_adjacent(days, -1)
-        quarter = floor_div(F.col("ts"), QUARTER_HOUR_SECONDS * SECOND_MS) * QUARTER_HOUR_SECONDS
-        window = F.window("quarter", "1 hour", f"{QUARTER_HOUR_SECONDS} seconds")
-        plays = (
-            self.ledger.read_days(with_adjacent(chart_days, 1))
-            .withColumn("quarter", from_epoch_seconds(quarter))
-            .groupBy(window["start"].alias("window_start"), "artist", "song")
+        chart_days = with_adjacent(gain.days, -1)
+        key = ["quarter", "artist", "song"]
+        quarter = floor_div(F.col("ts"), QUARTER_HOUR_SECONDS * SECOND_MS)
+        new, known = (
+            rows.withColumn("quarter", quarter).select(*key)
+            for rows in (gain.rows, self.ledger.read_days(with_adjacent(gain.days, 1) | chart_days))
+        )
+        nearby = rows_matching(known, shifted(new, -3, 3), 7 * gain.size, key)
+        window_start = from_epoch_seconds(F.col("quarter") * QUARTER_HOUR_SECONDS)
+        counted = (
+            shifted(nearby, -3, 0)
+            .groupBy(window_start.alias("window_start"), "artist", "song")
             .agg(F.count("*").alias("n_plays"))
             .where(is_among(self.charts.day, chart_days))
         )
+        self.charts.settle()
+        contenders = (
+            counted.unionByName(self.charts.read_days(chart_days).drop("rank"))
+            .groupBy("window_start", "artist", "song")
+            .agg(F.max("n_plays").alias("n_plays"))
+        )
         order = [F.desc("n_plays"), "artist", "song"]
-        self.charts.replace_days(top_per_group(plays, ["window_start"], order, self.size))
+        charts = top_per_group(contenders, ["window_start"], order, self.size)
+        self.charts.rewrite_days(charts, chart_days)
 
     def result(self) -> DataFrame:
         """The stored charts."""

@@ -1,18 +1,19 @@
 """Per-user timelines from the event stream: visits, and the run-up to upgrades."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.events import PLAY_PAGE, SUBMIT_UPGRADE_PAGE, is_play
 from starmart.functions.fingerprints import FINGERPRINT, fingerprint
-from starmart.functions.times import MINUTE_MS, filing_date, floor_div, is_among
+from starmart.functions.times import MINUTE_MS, floor_div
 from starmart.operators.activity import user_events
+from starmart.operators.joins import likely_partners, rows_matching, rows_not_in
 from starmart.sources.inputs import stream_input
-from starmart.storage.scratch import output_location
-from starmart.storage.tables import DailyTable
+from starmart.storage.ledger import Gain
+from starmart.storage.revisions import RevisedTable
+from starmart.storage.scratch import materialize, output_location
 from starmart.streaming.job import LedgerJob, with_adjacent
 
 VISIT_GAP_MS = 30 * MINUTE_MS
@@ -22,19 +23,20 @@ RUN_UP_MS = 30 * MINUTE_MS
 class Visits(LedgerJob):
     """Each user's visits: events with no more than half an hour between them.
 
-    Visits are stored cut at midnight, so that a late event changes one day only, and are joined
-    up again when read.
+    Visits are stored cut at midnight, so that a late event changes one day of one user only, and
+    are joined up again when read.
     """
 
     ledger_columns = f"{FINGERPRINT}, ts bigint, user_id int, is_play boolean"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.daily_visits = DailyTable(
+        self.daily_visits = RevisedTable(
             spark,
             f"{location}/daily_visits",
-            "user_id int, start_ts bigint, end_ts bigint, n_events bigint, n_plays bigint",
-            filing_date("start_ts"),
+            "user_id int, day date, start_ts bigint, end_ts bigint, n_events bigint,"
+            " n_plays bigint",
+            ["user_id", "day"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,12 +44,13 @@ class Visits(LedgerJob):
             *fingerprint(), "ts", "user_id", is_play().alias("is_play")
         )
 
-    def restate(self, days: set[date]) -> None:
+    def restate(self, gain: Gain) -> None:
+        user_day = self.daily_visits.key
         # Events of one half hour always share a visit, so even the busiest user is reduced to
         # 48 rows a day before anything is sorted.
         half_hours = (
-            self.ledger.read_days(days)
-            .groupBy("user_id", "day", floor_div(F.col("ts"), VISIT_GAP_MS))
+            rows_matching(self.ledger.read_days(gain.days), gain.rows, gain.size, user_day)
+            .groupBy(*user_day, floor_div(F.col("ts"), VISIT_GAP_MS))
             .agg(
                 F.min("ts").alias("start_ts"),
                 F.max("ts").alias("end_ts"),
@@ -55,7 +58,7 @@ class Visits(LedgerJob):
                 F.count_if("is_play").alias("n_plays"),
             )
         )
-        self.daily_visits.replace_days(_join_pieces(half_hours, ["user_id", "day"]))
+        self.daily_visits.revise(_join_pieces(half_hours, user_day))
 
     def result(self) -> DataFrame:
         """All visits, those still open included."""
@@ -87,11 +90,11 @@ class PlaysBeforeUpgrade(LedgerJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.links = DailyTable(
+        self.links = RevisedTable(
             spark,
             f"{location}/links",
             "user_id int, upgrade_ts bigint, play_ts bigint, artist string, song string",
-            filing_date("upgrade_ts"),
+            ["user_id", "upgrade_ts"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -102,25 +105,31 @@ class PlaysBeforeUpgrade(LedgerJob):
             *(F.when(is_play(), F.col(name)).alias(name) for name in ("artist", "song")),
         )
 
-    def restate(self, days: set[date]) -> None:
+    def restate(self, gain: Gain) -> None:
+        # The run-up lies within two half hours of the clock, which makes these equality joins.
+        slot, half_hour = ["user_id", "half_hour"], floor_div(F.col("ts"), RUN_UP_MS)
+
+        def with_neighbour(rows: DataFrame, step: int) -> DataFrame:
+            return rows.withColumn("half_hour", F.explode(F.array(half_hour, half_hour + step)))
+
         # Plays shortly before midnight serve the next day's upgrades.
-        upgrade_days = with_adjacent(days, 1)
-        events = self.ledger.read_days(with_adjacent(upgrade_days, -1))
-        half_hour = floor_div(F.col("ts"), RUN_UP_MS).alias("half_hour")
-        plays = events.where("is_play").select(
-            "user_id", half_hour, F.col("ts").alias("play_ts"), "artist", "song"
-        )
-        upgrades = events.where(~F.col("is_play") & is_among(F.col("day"), upgrade_days)).select(
-            "user_id", half_hour, F.col("ts").alias("upgrade_ts")
-        )
-        # The run-up lies within two half hours of the clock, which makes this an equality join.
-        reach = F.explode(F.array(F.col("half_hour") - 1, F.col("half_hour")))
-        matches = (
-            plays.join(upgrades.withColumn("half_hour", reach), ["user_id", "half_hour"])
-            .where((F.col("upgrade_ts") - F.col("play_ts")).between(1, RUN_UP_MS))
-            .drop("half_hour")
+        days = with_adjacent(gain.days, 1) | with_adjacent(gain.days, -1)
+        events = self.ledger.read_days(days).withColumn("half_hour", half_hour)
+        touched = with_neighbour(gain.rows, 1)
+        affected = rows_matching(events.where("NOT is_play"), touched, 2 * gain.size, slot)
+        upgrades = materialize(affected.select("user_id", "ts", F.col("ts").alias("upgrade_ts")))
+        if not (n_upgrades := upgrades.count()):
+            return
+        reach = with_neighbour(upgrades, -1).drop("ts")
+        matches = materialize(
+            likely_partners(events.where("is_play"), reach, 2 * n_upgrades, slot)
+            .join(reach, slot)
+            .where((F.col("upgrade_ts") - F.col("ts")).between(1, RUN_UP_MS))
+            .select(*self.links.key, F.col("ts").alias("play_ts"), "artist", "song")
         )
-        self.links.replace_days(upgrades.join(matches, ["user_id", "upgrade_ts"], "left"))
+        served = matches.select(*self.links.key).distinct()
+        unserved = rows_not_in(upgrades.drop("ts"), served, self.links.key)
+        self.links.revise(matches.unionByName(unserved, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
         """The stored links."""

@@ -11,6 +11,7 @@ from starmart.jobs import JOBS
 from starmart.schemas import LOGDATA
 from starmart.sources.path_map import read_path_map
 from starmart.sources.records import stream_lines
+from starmart.storage.ledger import Ledger
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.lateness import LateEventRouter, stream_late_event_routing
 from starmart.streaming.loading import LogIngest, SongplayLoad
@@ -18,6 +19,7 @@ from starmart.streaming.plan_changes import PlanChanges
 from starmart.streaming.traffic import HourlyTraffic, TrendingSongs
 from starmart.streaming.users import PlaysBeforeUpgrade, Visits
 from tests.support import (
+    NOON,
     assert_same_rows,
     data_files,
     defined_rows,
@@ -115,20 +117,59 @@ def test_a_late_play_serves_an_upgrade_of_the_next_day(spark, tmp_path):
     assert linked == [(7, midnight, midnight - 1, "Band", "Tune")]
 
 
-def test_closed_hours_never_change(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("kind", "table"),
+    [
+        (Visits, "daily_visits"),
+        (PlaysBeforeUpgrade, "links"),
+        (PlanChanges, "runs"),
+        (HourlyTraffic, "totals"),
+        (TrendingSongs, "charts"),
+    ],
+)
+def test_a_batch_costs_what_it_brings(spark, tmp_path, monkeypatch, kind, table):
+    def apply(batch_id: int, events: list[dict]) -> list[str]:
+        before = data_files(tmp_path)
+        job.process(job.prepare(frame(spark, LOGDATA, events)), batch_id)
+        return list(map(str, data_files(tmp_path) - before))
+
+    job = kind(spark, str(tmp_path))
+    history = [
+        event(userid=user, ts=NOON + weeks * 168 * HOUR_MS + delay, page=page)
+        for user in "78"
+        for weeks in (-1, 0, 1)
+        for delay, page in enumerate(["NextSong", "Submit Upgrade"])
+    ]
+    apply(0, history)
+    assert apply(1, history) == []
+
+    days_read, read_days = set(), Ledger.read_days
+    monkeypatch.setattr(
+        Ledger, "read_days", lambda ledger, days: days_read.update(days) or read_days(ledger, days)
+    )
+    late = event(ts=NOON - 1, level="paid")
+    written = [file for file in apply(2, [late]) if f"/{table}/" in file]
+    assert {str(day) for day in days_read} <= {"2024-11-03", "2024-11-04", "2024-11-05"}
+    if "user_id" in (restated := spark.read.parquet(*written)).columns:
+        assert {row.user_id for row in restated.collect()} == {7} and restated.count() <= 3
+    else:
+        assert all("utc_day=2024-11-04" in file for file in written)
+
+
+def test_deliveries_in_parts_close_hours_for_good(spark, awkward_dir, tmp_path, monkeypatch):
     rows = table_dicts(awkward_dir, "log_batches")
     router = LateEventRouter(spark, str(tmp_path / "late_event_routing"))
 
-    def run():
-        return stream_late_event_routing(spark, str(tmp_path / "inbox"), str(tmp_path))
+    def run(finished: bool = False):
+        return stream_late_event_routing(spark, str(tmp_path / "inbox"), str(tmp_path), finished)
 
     closed: set[Path] = set()
     for number in sorted({row["batch_no"] for row in rows}):
         delivery = [row for row in rows if row["batch_no"] == number]
-        deliver(tmp_path / "inbox", "log_batches", number, delivery)
-        if closed:
-            crash_after(monkeypatch, LateEventRouter, "process", run)
-        hours = rows_of(run())
+        deliver(tmp_path / "inbox", "log_batches", 2 * number, delivery[::2])
+        crash_after(monkeypatch, LateEventRouter, "process", run)
+        deliver(tmp_path / "inbox", "log_batches", 2 * number + 1, delivery[1::2])
+        hours = rows_of(run(finished=number == 5))
         assert closed <= data_files(router.closed_hours.location)
         closed = data_files(router.closed_hours.location)
 
