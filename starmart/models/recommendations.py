@@ -1,16 +1,18 @@
-"""Recommend artists from what other sessions play next to the artists that a user likes.
+"""Recommend the artists that listeners of the same taste play.
 
-A user's score for an artist is the chance of reaching it in one step from their own artists,
-plus a share of its overall popularity. Every step's probability is lowered by a fixed discount,
-as in a back-off language model. That removes chance neighbours, and leaves each artist fewer
-than 1 / DISCOUNT of them, so scoring grows with the listening and not with users times artists.
+All play counts are factorised, and listeners whose factors point the same way form a taste group.
+Each group has a chart of all artists, so no artist is ever out of reach, and the work grows with
+the listening and with groups times artists, but not with users times artists.
 """
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.times import play_date
-from starmart.mining.transitions import neighbours, transitions
 from starmart.models.holdout import first_held_out_day
 from starmart.operators.joins import lookup, rows_not_in
 from starmart.operators.ranking import top_per_group, with_position
@@ -18,76 +20,81 @@ from starmart.plans.star import read_songplays
 from starmart.storage.scratch import materialize
 
 HELD_OUT_DAYS = 14
-DISCOUNT = 0.01
-# Added to an artist's steps, so that a few plays don't make a confident prediction.
-PRIOR_STEPS = 10
-POPULARITY_WEIGHT = 0.3
+# Each group counts as having this many further members with everybody's taste.
+PRIOR_LISTENERS = 50
 
 
-def related_artists(songplays: DataFrame) -> DataFrame:
-    """The fitted model: the discounted ``chance`` of a step from ``source`` to ``target``."""
-    steps = neighbours(transitions(songplays, "sp_artist_id"))
-    leaving = steps.groupBy("source").agg(F.sum("weight").alias("all_steps"))
-    chance = F.col("weight") / (F.col("all_steps") + PRIOR_STEPS) - DISCOUNT
-    return (
-        lookup(steps, leaving, ["source"])
-        .select("source", "target", chance.alias("chance"))
-        .where(F.col("chance") > 0)
-    )
+def taste_groups(heard: DataFrame, n_groups: int, n_factors: int = 12, seed: int = 1) -> DataFrame:
+    """Each user's ``taste``, a group number, from their ``liking`` of each ``artist_no``."""
+    if heard.isEmpty():
+        return heard.select("user_id", F.lit(0).alias("taste"))
+    n_blocks = heard.sparkSession.sparkContext.defaultParallelism
+    factorisation = ALS(
+        userCol="user_id",
+        itemCol="artist_no",
+        ratingCol="liking",
+        implicitPrefs=True,
+        rank=n_factors,
+        maxIter=6,
+        seed=seed,
+    ).setNumBlocks(n_blocks)
+    factors = materialize(factorisation.fit(heard).userFactors)
+    # A fixed order of the rows lets k-means draw the same start every time.
+    in_order = factors.repartition(n_blocks, "id").sortWithinPartitions("id")
+    vectors = in_order.select("id", array_to_vector(F.col("features")).alias("factors"))
+    directions = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
+    groups = KMeans(k=n_groups, initMode="random", maxIter=10, seed=seed).fit(directions)
+    assigned = groups.transform(directions).select("id", "prediction")
+    return materialize(assigned.toDF("user_id", "taste"))
+
+
+def group_charts(tastes: DataFrame, artists: DataFrame, n_groups: int) -> DataFrame:
+    """For each taste and artist a ``score``, the smoothed share of the group that plays them."""
+    members = tastes.groupBy("taste").agg(F.count_distinct("user_id").alias("n_members"))
+    fans = tastes.groupBy("taste", "artist_id").agg(F.count("*").alias("n_fans"))
+    popularity = F.col("listeners") / members.agg(F.sum("n_members")).scalar()
+    smoothed = F.coalesce("n_fans", F.lit(0)) + PRIOR_LISTENERS * popularity
+    entries = artists.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    scored = lookup(entries, members, ["taste"]).join(fans, ["taste", "artist_id"], "left")
+    score = (smoothed / (F.col("n_members") + PRIOR_LISTENERS)).alias("score")
+    charts = materialize(scored.select("taste", "artist_id", score))
+    return with_position(charts, [F.desc("score"), "artist_id"], within=["taste"])
 
 
-def recommend_artists(songplays: DataFrame, size: int = 10) -> DataFrame:
+def recommend_artists(songplays: DataFrame, size: int = 10, n_groups: int = 24) -> DataFrame:
     """Each user's ``size`` best-scoring artists among those that only others have played."""
+    pair = ["user_id", "artist_id"]
     heard = materialize(
         songplays.dropna(subset="sp_artist_id")
-        .groupBy(
-            F.col("sp_user_id").cast("int").alias("user_id"),
-            F.col("sp_artist_id").alias("artist_id"),
-        )
-        .agg(F.log1p(F.count("*")).alias("liking"))
-    )
-    users = heard.groupBy("user_id").agg(
-        F.count("*").alias("n_heard"), F.sum("liking").alias("all_liking")
+        .groupBy(F.col("sp_user_id").cast("int"), "sp_artist_id")
+        .agg(F.log1p(F.count("*")))
+        .toDF(*pair, "liking")
     )
-    by_popularity = with_position(
-        heard.groupBy("artist_id").agg(F.count("*").alias("listeners")),
-        [F.desc("listeners"), "artist_id"],
-    )
-
-    related = related_artists(songplays).withColumnRenamed("source", "artist_id")
-    tastes = lookup(heard, users, ["user_id"])
-    reached = lookup(tastes, related, ["artist_id"]).select(
-        "user_id",
-        F.col("target").alias("artist_id"),
-        (F.col("liking") / F.col("all_liking") * F.col("chance")).alias("affinity"),
-    )
-    # An artist that is not reached scores by popularity alone.
-    popular = _popular_candidates(tastes, by_popularity, size).withColumn("affinity", F.lit(0.0))
-    pair = ["user_id", "artist_id"]
-    candidates = reached.union(popular).groupBy(*pair).agg(F.sum("affinity").alias("affinity"))
-
-    popularity = F.col("listeners") / heard.agg(F.count("*")).scalar()
-    scored = lookup(rows_not_in(candidates, heard, pair), by_popularity, ["artist_id"]).select(
-        *pair, (F.col("affinity") + POPULARITY_WEIGHT * popularity).alias("score")
+    listeners = heard.groupBy("artist_id").agg(F.count("*").alias("listeners"))
+    artists = with_position(listeners, ["artist_id"], "artist_no")
+    users = taste_groups(lookup(heard, artists, ["artist_id"]), n_groups).join(
+        heard.groupBy("user_id").agg(F.count("*").alias("n_heard")), "user_id"
     )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "artist_id"], size)
+    tastes = materialize(lookup(heard, users, ["user_id"]))
+    candidates = _chart_candidates(tastes, group_charts(tastes, artists, n_groups), size)
+    best = top_per_group(rows_not_in(candidates, heard, pair), ["user_id"], ["position"], size)
     return best.select("user_id", "rank", "artist_id", "score")
 
 
-def _popular_candidates(tastes: DataFrame, by_popularity: DataFrame, size: int) -> DataFrame:
-    """Pairs of user and artist that include each user's ``size`` most popular unheard artists.
+def _chart_candidates(tastes: DataFrame, charts: DataFrame, size: int) -> DataFrame:
+    """Entries of each user's chart that include its first ``size`` artists they have not heard.
 
-    Those lie among the chart's first ``n_heard`` + ``size``, each at most ``size`` places behind
-    the top or behind an artist whom the user has heard. No user's places are listed in one piece.
+    Those lie among the first ``n_heard`` + ``size``, each at most ``size`` places behind the top
+    or behind an artist whom the user has heard. No user's places are listed in one piece.
     """
     position = F.col("position")
-    heard_places = lookup(tastes, by_popularity, ["artist_id"]).select(
-        "user_id", F.when(position < F.col("n_heard") + size, position).alias("position")
+    heard_places = lookup(tastes, charts, ["taste", "artist_id"]).select(
+        "user_id", "taste", F.when(position < F.col("n_heard") + size, position).alias("position")
     )
     starts = heard_places.withColumn("position", F.explode(F.array(F.lit(0), position))).dropna()
     behind = F.explode(F.sequence(position + 1, position + size))
-    places = starts.distinct().withColumn("position", behind)
-    return lookup(places, by_popularity, ["position"]).select("user_id", "artist_id")
+    places = starts.distinct().withColumn("position", behind).distinct()
+    return lookup(places, charts, ["taste", "position"])
 
 
 def artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

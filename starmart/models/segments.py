@@ -1,7 +1,5 @@
 """Cluster listeners by the hours of the day at which they listen."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,7 @@ from starmart.storage.scratch import materialize
 HOURS = range(24)
 # The share of listeners that may be left nearer to another segment's centre than to their own.
 TOLERATED_STRAYS = 0.005
-_MAX_CORRECTIONS = 100
-# Spark's k-means fails if its start draws fewer different points than it needs centres.
-_MIN_PROFILES_TO_FIT = 32
+_MAX_ITERATIONS = 100
 
 Centres = list[list[float]]
 
@@ -29,18 +25,19 @@ def hour_profiles(songplays: DataFrame) -> DataFrame:
     )
 
 
-def segment_listeners(songplays: DataFrame, n_segments: int = 4, seed: int = 1) -> DataFrame:
+def segment_listeners(songplays: DataFrame, n_segments: int = 4) -> DataFrame:
     """Each user's k-means ``segment``, and their squared ``distance`` from its mean profile.
 
-    The fitted model can stop early or leave a segment empty. Its centres are therefore corrected
-    until they are the means of their members and as many segments as possible are in use.
+    The centres start as equal parts of the day. Lloyd's iteration moves them until they are the
+    means of their members, and an empty segment starts again from the worst served profile.
     """
     profiles = materialize(hour_profiles(songplays))
-    centres = _first_centres(profiles, n_segments, seed)
-    if not centres:
+    share = n_segments / len(HOURS)
+    centres = [[share * (int(hour * share) == n) for hour in HOURS] for n in range(n_segments)]
+    if profiles.isEmpty():
         return _with_segments(profiles, F.lit(0), F.lit(0.0))
 
-    for _ in range(_MAX_CORRECTIONS):
+    for _ in range(_MAX_ITERATIONS):
         means = _segment_means(profiles, centres)
         all_in_use = len(means) == len(centres)
         if all_in_use and _stray_share(profiles, centres, means) <= TOLERATED_STRAYS:
@@ -51,16 +48,7 @@ def segment_listeners(songplays: DataFrame, n_segments: int = 4, seed: int = 1)
                 return _with_segments(profiles, segment, distance)
             means.append(unserved)
         centres = means
-    raise RuntimeError(f"the segments did not settle in {_MAX_CORRECTIONS} corrections")
-
-
-def _first_centres(profiles: DataFrame, n_segments: int, seed: int) -> Centres:
-    different = profiles.select("profile").distinct().limit(_MIN_PROFILES_TO_FIT).collect()
-    if len(different) < _MIN_PROFILES_TO_FIT:
-        return sorted(profile for (profile,) in different)[:n_segments]
-    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=5e-4).fit(vectors)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    raise RuntimeError(f"the segments did not settle in {_MAX_ITERATIONS} iterations")
 
 
 def _with_segments(profiles: DataFrame, segment: Column, distance: Column) -> DataFrame:

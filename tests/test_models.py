@@ -29,7 +29,7 @@ from tests.support import (
 )
 
 # The sample log ends on 2025-01-12.
-LAST_DAYS = millis("2025-01-07 00:00")
+LAST_FORTNIGHT, LAST_WEEK = millis("2024-12-30 00:00"), millis("2025-01-06 00:00")
 USER_OUTCOMES = """
     SELECT user_id,
            NOT bool_or(held_out),
@@ -118,11 +118,17 @@ def test_recommendations(spark, data_dir, large_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "actual"), [(churn_prediction, "churned"), (hourly_traffic_forecast, "n_plays")]
+    ("job", "actual", "start"),
+    [
+        (churn_prediction, "churned", LAST_FORTNIGHT),
+        (upgrade_propensity, "upgraded", LAST_FORTNIGHT),
+        (artist_recommendations, "", LAST_FORTNIGHT),
+        (hourly_traffic_forecast, "n_plays", LAST_WEEK),
+    ],
 )
-def test_predictions_ignore_the_held_out_days(spark, sample_dir, tmp_path, job, actual):
+def test_predictions_ignore_the_held_out_days(spark, sample_dir, tmp_path, job, actual, start):
     log = table_dicts(sample_dir, "logdata")
-    thinned = [row for row in log if row["ts"] < LAST_DAYS or row["userid"] == "42"]
+    thinned = [row for row in log if row["ts"] < start or row["userid"] == "42"]
     altered = write_tables(tmp_path, logdata=thinned, songs=table_dicts(sample_dir, "songs"))
     assert len(thinned) < len(log)
     assert_same_rows(job(spark, altered).drop(actual), job(spark, sample_dir).drop(actual))
