@@ -17,23 +17,33 @@ _MOVING_PERCENT = 70
 
 
 def modular_communities(
-    edges: DataFrame, max_levels: int = 8, moves_per_level: int = 3, min_gain: float = 0.05
+    edges: DataFrame, max_levels: int = 20, moves_per_level: int = 20, min_gain: float = 0.03
 ) -> DataFrame:
     """Give each ``node`` a ``community``, named after one of its nodes.
 
     ``edges`` has ``source``, ``target`` and ``weight``, lists each edge in both directions, and
-    has an edge from every node to itself, of weight 0 if there is no other. Contraction stops at
-    the first level that raises modularity by less than ``min_gain``.
+    has an edge from every node to itself, of weight 0 if there is no other. Moving stops when all
+    nodes together could raise modularity by less than ``min_gain``, and contraction at the first
+    level that gains less. ``converged`` is false if one of the two limits was reached before that.
     """
     graph = finest = _with_degrees(edges)
     all_weight = graph.agg(F.sum("weight")).first()[0]
     assigned = _each_alone(graph)
     if not all_weight:
-        return assigned.select("node", "community")
+        return assigned.select("node", "community", F.lit(True).alias("converged"))
+
+    quality, settled = _modularity(graph, all_weight), []
+
+    def move(graph: DataFrame, assigned: DataFrame, seed: int) -> DataFrame:
+        for number in range(moves_per_level):
+            assigned, possible_gain = _move_nodes(graph, assigned, all_weight, seed, number)
+            if possible_gain < min_gain:
+                break
+        settled.append(possible_gain < min_gain)
+        return assigned
 
-    quality = _modularity(graph, all_weight)
     for level in range(max_levels):
-        grouped = _move_nodes(graph, _each_alone(graph), all_weight, moves_per_level, level)
+        grouped = move(graph, _each_alone(graph), level)
         graph = _contract(graph, grouped)
         gain = _modularity(graph, all_weight) - quality
         if gain > 0:
@@ -44,8 +54,9 @@ def modular_communities(
             )
         if gain < min_gain:
             break
-    refined = _move_nodes(finest, materialize(assigned), all_weight, moves_per_level, max_levels)
-    return refined.select("node", "community")
+    refined = move(finest, materialize(assigned), max_levels)
+    converged = all(settled) and gain < min_gain
+    return refined.select("node", "community", F.lit(converged).alias("converged"))
 
 
 def _with_degrees(edges: DataFrame) -> DataFrame:
@@ -65,33 +76,36 @@ def _modularity(graph: DataFrame, all_weight: float) -> float:
 
 
 def _move_nodes(
-    graph: DataFrame, assigned: DataFrame, all_weight: float, passes: int, seed: int
-) -> DataFrame:
-    """Let a changing share of the nodes join the community that pulls them most."""
+    graph: DataFrame, assigned: DataFrame, all_weight: float, *seeds: int
+) -> tuple[DataFrame, float]:
+    """Let a random share of the nodes join the community that pulls them most.
+
+    Also returns the modularity that the best moves of all nodes promised, each taken alone.
+    """
     is_loop = F.col("source") == F.col("target")
     others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     pull = F.col("weight") - F.col("degree") * others_volume / all_weight
-    for number in range(passes):
-        volumes = assigned.groupBy("community").agg(F.sum("degree").alias("volume"))
-        targets = lookup(assigned, volumes, ["community"]).select(
-            F.col("node").alias("target"), "community", "volume"
-        )
-        lot = F.pmod(F.xxhash64("source", F.lit(seed), F.lit(number)), 100)
-        choice = F.when(lot < _MOVING_PERCENT, best_by(F.col("community"), pull)).otherwise(
-            F.max(F.when(F.col("is_own"), F.col("community")))
-        )
-        assigned = materialize(
-            lookup(graph, targets, ["target"])
-            .groupBy("source", "degree", "community", "volume")
-            .agg(
-                F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("weight"),
-                F.bool_or(is_loop).alias("is_own"),
-            )
-            .groupBy("source", "degree")
-            .agg(choice.alias("community"))
-            .withColumnRenamed("source", "node")
+    volumes = assigned.groupBy("community").agg(F.sum("degree").alias("volume"))
+    targets = lookup(assigned, volumes, ["community"]).select(
+        F.col("node").alias("target"), "community", "volume"
+    )
+    advantage = F.max(pull) - F.max(F.when(F.col("is_own"), pull))
+    is_drawn = F.pmod(F.xxhash64("source", *map(F.lit, seeds)), 100) < _MOVING_PERCENT
+    choice = F.when(is_drawn & (advantage > 0), best_by(F.col("community"), pull)).otherwise(
+        F.max(F.when(F.col("is_own"), F.col("community")))
+    )
+    moved = materialize(
+        lookup(graph, targets, ["target"])
+        .groupBy("source", "degree", "community", "volume")
+        .agg(
+            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("weight"),
+            F.bool_or(is_loop).alias("is_own"),
         )
-    return assigned
+        .groupBy("source", "degree")
+        .agg(choice.alias("community"), advantage.alias("advantage"))
+        .withColumnRenamed("source", "node")
+    )
+    return moved.drop("advantage"), 2 * moved.agg(F.sum("advantage")).first()[0] / all_weight
 
 
 def _contract(graph: DataFrame, assigned: DataFrame) -> DataFrame:

@@ -154,7 +154,10 @@ def test_planted_communities_are_recovered(spark):
     edges += [(0, 6, 1), (7, 12, 1), (13, 18, 1)]
     edges += [(b, a, weight) for a, b, weight in edges] + [(node, node, 0) for node in range(25)]
     members: dict[int, set[int]] = {}
-    for node, community in rows_of(modular_communities(frame(spark, EDGES, edges))):
+    graph = frame(spark, EDGES, edges)
+    assert not modular_communities(graph, max_levels=1, moves_per_level=1).first().converged
+    for node, community, converged in rows_of(modular_communities(graph)):
+        assert converged
         members.setdefault(community, set()).add(node)
     assert sorted(members.values(), key=min) == [*map(set, cliques), {24}]
 
