@@ -11,9 +11,11 @@ from starmart.functions.aggregates import best_by, total
 from starmart.functions.events import PAID
 from starmart.functions.times import event_date, week_start
 from starmart.operators.activity import user_events, user_plays
+from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_per_group
 from starmart.plans.star import read_songplays, read_star
 from starmart.sources.inputs import read_input
+from starmart.storage.scratch import materialize
 
 # The days for which a visit keeps a user daily, weekly and monthly active.
 ACTIVE_DAYS = {"dau": 1, "wau": 7, "mau": 28}
@@ -176,3 +178,33 @@ def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_by_gender_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break plays down by the listener's gender and plan."""
     return plays_by_demographic(**read_star(spark, data_dir, "songplays", "users"))
+
+
+def device_plays(songplays: DataFrame) -> DataFrame:
+    """Plays, users and sessions by plan, and by the system and device in the user agent.
+
+    The agent ``Abc/1.2 (DefOS 9; phone) Ghi/3`` has the system ``DefOS`` and the device ``phone``.
+    """
+    platform = F.regexp_extract("sp_user_agent", r"\(([^)]*)\)", 1)
+    system, device = (F.trim(F.split_part(platform, F.lit(";"), F.lit(n))) for n in (1, 2))
+    kind = {
+        "level": F.col("sp_level"),
+        "os": F.nullif(F.substring_index(system, " ", 1), F.lit("")),
+        "device": F.nullif(device, F.lit("")),
+    }
+    counted = materialize(
+        songplays.withColumns(kind)
+        .groupBy(*kind, "sp_user_id")
+        .agg(F.count("*").alias("plays"), F.count_distinct("sp_session_id").alias("sessions"))
+        .groupBy(*kind)
+        .agg(F.sum("plays"), F.count("*"), F.sum("sessions"))
+        .toDF(*kind, "n_plays", "n_users", "n_sessions")
+    )
+    per_level = counted.groupBy("level").agg(F.sum("n_plays").alias("all_plays"))
+    share = (F.col("n_plays") / F.col("all_plays")).alias("share")
+    return lookup(counted, per_level, ["level"]).select(*counted.columns, share)
+
+
+def plays_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which operating systems and devices the listeners on each plan play on."""
+    return device_plays(read_songplays(spark, data_dir, omit=["sp_location"]))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.events import FREE, PAID, SUBMIT_UPGRADE_PAGE, UPGRADE_PAGE, is_play
-from starmart.functions.times import SECOND_MS, event_date
+from starmart.functions.times import HOUR_MS, SECOND_MS, event_date, floor_div
 from starmart.operators.activity import SESSION, user_events, user_plays
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
@@ -24,10 +24,29 @@ def levels_over_time(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
 
 
+def possible_run_starts(events: DataFrame) -> DataFrame:
+    """Of ``levels_over_time``, the first instant in each hour and those that change the level.
+
+    The events are shuffled once, by user and hour. An hour on one plan leaves a single row.
+    """
+    user_hour = ["user_id", "hour"]
+    before = F.lag("level").over(Window.partitionBy(*user_hour).orderBy("ts"))
+    return (
+        events.select("user_id", "ts", "level", floor_div(F.col("ts"), HOUR_MS).alias("hour"))
+        .repartition(*user_hour)
+        .groupBy(*user_hour, "ts")
+        .agg(F.max("level").alias("level"))
+        .withColumn("continues", F.col("level").eqNullSafe(before))
+        .where("NOT continues")
+        .select("user_id", "ts", "level")
+    )
+
+
 def level_history(logdata: DataFrame) -> DataFrame:
     """Each user's unbroken runs on one plan, as numbered intervals without gaps or overlaps."""
     user = ["user_id"]
-    levels = with_previous(levels_over_time(user_events(logdata)), user, ["level"])
+    candidates = possible_run_starts(user_events(logdata))
+    levels = with_previous(candidates, user, ["level"], slice_width=24 * HOUR_MS)
     starts = materialize(
         levels.where(~F.col("level").eqNullSafe(F.col("previous.level"))).drop("previous")
     )

@@ -43,7 +43,7 @@ def frequent_sets(
     by_rarity = lookup(memberships, frequent_items(memberships, min_baskets), ["item"]).select(
         "basket", F.struct("n_baskets", "item").alias("item")
     )
-    occurrences = _pair_occurrences(by_rarity, min_baskets, short_basket)
+    occurrences = materialize(_pair_occurrences(by_rarity, min_baskets, short_basket))
     pairs = materialize(_count_pairs(occurrences, min_baskets))
     found = [pairs.select(F.array("a", "b").alias("items"), "n_baskets")]
     branches = (
@@ -112,7 +112,7 @@ def _pair_occurrences(memberships: DataFrame, min_baskets: int, short_basket: in
     withheld = top_per_group(long, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
     short = rows_not_in(memberships, long_baskets, ["basket"])
     thinned = materialize(rows_not_in(long, withheld, membership).select(*membership))
-    met = _pairs_in_short_baskets(short).unionByName(_pairs_by_tile(thinned, short_basket))
+    met = materialize(_pairs_in_short_baskets(short).union(_pairs_by_tile(thinned, short_basket)))
 
     withheld_from = withheld.groupBy("item").agg(F.collect_list("basket"))
     pairs = _count_pairs(met, 1)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.analytics.sessions import session_summary
+from starmart.analytics.subscriptions import possible_run_starts
+from starmart.operators.activity import user_events
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_per_group, with_position
 from starmart.operators.sequences import with_next, with_running
@@ -74,6 +76,12 @@ def test_a_busy_users_timeline_is_spread_over_tasks(hot_log):
     assert max(map(largest_partition, (followed, counted))) < N_ROWS / 8
 
 
+def test_plan_history_shuffles_and_sorts_the_events_once(hot_log):
+    starts = possible_run_starts(user_events(hot_log))
+    assert [physical_plan(starts).count(step) for step in ("Exchange", "Window ")] == [1, 1]
+    assert starts.where("user_id = 7").count() == 24
+
+
 def test_a_busy_day_is_written_by_several_tasks(spark, hot_log, tmp_path):
     rows = match_plays(logged_plays(hot_log), recordings(frame(spark, SONGS, [])))
     fact = FactTable(spark, str(tmp_path / "songplays"))
