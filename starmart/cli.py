@@ -8,10 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.incremental.compaction import compact_days
+from starmart.incremental.erasure import Erasure
+from starmart.incremental.rollback import withdraw_load
 from starmart.jobs import JOBS
 from starmart.plans import refresh
+from starmart.plans.evolution import add_log_column, replay_quarantine, widen_log_column
 from starmart.plans.steps import StepFailed
 from starmart.quality.migration import compare_facts
+from starmart.schemas import text
 from starmart.session import build_session
 from starmart.settings import Settings
 from starmart.streaming.loading import follow_log
@@ -22,6 +26,10 @@ WAREHOUSE_COMMANDS = {
     "follow": "stream arriving log files into staging and the star schema",
     "rebuild": "build the star schema anew from staging, or resume a build that stopped",
     "compact": "merge the small files that loads have left in the fact table",
+    "erase": "remove the users named in a table of requests",
+    "withdraw": "take one load of the log back out of staging and the star schema",
+    "add-column": "give the staged log a text column that later loads fill",
+    "widen": "raise a byte limit of the staged log and load the quarantined lines that now fit",
     "refresh": "reset, load everything, build and report",
     "report": "count the tables and answer the business questions",
     "compare": "count per day how the fact table differs from another warehouse's",
@@ -67,6 +75,17 @@ def _run_warehouse_command(spark: SparkSession, arguments: argparse.Namespace) -
             return refresh.stored_row_counts(warehouse)
         case "compact":
             return compact_days(warehouse.published_star().fact)
+        case "erase":
+            return Erasure(warehouse, spark.read.parquet(arguments.requests)).run()
+        case "withdraw":
+            return withdraw_load(warehouse, arguments.load_no)
+        case "add-column":
+            column = text(arguments.column, arguments.max_bytes)
+            add_log_column(warehouse, column, arguments.json_path)
+            return warehouse.read("logdata").limit(0)
+        case "widen":
+            widen_log_column(warehouse, arguments.column, arguments.max_bytes)
+            return replay_quarantine(warehouse, settings)
         case "refresh":
             return refresh.refresh(warehouse, settings)
         case "report":
@@ -100,6 +119,15 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("query")
         if name == "compare":
             command.add_argument("export", help="Parquet folder with the other fact table's rows")
+        if name == "erase":
+            command.add_argument("requests", help="Parquet table with a column userid")
+        if name == "withdraw":
+            command.add_argument("load_no", type=int, help="as in staging/logdata/load_no=<n>")
+        if name in ("add-column", "widen"):
+            command.add_argument("column")
+            command.add_argument("max_bytes", type=int, help="the limit in UTF-8 bytes")
+        if name == "add-column":
+            command.add_argument("json_path", help="such as $['appVersion']")
         if name == "follow":
             command.add_argument("--every", help="keep running at this interval, e.g. '5 minutes'")
 

@@ -14,6 +14,7 @@ from starmart.analytics.charts import (
 )
 from starmart.analytics.listeners import (
     listening_streaks,
+    plays_by_device,
     plays_by_gender_and_level,
     rolling_active_users,
     user_listening_profile,
@@ -50,7 +51,9 @@ from starmart.incremental.dimensions import (
     song_dimension_merge,
     users_current_upsert,
 )
+from starmart.incremental.erasure import user_erasure
 from starmart.incremental.facts import incremental_fact_load, late_catalogue_backfill
+from starmart.incremental.rollback import delivery_rollback
 from starmart.mining.together import frequent_artist_sets, songs_played_together
 from starmart.mining.transitions import artist_communities, song_pagerank
 from starmart.models.embeddings import song_embeddings
@@ -68,6 +71,7 @@ from starmart.plans.build import (
     fact_songplays,
     refresh_restart,
 )
+from starmart.plans.evolution import quarantine_replay, staging_schema_change
 from starmart.plans.export import songplays_wide_export
 from starmart.plans.questions import (
     busiest_hours,
@@ -129,6 +133,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         incremental_fact_load,
         late_catalogue_backfill,
         fact_compaction,
+        user_erasure,
+        delivery_rollback,
+        quarantine_replay,
+        staging_schema_change,
         arrival_delay_report,
         artist_master_record,
         artist_identity_clusters,
@@ -153,6 +161,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         listening_streaks,
         user_listening_profile,
         plays_by_gender_and_level,
+        plays_by_device,
         session_summary,
         page_transitions,
         song_skip_rates,

@@ -58,7 +58,9 @@ def test_other_jobs_accept_empty_input(results, data, name):
     fixed_rows = {
         "full_refresh": 7,
         "load_new_files": 7,
+        "quarantine_replay": 8,
         "staging_column_profile": 28,
+        "user_erasure": 4,
     }
     _, rows = results[data, name].result()
     assert len(rows) == fixed_rows.get(name, 0)
