@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.llm.blocks import (
     block_udf,
@@ -42,7 +41,8 @@ def with_token_ids(
     """Add the token ids of each whole text, as tiktoken gives them without special tokens.
 
     Null and empty texts have no ids. Every row stays, repeated or not, with its other columns;
-    one that is named like ``output`` is replaced.
+    one that is named like ``output`` is replaced. What counts as a letter follows the Unicode
+    version of the ``regex`` module, so ids can differ beside characters that tiktoken's lacks.
     """
     return docs.withColumn(output, token_ids(docs.sparkSession, vocabulary, text))
 

@@ -28,7 +28,7 @@ CLASHING = [
 # Short texts that crowd together the cases of the split pattern.
 TRICKY_TEXTS = strategies.lists(
     strategies.sampled_from(
-        [*"ab'sé1.!语😀\n\t\r\x00\x1c\x85\xa0 　", " ", " ", "  ", "'ll", " the", "aaa"]
+        [*"ab'sé1.!语😀\n\t\r\x00\x1c\x85\xa0\N{EM SPACE}", " ", " ", "  ", "'ll", " the", "aaa"]
     ),
     max_size=30,
 ).map("".join)

@@ -78,7 +78,7 @@ def test_sample_pages_give_their_article_element(model, large_dir):
     ("page", "text"),
     [
         ("<p> a \n\t b<br>c&nbsp;</p><p>&lt;&#233;&#x41;&amp;amp; &am", "a b c\n<éA&amp; &am"),
-        ("<p><b>un<i>closed<p>next</b> one<ul><li>x<li>y</ul>tail", "unclosed\nnext one\nx\ny\ntail"),
+        ("<p><b>un<i>closed<p>next</b> one<ul><li>x<li>y</ul>z", "unclosed\nnext one\nx\ny\nz"),
         ('<title>t</title><script>a="</p>"</script><style>p{}</style>x<!-- <p>y -->z', "xz"),
         ("<p>a<span hidden>b</span><button><div>c</div></button>d<p hidden>e<p>f", "ad\nf"),
         ('<div>a<div style="display: none">b</div>c</span></p>d<hr>e</div></div>', "a\nc\nd\ne"),

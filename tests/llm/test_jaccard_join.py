@@ -10,7 +10,7 @@ import pytest
 
 from starmart.llm.jaccard_join import JaccardJoin
 from starmart.llm.minhash import BayesianMinHash, ShingleSets, posterior
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import CLASHING, documents, odd_rows, prose, untouched
 from tests.support import assert_same_rows, configured, rows_of
 
 
@@ -74,7 +74,8 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     docs = documents(spark, odd_rows() + ambiguous)
     kept = JaccardJoin().keep_one_per_class(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "row"), [(n, "own") for n in (1, 2, 3, 4, 5, 8, 9, None)])
+    assert_same_rows(kept.select("doc_id"), zip([1, 2, 3, 4, 5, 8, 9, None]))
+    assert untouched(kept) == set(CLASHING)
 
 
 def test_posterior_is_that_of_a_beta_distribution():

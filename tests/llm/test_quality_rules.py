@@ -34,7 +34,7 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 def test_counts_equal_those_of_plain_python(spark):
     draw = random.Random(8)
-    pieces = ["a ", "a ", "b ", "a\n", "\n", "\r\n", "\t\x0b\x0c", "é😀", "<#>", "\xa0", "\x1c", "A "]
+    pieces = ["a ", "a ", "b ", "a\n", "\n", "\r\n", "\t\x0b\x0c", "é😀", "<#>", "\xa0\x1c", "A "]
     drawn = ("".join(draw.choices(pieces[: 2 + n % 11], k=n % 50)) for n in range(2000))
     rows = [*odd_rows(), *enumerate(drawn, start=100)]
     counted = with_statistics(documents(spark, rows)).select("doc_id", *BASE)

@@ -5,15 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from starmart.llm.token_counts import EDITS, SEGMENT_CHARS, apply_edits, with_token_tree
-from tests.llm.support import (
-    CLASHING,
-    documents,
-    odd_rows,
-    prose,
-    public_encoder,
-    untouched,
-    vocabulary,
-)
+from tests.llm.support import CLASHING, documents, odd_rows, public_encoder, untouched, vocabulary
 from tests.support import assert_same_rows, frame, rows_of
 
 PIECES = [*"ab's1.é语，\n\t\xa0", " ", " ", "  ", "'ll", " the"]
