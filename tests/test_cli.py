@@ -74,3 +74,20 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_the_example_settings_can_be_read():
     example = Path(__file__).parents[1] / "settings.example.toml"
     assert Settings.from_file(str(example)).on_reject == OnReject.SKIP_RECORD
+
+
+def test_a_warehouse_is_maintained_by_command(spark, tmp_path, capsys):
+    settings = settings_file(tmp_path)
+
+    def printed(command: str, *arguments: str) -> str:
+        assert main([command, settings, *arguments]) == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    assert "|userid|performer|" in printed("add-column", "performer", "9", "$['artist']")
+    write_file(tmp_path / "log/1.json", event(), event(userid="8", lastname="x" * 11))
+    assert "|logdata|0|1|1|" in printed("load")
+    assert "|quarantine|too_long|1|0|" in printed("widen", "lastname", "11")
+    assert "|Band|2|" in printed("sql", "SELECT performer, count(*) FROM logdata GROUP BY 1")
+    assert "|songplays|2024-11-04|2|1|1|" in printed("withdraw", "1")
+    spark.sql("SELECT '8' AS userid").write.parquet(str(tmp_path / "requests"))
+    assert "|songplays|8|1|0|" in printed("erase", str(tmp_path / "requests"))
