@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.llm.blocks import block_udf, lengths_of, offsets_of, ranges, struct_array, whole_text
 from starmart.llm.corpus import is_held_out, read_corpus
 from starmart.llm.networks import Adam, softmax
+from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -110,9 +111,7 @@ def fit_language_model(
     sample, the model knows no language.
     """
     labelled = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL")
-    ranked = top_per_group(
-        labelled.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id")], documents_per_language
-    )
+    ranked = _drawn_per_language(labelled.select("doc_id", "lang"), documents_per_language)
     sample = F.broadcast(ranked.orderBy("rank", "lang").limit(max_documents).drop("rank"))
     starts = F.transform(
         F.sequence(F.lit(1), F.lit(windows_per_document)),
@@ -161,6 +160,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def _drawn_per_language(rows: DataFrame, limit: int) -> DataFrame:
+    """Each language's ``limit`` ids with the least hashes, and their ``rank``.
+
+    A language's size tells how far down those hashes lie, so the task that ranks it gets about
+    twice that many rows, however common the language is.
+    """
+    ids, lot = rows.distinct(), F.xxhash64("doc_id")
+    sized = lookup(ids, ids.groupBy("lang").count(), ["lang"])
+    likely = sized.where((lot / 2.0**64 + 0.5) * F.col("count") <= 2 * limit + 20)
+    return top_per_group(likely.drop("count"), ["lang"], [lot], limit)
+
+
 def _convolve(filters: Sequence[np.ndarray], windows: np.ndarray) -> list[np.ndarray]:
     """For each width, the responses by position, window and filter."""
     by_position = windows.T.astype(np.intp, order="C")
