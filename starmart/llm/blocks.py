@@ -1,6 +1,7 @@
 """Running numpy code inside Spark tasks, on Arrow blocks of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -166,6 +167,8 @@ def _ship_once(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
-    target = Location(spark, f"{scratch_dir(spark, 'code', lasting=True)}/starmart-code.zip")
+    # Spark refuses a second file of the same name, which two threads could otherwise add.
+    name = f"starmart-{uuid.uuid4().hex}.zip"
+    target = Location(spark, f"{scratch_dir(spark, 'code', lasting=True)}/{name}")
     target.write_bytes(content.getvalue())
     context.addPyFile(target.qualified())
