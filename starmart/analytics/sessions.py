@@ -7,6 +7,7 @@ from starmart.functions.aggregates import best_by, total
 from starmart.functions.events import is_play, user_id
 from starmart.functions.times import SECOND_MS
 from starmart.operators.activity import SESSION, distinct_events, user_events, user_plays
+from starmart.operators.joins import lookup
 from starmart.operators.sequences import interval_edges, with_next, with_running
 from starmart.sources.inputs import read_input
 
@@ -98,8 +99,10 @@ def session_overlaps(logdata: DataFrame) -> DataFrame:
 def attribute_visitors(logdata: DataFrame) -> DataFrame:
     """Give each event without a user the next user to appear under its session number."""
     anonymous_page = F.when(F.isnull("user_id"), F.col("page"))
+    events = logdata.withColumn("user_id", user_id())
+    visited = events.where(F.isnull("user_id")).select("sessionid").distinct()
     moments = (
-        logdata.withColumn("user_id", user_id())
+        lookup(events, visited, ["sessionid"], "left_semi")
         .groupBy("sessionid", "ts", anonymous_page.alias("page"))
         .agg(F.min("user_id").alias("user_id"))
     )

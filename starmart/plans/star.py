@@ -23,8 +23,9 @@ RECORDING = ["song", "artist", "length"]
 PLAY_MOMENT = ["sp_start_time", "sp_user_id", "sp_session_id"]
 # These make up two thirds of a fact row, and few reports need them.
 LONG_COLUMNS = ("sp_location", "sp_user_agent")
-# The staging table limits a recording to 558 bytes, so a broadcast holds less than 280 MB.
+# The most rows, and bytes of text in them, of a catalogue that is sent to every executor.
 MAX_BROADCAST_SONGS = 500_000
+MAX_BROADCAST_TEXT = 64 << 20
 
 
 def recordings(songs: DataFrame) -> DataFrame:
@@ -39,9 +40,12 @@ def recordings(songs: DataFrame) -> DataFrame:
 
 
 def catalogue_for_join(songs: DataFrame) -> DataFrame:
-    """The distinct ``recordings``, marked for broadcast if a count shows that they are few."""
-    catalogue = recordings(songs).distinct()
-    return F.broadcast(catalogue) if songs.count() <= MAX_BROADCAST_SONGS else catalogue
+    """The distinct ``recordings``, marked for broadcast if they are measured to be small."""
+    catalogue = recordings(songs)
+    text = "octet_length(concat_ws('', song, artist, song_id, artist_id))"
+    n_songs, n_bytes = catalogue.selectExpr("count(*)", f"nvl(sum({text}), 0)").first()
+    is_small = n_songs <= MAX_BROADCAST_SONGS and n_bytes <= MAX_BROADCAST_TEXT
+    return F.broadcast(catalogue.distinct()) if is_small else catalogue.distinct()
 
 
 def songplay_rows(

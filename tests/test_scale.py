@@ -12,7 +12,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_per_group, with_position
 from starmart.operators.sequences import with_next, with_running
 from starmart.plans.questions import busiest_hours
-from starmart.plans.star import logged_plays, match_plays, recordings
+from starmart.plans.star import catalogue_for_join, logged_plays, match_plays, recordings
 from starmart.schemas import LOGDATA, SONGS
 from starmart.sources.inputs import stream_input
 from starmart.storage.fact_table import FactTable
@@ -62,6 +62,13 @@ def test_a_hit_song_is_joined_by_several_tasks(spark, hot_log):
     assert "skew=true" in physical_plan(counted)
 
 
+def test_a_catalogue_of_few_but_huge_rows_is_not_broadcast(spark, hot_log, monkeypatch):
+    monkeypatch.setattr("starmart.plans.star.MAX_BROADCAST_TEXT", 1000)
+    catalogues = (frame(spark, SONGS, [song(title="x" * size)]) for size in (10, 1000))
+    joined = (match_plays(logged_plays(hot_log), catalogue_for_join(rows)) for rows in catalogues)
+    assert ["Broadcast" in physical_plan(rows) for rows in joined] == [True, False]
+
+
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(hot_log):
     found = lookup(hot_log, hot_log.groupBy("userid").count(), ["userid"])
     summary = found.groupBy("userid").agg(F.max(F.col("ts") + F.col("count"))).where("userid > 0")
