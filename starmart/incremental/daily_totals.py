@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.events import is_play, user_id
 from starmart.functions.fingerprints import FINGERPRINT, fingerprint
+from starmart.functions.times import event_date, filing_date
 from starmart.incremental.deliveries import Progress
 from starmart.sources.inputs import read_input
 from starmart.storage.ledger import Ledger
@@ -44,9 +45,11 @@ class DailyTotals:
 
 
 def _counted_parts(log: DataFrame) -> DataFrame:
+    # The ledger would file such an event under the nearest day, which must not pass for its own.
+    undatable = F.raise_error("an event's ts lies outside the years 1 to 9999")
     return log.select(
         *fingerprint(),
-        "ts",
+        F.when(event_date() != filing_date(), undatable).otherwise(F.col("ts")).alias("ts"),
         "level",
         user_id().alias("user_id"),
         is_play().alias("is_play"),

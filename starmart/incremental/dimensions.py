@@ -187,7 +187,8 @@ def song_dimension_merge(
     """Merge catalogue deliveries into the song dimension, setting aside records without an id."""
     batches = read_input(spark, data_dir, "song_batches")
     set_aside = Table(spark, output_location(spark, output_dir, "songs_without_id"), SONG_BATCHES)
-    set_aside.replace(batches.where(F.col("song_id").isNull()))
+    without_id = batches.where(F.col("song_id").isNull())
+    set_aside.append_missing(without_id, without_id.count())
     return merge_in_order(
         SnapshotTable(spark, output_location(spark, output_dir, "song_merged"), MERGED_SONGS),
         initial_songs(read_input(spark, data_dir, "songs")),

@@ -108,6 +108,11 @@ def test_only_days_with_new_events_are_rewritten(spark, tmp_path):
     assert {file.parent.name for file in changed} == {"utc_day=2024-11-05"}
 
 
+def test_an_impossible_date_is_not_counted_as_a_real_day(spark, tmp_path):
+    with pytest.raises(Exception, match="outside the years 1 to 9999"):
+        DailyTotals(spark, str(tmp_path)).rebuild(frame(spark, LOGDATA, [event(ts=10**15)]))
+
+
 def test_appended_plays_get_rising_ids_and_old_rows_stay(spark, awkward_dir, tmp_path):
     fact = FactTable(spark, str(tmp_path / "songplays"))
     incremental_fact_load(spark, until_batch(awkward_dir, tmp_path / "start", 0), str(tmp_path))
