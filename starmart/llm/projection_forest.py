@@ -18,6 +18,8 @@ import numpy as np
 from starmart.llm.blocks import offsets_of, ranges
 
 _PROBES = 64
+# Candidates are fetched and scored in portions that stay in the processor's cache.
+_SCORED_AT_ONCE = 512
 
 
 @dataclass
@@ -51,8 +53,9 @@ class Forest:
         thresholds, leaves = zip(*(_split(tree @ lifted.T) for tree in directions))
         by_point = ids[np.lexsort((ids, point_of))]
         # A query's further coordinate is zero, so the directions need not keep theirs.
-        trees = directions[..., :-1], np.array(thresholds), np.vstack(leaves)
-        return cls(points, by_point, offsets_of(n_ids), *trees)
+        splits = directions[..., :-1], np.array(thresholds)
+        leaves = np.vstack(leaves).astype(np.min_scalar_type(len(points)))
+        return cls(_compact(points), by_point, offsets_of(n_ids), *splits, leaves)
 
     def calibrate(self, k: int, recall: float) -> None:
         """Set the least budget with which some of the points find ``recall`` of their ``k`` best.
@@ -66,7 +69,7 @@ class Forest:
             return
         probes = np.random.default_rng(0).permutation(len(self.points))[:_PROBES]
         rows = np.arange(len(probes))[:, None]
-        scaled = self.points / np.abs(self.points).max()
+        scaled = self.points / np.float64(np.abs(self.points).max())
         scores = scaled[probes] @ scaled.T
         scores[rows, probes[:, None]] = -np.inf
         nearest = np.argpartition(-scores, k - 1)[:, :k]
@@ -88,7 +91,11 @@ class Forest:
         while np.count_nonzero(seen) < min(k + 1, len(seen)):
             seen[self.leaves[list(islice(order, self.budget))]] = True
         candidates = np.flatnonzero(seen)
-        scores = np.einsum("ij,j->i", self.points.take(candidates, axis=0), query)
+        scores = np.empty(len(candidates))
+        for start in range(0, len(candidates), _SCORED_AT_ONCE):
+            portion = slice(start, start + _SCORED_AT_ONCE)
+            vectors = self.points.take(candidates[portion], axis=0).astype(np.float64, copy=False)
+            scores[portion] = np.einsum("ij,j->i", vectors, query)
         if len(scores) > k:
             leading = ~(scores < np.partition(scores, -k - 1)[-k - 1])
             candidates, scores = candidates[leading], scores[leading]
@@ -133,6 +140,13 @@ class Forest:
             yield (tree - 1) * n_leaves + node
 
 
+def _compact(points: np.ndarray) -> np.ndarray:
+    """The points in single precision, if that loses nothing."""
+    with np.errstate(over="ignore"):
+        single = points.astype(np.float32)
+    return single if np.array_equal(single, points) else points
+
+
 def _on_sphere(points: np.ndarray) -> np.ndarray:
     points = points / np.abs(points).max()
     squares = np.einsum("ij,ij->i", points, points)
