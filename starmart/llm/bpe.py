@@ -11,7 +11,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.llm.blocks import (
@@ -27,12 +26,12 @@ from starmart.llm.blocks import (
 )
 from starmart.llm.corpus import read_corpus
 from starmart.llm.merge_replay import encode_words
-from starmart.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from starmart.llm.vocabulary import SPLIT_PATTERN, Vocabulary, tokenizer_pattern
 
 # The most bytes of text that share one replay. More saves time and takes more memory.
 REPLAY_BYTES = 16 << 20
 
-_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
+_PRE_TOKEN = tokenizer_pattern(SPLIT_PATTERN)
 
 
 def with_token_ids(
@@ -41,8 +40,7 @@ def with_token_ids(
     """Add the token ids of each whole text, as tiktoken gives them without special tokens.
 
     Null and empty texts have no ids. Every row stays, repeated or not, with its other columns;
-    one that is named like ``output`` is replaced. What counts as a letter follows the Unicode
-    version of the ``regex`` module, so ids can differ beside characters that tiktoken's lacks.
+    one that is named like ``output`` is replaced. Letters and numbers are those of Unicode 16.
     """
     return docs.withColumn(output, token_ids(docs.sparkSession, vocabulary, text))
 

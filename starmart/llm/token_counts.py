@@ -12,13 +12,12 @@ from itertools import islice, zip_longest
 from operator import add
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.blocks import block_udf, struct_array, whole_text
 from starmart.llm.bpe import REPLAY_BYTES, count_tokens
-from starmart.llm.vocabulary import Vocabulary
+from starmart.llm.vocabulary import Vocabulary, tokenizer_pattern
 
 SEGMENT_CHARS = 128
 EDITS = "array<struct<position: bigint, length: bigint, replacement: string>>"
@@ -26,7 +25,9 @@ TREE = "struct<chars: array<int>, tokens: array<int>>"
 
 # A pre-token always ends after the last of a run of letters, and before the last white space
 # ahead of a visible character. Either cut depends on one character before it and two after.
-_SEGMENT = regex.compile(rf"(?s).{{1,{SEGMENT_CHARS}}}+.*?(?:(?=\s\S)|(?<=\p{{L}})(?!\p{{L}})|\Z)")
+_SEGMENT = tokenizer_pattern(
+    rf"(?s).{{1,{SEGMENT_CHARS}}}+.*?(?:(?=\s\S)|(?<=\p{{L}})(?!\p{{L}})|\Z)"
+)
 _CUT_LOOKAHEAD = 2
 
 

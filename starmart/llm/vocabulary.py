@@ -8,12 +8,36 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # The public pre-token pattern that goes with the rank files. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, and then the numbers, that Unicode gained after version 16, in hexadecimal.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+"""
+
+
+def tokenizer_pattern(pattern: str) -> regex.Pattern:
+    """Compile a pattern whose letters and numbers are tiktoken's: those of Unicode 16.
+
+    The ``regex`` module knows later ones too, and would split the text beside them differently.
+    """
+    later = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
+    for kind in (r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(kind, f"[{kind}--[{later}]]")
+    return regex.compile(pattern, regex.VERSION1)
+
 
 class Vocabulary:
     """Tokens by id. A token's id is also its rank: lower ones are merged first.

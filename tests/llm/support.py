@@ -29,6 +29,8 @@ CLASHING = [
 TRICKY_TEXTS = strategies.lists(
     strategies.sampled_from(
         [*"ab'sé1.!语😀\n\t\r\x00\x1c\x85\xa0\N{EM SPACE}", " ", " ", "  ", "'ll", " the", "aaa"]
+        # A letter of Unicode 16, and a letter and a digit that came later.
+        + ["\u1c89", "\U000323b0", "\U00011de0"]
     ),
     max_size=30,
 ).map("".join)

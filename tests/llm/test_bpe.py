@@ -2,9 +2,12 @@
 
 import hashlib
 import struct
+import sys
+import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings, strategies
 
 from starmart.llm.bpe import bpe_round_trip, encode, with_decoded_bytes, with_token_ids
@@ -42,6 +45,19 @@ def test_ranks_in_any_order_and_overlapping_pairs(tokens, texts):
     assert encode(Vocabulary(ranks), pa.array(texts)).to_pylist() == expected
 
 
+def test_recently_assigned_characters_split_as_in_tiktoken():
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = regex.findall(r"[\p{L}\p{N}]", characters)
+    recent = [found for found in known if unicodedata.ucd_3_2_0.category(found) == "Cn"]
+    # Each of these merges can only happen where a character continues the pre-token before it.
+    joints = [bytes([before, lead]) for before in b"a1!" for lead in range(0xC2, 0xF5)]
+    ranks = {token: n for n, token in enumerate([*SINGLE_BYTES, *joints])}
+    texts = [f"a{found} 1{found} !{found}" for found in recent]
+    expected = map(encoder_for(ranks).encode_ordinary, texts)
+    ids = encode(Vocabulary(ranks), pa.array(texts)).to_pylist()
+    assert not [text for text, own, other in zip(texts, ids, expected) if own != other][:3]
+
+
 def test_very_long_runs_of_one_character():
     texts = [character * 20_001 for character in "a= \n7语"]
     expected = [public_encoder().encode_ordinary(text) for text in texts]
