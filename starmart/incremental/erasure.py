@@ -9,29 +9,22 @@ from starmart.functions.aggregates import total
 from starmart.functions.events import user_id
 from starmart.operators.frames import run_together, union_all
 from starmart.operators.joins import is_small_batch
-from starmart.plans.refresh import open_warehouse, rebuild
+from starmart.plans.refresh import open_warehouse, rebuild, refresh
 from starmart.plans.staging import checked_records, stage_tables
 from starmart.plans.steps import step
+from starmart.plans.suppression import named_user, suppress
 from starmart.sources.inputs import load_settings, read_input, read_staging
 from starmart.sources.validation import MALFORMED, rejected_records
 from starmart.storage.scratch import materialize
 from starmart.storage.tables import LoadTable
 from starmart.storage.warehouse import Warehouse
 
-
-def quarantined_user() -> Column:
-    """The user under a rejected line's first key ``userid``, in any case, if it is an object."""
-    entries = F.map_entries(F.from_json("body", "map<string, string>"))
-    named = F.filter(entries, lambda entry: entry["key"].rlike(r"(?i)\Auserid\z"))
-    return F.when(F.col("reason") != MALFORMED, user_id(F.get(named, 0)["value"]))
-
-
 # For each table that holds users, how to tell whose a row is.
 OWNERS: dict[str, Callable[[], Column]] = {
     "logdata": user_id,
     "songplays": lambda: F.col("sp_user_id").cast("int"),
     "users": lambda: F.col("user_id"),
-    "quarantine": quarantined_user,
+    "quarantine": lambda: F.when(F.col("reason") != MALFORMED, named_user()),
 }
 
 
@@ -49,9 +42,11 @@ class Erasure:
 
         Only the loads and days that hold such rows are rewritten, and no row of these users stays
         in an old copy or an unfinished load. After a stop, running it again finishes the work.
+        The warehouse keeps just their ids, so that no later load or refresh brings them back.
         """
         before = materialize(self._counts("n_before"))
         with step("erase"):
+            suppress(self.warehouse, self.users.selectExpr("string(requested) AS userid"))
             self.warehouse.discard_unpublished()
             erasers = (self._erase_log, self._erase_plays, self._erase_profiles)
             run_together(self.warehouse.spark, *erasers)
@@ -119,3 +114,13 @@ def user_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = No
         warehouse.rejects("logdata").load(1).replace(rejected_records(checked, "logdata"))
         rebuild(warehouse)
     return Erasure(warehouse, read_input(spark, data_dir, "erasure_requests")).run()
+
+
+def erased_user_suppression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the warehouse from raw JSON, leaving out the users who asked to be erased."""
+    settings = load_settings(spark, data_dir, output_dir)
+    warehouse = open_warehouse(spark, settings)
+    suppress(warehouse, read_input(spark, data_dir, "erasure_requests"))
+    return refresh(warehouse, settings)

@@ -51,7 +51,7 @@ from starmart.incremental.dimensions import (
     song_dimension_merge,
     users_current_upsert,
 )
-from starmart.incremental.erasure import user_erasure
+from starmart.incremental.erasure import erased_user_suppression, user_erasure
 from starmart.incremental.facts import incremental_fact_load, late_catalogue_backfill
 from starmart.incremental.rollback import delivery_rollback
 from starmart.mining.together import frequent_artist_sets, songs_played_together
@@ -134,6 +134,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         late_catalogue_backfill,
         fact_compaction,
         user_erasure,
+        erased_user_suppression,
         delivery_rollback,
         quarantine_replay,
         staging_schema_change,

@@ -10,6 +10,7 @@ from starmart.incremental.deliveries import delivery_marks
 from starmart.operators.frames import run_together, union_all
 from starmart.operators.joins import rows_not_in
 from starmart.plans.steps import step
+from starmart.plans.suppression import blank_erased, without_erased
 from starmart.schemas import LOGDATA, SONGS, STAGING_TABLES
 from starmart.settings import OnReject, Settings
 from starmart.sources.inputs import load_settings
@@ -43,7 +44,7 @@ def stage_tables(warehouse: Warehouse, logdata: DataFrame, songs: DataFrame) ->
         with step(f"stage {target}"):
             warehouse.staging(target).file_rows(warehouse.begin_load(target), rows)
 
-    tables = {"logdata": logdata, "songs": songs}
+    tables = {"logdata": without_erased(warehouse, logdata), "songs": songs}
     run_together(warehouse.spark, *(partial(stage, *table) for table in tables.items()))
     warehouse.complete_loads(*tables)
 
@@ -55,7 +56,7 @@ def stage_deliveries(warehouse: Warehouse, log_batches: DataFrame) -> None:
         if str(batch_no) not in staged:
             with step(f"stage delivery {batch_no}"):
                 load_no = warehouse.begin_load("logdata")
-                rows = log_batches.where(F.col("batch_no") == batch_no)
+                rows = without_erased(warehouse, log_batches.where(F.col("batch_no") == batch_no))
                 warehouse.staging("logdata").file_rows(load_no, rows)
                 added = {str(batch_no): {"load_no": load_no, "mark": mark}}
                 warehouse.complete_loads("logdata", deliveries=staged | added)
@@ -82,9 +83,13 @@ def checked_records(warehouse: Warehouse, settings: Settings, target: str) -> Da
 def check_log_lines(
     warehouse: Warehouse, lines: DataFrame, paths: Mapping[str, JsonPath]
 ) -> DataFrame:
-    """Check lines by the staged log's present schema, and the paths of the columns added to it."""
+    """Check lines by the staged log's present schema, and the paths of the columns added to it.
+
+    The lines of erased users come out blank.
+    """
     added = {name: parse_path(path) for name, path in warehouse.status().added_paths.items()}
-    return check_records(lines, warehouse.staging("logdata").schema, {**paths, **added})
+    checked = check_records(lines, warehouse.staging("logdata").schema, {**paths, **added})
+    return blank_erased(warehouse, checked)
 
 
 def write_load(warehouse: Warehouse, target: str, checked: DataFrame, on_reject: OnReject) -> None:

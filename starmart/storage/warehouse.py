@@ -6,6 +6,7 @@
     rejects/<table>/load_no=<n>/        quarantined records
     loaded_files/<table>/load_no=<n>/   one row per file that the load read
     star/copy_<0|1>/<table>/            the published star schema and the one being built
+    erased_users/                       the ids that loads pass over, which outlast a reset
     _journal/                           which loads are complete and which copy is published
 
 Everything that a later run needs is in the folder, so no metastore is required. Any number of
@@ -116,6 +117,10 @@ class Warehouse:
         """The files that were read for a staging table, and what became of them."""
         return MergingTable(self.spark, f"{self.location}/loaded_files/{name}", LOADED_FILES)
 
+    def erased_users(self) -> Table:
+        """The ids of the users who must not be loaded again."""
+        return Table(self.spark, f"{self.location}/erased_users", "user_id int")
+
     def published_star(self) -> StarSchema:
         """The star schema that readers see."""
         return self._star(self.status().release)

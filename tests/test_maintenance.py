@@ -7,10 +7,12 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.incremental.erasure import Erasure, user_erasure
+from starmart.incremental.erasure import Erasure, erased_user_suppression, user_erasure
 from starmart.incremental.rollback import delivery_rollback
+from starmart.operators import joins
 from starmart.plans import refresh
 from starmart.plans.evolution import (
     APP_VERSION,
@@ -19,7 +21,9 @@ from starmart.plans.evolution import (
     staging_schema_change,
     widen_log_column,
 )
-from starmart.schemas import LOGDATA, SONGPLAY_ID
+from starmart.plans.staging import stage_deliveries, stage_new_files, stage_tables
+from starmart.plans.suppression import suppress
+from starmart.schemas import LOGDATA, SONGPLAY_ID, SONGS
 from starmart.storage.warehouse import Warehouse
 from tests.plain_loader import load_plainly, outcome_of
 from tests.support import (
@@ -27,6 +31,7 @@ from tests.support import (
     NOON,
     as_log_object,
     assert_same_rows,
+    configured,
     data_files,
     defined_rows,
     dying_in_rewrite_of,
@@ -91,11 +96,43 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace(spark, tmp_path):
     left = [("logdata", 2), ("songplays", 2), ("users", 1), ("quarantine", 1)]
     assert_same_rows(report.where("n_after > 0").select("table_name", "n_after"), left)
     assert_same_rows(warehouse.read("songplays"), others)
+    assert_same_rows(warehouse.erased_users().read(), [(5,), (99,)])
     assert unrelated <= set(map(str, data_files(warehouse.location)))
     for file in data_files(warehouse.location):
         assert "Zed" not in str(pq.ParquetFile(file).read().to_pylist()), file
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_no_later_load_brings_an_erased_user_back(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
+    settings = json_sources(tmp_path)
+    warehouse = refresh.open_warehouse(spark, settings)
+    suppress(warehouse, frame(spark, "userid string", zip(["5", "005", "guest", None])))
+    # The person and the damaged lines are made up for the test.
+    own = event(userid=" 05 ", firstname="Zed")
+    events = [own, event(), event(userid="")]
+    damaged = [own | {"level": None}, '{"USERID":5,"x":"Zed"}', event(level=None)]
+    write_file(tmp_path / "log/1.json", *events, *damaged)
+    typed = frame(spark, LOGDATA, events)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stage_new_files(warehouse, settings, "logdata")
+        stage_tables(warehouse, typed, frame(spark, SONGS, []))
+        stage_deliveries(warehouse, typed.withColumn("batch_no", F.lit(1)))
+
+    assert_same_rows(warehouse.read("logdata").select("userid"), [("7",), ("",)] * 3)
+    assert_same_rows(warehouse.read_rejects("logdata").select("line_no"), [(6,)])
+    for file in data_files(warehouse.location):
+        assert "Zed" not in str(pq.ParquetFile(file).read().to_pylist()), file
+
+
+def test_a_refresh_leaves_out_exactly_the_erased_users(spark, sample_dir):
+    accepted, _ = load_plainly(sample_dir, "logdata")
+    asked = {user_of(row["userid"]) for row in table_dicts(sample_dir, "erasure_requests")} - {None}
+    n_others = sum(user_of(row["userid"]) not in asked for row in accepted)
+    report = erased_user_suppression(spark, sample_dir)
+    assert report.where("item = 'logdata'").first().n == n_others < len(accepted)
+
+
 def test_a_stopped_rollback_ends_as_if_the_delivery_had_never_come(spark, awkward_dir, tmp_path):
     def tables(folder: str, *numbers: int) -> dict[str, list[tuple]]:
         logdata, batches = (table_dicts(awkward_dir, name) for name in ("logdata", "log_batches"))
