@@ -1,25 +1,28 @@
 """Merge deliveries into stored user, song and artist tables.
 
-Each merge is a function from a table and a delivery to the next table. The user table does not
-depend on the order of the deliveries. The two others do, so they keep what they were given, and
-start over from it if a delivery comes late, in parts or again.
+Each merge is a function from some stored rows and a delivery to the rows that replace them. Only
+the ids that a delivery names are merged and written. The user table does not depend on the order
+of the deliveries. The two others do, so they keep what they were given, and start those ids over
+from it if a delivery comes late, in parts or again.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.incremental.deliveries import Progress, last_records
 from starmart.operators.activity import user_events
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, rows_matching
 from starmart.operators.ranking import top_per_group
 from starmart.plans.star import artist_rows, song_rows
 from starmart.schemas import SONG_BATCHES
 from starmart.sources.inputs import read_input
 from starmart.storage.files import Journal
+from starmart.storage.revisions import RevisedTable
 from starmart.storage.scratch import materialize, output_location
-from starmart.storage.tables import LoadTable, SnapshotTable, Table
+from starmart.storage.tables import LoadTable, Table
 
 CURRENT_USERS = (
     "user_id int, first_name string, last_name string, gender string, level string,"
@@ -41,9 +44,11 @@ def current_users(log: DataFrame) -> DataFrame:
     return _latest_profiles(_profiles(log))
 
 
-def upsert_users(users: DataFrame, events: DataFrame) -> DataFrame:
+def upsert_users(table: RevisedTable, events: DataFrame) -> None:
     """Update known users and insert new ones. A late event does not overwrite a newer one."""
-    return _latest_profiles(users.unionByName(_profiles(events)))
+    profiles = materialize(_profiles(events))
+    known = table.read_groups(profiles, profiles.count())
+    table.revise(_latest_profiles(known.unionByName(profiles)))
 
 
 def _profiles(log: DataFrame) -> DataFrame:
@@ -134,7 +139,7 @@ def _no_batch() -> Column:
 
 
 def merge_in_order(
-    table: SnapshotTable,
+    table: RevisedTable,
     initial: DataFrame,
     batches: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
@@ -150,7 +155,7 @@ def merge_in_order(
 
     def build() -> None:
         origin.replace(initial)
-        table.replace(origin.read())
+        table.revise(origin.read())
 
     progress = Progress(spark, table.location)
     progress.build_once(build)
@@ -159,13 +164,16 @@ def merge_in_order(
         numbers = sorted({*known, number})
         journal.record(numbers=numbers)
         received.load(number).append(batch)
+        keyed = received.load(number).read().dropna(subset=table.key)
+        n_records = keyed.count()
         if all(earlier < number for earlier in known):
-            rows, numbers = table.read(), [number]
+            rows = merge(materialize(table.read_groups(keyed, n_records)), keyed)
         else:
-            rows = spark.read.parquet(origin.location)
-        for earlier in numbers[:-1]:
-            rows = materialize(merge(rows, received.load(earlier).read()))
-        table.replace(merge(rows, received.load(numbers[-1]).read()))
+            named = partial(rows_matching, batch=keyed, n_batch_rows=n_records, columns=table.key)
+            rows = named(origin.read())
+            for earlier in numbers:
+                rows = materialize(merge(rows, named(received.load(earlier).read())))
+        table.revise(rows)
     return table.read()
 
 
@@ -173,11 +181,12 @@ def users_current_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a table with one row per user current over the log deliveries."""
-    table = SnapshotTable(spark, output_location(spark, output_dir, "users_current"), CURRENT_USERS)
+    location = output_location(spark, output_dir, "current_users")
+    table = RevisedTable(spark, location, CURRENT_USERS, ["user_id"])
     progress, log = Progress(spark, table.location), read_input(spark, data_dir, "logdata")
-    progress.build_once(lambda: table.replace(current_users(log)))
+    progress.build_once(lambda: table.revise(current_users(log)))
     for _, events in progress.pending(read_input(spark, data_dir, "log_batches")):
-        table.replace(upsert_users(table.read(), events))
+        upsert_users(table, events)
     return table.read()
 
 
@@ -189,8 +198,9 @@ def song_dimension_merge(
     set_aside = Table(spark, output_location(spark, output_dir, "songs_without_id"), SONG_BATCHES)
     without_id = batches.where(F.col("song_id").isNull())
     set_aside.append_missing(without_id, without_id.count())
+    location = output_location(spark, output_dir, "merged_songs")
     return merge_in_order(
-        SnapshotTable(spark, output_location(spark, output_dir, "song_merged"), MERGED_SONGS),
+        RevisedTable(spark, location, MERGED_SONGS, ["song_id"]),
         initial_songs(read_input(spark, data_dir, "songs")),
         batches,
         merge_songs,
@@ -201,8 +211,9 @@ def artist_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a versioned artist dimension, in which each change of name or home is a new version."""
+    location = output_location(spark, output_dir, "artist_versions")
     return merge_in_order(
-        SnapshotTable(spark, output_location(spark, output_dir, "artist_history"), ARTIST_HISTORY),
+        RevisedTable(spark, location, ARTIST_HISTORY, ["artist_id"]),
         initial_artist_versions(read_input(spark, data_dir, "songs")),
         read_input(spark, data_dir, "song_batches"),
         merge_artist_versions,

@@ -1,4 +1,4 @@
-"""Tables that gain a small folder with every micro-batch, and still are read from few folders."""
+"""Tables that gain a small folder with every batch, and still are read from few folders."""
 
 from collections.abc import Sequence
 
@@ -69,8 +69,9 @@ class RevisedTable(MergingTable):
         return self._merge(wanted).drop("revision")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        latest = rows.groupBy(*self.key).agg(F.max("revision").alias("revision"))
-        return lookup(rows, latest, latest.columns, "left_semi")
+        # The first revision, often most of the table, replaces nothing and need not be aggregated.
+        later = rows.where("revision > 1").groupBy(*self.key).agg(F.max("revision").alias("_last"))
+        return lookup(rows, later, self.key, "left").where("revision = nvl(_last, 1)").drop("_last")
 
     def _revision(self) -> int:
         return self._journal.latest().get("revision", 0)

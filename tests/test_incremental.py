@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.incremental import facts
@@ -73,6 +74,22 @@ def test_deliveries_interrupted_out_of_order_and_in_parts(spark, awkward_dir, tm
     assert_same_rows(resumed, defined_rows(awkward_dir, name))
 
 
+@pytest.mark.parametrize(
+    "name", ["users_current_upsert", "song_dimension_merge", "artist_history_merge"]
+)
+def test_a_delivery_writes_only_the_ids_that_it_names(spark, tmp_path, name):
+    inbox = write_tables(
+        tmp_path / "in",
+        logdata=[event(userid=str(n)) for n in range(50)],
+        songs=[song(song_id=f"S{n}", artist_id=f"A{n}") for n in range(50)],
+        log_batches=[event(batch_no=1, level="paid")],
+        song_batches=[song(batch_no=1, record_id=1, artist_location="Town")],
+    )
+    assert JOBS[name](spark, inbox, str(tmp_path / "out")).count() >= 50
+    written = tmp_path.glob("out/*/load_no=2/*.parquet")
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 2
+
+
 def test_an_interrupted_and_a_delayed_delivery_are_both_reported(spark, tmp_path, monkeypatch):
     def run(*numbers: int):
         batches = [event(batch_no=number, userid=str(number)) for number in numbers]

@@ -32,7 +32,7 @@ from starmart.storage.scratch import (
     scratch_dir,
     scratch_scope,
 )
-from starmart.storage.tables import SnapshotTable, Table
+from starmart.storage.tables import Table
 from starmart.storage.warehouse import Warehouse
 from tests.plain_loader import load_plainly
 from tests.support import (
@@ -204,12 +204,12 @@ def test_a_null_in_a_required_column_fails_the_write(spark, tmp_path):
 
 
 def test_a_failed_update_keeps_the_previous_version(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), "id bigint")
-    table.replace(spark.range(2))
+    table = revisions.RevisedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.revise(spark.range(2).selectExpr("id", "id AS n"))
     with pytest.raises(Exception, match="halfway"):
-        table.replace(table.read().selectExpr("if(id = 1, raise_error('halfway'), id) AS id"))
-    table.replace(table.read().selectExpr("id + 10 AS id"))
-    assert_same_rows(table.read(), [(10,), (11,)])
+        table.revise(table.read().selectExpr("id", "if(id = 1, raise_error('halfway'), 5) AS n"))
+    table.revise(table.read().selectExpr("id", "n + 10 AS n"))
+    assert_same_rows(table.read(), [(0, 10), (1, 11)])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
