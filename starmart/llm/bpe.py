@@ -119,13 +119,19 @@ def decode(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.Array:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts into chunks that encode independently, and give each text's offset among them.
+    """Cut texts into chunks that encode independently, and give each text's offset among them."""
+    data, offsets = bytes_of(texts)
+    cuts = _plain_cuts(data, offsets)
+    return cut_bytes(data, cuts).dictionary_encode(), cuts.searchsorted(offsets)
+
+
+def _plain_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and the places in them where a pre-token plainly starts.
 
     A pre-token always starts at a space or line feed that stands before a visible character, and
     always ends with the last of a run of letters. Cutting wherever the bytes show that plainly
     leaves the split pattern only the distinct chunks to work on.
     """
-    data, offsets = bytes_of(texts)
     # In UTF-8, all white space beyond ASCII starts with the byte C2, E1, E2 or E3.
     visible = (data > ord(" ")) & (data != 0xC2) & (data - 0xE1 > 2)
     letter = (data | 0x20) - ord("a") < 26
@@ -133,8 +139,7 @@ def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & visible[1:]
     is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return cut_bytes(data, cuts).dictionary_encode(), cuts.searchsorted(offsets)
+    return np.flatnonzero(is_cut)
 
 
 def _encode_chunks(vocabulary: Vocabulary, chunks: pa.Array) -> pa.ListArray:

@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 from starmart.llm.blocks import bytes_of, list_array, offsets_of, ranges, sums_between
 from starmart.llm.vocabulary import Vocabulary
 
+# Looking up a pair takes several times the memory that keeping it does.
+_PAIRS_AT_ONCE = 1 << 17
+
 
 def encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.ListArray:
     """The token ids of each pre-token. One that is itself a token is taken whole."""
@@ -67,7 +70,9 @@ class _Replay:
         self.pair_rank = np.full_like(self.token, vocabulary.none)
         self.index = _PairIndex()
         filled = self.token != vocabulary.none
-        self._file_pairs(np.flatnonzero(filled[:-1] & filled[1:]))
+        is_pair = filled[:-1] & filled[1:]
+        for start in range(0, len(is_pair), _PAIRS_AT_ONCE):
+            self._file_pairs(start + np.flatnonzero(is_pair[start : start + _PAIRS_AT_ONCE]))
 
     def run(self) -> pa.ListArray:
         while self.index:
