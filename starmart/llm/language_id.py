@@ -108,7 +108,7 @@ def fit_language_model(
     The sample has at most ``documents_per_language`` of a language and ``max_documents`` in all,
     and ``windows_per_document`` from anywhere in each. There are ``n_filters`` of each width.
     Rows with a null id or language, or without a letter, teach nothing. If no others are in the
-    sample, the model knows no language.
+    sample, the model knows no language. Rows that share an id and a language are one example.
     """
     labelled = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL")
     ranked = _drawn_per_language(labelled.select("doc_id", "lang"), documents_per_language)
@@ -123,9 +123,10 @@ def fit_language_model(
         .withColumn("text", F.concat(F.lit(" "), whole_text("text")))
         .withColumn("length", F.length("text"))
         .withColumn("text", F.transform(starts, lambda at: F.substring("text", at, WINDOW_BYTES)))
-        .orderBy("doc_id", "lang", "text")
-        .limit(max_documents)
+        .groupBy("doc_id", "lang")
+        .agg(F.min("text").alias("text"))
         .toArrow()
+        .sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     )
     texts = pc.utf8_lower(pc.list_flatten(excerpts["text"]))
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy()

@@ -124,8 +124,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labels: int = 20_0
     """Learn word vectors from all ``text``, and ``quality`` from at most ``max_labels`` documents.
 
     The tables are matched by ``doc_id``, a hash of which picks the sample. Labels other than 0
-    and 1, or without a document, are passed over, and a repeated label counts once. Without any
-    label every text scores 0.5.
+    and 1, or without a document, are passed over, and a repeated label counts once. Rows that
+    share an id are one example. Without any label every text scores 0.5.
     """
     spark = docs.sparkSession
     words = fit_word_vectors(docs)
@@ -143,9 +143,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labels: int = 20_0
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", "quality", pooled(whole_text("text")).alias("features"))
-        .orderBy("doc_id", "quality", "features")
-        .limit(max_labels)
+        .groupBy("doc_id", "quality")
+        .agg(F.min("features").alias("features"))
         .toArrow()
+        .sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     )
     features = matrix_of(examples["features"], words.n_features)
     network = TwoLayerNetwork.fit_calibrated(features, examples["quality"].to_numpy())

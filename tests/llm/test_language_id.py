@@ -46,6 +46,12 @@ def test_odd_rows_and_a_text_that_starts_in_another_language(spark, model):
     assert untouched(result) == set(CLASHING) - {"lang_pred", "score"}
 
 
+def test_an_often_repeated_id_does_not_crowd_out_the_other_languages(spark):
+    rows = [(n, prose(n, 50, lang), lang) for n, lang in enumerate([*SYLLABLES] * 10)]
+    table = documents(spark, rows + [(0, prose(n, 50), "aa") for n in range(40)], LABELLED)
+    assert fit_language_model(table, max_documents=30, n_steps=1).languages == list(SYLLABLES)
+
+
 def test_without_labels_no_language_is_known(spark, model):
     ignorant = fit_language_model(documents(spark, [], LABELLED))
     found = with_language(documents(spark, [(1, "some words")]), ignorant)

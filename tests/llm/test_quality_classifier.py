@@ -47,6 +47,16 @@ def test_odd_documents_and_odd_labels(spark):
     assert untouched(scored) == set(CLASHING) - {"score"}
 
 
+def test_often_repeated_ids_do_not_crowd_out_the_other_examples(spark):
+    training = [(n, junk(n // 2) if n % 2 else prose(n, 60)) for n in range(100, 220)]
+    labels = documents(spark, [(n, 1 - n % 2) for n, _ in training], LABELS)
+    docs = documents(spark, training + [(n, prose(n, 60)) for n in (100, 102, 104)] * 60)
+    model = fit_quality_model(docs, labels, max_labels=60)
+    unseen = documents(spark, [(0, junk(400)), (1, prose(400, 60))])
+    found = rows_of(with_quality_score(unseen, model).select("doc_id", "predicted"))
+    assert sorted(found) == [(0, 0), (1, 1)]
+
+
 def test_a_model_of_empty_tables_is_undecided_and_keeps_everything(spark):
     model = fit_quality_model(documents(spark, []), documents(spark, [], LABELS))
     scored = with_quality_score(documents(spark, [(1, "any words")]), model)
