@@ -45,10 +45,14 @@ CHUNK_TABLE = pa.schema(
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "refers_to": pa.string(),
+        "http_status": pa.int32(),
+        "http_head": pa.binary(),
         "running_digest": pa.string(),
     }
 )
 _BATCH_ROWS = 2000
+_PAGE_TYPE = "text/html; charset=utf-8"
+_PAGE_HEAD = f"HTTP/1.1 200 OK\r\nContent-Type: {_PAGE_TYPE}\r\n\r\n".encode()
 
 
 def page_chunks(
@@ -86,7 +90,8 @@ def page_chunks(
             "record_id": record_id("page_id"),
             "record_type": F.when(revisits, "revisit").otherwise("response"),
             "captured_at": F.lit(moment),
-            "content_type": F.lit("text/html; charset=utf-8"),
+            "content_type": F.lit(_PAGE_TYPE),
+            "http_status": F.lit(200),
             "payload_bytes": F.when(revisits, 0).otherwise(F.length("payload")).cast("bigint"),
             "payload_digest": _hex_to_base32(F.col("sha1")),
             "refers_to": F.when(revisits, record_id("original")),
@@ -97,6 +102,7 @@ def page_chunks(
     return (
         records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last)))
         .withColumn("is_last", F.col("chunk_no") == last)
+        .withColumn("http_head", F.when(F.col("chunk_no") == 0, F.lit(_PAGE_HEAD)))
         .withColumn("data", F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, size))
         .select(*Chunk._fields)
     )
@@ -133,6 +139,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 
     ``running_digest`` is the base32 SHA-1 of the payload up to the chunk's end. A record that is
     cut short, or that contradicts its ``payload_digest``, fails the read with the file's name.
+    HTTP messages are kept byte for byte and not decoded. WARC fields without a column are left out.
     """
     prepare_workers(spark)
     files = spark.read.load(
@@ -213,7 +220,7 @@ def _read(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Re
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         for chunk, running_digest in _read_file(path, chunk_bytes):
             rows.append((*chunk, running_digest))
-            n_bytes += len(chunk.data)
+            n_bytes += len(chunk.data) + len(chunk.http_head or b"")
             if n_bytes >= BLOCK_SIZE or len(rows) == _BATCH_ROWS:
                 yield pa.record_batch(list(zip(*rows)), CHUNK_TABLE)
                 rows, n_bytes = [], 0

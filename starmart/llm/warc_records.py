@@ -14,10 +14,14 @@ _MAX_HEADER_BYTES = 1 << 20
 _GZIP_LEVEL = 3
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f<>]")
+_STATUS_LINE = re.compile(rb"HTTP/\S+ +([0-9]{3})\b")
 
 
 class Chunk(NamedTuple):
-    """A part of a record's payload, with the record's fields."""
+    """A part of a record's payload, with the record's fields.
+
+    The first chunk of an HTTP message has its start line and header, as they are, in ``http_head``.
+    """
 
     record_id: str
     chunk_no: int
@@ -31,6 +35,8 @@ class Chunk(NamedTuple):
     payload_bytes: int
     payload_digest: str | None
     refers_to: str | None
+    http_status: int | None
+    http_head: bytes | None
 
 
 class WarcError(ValueError):
@@ -79,14 +85,15 @@ def read_records(file: BinaryIO, chunk_bytes: int) -> Iterator[tuple[Chunk, str]
             yield record._replace(chunk_no=chunk_no, is_last=is_last, data=data), so_far
             if is_last:
                 break
+            record = record._replace(http_head=None)
 
 
 def _head(record: Chunk) -> bytes:
-    """The WARC header, and the HTTP header of a response or revisit."""
-    content_type, http = record.content_type, b""
-    if record.record_type in ("response", "revisit"):
-        content_type = "application/http; msgtype=response"
-        http = _format("HTTP/1.1 200 OK", {"Content-Type": record.content_type})
+    """The WARC header, and the HTTP header of a record that has one."""
+    content_type, http = record.content_type, record.http_head or b""
+    if record.http_head is not None:
+        direction = "request" if record.record_type == "request" else "response"
+        content_type = f"application/http; msgtype={direction}"
     url = _NOT_IN_URI.sub(lambda found: quote(found[0]), record.url or "about:blank")
     fields = {
         "WARC-Type": record.record_type,
@@ -100,12 +107,8 @@ def _head(record: Chunk) -> bytes:
         "Content-Type": content_type,
         "Content-Length": len(http) + record.payload_bytes,
     }
-    return _format("WARC/1.1", fields) + http
-
-
-def _format(first_line: str, fields: dict[str, object]) -> bytes:
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    return "\r\n".join([first_line, *lines, "", ""]).encode()
+    return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + http
 
 
 def _read_head(file: BinaryIO) -> Chunk:
@@ -113,9 +116,11 @@ def _read_head(file: BinaryIO) -> Chunk:
     if not fields.get("content-length", "").isdecimal():
         raise WarcError("a record has no Content-Length")
     n_bytes, content_type = int(fields["content-length"]), fields.get("content-type")
-    if content_type and content_type.startswith("application/http"):
-        http, n_read = _read_fields(file, min(n_bytes, _MAX_HEADER_BYTES))
-        n_bytes, content_type = n_bytes - n_read, http.get("content-type")
+    http_head = None
+    if content_type and content_type.lower().startswith("application/http"):
+        http, http_head = _read_fields(file, min(n_bytes, _MAX_HEADER_BYTES))
+        n_bytes, content_type = n_bytes - len(http_head), http.get("content-type")
+    status = _STATUS_LINE.match(http_head or b"")
     page_id = re.fullmatch(r"-?[0-9]{1,19}", fields.get("warc-page-id", ""))
     digest = re.fullmatch(r"SHA1:([A-Z2-7]{32})", fields.get("warc-payload-digest", "").upper())
     return Chunk(
@@ -131,18 +136,20 @@ def _read_head(file: BinaryIO) -> Chunk:
         payload_bytes=n_bytes,
         payload_digest=digest and digest[1],
         refers_to=fields.get("warc-refers-to", "").strip("<>") or None,
+        http_status=status and int(status[1]),
+        http_head=http_head,
     )
 
 
-def _read_fields(file: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
+def _read_fields(file: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
     """The fields up to the next blank line, by lower-case name, and the bytes that they took."""
-    fields, name, n_read = {}, "", 0
+    fields, name, taken = {}, "", bytearray()
     while True:
-        line = file.readline(limit - n_read)
-        n_read += len(line)
+        line = file.readline(limit - len(taken))
+        taken += line
         text = line.decode(errors="replace").rstrip("\r\n")
         if not text:
-            return fields, n_read
+            return fields, bytes(taken)
         if text[0] in " \t" and name:
             fields[name] = f"{fields[name]} {text.strip()}".strip()
         else:

@@ -104,6 +104,30 @@ def test_shuffled_chunks_give_the_standard_layout(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_a_copy_keeps_the_http_messages_of_a_foreign_archive(spark, tmp_path):
+    # These exchanges are made up for the test.
+    asked = b"GET /gone HTTP/1.1\r\nHost: example.org\r\n\r\n"
+    refused = b"HTTP/1.0 404 Not Found\r\nContent-Encoding: gzip\r\nX-Name: \xe9\r\n\r\n"
+    records = [
+        (b"request", b"application/http; msgtype=request", asked),
+        (b"response", b"application/http; msgtype=response", refused + gzip.compress(b"gone")),
+        (b"response", b"text/dns", b"example.org. 60 IN A 192.0.2.1"),
+    ]
+    layout = b"Content-Type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+    endings = [layout % (media, len(block), block) for _, media, block in records]
+    opening = b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:x:%d>\r\n"
+    openings = [opening % (kind, n) for n, (kind, _, _) in enumerate(records)]
+    (source := tmp_path / "source").mkdir()
+    (source / "crawl.warc").write_bytes(b"".join(a + b for a, b in zip(openings, endings)))
+
+    chunks = read_archives(spark, str(source), chunk_bytes=7)
+    write_archives(chunks, str(tmp_path / "copy"))
+    (copy,) = (tmp_path / "copy").glob("*.warc.gz")
+    assert all(ending in gzip.decompress(copy.read_bytes()) for ending in endings)
+    statuses = [("urn:x:0", None), ("urn:x:1", 404), ("urn:x:2", None)]
+    assert_same_rows(chunks.select("record_id", "http_status").distinct(), statuses)
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     folder = str(tmp_path / "archives")
     assert write_archives(page_chunks(documents(spark, [], PAGES)), folder) == 0
