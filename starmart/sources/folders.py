@@ -7,6 +7,7 @@ are nested, so that Spark sends them along and the executors need only pyarrow.
 
 import re
 from collections.abc import Iterable, Iterator
+from pathlib import PurePosixPath
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from starmart.storage.scratch import materialize
 # Hadoop's schemes of the file systems that pyarrow can reach, with its names for them.
 _SCHEMES = {"file": "file", "gs": "gs", "hdfs": "hdfs", "s3": "s3", "s3a": "s3"}
 _NOT_IN_URI = r'[\x00-\x20"#%<>?\[\\\]^`{|}]'
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
 _FILES_PER_TASK = 10_000
 _FILES_PER_BATCH = 500
 
@@ -61,6 +63,13 @@ class FileTree:
             n_folders = folders.count()
         return union_all(levels).where("NOT is_folder").drop("is_folder")
 
+    def folders_of(self, listing: DataFrame) -> list[str]:
+        """The outermost folders in which listed files lie, as paths for Spark's readers."""
+        parents = listing.select(F.regexp_replace("name", r"[^/]+\z", "")).distinct()
+        folders = {PurePosixPath(self._root + name) for (name,) in parents.collect()}
+        outermost = sorted(str(folder) for folder in folders if folders.isdisjoint(folder.parents))
+        return [self._origin + re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in outermost]
+
     def read(self, listing: DataFrame) -> DataFrame:
         """The ``file_path`` and whole ``body`` of each listed file."""
         uri = self._uri

@@ -29,11 +29,18 @@ def is_archive(location: str) -> bool:
 
 
 def read_lines(spark: SparkSession, location: str, skip: DataFrame | None = None) -> DataFrame:
-    """One record per line of JSON-lines files, but for the files that ``skip`` lists."""
+    """One record per line of JSON-lines files, but for the files that ``skip`` lists.
+
+    The executors find the folders that have new files, and Spark indexes only those. With a folder
+    per day or month, that index does not grow with the log's history.
+    """
     if is_archive(location):
         return _without_files(spread(spark.read.schema(LOG_LINES).parquet(location)), skip)
-    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-    text, skip = _without_old_files(text, location, skip)
+    folders = [location]
+    if skip is not None and (tree := FileTree(spark, location)).is_reachable:
+        folders = tree.folders_of(_without_files(tree.listing(), skip))
+    text = spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
+    text, skip = _without_old_files(text, folders, skip)
     return _without_files(_with_read_order(_as_lines(text)), skip)
 
 
@@ -45,7 +52,7 @@ def read_files(spark: SparkSession, location: str, skip: DataFrame | None = None
         records, skip = tree.read(_without_files(tree.listing(), skip)), None
     else:
         text = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-        text, skip = _without_old_files(text, location, skip)
+        text, skip = _without_old_files(text, [location], skip)
         records = text.select(_FILE_PATH, F.col("value").alias("body"))
     return _without_files(records, skip).withColumn("line_no", F.lit(1).cast("bigint"))
 
@@ -106,12 +113,12 @@ def _without_files(records: DataFrame, skip: DataFrame | None) -> DataFrame:
 
 
 def _without_old_files(
-    text: DataFrame, folder: str, skip: DataFrame | None
+    text: DataFrame, folders: list[str], skip: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Leave unopened the files older than every wanted one, and return what remains to skip."""
     if skip is None:
         return text, None
-    files = text.sparkSession.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    files = text.sparkSession.read.load(folders, "binaryFile", recursiveFileLookup=True)
     listing = files.select(_FILE_PATH, F.unix_micros(_MODIFIED).alias("modified"))
     (since,) = _without_files(listing, skip).agg(F.min("modified")).first()
     if since is None:

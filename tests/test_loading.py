@@ -17,8 +17,9 @@ from starmart.plans.staging import (
 from starmart.plans.steps import StepFailed
 from starmart.schemas import LOGDATA, STAGING_TABLES
 from starmart.settings import OnReject
+from starmart.sources.folders import FileTree
 from starmart.sources.path_map import parse_path
-from starmart.sources.records import read_files
+from starmart.sources.records import read_files, read_lines
 from starmart.sources.validation import check_records
 from starmart.storage.warehouse import Warehouse
 from tests.plain_loader import load_plainly, outcome_of
@@ -143,6 +144,21 @@ def test_executors_find_the_catalogue_files_that_spark_would(spark, tmp_path):
     assert len(expected) == 3 and not any(".json" in file for file in records.inputFiles())
 
 
+def test_a_later_load_indexes_only_the_log_folders_with_new_files(spark, tmp_path):
+    old = ["2024/11/a.json", "2024/12/a.json", "2025/01/a.json"]
+    new = ["2025/01/b.json", "2025/01/late/b.json", "2025/[é] {1,2}* 5%/b.json"]
+    for name in old + new:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"{name}\n")
+    files = FileTree(spark, str(tmp_path)).listing()
+
+    lines = read_lines(spark, str(tmp_path), files.where("name LIKE '%/a.json'").drop("name"))
+    assert_same_rows(lines.select("body"), zip(new))
+    assert not any("/2024/" in file for file in lines.inputFiles())
+    nothing_new = read_lines(spark, str(tmp_path), files.drop("name"))
+    assert (nothing_new.columns, nothing_new.collect()) == (lines.columns, [])
+
+
 def test_doubles_keep_their_last_digit(spark, damaged_dir):
     assert (0.1 + 0.2,) in rows_of(stage_songs(spark, damaged_dir).select("duration"))
 
