@@ -46,7 +46,7 @@ def build_index(
     prepare_workers(vectors.sparkSession)
 
     def index_shard(rows: pa.Table) -> pa.Table:
-        matrix = matrix_of(rows["embedding"], rows["width"][0].as_py())
+        matrix = _doubles(rows, rows["width"][0].as_py())
         forest = Forest.grow(rows["vec_id"].to_numpy(), matrix, n_trees, leaf_size)
         forest.calibrate(k, recall)
         facts = {"n_vectors": [len(rows)], "budget": [forest.budget], "recall": [forest.recall]}
@@ -93,8 +93,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 20
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """One vector per id. Single precision is kept for storing and shuffling, at half the size."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     return materialize(
-        vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+        vectors.select(F.col("vec_id").cast("bigint"), embedding)
         .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
         .where("forall(embedding, x -> abs(x) < double('Infinity'))")
         .groupBy("vec_id")
@@ -103,6 +106,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _doubles(rows: pa.Table, width: int) -> np.ndarray:
+    return matrix_of(rows["embedding"], width).astype(np.float64, copy=False)
+
+
 def _dealt(n_parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))
 
@@ -118,7 +125,7 @@ def _search(forests: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         if not len(fitting):
             continue
         forest, query_ids = Forest.from_bytes(content), fitting["vec_id"].to_numpy()
-        asked = zip(matrix_of(fitting["embedding"], width), query_ids)
+        asked = zip(_doubles(fitting, width), query_ids)
         ids, scores = zip(*(forest.search(query, k, own_id) for query, own_id in asked))
         askers = np.repeat(query_ids, list(map(len, ids)))
         hits.append(pa.table([askers, np.concatenate(ids), np.concatenate(scores)], _HITS))

@@ -49,11 +49,12 @@ def test_recall_over_several_shards_with_unequal_lengths_and_a_hot_vector(spark)
     assert [n for query, _, n, _ in sorted(found) if query == 0] == list(range(3, 63, 3))
 
 
-def test_unusable_and_repeated_rows_ties_and_an_empty_index(spark):
+@pytest.mark.parametrize("schema", [VECTORS, "vec_id long, embedding array<float>"])
+def test_unusable_and_repeated_rows_ties_and_an_empty_index(spark, schema):
     usable = {1: [1.0, 0.0], 2: [0.5, 2.0], 3: [0.5, 2.0], 4: [-1.0, 1.0], 5: [1.0, 1.0, 1.0]}
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     others = [(None, [1.0, 1.0]), (2, usable[2]), (4, [9.0, 9.0]), *enumerate(unusable, start=6)]
-    table = documents(spark, [*usable.items(), *others], VECTORS)
+    table = documents(spark, [*usable.items(), *others], schema)
     assert_same_rows(search(build_index(table), table), exact_neighbours(usable, list(usable), 20))
     assert search(build_index(documents(spark, [], VECTORS)), table).collect() == []
 
