@@ -3,21 +3,56 @@
 Nodes move to the neighbouring community that raises modularity most, communities are contracted
 into nodes, and the two steps repeat (Blondel and others, "Fast unfolding of communities in large
 networks", 2008). A few last moves on the original graph correct early mistakes.
+
+Nodes are numbered in the order of their names. A level's edges are shuffled once, into blocks by
+their source, and stay there while each move sends the blocks the communities of their neighbours.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import best_by
+from starmart.operators.frames import cached
 from starmart.operators.joins import lookup
+from starmart.operators.ranking import with_position
 from starmart.storage.scratch import materialize
 
 # If all nodes moved at once, neighbours would keep swapping communities.
 _MOVING_PERCENT = 70
+_MOVES = "node bigint, degree double, community bigint, advantage double"
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """Numbered ``nodes`` with their loops, and each of the ``links`` between two of them once."""
+
+    nodes: DataFrame
+    links: DataFrame
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """``edges`` by block, the blocks that each node ``reaches``, and the edges that fit in none."""
+
+    count: int
+    edges: DataFrame
+    reaches: DataFrame
+    hub_edges: DataFrame | None
 
 
 def modular_communities(
-    edges: DataFrame, max_levels: int = 20, moves_per_level: int = 20, min_gain: float = 0.03
+    edges: DataFrame,
+    max_levels: int = 20,
+    moves_per_level: int = 20,
+    min_gain: float = 0.03,
+    edges_per_block: int = 1_000_000,
 ) -> DataFrame:
     """Give each ``node`` a ``community``, named after one of its nodes.
 
@@ -25,92 +60,199 @@ def modular_communities(
     has an edge from every node to itself, of weight 0 if there is no other. Moving stops when all
     nodes together could raise modularity by less than ``min_gain``, and contraction at the first
     level that gains less. ``converged`` is false if one of the two limits was reached before that.
+
+    A task holds about ``edges_per_block`` edges at a time, which has no effect on the result.
     """
-    graph = finest = _with_degrees(edges)
-    all_weight = graph.agg(F.sum("weight")).first()[0]
+    loops = edges.where(F.col("source") == F.col("target"))
+    names = with_position(loops.select(F.col("source").alias("name")).distinct(), ["name"], "node")
+    one_way = edges.where(F.col("source") <= F.col("target"))
+    graph = finest = _contract(one_way, names.select("name", "node"), names)
+    all_weight = graph.nodes.agg(F.sum("degree")).first()[0]
     assigned = _each_alone(graph)
     if not all_weight:
-        return assigned.select("node", "community", F.lit(True).alias("converged"))
+        return _named(assigned, names, converged=True)
 
     quality, settled = _modularity(graph, all_weight), []
 
-    def move(graph: DataFrame, assigned: DataFrame, seed: int) -> DataFrame:
+    def move(blocks: _Blocks, assigned: DataFrame, seed: int) -> DataFrame:
         for number in range(moves_per_level):
-            assigned, possible_gain = _move_nodes(graph, assigned, all_weight, seed, number)
+            assigned, possible_gain = _move_nodes(blocks, assigned, all_weight, seed, number)
             if possible_gain < min_gain:
                 break
         settled.append(possible_gain < min_gain)
-        return assigned
+        return assigned.select("node", "community")
 
-    for level in range(max_levels):
-        grouped = move(graph, _each_alone(graph), level)
-        graph = _contract(graph, grouped)
-        gain = _modularity(graph, all_weight) - quality
-        if gain > 0:
-            quality += gain
-            merged = grouped.select("node", "community").toDF("community", "to")
-            assigned = lookup(assigned, merged, ["community"]).select(
-                "node", "degree", F.col("to").alias("community")
-            )
-        if gain < min_gain:
-            break
-    refined = move(finest, materialize(assigned), max_levels)
-    converged = all(settled) and gain < min_gain
-    return refined.select("node", "community", F.lit(converged).alias("converged"))
+    with _in_blocks(finest, edges_per_block) as finest_blocks:
+        for level in range(max_levels):
+            placed = _in_blocks(graph, edges_per_block) if level else nullcontext(finest_blocks)
+            with placed as blocks:
+                grouped = move(blocks, _each_alone(graph), level)
+            links = graph.links.union(graph.nodes.select("node", "node", "loop"))
+            graph = _contract(links, grouped, graph.nodes.select("name", "node"))
+            gain = _modularity(graph, all_weight) - quality
+            if gain > 0:
+                quality += gain
+                assigned = lookup(assigned, grouped.toDF("community", "to"), ["community"]).select(
+                    "node", "degree", F.col("to").alias("community")
+                )
+            if gain < min_gain:
+                break
+        refined = move(finest_blocks, materialize(assigned), max_levels)
+    return _named(refined, names, converged=all(settled) and gain < min_gain)
 
 
-def _with_degrees(edges: DataFrame) -> DataFrame:
-    degrees = edges.groupBy("source").agg(F.sum("weight").cast("double").alias("degree"))
-    return materialize(lookup(edges, degrees, ["source"]))
+def _named(assigned: DataFrame, names: DataFrame, converged: bool) -> DataFrame:
+    leaders = names.select(F.col("node").alias("community"), F.col("name").alias("leader"))
+    named = lookup(assigned.join(names, "node"), leaders, ["community"])
+    return named.select("name", "leader", F.lit(converged)).toDF("node", "community", "converged")
 
 
-def _each_alone(graph: DataFrame) -> DataFrame:
-    loops = graph.where(F.col("source") == F.col("target"))
-    return loops.select(F.col("source").alias("node"), "degree", F.col("source").alias("community"))
+def _each_alone(graph: _Graph) -> DataFrame:
+    return graph.nodes.select("node", "degree", F.col("node").alias("community"))
 
 
-def _modularity(graph: DataFrame, all_weight: float) -> float:
+def _modularity(graph: _Graph, all_weight: float) -> float:
     """The modularity of a graph whose every node is a community."""
-    excess = F.col("weight") / all_weight - (F.col("degree") / all_weight) ** 2
-    return graph.where(F.col("source") == F.col("target")).agg(F.sum(excess)).first()[0]
+    excess = F.col("loop") / all_weight - (F.col("degree") / all_weight) ** 2
+    return graph.nodes.agg(F.sum(excess)).first()[0]
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    ends = "stack(2, source, target, target, source) AS (source, target)"
+    return links.selectExpr(ends, "weight")
+
+
+def _contract(edges: DataFrame, groups: DataFrame, names: DataFrame) -> _Graph:
+    """The graph whose nodes are groups, from edges listed one way and each end with its group."""
+    is_loop = F.col("source") == F.col("target")
+    edges = edges.withColumn("directions", F.when(is_loop, 1).otherwise(2))
+    for end in ("source", "target"):
+        edges = lookup(edges, groups.toDF(end, "group"), [end])
+        edges = edges.drop(end).withColumnRenamed("group", end)
+    weight = F.col("weight").cast("double") * F.when(is_loop, F.col("directions")).otherwise(1)
+    merged = materialize(
+        edges.select(F.least("source", "target"), F.greatest("source", "target"), weight)
+        .toDF("source", "target", "weight")
+        .groupBy("source", "target")
+        .agg(F.sum("weight").alias("weight"))
+        .sortWithinPartitions("source", "target")
+    )
+    links = merged.where(~is_loop)
+    nodes = (
+        _both_ways(links)
+        .union(merged.where(is_loop))
+        .groupBy(F.col("source").alias("node"))
+        .agg(
+            F.sum("weight").alias("degree"),
+            F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
+            F.count("*").alias("n_edges"),
+        )
+    )
+    return _Graph(materialize(nodes.join(names, "node")), links)
+
+
+@contextmanager
+def _in_blocks(graph: _Graph, edges_per_block: int) -> Iterator[_Blocks]:
+    """Keep a graph's edges in place for several moves. A node's loop has its degree and name."""
+    n_edges, most_edges = graph.nodes.agg(F.sum("n_edges"), F.max("n_edges")).first()
+    cores = graph.nodes.sparkSession.sparkContext.defaultParallelism
+    full_blocks = n_edges / edges_per_block
+    # To keep the cores busy, blocks may be as small as a twentieth of their size.
+    count = math.ceil(max(full_blocks, min(cores, 20 * full_blocks)))
+
+    loops = graph.nodes.selectExpr("node source", "node target", "0D weight", "degree", "name")
+    edges, hub_edges = _both_ways(graph.links).unionByName(loops, allowMissingColumns=True), None
+    if most_edges > edges_per_block:
+        hubs = graph.nodes.where(F.col("n_edges") > edges_per_block).selectExpr("node AS source")
+        hub_edges = edges.join(F.broadcast(hubs), "source", "left_semi")
+        edges = edges.join(F.broadcast(hubs), "source", "left_anti")
+    # Consecutive block numbers would hash unevenly to as many tasks, so there are more tasks.
+    edges = edges.withColumn("block", F.col("source") % count).repartition(2 * count, "block")
+    with cached(edges.sortWithinPartitions("block")) as placed:
+        reaches = (
+            placed.select("block", "target")
+            .distinct()
+            .repartition(count, "target")
+            .sortWithinPartitions("target")
+        )
+        with cached(reaches):
+            yield _Blocks(count, placed, reaches, hub_edges)
 
 
 def _move_nodes(
-    graph: DataFrame, assigned: DataFrame, all_weight: float, *seeds: int
+    blocks: _Blocks, assigned: DataFrame, all_weight: float, *seeds: int
 ) -> tuple[DataFrame, float]:
     """Let a random share of the nodes join the community that pulls them most.
 
     Also returns the modularity that the best moves of all nodes promised, each taken alone.
     """
-    is_loop = F.col("source") == F.col("target")
-    others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    pull = F.col("weight") - F.col("degree") * others_volume / all_weight
     volumes = assigned.groupBy("community").agg(F.sum("degree").alias("volume"))
     targets = lookup(assigned, volumes, ["community"]).select(
         F.col("node").alias("target"), "community", "volume"
     )
-    advantage = F.max(pull) - F.max(F.when(F.col("is_own"), pull))
-    is_drawn = F.pmod(F.xxhash64("source", *map(F.lit, seeds)), 100) < _MOVING_PERCENT
-    choice = F.when(is_drawn & (advantage > 0), best_by(F.col("community"), pull)).otherwise(
-        F.max(F.when(F.col("is_own"), F.col("community")))
-    )
-    moved = materialize(
-        lookup(graph, targets, ["target"])
-        .groupBy("source", "degree", "community", "volume")
-        .agg(
-            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("weight"),
-            F.bool_or(is_loop).alias("is_own"),
+    is_drawn = F.pmod(F.xxhash64("name", *map(F.lit, seeds)), 100) < _MOVING_PERCENT
+    moves = _moves_in_blocks(blocks, targets, is_drawn, all_weight)
+    if blocks.hub_edges is not None:
+        moves = moves.unionByName(_moves_of_hubs(blocks.hub_edges, targets, is_drawn, all_weight))
+    moved = materialize(moves)
+    return moved.drop("advantage"), 2 * moved.agg(F.sum("advantage")).first()[0] / all_weight
+
+
+def _moves_in_blocks(
+    blocks: _Blocks, targets: DataFrame, is_drawn: Column, all_weight: float
+) -> DataFrame:
+    """The moves of the nodes whose edges all lie in one block. Only ``targets`` are shuffled."""
+
+    def choose(edges: pa.Table, neighbours: pa.Table) -> pa.Table:
+        sums = [("weight", "sum"), ("degree", "max"), ("is_drawn", "any")]
+        options = (
+            edges.drop_columns("block")
+            .join(neighbours.drop_columns("to_block"), "target", "neighbour", use_threads=False)
+            .group_by(["source", "community", "volume"], use_threads=False)
+            .aggregate(sums)
+            .sort_by([("source", "ascending"), ("community", "ascending")])
         )
-        .groupBy("source", "degree")
-        .agg(choice.alias("community"), advantage.alias("advantage"))
-        .withColumnRenamed("source", "node")
+        source, community, volume, weight, own_degree, drawn = (
+            options[name].to_numpy()
+            for name in ("source", "community", "volume", *map("_".join, sums))
+        )
+        nodes, starts, of_node = np.unique(source, return_index=True, return_inverse=True)
+        is_own = ~np.isnan(own_degree)
+        degree = own_degree[is_own]
+        pull = weight - degree[of_node] * (volume - np.nan_to_num(own_degree)) / all_weight
+        most = np.maximum.reduceat(pull, starts)
+        strongest = np.flatnonzero(pull == most[of_node])
+        best = community[strongest[np.searchsorted(strongest, starts)]]
+        advantage = most - pull[is_own]
+        chosen = np.where(drawn[is_own] & (advantage > 0), best, community[is_own])
+        return pa.table(dict(node=nodes, degree=degree, community=chosen, advantage=advantage))
+
+    edges = blocks.edges.withColumn("is_drawn", F.col("name").isNotNull() & is_drawn).drop("name")
+    neighbours = blocks.reaches.join(targets.repartition(blocks.count, "target"), "target").select(
+        F.col("block").alias("to_block"), F.col("target").alias("neighbour"), "community", "volume"
     )
-    return moved.drop("advantage"), 2 * moved.agg(F.sum("advantage")).first()[0] / all_weight
+    sent = neighbours.repartition(2 * blocks.count, "to_block").groupBy("to_block")
+    return edges.groupBy("block").cogroup(sent).applyInArrow(choose, _MOVES)
 
 
-def _contract(graph: DataFrame, assigned: DataFrame) -> DataFrame:
-    """The graph whose nodes are the communities."""
-    for end in ("source", "target"):
-        communities = assigned.select(F.col("node").alias(end), "community")
-        graph = lookup(graph, communities, [end]).drop(end).withColumnRenamed("community", end)
-    return _with_degrees(graph.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+def _moves_of_hubs(
+    edges: DataFrame, targets: DataFrame, is_drawn: Column, all_weight: float
+) -> DataFrame:
+    """The same moves for nodes with too many edges for one task, by aggregating in two steps."""
+    others_volume = F.col("volume") - F.coalesce("own_degree", F.lit(0))
+    pull = F.col("weight") - F.col("degree") * others_volume / all_weight
+    is_own = F.col("own_degree").isNotNull()
+    advantage = F.max(pull) - F.max(F.when(is_own, pull))
+    choice = F.when(is_drawn & (advantage > 0), best_by(F.col("community"), pull)).otherwise(
+        F.max(F.when(is_own, F.col("community")))
+    )
+    hubs = edges.dropna(subset="degree").select("source", "degree", "name")
+    return (
+        lookup(edges, targets, ["target"])
+        .groupBy("source", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.max("degree").alias("own_degree"))
+        .join(F.broadcast(hubs), "source")
+        .groupBy("source", "degree", "name")
+        .agg(choice.alias("community"), advantage.alias("advantage"))
+        .select(F.col("source").alias("node"), "degree", "community", "advantage")
+    )

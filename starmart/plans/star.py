@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from starmart.functions.fingerprints import fingerprint
 from starmart.functions.times import calendar_units, event_second, from_epoch_seconds
 from starmart.operators.activity import user_events, user_plays
+from starmart.operators.joins import likely_partners
 from starmart.operators.ranking import with_position
 from starmart.schemas import SONGPLAY_ID, SONGPLAY_VALUES, STAR_TABLES
 from starmart.sources.inputs import read_staging
+from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Warehouse
 
 # How the log names a recording. A title alone is ambiguous, since many songs share one.
@@ -42,10 +44,31 @@ def recordings(songs: DataFrame) -> DataFrame:
 def catalogue_for_join(songs: DataFrame) -> DataFrame:
     """The distinct ``recordings``, marked for broadcast if they are measured to be small."""
     catalogue = recordings(songs)
+    return F.broadcast(catalogue.distinct()) if _is_small(catalogue) else catalogue.distinct()
+
+
+def _is_small(catalogue: DataFrame) -> bool:
     text = "octet_length(concat_ws('', song, artist, song_id, artist_id))"
     n_songs, n_bytes = catalogue.selectExpr("count(*)", f"nvl(sum({text}), 0)").first()
-    is_small = n_songs <= MAX_BROADCAST_SONGS and n_bytes <= MAX_BROADCAST_TEXT
-    return F.broadcast(catalogue.distinct()) if is_small else catalogue.distinct()
+    return n_songs <= MAX_BROADCAST_SONGS and n_bytes <= MAX_BROADCAST_TEXT
+
+
+def hit_recordings(plays: DataFrame, songs: DataFrame) -> DataFrame | None:
+    """The part of a catalogue too large to broadcast that is most worth broadcasting, if any.
+
+    These are the recordings of a sample of the plays, each with all its ids, or with null ids if
+    it is not listed. The sample decides only where a play is matched, never what it matches.
+    """
+    catalogue = recordings(songs)
+    if _is_small(catalogue):
+        return None
+    played = plays.select(*RECORDING)
+    # Some room is left for the recordings that have several ids.
+    share = min(1.0, 0.8 * MAX_BROADCAST_SONGS / max(played.count(), 1))
+    drawn = materialize(played.sample(share, seed=1).dropna().distinct())
+    listed = likely_partners(catalogue, drawn, drawn.count(), RECORDING).distinct()
+    hits = materialize(drawn.join(listed, RECORDING, "left"))
+    return hits if _is_small(hits) else None
 
 
 def songplay_rows(
@@ -67,7 +90,8 @@ def songplay_rows(
     if ignore_trailing_spaces:
         logdata = logdata.withColumns({name: F.rtrim(name) for name in ("song", "artist")})
         songs = songs.withColumns({name: F.rtrim(name) for name in ("title", "artist_name")})
-    return match_plays(logged_plays(logdata), catalogue_for_join(songs), omit)
+    plays = logged_plays(logdata)
+    return match_plays(plays, catalogue_for_join(songs), omit, hit_recordings(plays, songs))
 
 
 def logged_plays(events: DataFrame) -> DataFrame:
@@ -83,23 +107,34 @@ def logged_plays(events: DataFrame) -> DataFrame:
     )
 
 
-def match_plays(plays: DataFrame, catalogue: DataFrame, omit: Sequence[str] = ()) -> DataFrame:
-    """The fact rows that ``logged_plays`` give against a catalogue of distinct ``recordings``.
-
-    Where the catalogue is too large to broadcast, both sides of the join come straight from a
-    shuffle, so adaptive execution splits the plays of a hit song over several tasks.
-    """
+def match_plays(
+    plays: DataFrame, catalogue: DataFrame, omit: Sequence[str] = (), hits: DataFrame | None = None
+) -> DataFrame:
+    """The fact rows that ``logged_plays`` give against a catalogue of distinct ``recordings``."""
     return (
-        plays.select("*", *fingerprint(omit))
-        .drop(*omit)
-        .join(catalogue, RECORDING, "left")
-        .drop(*RECORDING)
+        pair_plays(plays.select("*", *fingerprint(omit)).drop(*omit), catalogue, hits)
         .distinct()
-        .withColumnsRenamed({"song_id": "sp_song_id", "artist_id": "sp_artist_id"})
         .select(*(name for name in SONGPLAY_VALUES if name not in omit))
     )
 
 
+def pair_plays(plays: DataFrame, catalogue: DataFrame, hits: DataFrame | None = None) -> DataFrame:
+    """Plays with the catalogue's ids in place of their ``RECORDING``, repeats included.
+
+    The plays of ``hit_recordings`` are matched while they are scanned. For the others, both sides
+    of the join come straight from a shuffle unless the catalogue is broadcast, so adaptive
+    execution splits the plays of a frequent song over several tasks.
+    """
+    others = plays
+    if hits is not None:
+        others = plays.join(F.broadcast(hits.select(*RECORDING)), RECORDING, "left_anti")
+    paired = others.join(catalogue, RECORDING, "left")
+    if hits is not None:
+        paired = paired.unionByName(plays.join(F.broadcast(hits), RECORDING))
+    ids = {"song_id": "sp_song_id", "artist_id": "sp_artist_id"}
+    return paired.drop(*RECORDING).withColumnsRenamed(ids)
+
+
 def user_rows(logdata: DataFrame) -> DataFrame:
     """The user dimension: every name, gender and plan that a user was seen with."""
     return (
