@@ -5,16 +5,21 @@ so it should be a stored table. A basket may hold most of all items, so the long
 not expanded into pairs; they are only searched for the pairs that can still be frequent.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup, rows_not_in
-from starmart.operators.ranking import top_per_group
+from starmart.operators.ranking import top_per_group, with_position
 from starmart.storage.scratch import materialize
 
 # Up to this size a basket is paired directly, at no more than half as many pairs per item.
 SHORT_BASKET = 256
+# About as many pairs as a task counts in memory.
+_PAIRS_PER_TASK = 1_000_000
+_MEMBERSHIP = ["basket", "item"]
 
 
 def frequent_items(memberships: DataFrame, min_baskets: int) -> DataFrame:
@@ -26,9 +31,59 @@ def frequent_items(memberships: DataFrame, min_baskets: int) -> DataFrame:
 def frequent_pairs(
     memberships: DataFrame, min_baskets: int, short_basket: int = SHORT_BASKET
 ) -> DataFrame:
-    """The items ``a`` < ``b`` that share at least ``min_baskets`` baskets, with their number."""
-    frequent = lookup(memberships, frequent_items(memberships, min_baskets), ["item"], "left_semi")
-    return _count_pairs(_pair_occurrences(frequent, min_baskets, short_basket), min_baskets)
+    """The items ``a`` < ``b`` that share at least ``min_baskets`` baskets, with their number.
+
+    Items are numbered from the rarest up. An item is shuffled with the array of its basket's more
+    common items, so pairs are spelled out only in the task that counts them, and the most common
+    items bring the shortest arrays.
+    """
+    numbers = with_position(frequent_items(memberships, min_baskets), ["n_baskets", "item"])
+    numbered = lookup(memberships, numbers, ["item"]).selectExpr("basket", "position AS item")
+    pairs = _count_numbered_pairs(materialize(numbered), min_baskets, short_basket)
+    for side in ("a", "b"):
+        items = numbers.select(F.col("position").alias(side), "item")
+        pairs = lookup(pairs, items, [side]).withColumn(side, F.col("item")).drop("item")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_baskets")
+
+
+def _count_numbered_pairs(memberships: DataFrame, min_baskets: int, short_basket: int) -> DataFrame:
+    """Count the frequent pairs of ``_pair_occurrences`` without listing their baskets."""
+    sizes = materialize(_sizes(memberships))
+    is_long = F.col("size") > short_basket
+    direct_pairs = F.col("size") * F.least("size", F.lit(short_basket)) / 2
+    n_long, n_pairs = sizes.agg(F.count_if(is_long), F.sum(direct_pairs)).first()
+    cores = memberships.sparkSession.sparkContext.defaultParallelism
+    short = memberships
+    if n_long:
+        long_baskets = materialize(sizes.where(is_long))
+        short = rows_not_in(memberships, long_baskets, ["basket"])
+    met = (
+        _with_later_items(short)
+        .where(F.size("later") > 0)
+        .repartition(max(cores, math.ceil((n_pairs or 0) / _PAIRS_PER_TASK)), "a")
+        .select("a", F.explode("later").alias("b"))
+    )
+    if not n_long:
+        return _count_pairs(met, min_baskets)
+
+    # Only a pair of two items of long baskets can still gain on its count from the short ones.
+    long, withheld, thinned = _thin_out(memberships, long_baskets, min_baskets)
+    in_long = materialize(long.select("item").distinct())
+    rare = _count_pairs(met, 1).where(F.col("n_baskets") < min_baskets)
+    for side in ("a", "b"):
+        rare = rare.join(in_long.toDF(side), side, "left_semi")
+    tiled = _pairs_by_tile(thinned, short_basket)
+    pairs = materialize(_add_counts(_count_pairs(met, min_baskets), rare, _once_each(tiled)))
+    missed = _withheld_occurrences(pairs, long, withheld, min_baskets)
+    return _add_counts(pairs, _once_each(missed)).where(F.col("n_baskets") >= min_baskets)
+
+
+def _once_each(occurrences: DataFrame) -> DataFrame:
+    return occurrences.select("a", "b", F.lit(1).alias("n_baskets"))
+
+
+def _add_counts(*counts: DataFrame) -> DataFrame:
+    return union_all(counts).groupBy("a", "b").agg(F.sum("n_baskets").alias("n_baskets"))
 
 
 def frequent_sets(
@@ -107,15 +162,27 @@ def _pair_occurrences(memberships: DataFrame, min_baskets: int, short_basket: in
     long_baskets = materialize(_sizes(memberships).where(F.col("size") > short_basket))
     if long_baskets.isEmpty():
         return _pairs_in_short_baskets(memberships)
-    membership = ["basket", "item"]
-    long = materialize(lookup(memberships, long_baskets, ["basket"]))
-    withheld = top_per_group(long, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
+    long, withheld, thinned = _thin_out(memberships, long_baskets, min_baskets)
     short = rows_not_in(memberships, long_baskets, ["basket"])
-    thinned = materialize(rows_not_in(long, withheld, membership).select(*membership))
     met = materialize(_pairs_in_short_baskets(short).union(_pairs_by_tile(thinned, short_basket)))
+    return met.unionByName(_withheld_occurrences(_count_pairs(met, 1), long, withheld, min_baskets))
+
+
+def _thin_out(
+    memberships: DataFrame, long_baskets: DataFrame, min_baskets: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The memberships of long baskets: all of them, those withheld, and the others."""
+    long = materialize(lookup(memberships, long_baskets, ["basket"]))
+    withheld = top_per_group(long, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
+    thinned = materialize(rows_not_in(long, withheld, _MEMBERSHIP).select(*_MEMBERSHIP))
+    return long, withheld, thinned
+
 
+def _withheld_occurrences(
+    pairs: DataFrame, long: DataFrame, withheld: DataFrame, min_baskets: int
+) -> DataFrame:
+    """The occurrences that withholding hid, of the counted ``pairs`` that can still be frequent."""
     withheld_from = withheld.groupBy("item").agg(F.collect_list("basket"))
-    pairs = _count_pairs(met, 1)
     for side in ("a", "b"):
         pairs = lookup(pairs, withheld_from.toDF(side, f"without_{side}"), [side])
     unexamined = F.array_union("without_a", "without_b")
@@ -125,18 +192,22 @@ def _pair_occurrences(memberships: DataFrame, min_baskets: int, short_basket: in
         .withColumn("basket", F.explode(unexamined))
         .select("basket", "a", "b", in_doubt.otherwise(F.col("a")).alias("item"))
     )
-    return met.unionByName(lookup(sought, long, membership, "left_semi").drop("item"))
+    return lookup(sought, long, _MEMBERSHIP, "left_semi").drop("item")
 
 
-def _pairs_in_short_baskets(memberships: DataFrame) -> DataFrame:
+def _with_later_items(memberships: DataFrame) -> DataFrame:
     return (
         memberships.groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("*", F.posexplode("items").alias("place", "a"))
-        .select("basket", "a", F.explode(_after("items", F.col("place"))).alias("b"))
+        .select("basket", "a", _after("items", F.col("place")).alias("later"))
     )
 
 
+def _pairs_in_short_baskets(memberships: DataFrame) -> DataFrame:
+    return _with_later_items(memberships).select("basket", "a", F.explode("later").alias("b"))
+
+
 def _pairs_by_tile(memberships: DataFrame, tile_size: int) -> DataFrame:
     """Pair baskets of any size by cutting them into parts, with one join key per two parts."""
     n_parts = F.ceil(F.col("size") / tile_size)
