@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.incremental.deliveries import Progress
-from starmart.operators.joins import lookup, rows_not_in
+from starmart.operators.joins import rows_matching, rows_not_in
 from starmart.plans.build import extend_fact, rematch_moments, write_fact
 from starmart.plans.star import RECORDING, logged_plays, recordings
 from starmart.schemas import SONGPLAY_ID, SONGPLAY_VALUES
 from starmart.sources.inputs import read_input, read_staging
 from starmart.storage.fact_table import FactTable, output_fact
 from starmart.storage.files import Journal
+from starmart.storage.scratch import materialize
 
 
 def append_deliveries(fact: FactTable, log_batches: DataFrame, songs: DataFrame) -> DataFrame:
@@ -53,8 +54,8 @@ def backfill_fact(
         recordings(songs).distinct(),
         [*RECORDING, "song_id", "artist_id"],
     )
-    listed = newly_listed.select(*RECORDING).distinct()
-    affected = lookup(logged_plays(logdata), listed, RECORDING, "left_semi")
+    listed = materialize(newly_listed.select(*RECORDING).distinct())
+    affected = rows_matching(logged_plays(logdata), listed, listed.count(), RECORDING)
     catalogue = songs.unionByName(delivered.select(*songs.columns))
     changes = rematch_moments(fact, affected, logdata, catalogue)
     action = F.when(F.isnull(SONGPLAY_ID), "insert").otherwise("delete")

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.fingerprints import fingerprint
+from starmart.storage.scratch import materialize
 
 # The most 8-byte hashes that are sent to every executor.
 MAX_BROADCAST_HASHES = 500_000
@@ -60,9 +61,50 @@ def likely_partners(
     return table.join(wanted, hashed == F.col("_hash"), "left_semi")
 
 
+class Sieve:
+    """A Bloom filter of a batch's values in ``columns``, which sorts a table's rows in its scan.
+
+    It is a broadcast table of 64-bit words whose size is bounded whatever the batch's. The larger
+    the batch, the more rows are ``possible`` without having a partner in it.
+    """
+
+    def __init__(self, batch: DataFrame, columns: Sequence[str]):
+        self._word = F.pmod(F.xxhash64(*columns), F.lit(max(2 * MAX_BROADCAST_HASHES, 1)))
+        self._bits = _hashed_bit(columns, 1).bitwiseOR(_hashed_bit(columns, 2))
+        words = batch.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_bits"))
+        self._words = F.broadcast(materialize(words))
+
+    def possible(self, table: DataFrame) -> DataFrame:
+        """Some of the rows, among them all that equal one of the batch's."""
+        return self._sift(table, True)
+
+    def impossible(self, table: DataFrame) -> DataFrame:
+        """The other rows."""
+        return self._sift(table, False)
+
+    def _sift(self, table: DataFrame, wanted: bool) -> DataFrame:
+        is_possible = F.col("_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
+        found = table.join(self._words, self._word == F.col("_word"), "left")
+        return found.where(is_possible == wanted).drop("_word", "_bits")
+
+
+def _hashed_bit(columns: Sequence[str], seed: int) -> Column:
+    place = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(64)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
+def possible_partners(
+    table: DataFrame, batch: DataFrame, n_batch_rows: int, columns: Sequence[str]
+) -> DataFrame:
+    """As ``likely_partners``, but a large batch thins out the table too, through a ``Sieve``."""
+    if is_small_batch(n_batch_rows):
+        return likely_partners(table, batch, n_batch_rows, columns)
+    return Sieve(batch, columns).possible(table)
+
+
 def rows_matching(
     table: DataFrame, batch: DataFrame, n_batch_rows: int, columns: Sequence[str]
 ) -> DataFrame:
     """Exactly those rows of a large table that equal a batch's row in ``columns``."""
-    likely = likely_partners(table, batch, n_batch_rows, columns)
+    likely = possible_partners(table, batch, n_batch_rows, columns)
     return lookup(likely, batch.select(*columns).distinct(), columns, "left_semi")

@@ -43,7 +43,7 @@ def write_fact(fact: FactTable, logdata: DataFrame, songs: DataFrame) -> None:
     """Replace the fact table by the log's plays, setting aside those without a user."""
     run_together(
         fact.spark,
-        lambda: fact.replace(songplay_rows(logdata, songs)),
+        lambda: fact.replace(songplay_rows(logdata, songs, by_time=True), by_time=True),
         lambda: fact.set_aside.replace(distinct_events(plays_without_user(logdata))),
     )
 

@@ -77,6 +77,7 @@ def songplay_rows(
     *,
     ignore_trailing_spaces: bool = False,
     omit: Sequence[str] = (),
+    by_time: bool = False,
 ) -> DataFrame:
     """The fact table's eight value columns: users' distinct plays, at whole seconds.
 
@@ -86,12 +87,14 @@ def songplay_rows(
     Args:
         ignore_trailing_spaces: Let titles and artist names match whatever spaces they end in.
         omit: Those of ``LONG_COLUMNS`` that are not wanted. The rows stay the same.
+        by_time: Give each task a span of time, in the same shuffle that removes the repeats.
     """
     if ignore_trailing_spaces:
         logdata = logdata.withColumns({name: F.rtrim(name) for name in ("song", "artist")})
         songs = songs.withColumns({name: F.rtrim(name) for name in ("title", "artist_name")})
     plays = logged_plays(logdata)
-    return match_plays(plays, catalogue_for_join(songs), omit, hit_recordings(plays, songs))
+    hits = hit_recordings(plays, songs)
+    return match_plays(plays, catalogue_for_join(songs), omit, hits, by_time)
 
 
 def logged_plays(events: DataFrame) -> DataFrame:
@@ -108,14 +111,17 @@ def logged_plays(events: DataFrame) -> DataFrame:
 
 
 def match_plays(
-    plays: DataFrame, catalogue: DataFrame, omit: Sequence[str] = (), hits: DataFrame | None = None
+    plays: DataFrame,
+    catalogue: DataFrame,
+    omit: Sequence[str] = (),
+    hits: DataFrame | None = None,
+    by_time: bool = False,
 ) -> DataFrame:
     """The fact rows that ``logged_plays`` give against a catalogue of distinct ``recordings``."""
-    return (
-        pair_plays(plays.select("*", *fingerprint(omit)).drop(*omit), catalogue, hits)
-        .distinct()
-        .select(*(name for name in SONGPLAY_VALUES if name not in omit))
-    )
+    paired = pair_plays(plays.select("*", *fingerprint(omit)).drop(*omit), catalogue, hits)
+    if by_time:
+        paired = paired.repartitionByRange(*PLAY_MOMENT)
+    return paired.distinct().select(*(name for name in SONGPLAY_VALUES if name not in omit))
 
 
 def pair_plays(plays: DataFrame, catalogue: DataFrame, hits: DataFrame | None = None) -> DataFrame:

@@ -1,12 +1,14 @@
 """The stored song-play fact table, which gives its rows their ids."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.times import play_date
+from starmart.operators.joins import Sieve
 from starmart.schemas import LOGDATA, SONGPLAY_ID, SONGPLAYS
 from starmart.storage.files import Journal
 from starmart.storage.scratch import output_location
@@ -20,6 +22,8 @@ class FactTable(DailyTable):
 
     Ids are unique but have gaps: every writing task counts within a range of its own. Logged
     plays that have no user cannot become fact rows, and are kept in ``set_aside``.
+
+    Rows are shuffled to their days, unless a writer says that tasks hold them ``by_time`` already.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -27,11 +31,13 @@ class FactTable(DailyTable):
         self.set_aside = Table(spark, f"{location}{_SET_ASIDE}", LOGDATA)
         self._journal = Journal(spark, f"{location}/_journal")
         self._ids_above = 0
+        self._by_time = False
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, by_time: bool = False) -> None:
         """Make ``rows`` the whole table, with ids that start again at 1."""
         self._ids_above = 0
-        super().replace(rows)
+        with self._arranged(by_time):
+            super().replace(rows)
 
     def add_plays(self, rows: DataFrame, days: Collection[date]) -> None:
         """Append rows that all fall in ``days``."""
@@ -42,7 +48,9 @@ class FactTable(DailyTable):
     def correct_plays(self, deleted: DataFrame, inserted: DataFrame) -> None:
         """Delete stored rows and insert new ones by rewriting their days. No other id changes."""
         days = self.days_of(deleted.unionByName(inserted, allowMissingColumns=True))
-        kept = self.read_days(days).join(deleted, SONGPLAY_ID, "left_anti")
+        stored, sieve = self.read_days(days), Sieve(deleted, [SONGPLAY_ID])
+        spared = sieve.possible(stored).join(deleted, SONGPLAY_ID, "left_anti")
+        kept = sieve.impossible(stored).unionByName(spared)
         self.rewrite_days(kept.unionByName(inserted, allowMissingColumns=True), days)
 
     def rewrite_days(self, rows: DataFrame, days: Collection[date]) -> None:
@@ -63,6 +71,14 @@ class FactTable(DailyTable):
             return noted["last_id"]
         return max(noted.get("at_least", 0), _greatest_id(self.read()))
 
+    @contextmanager
+    def _arranged(self, by_time: bool) -> Iterator[None]:
+        self._by_time = by_time
+        try:
+            yield
+        finally:
+            self._by_time = False
+
     def _open_id_range(self) -> None:
         self._ids_above = self.last_id()
         self._journal.record(at_least=self._ids_above)
@@ -77,7 +93,8 @@ class FactTable(DailyTable):
         row_id = fresh_id(self._ids_above)
         if SONGPLAY_ID in rows.columns:
             row_id = F.coalesce(SONGPLAY_ID, row_id)
-        in_order = super()._by_day(rows).sortWithinPartitions("utc_day", "sp_start_time")
+        dated = rows.withColumn("utc_day", self.day) if self._by_time else super()._by_day(rows)
+        in_order = dated.sortWithinPartitions("utc_day", "sp_start_time")
         return in_order.withColumn(SONGPLAY_ID, row_id)
 
 
