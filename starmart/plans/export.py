@@ -10,7 +10,10 @@ from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_per_group
 from starmart.plans.star import read_star
 from starmart.schemas import SONGPLAY_VALUES
-from starmart.storage.scratch import output_location
+from starmart.storage.scratch import materialize, output_location
+
+# About the most rows of one dimension that are sent to every executor.
+MAX_BROADCAST_KEYS = 400_000
 
 
 def wide_songplays(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,18 +37,44 @@ def wide_songplays(star: Mapping[str, DataFrame]) -> DataFrame:
         F.col("name").alias("artist_name"),
         F.col("location").alias("artist_location"),
     )
-    wide = star["songplays"].select(*SONGPLAY_VALUES)
-    wide = _with_least_row(wide, users, ["sp_user_id", "sp_level"])
-    wide = _with_least_row(wide, song, ["sp_song_id"])
-    wide = _with_least_row(wide, artist, ["sp_artist_id"])
+    # Shuffles compress the long columns well when equal values follow each other.
+    alike = ["sp_user_agent", "sp_location", "sp_user_id", "sp_start_time"]
+    plays = materialize(star["songplays"].select(*SONGPLAY_VALUES).sortWithinPartitions(*alike))
+    dimensions = {("sp_user_id", "sp_level"): users, ("sp_song_id",): song}
+    wide = _with_least_rows(plays, dimensions | {("sp_artist_id",): artist})
     units = calendar_units(F.col("sp_start_time"))
     return wide.withColumns({unit: units[unit] for unit in ["year", "month", "hour", "weekday"]})
 
 
-def _with_least_row(plays: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _least_rows(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     order = [F.asc_nulls_last(column) for column in dimension.columns if column not in keys]
-    least = top_per_group(dimension.dropna(subset=keys), keys, order, 1).drop("rank")
-    return lookup(plays, least, keys, "left")
+    return materialize(top_per_group(dimension.dropna(subset=keys), keys, order, 1).drop("rank"))
+
+
+def _with_least_rows(
+    plays: DataFrame, dimensions: Mapping[tuple[str, ...], DataFrame]
+) -> DataFrame:
+    """Add the attributes of ``dimensions``, each of which is listed under its key columns.
+
+    Of a large dimension, the rows that a sample of the plays needs are broadcast. Only the plays
+    that need another row are shuffled.
+    """
+    drawn = plays.sample(min(1.0, MAX_BROADCAST_KEYS / max(plays.count(), 1)), seed=1)
+    described, is_complete, whole = plays, F.lit(True), {}
+    for keys, dimension in dimensions.items():
+        common = whole[keys] = _least_rows(dimension, keys)
+        if common.count() <= MAX_BROADCAST_KEYS:
+            whole[keys] = F.broadcast(common)
+        else:
+            found = f"_found_{keys[0]}"
+            needed = drawn.select(*keys, F.lit(True).alias(found)).distinct()
+            common = materialize(lookup(needed, common, keys, "left"))
+            is_complete &= F.col(found).isNotNull()
+        described = lookup(described, F.broadcast(common), keys, "left")
+    others = described.where(~is_complete).select(*plays.columns)
+    for keys, dimension in whole.items():
+        others = lookup(others, dimension, keys, "left")
+    return described.where(is_complete).select(*others.columns).union(others)
 
 
 def export_by_month(wide: DataFrame, location: str) -> None:
