@@ -5,17 +5,16 @@ score is carried by one extra node, the pool. An iteration is then one join and
 with no separate pass for a total.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
 from starmart.operators.frames import cached
 from starmart.operators.joins import lookup
+from starmart.operators.ranking import with_position
 from starmart.storage.scratch import materialize
 
-# A score is three numbers, so a broadcast holds a few dozen megabytes at most.
+# A score is two numbers, so a broadcast holds a few dozen megabytes at most.
 MAX_BROADCAST_SCORES = 1_000_000
 
 _ITERATIONS_PER_WRITE = 5
@@ -32,48 +31,53 @@ def pagerank(
     """The ``score`` of each ``node``, given edges of ``source``, ``target`` and ``weight``.
 
     A node passes its score along its edges in proportion to their weights. The edges are shuffled
-    once and stay in place while the scores come to them. Few scores are broadcast to edges that
-    lie with their targets, so that an iteration shuffles nothing. Otherwise the edges lie with
-    their sources, those of a hub spread over parts of about ``edges_per_part``.
+    once and stay in place while the scores come to them. The scores of the nodes with the most
+    edges are broadcast to edges that lie with their targets, so those cost an iteration no shuffle.
+    Other edges lie with their sources, those of a hub in parts of about ``edges_per_part``.
     """
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("all_weight"), F.ceil(F.count("*") / edges_per_part).alias("n_parts")
-    )
-    numbered = materialize(
-        nodes.join(outgoing, "node", "left").withColumn("number", F.monotonically_increasing_id())
+        F.sum("weight").alias("all_weight"), F.count("*").alias("n_edges")
     )
-    n_nodes, n_dead_ends, all_parts = numbered.agg(
-        F.count("*"), F.count_if(F.isnull("n_parts")), total("n_parts")
-    ).first()
+    busiest_first = [F.desc("n_edges"), "node"]
+    parts = F.ceil(F.col("n_edges") / edges_per_part)
+    numbered = with_position(nodes.join(outgoing, "node", "left"), busiest_first, "number")
+    numbered = numbered.withColumn("n_parts", parts)
+    n_nodes, n_dead_ends = numbered.agg(F.count("*"), F.count_if(F.isnull("n_parts"))).first()
     if not n_nodes:
         return numbered.select("node", F.lit(0.0).alias("score"))
 
-    links = _links(numbered, edges, damping, n_nodes, math.ceil(n_nodes / edges_per_part))
+    links = _links(numbered, edges, damping, n_nodes)
     sender = ["sender", "part"]
-    few = n_dead_ends + all_parts <= MAX_BROADCAST_SCORES
-    if few:
-        links = links.repartition("receiver")
-    else:
-        links = links.repartition(*sender).sortWithinPartitions(*sender)
+    is_broadcast = F.col("sender") <= MAX_BROADCAST_SCORES
+    all_broadcast = n_nodes - n_dead_ends <= MAX_BROADCAST_SCORES
+    # The pool's score is always broadcast, so these links reach every node.
+    at_targets = links.where(is_broadcast).repartition("receiver")
+    at_sources = links.where(~is_broadcast).repartition(*sender).sortWithinPartitions(*sender)
 
     n_parts = F.max("receiver_parts").alias("n_parts")
     each_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
     even_share = F.when(F.col("receiver") == _POOL, n_dead_ends).otherwise(1) / n_nodes
-    new_score = (1 - damping) * even_share + total(F.col("score") * F.col("share"))
-    with cached(links):
-        scores = links.groupBy("receiver").agg(n_parts, even_share.alias("score"))
+    received = total(F.col("score") * F.col("share"))
+    new_score = (1 - damping) * even_share + received
+    with cached(at_targets), cached(at_sources):
+        scores = at_targets.groupBy("receiver").agg(n_parts, even_share.alias("score"))
         for done in range(1, iterations + 1):
-            sending = scores.select(F.col("receiver").alias("sender"), each_part, "score")
-            received = links.join(F.broadcast(sending) if few else sending, sender, "left")
-            scores = received.groupBy("receiver").agg(n_parts, new_score.alias("score"))
-            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+            sending = scores.withColumnRenamed("receiver", "sender")
+            everywhere = F.broadcast(sending.where(is_broadcast).select("sender", "score"))
+            arrived = at_targets.join(everywhere, "sender", "left")
+            scores = arrived.groupBy("receiver").agg(n_parts, new_score.alias("score"))
+            if not all_broadcast:
+                others = sending.where(~is_broadcast).select("sender", each_part, "score")
+                rest = at_sources.join(others, sender).groupBy("receiver").agg(received)
+                scores = scores.join(rest.toDF("receiver", "rest"), "receiver", "left").selectExpr(
+                    "receiver", "n_parts", "score + nvl(rest, 0) AS score"
+                )
+            if not all_broadcast or done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
                 scores = materialize(scores)
     return numbered.join(scores, F.col("number") == F.col("receiver")).select("node", "score")
 
 
-def _links(
-    numbered: DataFrame, edges: DataFrame, damping: float, n_nodes: int, pool_parts: int
-) -> DataFrame:
+def _links(numbered: DataFrame, edges: DataFrame, damping: float, n_nodes: int) -> DataFrame:
     """The ``share`` of its score that each ``part`` of a ``sender`` passes to each ``receiver``.
 
     A link also tells its receiver how many parts that sends from in turn.
@@ -91,7 +95,7 @@ def _links(
     along_edges = lookup(lookup(edges, sources, ["source"]), targets, ["target"]).select(
         *receiver, "sender", "n_parts", share
     )
-    from_pool = targets.select(*receiver, *map(F.lit, [_POOL, pool_parts, damping / n_nodes]))
+    from_pool = targets.select(*receiver, *map(F.lit, [_POOL, 1, damping / n_nodes]))
     part = F.pmod(F.xxhash64("receiver"), "n_parts").alias("part")
     links = materialize(along_edges.union(from_pool).select(*receiver, "sender", part, "share"))
     # The pool receives a copy of everything that a dead end receives.
@@ -99,6 +103,6 @@ def _links(
         links.where(F.isnull("receiver_parts"))
         .groupBy("sender", "part")
         .agg(F.sum("share").alias("share"))
-        .withColumns({"receiver": F.lit(_POOL), "receiver_parts": F.lit(pool_parts)})
+        .withColumns({"receiver": F.lit(_POOL), "receiver_parts": F.lit(1)})
     )
     return links.unionByName(to_pool)
