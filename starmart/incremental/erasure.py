@@ -34,8 +34,8 @@ class Erasure:
     def __init__(self, warehouse: Warehouse, requests: DataFrame):
         self.warehouse = warehouse
         self.users = materialize(requests.select(user_id().alias("requested")).dropna().distinct())
-        are_few = is_small_batch(self.users.count())
-        self._partner = F.broadcast(self.users) if are_few else self.users
+        self._are_few = is_small_batch(self.users.count())
+        self._partner = F.broadcast(self.users) if self._are_few else self.users
 
     def run(self) -> DataFrame:
         """Erase, and count each table's rows before and after: per user, and of all the others.
@@ -82,7 +82,9 @@ class Erasure:
         fact = self.warehouse.published_star().fact
         fact.settle()
         days = fact.days_of(self._join("songplays", fact.read(), "left_semi"))
-        fact.rewrite_days(self._join("songplays", fact.read_days(days), "left_anti"), days)
+        kept = self._join("songplays", fact.read_days(days), "left_anti")
+        # A broadcast join leaves the rows in the tasks that read their days.
+        fact.rewrite_days(kept, days, by_time=self._are_few)
 
     def _erase_profiles(self) -> None:
         users = self.warehouse.table("users")

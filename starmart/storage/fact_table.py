@@ -53,11 +53,12 @@ class FactTable(DailyTable):
         kept = sieve.impossible(stored).unionByName(spared)
         self.rewrite_days(kept.unionByName(inserted, allowMissingColumns=True), days)
 
-    def rewrite_days(self, rows: DataFrame, days: Collection[date]) -> None:
+    def rewrite_days(self, rows: DataFrame, days: Collection[date], by_time: bool = False) -> None:
         """Replace ``days`` by rows derived from them. A deleted row's id is never used again."""
         if days:
             self._open_id_range()
-            super().rewrite_days(rows, days)
+            with self._arranged(by_time):
+                super().rewrite_days(rows, days)
             self._close_id_range(days)
 
     def last_id(self) -> int:
