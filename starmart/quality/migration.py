@@ -1,13 +1,17 @@
 """Compare two versions of the fact table, to sign off a move from another warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
 from starmart.functions.fingerprints import fingerprint
 from starmart.functions.times import play_date
-from starmart.plans.star import read_songplays, songplays_ignoring_trailing_spaces
+from starmart.plans.star import LONG_COLUMNS, read_songplays, songplay_rows
 from starmart.schemas import SONGPLAY_VALUES
+from starmart.sources.inputs import read_staging
+from starmart.storage.warehouse import Warehouse
 
 
 def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -32,5 +36,16 @@ def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def trailing_space_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day which plays change on leaving a warehouse that ignores trailing spaces."""
-    lenient = songplays_ignoring_trailing_spaces(spark, data_dir)
-    return compare_facts(lenient, read_songplays(spark, data_dir, omit=()))
+    logdata, songs = read_staging(spark, data_dir)
+    logdata = _abridged(logdata, ["location", "useragent"])
+    lenient = songplay_rows(logdata, songs, ignore_trailing_spaces=True)
+    if Warehouse(spark, data_dir).exists():
+        exact = _abridged(read_songplays(spark, data_dir, omit=()), LONG_COLUMNS)
+    else:
+        exact = songplay_rows(logdata, songs)
+    return compare_facts(lenient, exact)
+
+
+def _abridged(rows: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """Replace two long columns that are only compared by the halves of their fingerprint."""
+    return rows.withColumns(dict(zip(pair, fingerprint(pair), strict=True)))
