@@ -22,6 +22,7 @@ from starmart.plans.star import (
     artist_rows,
     catalogue_for_join,
     dimension_rows,
+    hit_recordings,
     logged_plays,
     match_plays,
     recordings,
@@ -65,10 +66,11 @@ def extend_fact(fact: FactTable, events: DataFrame, songs: DataFrame) -> None:
     plays = logged_plays(events)
     if is_small_batch(n_plays):
         catalogue = likely_partners(recordings(songs), plays, n_plays, RECORDING).distinct()
+        hits = None
     else:
-        catalogue = catalogue_for_join(songs)
+        catalogue, hits = catalogue_for_join(songs), hit_recordings(plays, songs)
     stored = likely_partners(fact.read_days(days), plays, n_plays, PLAY_MOMENT)
-    new_rows = wide_rows_not_in(match_plays(plays, catalogue), stored, "sp_start_time")
+    new_rows = wide_rows_not_in(match_plays(plays, catalogue, hits=hits), stored, "sp_start_time")
     writes = [partial(fact.add_plays, new_rows, days)]
     if n_without_user:
         without_user = distinct_events(plays_without_user(events))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, StructField, StructType
 
 from starmart.operators.frames import empty_frame
-from starmart.operators.joins import likely_partners, rows_not_in
+from starmart.operators.joins import possible_partners, rows_not_in
 from starmart.schemas import BIGINT, column, is_required, text
 from starmart.storage.files import Location
 from starmart.storage.rewrite import WHOLE, Rewrite
@@ -83,7 +83,7 @@ class Table:
         self.settle()
         stored = self.read() if within is None else self.read().where(within)
         columns = self.schema.fieldNames()
-        self.append(rows_not_in(rows, likely_partners(stored, rows, at_most, columns), columns))
+        self.append(rows_not_in(rows, possible_partners(stored, rows, at_most, columns), columns))
 
     def _file_schema(self) -> StructType:
         return StructType([*self.schema, *map(column, self.partitions, self.partitions.values())])
