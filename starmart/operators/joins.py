@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.fingerprints import fingerprint
@@ -35,10 +35,22 @@ def rows_not_in(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> Da
     return lookup(rows, other.select(*columns), columns, "left_anti")
 
 
-def wide_rows_not_in(rows: DataFrame, other: DataFrame, time: str) -> DataFrame:
-    """The rows that ``other`` lacks. Only its ``time`` column and a fingerprint are shuffled."""
-    key = F.struct(time, *fingerprint(rows.columns))
-    return rows.join(other.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+def wide_rows_not_in(rows: DataFrame, other: DataFrame, moment: Sequence[str]) -> DataFrame:
+    """The distinct rows that ``other`` lacks, dealt to tasks in ranges of the columns ``moment``.
+
+    ``rows`` are shuffled once, and of ``other`` only those columns and a fingerprint.
+    """
+    content = F.struct(*fingerprint(rows.columns))
+    known = other.select(*moment, content.alias("_known"))
+    copies = Window.partitionBy(*moment, "_content").orderBy(F.isnull("_known"))
+    return (
+        rows.unionByName(known, allowMissingColumns=True)
+        .repartitionByRange(*moment)
+        .withColumn("_content", F.coalesce("_known", content))
+        .withColumn("_copy", F.row_number().over(copies))
+        .where((F.col("_copy") == 1) & F.isnull("_known"))
+        .select(*rows.columns)
+    )
 
 
 def is_small_batch(n_rows: int) -> bool:

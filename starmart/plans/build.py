@@ -25,6 +25,7 @@ from starmart.plans.star import (
     hit_recordings,
     logged_plays,
     match_plays,
+    pair_plays,
     recordings,
     song_rows,
     songplay_rows,
@@ -70,8 +71,8 @@ def extend_fact(fact: FactTable, events: DataFrame, songs: DataFrame) -> None:
     else:
         catalogue, hits = catalogue_for_join(songs), hit_recordings(plays, songs)
     stored = likely_partners(fact.read_days(days), plays, n_plays, PLAY_MOMENT)
-    new_rows = wide_rows_not_in(match_plays(plays, catalogue, hits=hits), stored, "sp_start_time")
-    writes = [partial(fact.add_plays, new_rows, days)]
+    new_rows = wide_rows_not_in(pair_plays(plays, catalogue, hits), stored, PLAY_MOMENT)
+    writes = [partial(fact.add_plays, new_rows, days, by_time=True)]
     if n_without_user:
         without_user = distinct_events(plays_without_user(events))
         in_span = F.col("ts").between(min(firsts), max(lasts))

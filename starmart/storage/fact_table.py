@@ -39,10 +39,11 @@ class FactTable(DailyTable):
         with self._arranged(by_time):
             super().replace(rows)
 
-    def add_plays(self, rows: DataFrame, days: Collection[date]) -> None:
+    def add_plays(self, rows: DataFrame, days: Collection[date], by_time: bool = False) -> None:
         """Append rows that all fall in ``days``."""
         self._open_id_range()
-        self.append(rows)
+        with self._arranged(by_time):
+            self.append(rows)
         self._close_id_range(days)
 
     def correct_plays(self, deleted: DataFrame, inserted: DataFrame) -> None:
