@@ -43,9 +43,10 @@ from starmart.storage.warehouse import Warehouse
 
 def write_fact(fact: FactTable, logdata: DataFrame, songs: DataFrame) -> None:
     """Replace the fact table by the log's plays, setting aside those without a user."""
+    rows = partial(songplay_rows, logdata, songs, by_time=True, broadcast_hits=True)
     run_together(
         fact.spark,
-        lambda: fact.replace(songplay_rows(logdata, songs, by_time=True), by_time=True),
+        lambda: fact.replace(rows(), by_time=True),
         lambda: fact.set_aside.replace(distinct_events(plays_without_user(logdata))),
     )
 

@@ -78,6 +78,7 @@ def songplay_rows(
     ignore_trailing_spaces: bool = False,
     omit: Sequence[str] = (),
     by_time: bool = False,
+    broadcast_hits: bool = False,
 ) -> DataFrame:
     """The fact table's eight value columns: users' distinct plays, at whole seconds.
 
@@ -88,12 +89,14 @@ def songplay_rows(
         ignore_trailing_spaces: Let titles and artist names match whatever spaces they end in.
         omit: Those of ``LONG_COLUMNS`` that are not wanted. The rows stay the same.
         by_time: Give each task a span of time, in the same shuffle that removes the repeats.
+        broadcast_hits: Broadcast the ``hit_recordings`` of a large catalogue. That spares most
+            plays a shuffle, for three more scans of the log.
     """
     if ignore_trailing_spaces:
         logdata = logdata.withColumns({name: F.rtrim(name) for name in ("song", "artist")})
         songs = songs.withColumns({name: F.rtrim(name) for name in ("title", "artist_name")})
     plays = logged_plays(logdata)
-    hits = hit_recordings(plays, songs)
+    hits = hit_recordings(plays, songs) if broadcast_hits else None
     return match_plays(plays, catalogue_for_join(songs), omit, hits, by_time)
 
 
@@ -210,7 +213,7 @@ def read_star(
         return {name: stored[name].read().drop(*omit) for name in names or STAR_TABLES}
     logdata, songs = read_staging(spark, data_dir)
     derive = {
-        "songplays": lambda: songplay_rows(logdata, songs, omit=omit),
+        "songplays": lambda: songplay_rows(logdata, songs, omit=omit, broadcast_hits=True),
         "users": lambda: user_rows(logdata),
         "song": lambda: song_rows(songs),
         "artist": lambda: artist_rows(songs),
@@ -233,4 +236,5 @@ def songplay_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songplays_ignoring_trailing_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows as a warehouse matches them whose text comparison ignores trailing spaces."""
-    return songplay_rows(*read_staging(spark, data_dir), ignore_trailing_spaces=True)
+    logdata, songs = read_staging(spark, data_dir)
+    return songplay_rows(logdata, songs, ignore_trailing_spaces=True, broadcast_hits=True)

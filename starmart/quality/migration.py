@@ -38,11 +38,11 @@ def trailing_space_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day which plays change on leaving a warehouse that ignores trailing spaces."""
     logdata, songs = read_staging(spark, data_dir)
     logdata = _abridged(logdata, ["location", "useragent"])
-    lenient = songplay_rows(logdata, songs, ignore_trailing_spaces=True)
+    lenient = songplay_rows(logdata, songs, ignore_trailing_spaces=True, broadcast_hits=True)
     if Warehouse(spark, data_dir).exists():
         exact = _abridged(read_songplays(spark, data_dir, omit=()), LONG_COLUMNS)
     else:
-        exact = songplay_rows(logdata, songs)
+        exact = songplay_rows(logdata, songs, broadcast_hits=True)
     return compare_facts(lenient, exact)
 
 

@@ -4,7 +4,6 @@ from itertools import permutations
 
 from starmart.operators.communities import modular_communities
 from starmart.plans import star
-from starmart.sources.inputs import read_staging
 from tests.shuffles.support import N_PLAYS, catalogue, metered, plays
 from tests.support import assert_same_rows, defined_rows, frame, rows_of, write_tables
 
@@ -23,7 +22,7 @@ def test_plays_of_hits_are_not_shuffled_to_a_large_catalogue(spark, tmp_path, mo
     songs = [*catalogue()[1:], catalogue()[2] | {"song_id": "again"}]
     data_dir = write_tables(tmp_path, logdata=plays(), songs=songs)
     with metered(spark) as shuffled:
-        rows = rows_of(star.songplay_rows(*read_staging(spark, data_dir)))
+        rows = rows_of(star.read_songplays(spark, data_dir, omit=()))
     assert_same_rows(rows, defined_rows(data_dir, "songplay_rows"))
     assert shuffled.rows < 1.5 * N_PLAYS
 
