@@ -56,6 +56,7 @@ def test_job_matches_its_definition(results, folders, data, name):
 @pytest.mark.parametrize("data", ["empty"])
 def test_other_jobs_accept_empty_input(results, data, name):
     fixed_rows = {
+        "erased_user_suppression": 7,
         "full_refresh": 7,
         "load_new_files": 7,
         "quarantine_replay": 8,
